@@ -1,0 +1,301 @@
+"""Fill gaps by regressing each feature on the others in turn (van Buuren and Groothuis-Oudshoorn 2011).
+
+Gaps start at the feature's mean. A sweep visits the features from fewest to most gaps. A visit fits the feature,
+on the rows that have it, to the other features' current values, and overwrites its gaps with the predictions.
+Sweeps stop once no row changes by a thousandth of the largest present value. The fitted visits are kept, so new
+rows are filled by replaying them.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from foldwise.functions import arrays
+from foldwise.functions.seeded import DEFAULT_SEED
+from foldwise.models.forest.grove import Grove
+from foldwise.models.forest.splits import Growth
+from foldwise.models.forest.trees import Trees
+from foldwise.operators.blocks import Block, Blocks
+from foldwise.operators.chain import Transform
+from foldwise.operators.fits import Moments, feature_moments, with_fit
+from foldwise.runtime import broadcast_value, map_batches
+
+MAX_SWEEPS = 10
+CHANGE_TOLERANCE = 1e-3
+# Shape and rate of the Gamma priors on a ridge regression's noise and weight precisions.
+GAMMA_PRIOR = 1e-6
+# The most numbers that the moments of all possible gap patterns may have to be collected.
+MAX_PATTERN_MOMENTS = 1 << 22
+
+
+class Visit(NamedTuple):
+    """A fitted regression of one feature. ``predict`` takes whole rows and ignores that feature."""
+
+    feature: int
+    predict: Callable[[np.ndarray], np.ndarray]
+
+
+Visits = dict[int, list[Visit]]
+
+
+def _replay(visits: Sequence[Visit], values: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    values = values.copy()
+    for feature, predict in visits:
+        if len(rows := np.flatnonzero(gaps[:, feature])):
+            values[rows, feature] = predict(values[rows])
+    return values
+
+
+class _Schedule(NamedTuple):
+    """One fit's starting values, its features in visiting order, and the change at which a row is settled."""
+
+    means: np.ndarray
+    order: list[int]
+    tolerance: float
+
+    @classmethod
+    def of(cls, moments: Moments) -> "_Schedule":
+        order = [int(at) for at in np.argsort(-moments.present, kind="stable") if moments.present[at]]
+        largest = np.nan_to_num(np.abs([moments.low, moments.high])).max()
+        return cls(np.nan_to_num(moments.mean), order if len(moments.mean) > 1 else [], CHANGE_TOLERANCE * largest)
+
+    def start(self, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gaps = np.isnan(observed)
+        return np.where(gaps, self.means, observed), gaps
+
+    def unsettled(self, before: np.ndarray, after: np.ndarray) -> int:
+        change = np.abs(after - before).sum(axis=1)
+        return int(((change >= self.tolerance) & (change > 0)).sum())
+
+
+@dataclass(frozen=True)
+class IterativeImputer(Transform):
+    """Each fit's means and fitted visits. Their size follows from the settings, not from the rows."""
+
+    features: tuple[str, ...]
+    means: dict[int, np.ndarray]
+    visits: Visits
+
+    is_costly = True
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        features, means, visits = self.features, self.means, broadcast_value(rows.sparkSession, self.visits)
+        names = rows.columns
+
+        def fill(batches):
+            for table in arrays.tables(batches):
+                values = arrays.matrix(table, features)
+                gaps = np.isnan(values)
+                for fit, own in arrays.groups(arrays.column(table, "fit")):
+                    start = np.where(gaps[own], means.get(fit, 0.0), values[own])
+                    values[own] = _replay(visits.value.get(fit, []), start, gaps[own])
+                yield from arrays.extended(table, names, dict(zip(features, values.T))).to_batches()
+
+        return map_batches(with_fit(rows), fill, rows.schema)
+
+
+# Fits one visit for several fits: it takes blocks of the rows that have each fit's feature, and those features.
+Learner = Callable[[Blocks, Mapping[int, int]], dict[int, Visit]]
+
+
+def _halves(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """A state block holds the current values and, beside them, a 1 for every gap."""
+    values, gaps = np.hsplit(block.values, 2)
+    return values, gaps > 0
+
+
+def _after(block: Block, visits: Visits) -> Block:
+    values, gaps = _halves(block)
+    return block._replace(values=np.c_[_replay(visits.get(block.fit, []), values, gaps), gaps])
+
+
+def _having(block: Block, targets: Mapping[int, int]) -> Block:
+    values, gaps = _halves(block)
+    rows = ~gaps[:, targets[block.fit]] if block.fit in targets else slice(0)
+    return Block(block.fit, block.ids[rows], values[rows])
+
+
+def _unsettled_rows(block: Block, schedules: Mapping[int, _Schedule], sweep: Visits) -> Iterator[tuple[int, list]]:
+    values, gaps = _halves(block)
+    yield block.fit, [schedules[block.fit].unsettled(values, _replay(sweep.get(block.fit, []), values, gaps))]
+
+
+def _sweep_rows(observed: Blocks, schedules: Mapping[int, _Schedule], learn: Learner, max_sweeps: int) -> Visits:
+    """Fit visit after visit on the rows. All fits advance together; the rows' state is cached once per sweep."""
+    visits = {fit: [] for fit in schedules}
+    active = [fit for fit, schedule in schedules.items() if schedule.order]
+    state = observed.mapped(lambda block: block._replace(values=np.hstack(schedules[block.fit].start(block.values))))
+    with ExitStack() as caches:
+        for _ in range(max_sweeps):
+            if not active:
+                break
+            earlier, state = state, caches.enter_context(state.cached())
+            sweep = {fit: [] for fit in active}
+            for turn in range(max(len(schedules[fit].order) for fit in active)):
+                targets = {fit: schedules[fit].order[turn] for fit in active if turn < len(schedules[fit].order)}
+                train = state.mapped(partial(_after, visits=sweep)).mapped(partial(_having, targets=targets))
+                for fit, visit in learn(train, targets).items():
+                    sweep[fit].append(visit)
+                    visits[fit].append(visit)
+            earlier.table.unpersist()
+            unsettled = state.total(partial(_unsettled_rows, schedules=schedules, sweep=sweep), len(schedules))
+            active = [fit for fit in active if unsettled[fit].any()]
+            state = state.mapped(partial(_after, visits=sweep))
+    return visits
+
+
+def _bayesian_ridge(moments: np.ndarray, target: int) -> np.ndarray:
+    """Weights, intercept last, from the summed outer products of [values, 1]. The target's own weight is 0.
+
+    The noise and weight precisions maximize the evidence, by the fixed-point updates of MacKay (1992).
+    """
+    n, means = moments[-1, -1], moments[-1, :-1] / moments[-1, -1]
+    scatter = moments[:-1, :-1] - n * np.outer(means, means)
+    others = np.arange(len(means)) != target
+    spectrum, axes = np.linalg.eigh(scatter[np.ix_(others, others)])
+    spectrum, pull, variation = spectrum.clip(0), axes.T @ scatter[others, target], max(scatter[target, target], 0.0)
+    shrinkage = variation / n + np.finfo(float).eps
+    for _ in range(10_000):
+        along = pull / (spectrum + shrinkage)
+        determined = (spectrum / (spectrum + shrinkage)).sum()
+        residual = max(variation - along @ (2 * pull - spectrum * along), 0.0)
+        weight_precision = (determined + 2 * GAMMA_PRIOR) / (along @ along + 2 * GAMMA_PRIOR)
+        noise_precision = (n - determined + 2 * GAMMA_PRIOR) / (residual + 2 * GAMMA_PRIOR)
+        previous, shrinkage = shrinkage, weight_precision / noise_precision
+        if abs(shrinkage - previous) <= 1e-10 * previous:
+            break
+    weights = np.zeros(len(means))
+    weights[others] = axes @ (pull / (spectrum + shrinkage))
+    return np.r_[weights, means[target] - weights @ means]
+
+
+def _centered_moments(values: np.ndarray, means: np.ndarray) -> np.ndarray:
+    lines = np.c_[values - means, np.ones(len(values))]
+    return lines.T @ lines
+
+
+def _ridge_prediction(weights: np.ndarray, feature: int, means: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j->i", values - means, weights[:-1]) + weights[-1] + means[feature]
+
+
+def _ridge_visit(weights: np.ndarray, feature: int, means: np.ndarray) -> Visit:
+    return Visit(feature, partial(_ridge_prediction, weights, feature, means))
+
+
+def _learn_ridge(train: Blocks, targets: Mapping[int, int], means: Mapping[int, np.ndarray]) -> dict[int, Visit]:
+    width = len(next(iter(means.values()))) + 1
+    moments = train.total(
+        lambda block: [(block.fit, _centered_moments(block.values, means[block.fit]))], len(targets) * width**2
+    )
+    return {
+        fit: _ridge_visit(_bayesian_ridge(moments[fit].reshape(width, width), target), target, means[fit])
+        for fit, target in targets.items()
+    }
+
+
+def _sweep_patterns(observed: Blocks, schedules: Mapping[int, _Schedule], n_features: int, max_sweeps: int) -> Visits:
+    """All ridge sweeps from two passes over the rows.
+
+    Rows with the same gaps are all changed by the same linear map, and so are their summed moments. The first
+    pass collects those per gap pattern, and the second finds the sweep after which every row was settled.
+    """
+    bits = 1 << np.arange(n_features)
+
+    def pattern_moments(block: Block):
+        values, gaps = schedules[block.fit].start(block.values)
+        for pattern, own in arrays.groups(gaps @ bits):
+            yield block.fit << n_features | pattern, _centered_moments(values[own], schedules[block.fit].means)
+
+    def unsettled_by_sweep(block: Block):
+        schedule, counts = schedules[block.fit], []
+        values, gaps = schedule.start(block.values)
+        for sweep in sweeps[block.fit]:
+            before, values = values, _replay(sweep, values, gaps)
+            counts.append(schedule.unsettled(before, values))
+        yield block.fit, counts
+
+    sweeps = {fit: [[] for _ in range(max_sweeps)] for fit in schedules}
+    with observed.cached() as blocks:
+        collected = blocks.total(pattern_moments, _pattern_moments_size(len(schedules), n_features))
+        for fit, schedule in schedules.items():
+            keys = np.array([key for key in collected if key >> n_features == fit])
+            moments = np.array([collected[key] for key in keys]).reshape(-1, n_features + 1, n_features + 1)
+            for sweep in sweeps[fit]:
+                for feature in schedule.order:
+                    lacks = keys & bits[feature] > 0
+                    weights = _bayesian_ridge(moments[~lacks].sum(axis=0), feature)
+                    refill = np.eye(n_features + 1)
+                    refill[feature] = weights
+                    moments[lacks] = refill @ moments[lacks] @ refill.T
+                    sweep.append(_ridge_visit(weights, feature, schedule.means))
+        unsettled = blocks.total(unsettled_by_sweep, len(schedules) * max_sweeps)
+    last = {fit: np.append(counts, 0).tolist().index(0) for fit, counts in unsettled.items()}
+    return {fit: [visit for sweep in sweeps[fit][: last[fit] + 1] for visit in sweep] for fit in schedules}
+
+
+def _pattern_moments_size(n_fits: int, n_features: int) -> int:
+    return n_fits * 2**n_features * (n_features + 1) ** 2
+
+
+def impute_iterative_ridge(train: DataFrame, features: Sequence[str], max_sweeps: int = MAX_SWEEPS) -> IterativeImputer:
+    """Visits are Bayesian ridge regressions with an unpenalized intercept. Predictions are not clipped.
+
+    With few features this takes three passes in all; with too many possible gap patterns, one per visit.
+    """
+    schedules = {fit: _Schedule.of(moments) for fit, moments in feature_moments(train, features).items()}
+    means = {fit: schedule.means for fit, schedule in schedules.items()}
+    observed = Blocks.pack(train, features)
+    if _pattern_moments_size(len(schedules), len(features)) <= MAX_PATTERN_MOMENTS:
+        visits = _sweep_patterns(observed, schedules, len(features), max_sweeps)
+    else:
+        visits = _sweep_rows(observed, schedules, partial(_learn_ridge, means=means), max_sweeps)
+    return IterativeImputer(tuple(features), means, visits)
+
+
+def _forest_prediction(trees: Trees, n_trees: int, feature: int, moments: Moments, values: np.ndarray) -> np.ndarray:
+    mean = trees.total(np.delete(values, feature, axis=1)) / n_trees
+    return mean.clip(moments.low[feature], moments.high[feature])
+
+
+def _forest_visit(nodes: pa.Table, feature: int, n_trees: int, moments: Moments) -> Visit:
+    return Visit(feature, partial(_forest_prediction, Trees.of_parts(nodes).for_walking(), n_trees, feature, moments))
+
+
+def _learn_forest(
+    train: Blocks, targets: Mapping[int, int], moments: Mapping[int, Moments], growth: Growth
+) -> dict[int, Visit]:
+    def target_last(block: Block) -> Block:
+        others, target = np.delete(block.values, targets[block.fit], axis=1), block.values[:, targets[block.fit]]
+        return block._replace(values=np.c_[others, target, np.ones(len(target))])
+
+    sizes = {fit: int(moments[fit].present[target]) for fit, target in targets.items()}
+    nodes = Grove.plant(train.mapped(target_last), sizes, [growth]).nodes().toArrow()
+    return {
+        fit: _forest_visit(nodes.take(own), targets[fit], growth.trees, moments[fit])
+        for fit, own in arrays.groups(arrays.column(nodes, "fit"))
+    }
+
+
+def impute_iterative_forest(
+    train: DataFrame,
+    features: Sequence[str],
+    trees: int = 10,
+    max_depth: int = 8,
+    max_sweeps: int = MAX_SWEEPS,
+    seed: int = DEFAULT_SEED,
+) -> IterativeImputer:
+    """Visits are regression forests that may split on every other feature. Fills stay within the present range.
+
+    The depth is limited so that the kept forests do not grow with the table.
+    """
+    moments = feature_moments(train, features)
+    schedules = {fit: _Schedule.of(of_fit) for fit, of_fit in moments.items()}
+    learn = partial(_learn_forest, moments=moments, growth=Growth(trees, max_depth, len(features) - 1, seed=seed))
+    visits = _sweep_rows(Blocks.pack(train, features), schedules, learn, max_sweeps)
+    return IterativeImputer(tuple(features), {fit: schedule.means for fit, schedule in schedules.items()}, visits)

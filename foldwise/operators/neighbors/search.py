@@ -1,0 +1,326 @@
+"""The k nearest training rows of every query row, as a Spark job.
+
+Neighbours are ordered by distance rounded to 9 decimals, then by smaller ``row_id``, and a query only meets
+the training rows of its own fit. Few training rows, by their count, are broadcast. Otherwise they are
+partitioned into cells: each query first searches a cell near it, which bounds its k-th distance, and then only
+the other cells within that bound. Both plans give the same, exact result.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldwise.functions import arrays
+from foldwise.functions.seeded import DEFAULT_SEED, draw_fraction
+from foldwise.functions.values import number, quoted
+from foldwise.limits import BROADCAST_NEIGHBORS, CELL_ROWS, TASK_ROWS
+from foldwise.operators.fits import other_columns, rows_per_fit, with_fit
+from foldwise.operators.neighbors.cells import CellMap, CellTree
+from foldwise.operators.neighbors.kernel import (
+    EUCLIDEAN,
+    GAP_EUCLIDEAN,
+    METRICS,
+    TIE_WIDTH,
+    Corpus,
+    keep_closest,
+    neighbor_type,
+    no_neighbors,
+)
+from foldwise.operators.tiles import tiled_cogroup
+from foldwise.runtime import broadcast_if_small, broadcast_value, map_batches, materialize, tasks_for
+from foldwise.sources.tables import small_table
+
+# The map of cells is broadcast, so their number is bounded; beyond it, cells grow and are stored in shards.
+MAX_CELLS = 1 << 15
+SAMPLED_ROWS_PER_CELL = 64
+# Up to this many cells' worth of rows in a fit, looking at all of them costs less than shuffling the queries.
+MAX_BROADCAST_CELLS = 4
+
+
+class Summary(NamedTuple):
+    """What a search returns for each query: its ``keep`` columns and the new ones of ``schema``.
+
+    ``compute`` makes them from a table of queries and their neighbours, one line of k records per query.
+    """
+
+    keep: Sequence[str]
+    schema: str
+    compute: Callable[[pa.Table, np.ndarray], dict]
+
+    def full_schema(self, queries: DataFrame) -> str:
+        return arrays.extended_schema(queries, self.keep, self.schema)
+
+    def batches(self, queries: pa.Table, found: np.ndarray) -> list[pa.RecordBatch]:
+        return arrays.extended(queries, self.keep, self.compute(queries, found)).to_batches()
+
+
+class _Request(NamedTuple):
+    """The queries of a table that ask the same question, and their positions in it."""
+
+    fit: int
+    metric: str
+    needs: int | None
+    positions: np.ndarray
+    points: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Space:
+    """What tasks know about a search: the features, the values that neighbours carry, and their number."""
+
+    features: tuple[str, ...]
+    carry: tuple[str, ...]
+    k: int
+
+    def corpus(self, table: pa.Table) -> Corpus:
+        points, values = arrays.matrix(table, self.features), arrays.matrix(table, self.carry)
+        return Corpus.of(arrays.column(table, "row_id"), points, values, self.k)
+
+    def requests(self, queries: pa.Table) -> Iterator[_Request]:
+        fits, metrics, needs = (arrays.column(queries, name).astype(np.int64) for name in ("fit", "_metric", "_needs"))
+        points = arrays.matrix(queries, self.features)
+        for _, positions in arrays.groups((fits * len(METRICS) + metrics) * (len(self.features) + 1) + needs):
+            fit, metric, needed = (int(column[positions[0]]) for column in (fits, metrics, needs))
+            yield _Request(fit, METRICS[metric], None if needed < 0 else needed, positions, points[positions])
+
+    def nearest(self, queries: pa.Table, corpus_of: Callable[[int], Corpus | None]) -> np.ndarray:
+        found = no_neighbors(queries.num_rows, self.k, neighbor_type(len(self.carry)))
+        for request in self.requests(queries):
+            if corpus := corpus_of(request.fit):
+                usable = corpus if request.needs is None else corpus.having(request.needs)
+                found[request.positions] = usable.nearest(request.points, self.k, request.metric)
+        return found
+
+    def merge(self, packed: pa.ChunkedArray) -> np.ndarray:
+        """The k nearest of each query from its list of `_packed` finds."""
+        pieces = pc.list_flatten(packed)
+        records = np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), neighbor_type(len(self.carry)))
+        owners = pc.list_parent_indices(packed).to_numpy().repeat(pc.binary_length(pieces).to_numpy() // records.itemsize)
+        found = no_neighbors(len(packed), self.k, records.dtype)
+        keep_closest(found, owners, records)
+        return found
+
+
+def _packed(found: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """Each query's wanted neighbour records as one binary value."""
+    ends = arrays.offsets(wanted.sum(axis=1) * found.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(found), [None, ends.buffers()[1], pa.py_buffer(found[wanted].tobytes())])
+
+
+class NeighborIndex(ABC):
+    """Training rows, prepared for any number of searches."""
+
+    def __init__(self, space: _Space):
+        self.space = space
+
+    @staticmethod
+    def build(train: DataFrame, features: Sequence[str], k: int, carry: Sequence[str] = ()) -> "NeighborIndex":
+        """Prepare to find k neighbours, each with the values of the numeric ``carry`` columns."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        spark = train.sparkSession
+        space = _Space(tuple(features), tuple(carry), k)
+        corpus = with_fit(train).select("fit", "row_id", *map(quoted, dict.fromkeys([*features, *carry])))
+        sizes = rows_per_fit(corpus).values()
+        is_small = max(sizes, default=0) <= MAX_BROADCAST_CELLS * CELL_ROWS.of(spark)
+        if is_small and sum(sizes) <= BROADCAST_NEIGHBORS.of(spark):
+            return _BroadcastIndex(space, corpus)
+        return _CellIndex(space, corpus)
+
+    def search(
+        self, queries: DataFrame, summary: Summary, metric: str, *, needs: str = "-1", reach: float = 1.0
+    ) -> DataFrame:
+        """One row per query with the ``summary`` of its neighbours.
+
+        ``metric`` is a name from `METRICS` or SQL that gives one per query. ``needs`` is SQL for the position of
+        a feature that the neighbours must have. A ``reach`` below 1 skips cells that lie beyond that share of a
+        query's k-th distance, which is faster and may miss a few neighbours.
+        """
+        name = f"'{metric}'" if metric in METRICS else metric
+        cases = " ".join(f"WHEN '{known}' THEN {code}" for code, known in enumerate(METRICS))
+        code = f"CASE {name} {cases} ELSE raise_error(concat('unknown distance metric: ', {name})) END"
+        return self._search(with_fit(queries).selectExpr("*", f"{code} AS _metric", f"{needs} AS _needs"), summary, reach)
+
+    @abstractmethod
+    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame: ...
+
+
+class _BroadcastIndex(NeighborIndex):
+    """Every task gets the training rows, and the queries stay where they are."""
+
+    def __init__(self, space: _Space, corpus: DataFrame):
+        super().__init__(space)
+        table = corpus.toArrow()
+        by_fit = {fit: space.corpus(table.take(own)) for fit, own in arrays.groups(arrays.column(table, "fit"))}
+        self._corpora = broadcast_value(corpus.sparkSession, by_fit)
+
+    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame:
+        space, corpora = self.space, self._corpora
+
+        def answer(batches):
+            for table in arrays.tables(batches):
+                yield from summary.batches(table, space.nearest(table, corpora.value.get))
+
+        return map_batches(queries, answer, summary.full_schema(queries))
+
+
+class _CellIndex(NeighborIndex):
+    """The training rows are partitioned by position, and queries are shuffled to the cells that matter."""
+
+    def __init__(self, space: _Space, corpus: DataFrame):
+        super().__init__(space)
+        spark = corpus.sparkSession
+        features = [quoted(name) for name in space.features]
+        # Ties go to smaller ids, so later copies of a point can never be neighbours. Spark applies this limit
+        # before the shuffle as well, which keeps a much-repeated point from flooding one task.
+        copy_no = F.row_number().over(Window.partitionBy("fit", *features).orderBy("row_id"))
+        useful = materialize(corpus.withColumn("_copy", copy_no).where(f"_copy <= {space.k}").drop("_copy"))
+        tree = self._grow_tree(useful)
+        located = materialize(self._with_cell(useful, tree))
+        boxes = [F.array(*(aggregate(name) for name in features)) for aggregate in (F.count, F.min, F.max)]
+        cells = CellMap.of(tree, located.groupBy("_cell").agg(F.count("*"), *boxes).collect(), TASK_ROWS.of(spark))
+        layout = [(cell, cells.first_shard[cell], cells.n_shards[cell]) for cell in np.flatnonzero(cells.n_shards)]
+        shards = broadcast_if_small(small_table(spark, layout, "_cell int, _first int, _n int"), len(layout))
+        shard = F.expr("int(_first + pmod(xxhash64(row_id), _n)) AS _shard")
+        self._corpus = located.join(shards, "_cell").select(*map(quoted, corpus.columns), shard)
+        self._cells = broadcast_value(spark, cells)
+
+    def _grow_tree(self, corpus: DataFrame) -> CellTree:
+        sizes = rows_per_fit(corpus)
+        cell_rows = max(CELL_ROWS.of(corpus.sparkSession), sum(sizes.values()) // MAX_CELLS)
+        sampled_rows = min(SAMPLED_ROWS_PER_CELL, cell_rows)
+        is_drawn = f"{draw_fraction(DEFAULT_SEED, 'cells', 'row_id')} < {number(sampled_rows / cell_rows)}"
+        sample = corpus.where(is_drawn).toArrow()
+        fits, points = arrays.column(sample, "fit"), arrays.matrix(sample, self.space.features)
+        return CellTree.grow({fit: points[fits == fit] for fit in sorted(sizes)}, points.shape[1], sampled_rows)
+
+    def _with_cell(self, corpus: DataFrame, tree: CellTree) -> DataFrame:
+        features, shared_tree = self.space.features, broadcast_value(corpus.sparkSession, tree)
+
+        def locate(batches):
+            for table in arrays.tables(batches):
+                points, cell = arrays.matrix(table, features), np.empty(table.num_rows, np.int32)
+                for fit, own in arrays.groups(arrays.column(table, "fit")):
+                    cell[own] = shared_tree.value.locate(fit, points[own])
+                yield from table.append_column("_cell", [cell]).to_batches()
+
+        return map_batches(corpus, locate, arrays.extended_schema(corpus, corpus.columns, "_cell int"))
+
+    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame:
+        space = self.space
+        near_home = materialize(self._search_home(queries))
+        elsewhere = self._search_elsewhere(near_home, reach)
+        tasks = tasks_for(queries.sparkSession, near_home.count())
+        further = elsewhere.repartition(tasks, "_query").groupBy("_query").agg(F.collect_list("_found").alias("_more"))
+        finds = near_home.repartition(tasks, "_query").join(further.hint("merge"), "_query", "left")
+
+        def answer(batches):
+            for table in arrays.tables(batches):
+                yield from summary.batches(table, space.merge(table["_finds"]))
+
+        finds = finds.withColumn("_finds", F.expr("array_append(coalesce(_more, array()), _found)"))
+        return map_batches(finds.drop("_found", "_more"), answer, summary.full_schema(queries))
+
+    def _search_home(self, queries: DataFrame) -> DataFrame:
+        """The queries, numbered, with what their home shard offers and the ``_radius`` that this proves."""
+        space, cells = self.space, self._cells
+
+        def send_home(batches):
+            for table in arrays.tables(batches):
+                shard = np.empty(table.num_rows, np.int32)
+                for fit, _, needs, positions, points in space.requests(table):
+                    shard[positions] = cells.value.home_shards(fit, points, space.k, needs)
+                yield from table.append_column("_shard", [shard]).to_batches()
+
+        routed = map_batches(queries, send_home, arrays.extended_schema(queries, queries.columns, "_shard int"))
+        routed = routed.withColumn("_query", F.monotonically_increasing_id())
+        keep = routed.columns
+
+        def report(visitors: pa.Table, found: np.ndarray) -> pa.Table:
+            exists = ~np.isnan(found["distance"])
+            radius = np.where(exists[:, -1], found["distance"][:, -1], np.inf)
+            return arrays.extended(visitors, keep, {"_found": _packed(found, exists), "_radius": radius})
+
+        return self._visit(routed, report, arrays.extended_schema(routed, keep, "_found binary, _radius double"))
+
+    def _search_elsewhere(self, near_home: DataFrame, reach: float) -> DataFrame:
+        """For each ``_query`` and each other shard within its radius, what is found there within that radius."""
+        space, cells = self.space, self._cells
+        queries = near_home.select("_query", "fit", "_metric", "_needs", "_radius", *map(quoted, space.features), "_shard")
+
+        def send_out(batches):
+            for batch in batches:
+                radius, home = arrays.column(batch, "_radius"), arrays.column(batch, "_shard")
+                for fit, metric, needs, positions, points in space.requests(batch):
+                    query, shard = cells.value.shards_within(fit, points, reach * radius[positions], metric, needs)
+                    is_new = shard != home[positions[query]]
+                    visitors = batch.drop_columns("_shard").take(positions[query[is_new]])
+                    yield visitors.append_column("_shard", pa.array(shard[is_new], pa.int32()))
+
+        def report(visitors: pa.Table, found: np.ndarray) -> pa.Table:
+            matters = found["distance"] <= arrays.column(visitors, "_radius")[:, None] + TIE_WIDTH
+            finds = arrays.extended(visitors, ["_query"], {"_found": _packed(found, matters)})
+            return finds.filter(matters.any(axis=1))
+
+        return self._visit(map_batches(queries, send_out, queries.schema), report, "_query bigint, _found binary")
+
+    def _visit(self, visitors: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Search each visitor's ``_shard``. A shard with many visitors is copied to several tasks."""
+        space = self.space
+        visitors = materialize(visitors)
+        per_task = min(CELL_ROWS.of(visitors.sparkSession), TASK_ROWS.of(visitors.sparkSession))
+        tiles = {shard: (-(-n // per_task), 1) for shard, n in visitors.groupBy("_shard").count().collect()}
+
+        def search_shard(queries: pa.Table, rows: pa.Table) -> pa.Table:
+            corpus = space.corpus(rows)
+            return report(queries, space.nearest(queries, lambda fit: corpus))
+
+        return tiled_cogroup(visitors, self._corpus, "_shard", tiles, ("_query", "row_id"), search_shard, schema)
+
+
+def without_self(ids: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Turn k + 1 neighbours into k: drop the query's own row, or else the farthest."""
+    order = np.argsort(found["id"] == ids[:, None], axis=1, kind="stable")
+    return np.take_along_axis(found, order[:, :-1], axis=1)
+
+
+def knn_join(
+    queries: DataFrame,
+    train: DataFrame,
+    features: Sequence[str],
+    k: int = 5,
+    metric: str = EUCLIDEAN,
+    *,
+    exclude_self: bool = False,
+    reach: float = 1.0,
+) -> DataFrame:
+    """A row per query and neighbour: ``neighbor_rank``, ``neighbor_id``, ``n_shared`` features and ``distance``.
+
+    ``metric`` and ``reach`` are as in `NeighborIndex.search`. Only the metric 'nan_euclidean' allows missing
+    values; rows that share no feature are not neighbours. ``exclude_self`` is for joining rows with themselves.
+    """
+    has_gaps = metric == GAP_EUCLIDEAN
+    index = NeighborIndex.build(train, features, k + exclude_self, carry=features if has_gaps else ())
+
+    def as_lists(table: pa.Table, found: np.ndarray) -> dict:
+        if exclude_self:
+            found = without_self(arrays.column(table, "row_id"), found)
+        n_shared = np.full(found.shape, len(features))
+        if has_gaps:
+            n_shared -= np.isnan(arrays.matrix(table, features)[:, None] + found["values"]).sum(axis=2)
+        exists = ~np.isnan(found["distance"])
+        fields = {"neighbor_id": found["id"], "n_shared": n_shared.astype(np.int32), "distance": found["distance"]}
+        neighbors = pa.StructArray.from_arrays([field[exists] for field in fields.values()], list(fields))
+        return {"_neighbors": pa.ListArray.from_arrays(arrays.offsets(exists.sum(axis=1)), neighbors)}
+
+    keep = other_columns(queries, features)
+    summary = Summary(keep, "_neighbors array<struct<neighbor_id: bigint, n_shared: int, distance: double>>", as_lists)
+    ranked = index.search(queries, summary, metric, reach=reach).selectExpr("*", "posexplode(_neighbors) AS (_at, _one)")
+    return ranked.selectExpr(*map(quoted, keep), "_at + 1 AS neighbor_rank", "_one.*")
