@@ -121,7 +121,7 @@ class Distributions:
         return self._beside_counts(fenced).groupBy(*fenced.columns).agg(
             F.expr(f"min(if({within}, value, null)) AS whisker_low"),
             F.expr(f"max(if({within}, value, null)) AS whisker_high"),
-            F.expr(f"count_if(NOT {within}) AS n_outliers"),
+            F.expr(f"sum(if(NOT {within}, occurrences, 0)) AS n_outliers"),
         )
 
     def histogram(self, bins: int = 30) -> DataFrame:

@@ -25,7 +25,8 @@ def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned screenings that have a valid label, which are those a model can learn from."""
-    return cleaning.with_table_names(cleaning.labeled_rows(_raw(spark, data_dir), SCREENINGS), SCREENINGS)
+    rows = cleaning.labeled_rows(_raw(spark, data_dir), SCREENINGS)
+    return cleaning.with_table_names(rows.select("row_id", *FEATURES, "label"), SCREENINGS)
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ def session_builder(app_name: str = "foldwise") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Iterative jobs plan the same small queries over and over. These three keep that cheap.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
