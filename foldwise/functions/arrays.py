@@ -1,5 +1,6 @@
 """Conversions between the Arrow batches that Spark hands to a task and NumPy arrays."""
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -72,6 +73,24 @@ def offsets(sizes: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
 
 
+def packed(lines: np.ndarray, sizes: Sequence[int]) -> pa.Array:
+    """A binary column whose values hold consecutive runs of an array's lines."""
+    ends = offsets(np.asarray(sizes) * lines.itemsize * math.prod(lines.shape[1:]))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, ends.buffers()[1], pa.py_buffer(lines.tobytes())])
+
+
+def unpacked(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The items of all values of a `packed` column, as one flat array."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), kind)
+
+
+def distinct_lines(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct lines of a matrix, and where each of its lines is among them."""
+    as_bytes = np.ascontiguousarray(values).view(f"V{values.itemsize * values.shape[1]}").ravel()
+    _, firsts, inverse = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return values[firsts], inverse
+
+
 def map_column(keys: Sequence[int], values: np.ndarray) -> pa.Array:
     """A ``map<int, double>`` column with the same keys in every row of ``values``."""
     every_key = pa.array(np.tile(np.asarray(keys, np.int32), len(values)))

@@ -29,8 +29,10 @@ def draw_array(*keys) -> np.ndarray:
     state = np.zeros(1, np.uint64)
     for key in keys:
         # The SplitMix64 step of Steele, Lea and Flood (2014).
-        state = (state ^ np.asarray(key).astype(np.uint64)) + np.uint64(0x9E3779B97F4A7C15)
-        state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        state = state ^ np.asarray(key).astype(np.uint64)
+        state += np.uint64(0x9E3779B97F4A7C15)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state ^= state >> np.uint64(shift)
+            state *= np.uint64(factor)
         state ^= state >> np.uint64(31)
     return state

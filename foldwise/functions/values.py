@@ -27,6 +27,17 @@ def numbers(values: Iterable[float | None]) -> str:
     return f"array({', '.join(map(number, values))})"
 
 
+def texts(values: Iterable[str]) -> str:
+    """A literal array of strings."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+
+
+def int_at(values: Iterable[int], position: str) -> str:
+    """The integer at a 0-based position of a list, or null. As one literal, a long list is quick to plan."""
+    return f"get(cast(split('{','.join(map(str, values))}', ',') AS array<int>), {position})"
+
+
 def finite(expression: str) -> str:
     """The value as a double, or null if it is NaN or infinite."""
     return f"if(abs(double({expression})) < double('inf'), double({expression}), null)"

@@ -23,11 +23,11 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.foldwise.broadcastRows", 50_000)
 # Fewest rows for which a sort order gets a value range, and so a task, of its own.
 RANGE_ROWS = Limit("spark.foldwise.rangeRows", 25_000)
-# Rows that one task holds in memory to search for neighbours, apply trees or finish a subtree.
+# Rows that one task holds in memory to find their neighbours, to apply trees or to finish a subtree.
 TASK_ROWS = Limit("spark.foldwise.taskRows", 100_000)
 # Rows that a cell of a partitioned neighbour search aims for.
-CELL_ROWS = Limit("spark.foldwise.cellRows", 8_000)
+CELL_ROWS = Limit("spark.foldwise.cellRows", 100_000)
 # Training rows, over all fits, that a neighbour search may broadcast.
-BROADCAST_NEIGHBORS = Limit("spark.foldwise.broadcastNeighbors", 500_000)
+BROADCAST_NEIGHBORS = Limit("spark.foldwise.broadcastNeighbors", 1_000_000)
 # Tree nodes, over all fits, that may be broadcast at once.
 BROADCAST_NODES = Limit("spark.foldwise.broadcastNodes", 250_000)

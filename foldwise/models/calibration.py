@@ -12,7 +12,6 @@ from foldwise.models.linear import LinearModel
 from foldwise.models.newton import Problem, minimize
 from foldwise.operators.blocks import Blocks
 from foldwise.operators.fits import with_fit
-from foldwise.operators.summaries import stack_results
 from foldwise.runtime import materialize
 from foldwise.sources.tables import small_table
 
@@ -66,9 +65,11 @@ def platt_calibrate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("avg(margin) AS center"),
         F.expr("if(min(margin) < max(margin), stddev_pop(margin), 0D) AS span"),
     )
-    turns = batched(groups.toLocalIterator(), max(1, BROADCAST_ROWS.of(spark)))
-    curves = [_fit_curves(margins, turn, key_type) for turn in turns] or [[]]
-    table = stack_results(small_table(spark, turn, f"key {key_type}, {_FIGURES}") for turn in curves)
+    schema = f"key {key_type}, {_FIGURES}"
+    table = small_table(spark, [], schema)
+    for no, turn in enumerate(batched(groups.toLocalIterator(), max(1, BROADCAST_ROWS.of(spark)))):
+        curves = small_table(spark, _fit_curves(margins, turn, key_type), schema)
+        table = table.union(materialize(curves)) if no else curves
     return table.select("key.*", *table.columns[1:])
 
 

@@ -116,7 +116,7 @@ def _apply_tiled(
     }
 
     def walk(table: pa.Table, share: pa.Table) -> pa.Table:
-        fit = (table if table.num_rows else share)["fit"][0].as_py()
+        fit = table["fit"][0].as_py()
         return arrays.extended(table, ["_row"], figures(fit, Trees.of_parts(share), table))
 
     partial = tiled_cogroup(numbered, nodes, "fit", shards, ("_row", "tree, part"), walk, f"_row bigint, {added}")

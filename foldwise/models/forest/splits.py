@@ -14,8 +14,10 @@ from foldwise.functions.seeded import DEFAULT_SEED, draw_array
 from foldwise.models.forest.trees import LEAF, NODE
 
 MAX_DEPTH = 30
-# A draw below the first of these leaves a row out of a tree, one below the second takes it once, and so on.
-_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]) * 2.0**64
+# How often a row is in a tree's sample, by a 16-bit draw: the quantiles of a Poisson distribution with mean 1.
+_POISSON_COUNTS = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class Growth:
 
     def bootstrap(self, tree: int, ids: np.ndarray) -> np.ndarray:
         """How often each row is in a tree's sample. Poisson counts need no knowledge of the other rows."""
-        return np.searchsorted(_POISSON_STEPS, draw_array(self.seed, 0, tree, ids).astype(float))
+        return _POISSON_COUNTS.take(draw_array(self.seed, 0, tree, ids).view(np.int64) & 0xFFFF)
 
     def candidates(self, nodes: np.ndarray, n_features: int) -> np.ndarray:
         """The features that each node may split on."""

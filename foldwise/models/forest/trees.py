@@ -29,13 +29,21 @@ NODE_SCHEMA = (
 )
 # The ``feature`` of a node without a split.
 LEAF = -1
+# Sizes that keep one step's working set in the processor's cache.
+ROWS_PER_STEP = 1 << 16
+ENDS_PER_STEP = 1 << 22
 WALKS_PER_STEP = 1 << 14
-LEVELS_PER_CHECK = 5
+LEVELS_PER_CHECK = 4
+FEWEST_ROWS_TO_SWEEP = 4_096
+MOST_NODES_TO_SWEEP = 128
 
 
 def comparable(values: np.ndarray) -> np.ndarray:
-    """Every feature twice: with gaps above any threshold, and with gaps below any."""
-    return np.where(np.isnan(values)[:, :, None], [np.inf, -np.inf], values[:, :, None]).reshape(len(values), -1)
+    """Two lines per feature, with one entry per row: gaps above any threshold, and gaps below any."""
+    lines = values.T.repeat(2, axis=0)
+    row, feature = np.nonzero(np.isnan(values))
+    lines[2 * feature, row], lines[2 * feature + 1, row] = np.inf, -np.inf
+    return lines
 
 
 class Trees:
@@ -46,6 +54,8 @@ class Trees:
         order = np.argsort(keys, kind="stable")
         self.nodes, keys = nodes.take(order), keys[order]
         self.roots = np.flatnonzero(self.nodes["node"] == 0)
+        _, self.firsts, sizes = np.unique(self.nodes["tree"], return_index=True, return_counts=True)
+        self.largest = sizes.max(initial=0)
         # One more position, after the records, stands for every absent branch.
         absent = len(keys)
         self.is_split = np.append(self.nodes["feature"] >= 0, False)
@@ -83,25 +93,50 @@ class Trees:
             yield level
             level = self.children[level].ravel()
 
-    def descend(self, values: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For successive slices of the rows, the position at which each row ends in each tree."""
-        children = self.children.ravel()
-        for part in arrays.chunks(len(values), WALKS_PER_STEP // max(1, len(self.roots))):
-            rows = comparable(values[part])
-            ends = np.tile(self.roots, len(rows))
-            walking, at = np.arange(len(ends)), ends
-            start = np.arange(0, rows.size, rows.shape[1]).repeat(len(self.roots))
+    def descend(self, lines: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For successive slices of the `comparable` rows, the position at which they end, one line per tree."""
+        for part in arrays.chunks(lines.shape[1], min(ROWS_PER_STEP, ENDS_PER_STEP // max(1, len(self.roots)))):
+            is_worth_sweeping = part.stop - part.start >= FEWEST_ROWS_TO_SWEEP and self.largest <= MOST_NODES_TO_SWEEP
+            yield part, (self._sweep if is_worth_sweeping else self._walk)(np.ascontiguousarray(lines[:, part]))
+
+    def _walk(self, lines: np.ndarray) -> np.ndarray:
+        """Move every row one level down every tree at a time."""
+        n_rows, children = lines.shape[1], self.children.ravel()
+        line_start = self.column.astype(np.int64) * n_rows
+        ends = self.roots.repeat(n_rows)
+        for some in arrays.chunks(len(ends), WALKS_PER_STEP):
+            walking = np.arange(some.start, some.stop)
+            at, row = ends[some], walking % n_rows
             while len(walking):
                 for _ in range(LEVELS_PER_CHECK):
-                    at = children.take(2 * at + (rows.take(start + self.column.take(at)) > self.threshold.take(at)))
+                    at = children.take(2 * at + (lines.take(line_start.take(at) + row) > self.threshold.take(at)))
                 ends[walking] = at
                 going_on = np.flatnonzero(self.is_split.take(at))
-                walking, at, start = walking.take(going_on), at.take(going_on), start.take(going_on)
-            yield part, ends.reshape(len(rows), len(self.roots))
+                walking, at, row = walking.take(going_on), at.take(going_on), row.take(going_on)
+        return ends.reshape(len(self.roots), n_rows)
+
+    def _sweep(self, lines: np.ndarray) -> np.ndarray:
+        """Apply every split to every row, from the leaves up. In small trees that is faster than looking up."""
+        splits = np.concatenate([np.zeros(0, int), *self.levels()])[::-1]
+        # One byte per row names its end: the positions of a small tree differ in their last seven bits.
+        absent = len(self.value) - 1
+        codes = {}
+
+        def code_of(node: int):
+            return codes.pop(node) if node in codes else np.uint8(128 if node == absent else node % 128)
+
+        for split, (left, right) in zip(splits.tolist(), self.children[splits].tolist()):
+            left, right = code_of(left), code_of(right)
+            codes[split] = left ^ ((lines[self.column[split]] > self.threshold[split]).view(np.uint8) * (left ^ right))
+        ends = np.empty((len(self.roots), lines.shape[1]), np.int32)
+        for line, root, first in zip(ends, self.roots.tolist(), self.firsts):
+            line[:] = np.append(first + (np.arange(128) - first) % 128, absent).astype(np.int32).take(code_of(root))
+        return ends
 
     def total(self, values: np.ndarray) -> np.ndarray:
-        """Each row's leaf values, added up over the trees."""
-        totals = np.empty(len(values))
-        for part, ends in self.descend(values):
-            totals[part] = self.value.take(ends).sum(axis=1)
+        """Each row's leaf values, added up over the trees in order."""
+        totals = np.zeros(len(values))
+        for part, ends in self.descend(comparable(values)):
+            for line in ends:
+                totals[part] += self.value.take(line)
         return totals

@@ -3,7 +3,7 @@
 One search per distance metric, at the grid's largest k, serves every k and both kinds of vote.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
 from foldwise.functions.values import TIE_DECIMALS, quoted
-from foldwise.models.base import SCORED_KEY, Candidate, FittedGrid, Model
-from foldwise.operators.fits import other_columns
+from foldwise.models.base import MAY_ESTIMATE, SCORED_KEY, Candidate, FittedGrid, Model
+from foldwise.operators.fits import other_columns, with_fit
+from foldwise.operators.neighbors.index import APPROXIMATE, EXACT, NeighborIndex, Summary
+from foldwise.operators.neighbors.join import build_index
 from foldwise.operators.neighbors.kernel import EUCLIDEAN, MANHATTAN
-from foldwise.operators.neighbors.search import NeighborIndex, Summary
 
 VOTE_METRICS = (EUCLIDEAN, MANHATTAN)
 VOTE_WEIGHTS = ("uniform", "distance")
@@ -36,8 +37,7 @@ class NeighborVote(Candidate):
 
     @classmethod
     def fit_grid(cls, train: DataFrame, features: Sequence[str], grid: Sequence["NeighborVote"]) -> "NeighborGrid":
-        index = NeighborIndex.build(train, features, max(candidate.k for candidate in grid), carry=["label"])
-        return NeighborGrid(tuple(features), index, tuple(grid))
+        return NeighborGrid(tuple(features), with_fit(train), tuple(grid))
 
     def share(self, found: np.ndarray) -> np.ndarray:
         """The weighted share of label 1 among each query's voters; NaN without voters."""
@@ -70,18 +70,25 @@ class NeighborModel(Model):
 
         cases = "".join(f"WHEN {fit} THEN '{chosen.metric}' " for fit, chosen in votes.items())
         metric = f"CASE fit {cases} ELSE '{EUCLIDEAN}' END" if votes else EUCLIDEAN
-        scored = self.index.search(rows, Summary(other_columns(rows, self.features), "score double", vote), metric)
+        reach = f"if({MAY_ESTIMATE}, {APPROXIMATE}, {EXACT})" if MAY_ESTIMATE in rows.columns else EXACT
+        summary = Summary(other_columns(rows, self.features), "score double", vote)
+        scored = self.index.search(rows, summary, metric, reach=reach)
         return scored.where("NOT isnan(score)").withColumn("prediction", F.expr("int(score > 0.5)"))
 
 
 @dataclass(frozen=True)
 class NeighborGrid(FittedGrid):
+    """The training rows and the votes to be tried on them."""
+
     features: tuple[str, ...]
-    index: NeighborIndex
+    train: DataFrame
     grid: tuple[NeighborVote, ...]
 
     threshold = 0.5
 
+    def _index(self, train: DataFrame, votes: Iterable[NeighborVote]) -> NeighborIndex:
+        return build_index(train, self.features, max((vote.k for vote in votes), default=1), carry=["label"])
+
     def decisions(self, rows: DataFrame) -> DataFrame:
         grid = self.grid
         metrics = list(dict.fromkeys(candidate.metric for candidate in grid))
@@ -98,7 +105,10 @@ class NeighborGrid(FittedGrid):
         queries = rows.select(
             *SCORED_KEY, *map(quoted, self.features), F.posexplode(F.lit(metrics)).alias("_metric_no", "_metric_name")
         )
-        return self.index.search(queries, Summary(SCORED_KEY, "decisions map<int, double>", vote), "_metric_name")
+        summary = Summary(SCORED_KEY, "decisions map<int, double>", vote)
+        return self._index(self.train, grid).search(queries, summary, "_metric_name")
 
     def choose(self, winners: Mapping[int, int]) -> NeighborModel:
-        return NeighborModel(self.features, self.index, {fit: self.grid[no] for fit, no in winners.items()})
+        votes = {fit: self.grid[no] for fit, no in winners.items()}
+        train = self.train.where(F.col("fit").isin(list(votes)))
+        return NeighborModel(self.features, self._index(train, votes.values()), votes)

@@ -84,11 +84,11 @@ def _one_pass(blocks: Blocks, problems: Problem, weights: np.ndarray, softness:
     of_fit = dict(arrays.groups(problems.fit))
 
     def terms(block: Block):
-        if (own := of_fit.get(block.fit)) is not None:
-            yield block.fit, _block_sums(block, _subset(problems, own), weights[own], softness[own, None])
+        own = of_fit[block.fit]
+        yield block.fit, _block_sums(block, _subset(problems, own), weights[own], softness[own, None])
 
     flat = np.zeros((n_models, 3 + 2 * n_terms + len(first)))
-    for fit, total in blocks.total(terms, flat.size).items():
+    for fit, total in blocks.of_fits(of_fit).total(terms, flat.size).items():
         flat[of_fit[fit]] = total.reshape(-1, flat.shape[1])
     losses, gradient, drift, triangle = np.split(flat, [3, 3 + n_terms, 3 + 2 * n_terms], axis=1)
     hessian = np.empty((n_models, n_terms, n_terms))

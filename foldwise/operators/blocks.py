@@ -34,13 +34,17 @@ class Block(NamedTuple):
     ids: np.ndarray
     values: np.ndarray
 
-    def packed(self) -> dict:
-        """The block as one row of ``BLOCK_SCHEMA``."""
-        return {
-            "fit": pa.array([self.fit], pa.int32()),
-            "ids": pa.array([self.ids.astype(np.int64).tobytes()]),
-            "values": pa.array([self.values.astype(np.float64).tobytes()]),
-        }
+    @classmethod
+    def of(cls, batch: pa.RecordBatch | pa.Table) -> "Block":
+        """Join the rows of a batch of ``BLOCK_SCHEMA``, which must be of one fit."""
+        ids, values = arrays.unpacked(batch["ids"], np.int64), arrays.unpacked(batch["values"], np.float64)
+        return cls(batch["fit"][0].as_py(), ids, values.reshape(len(ids), -1))
+
+    def packed(self, sizes: Sequence[int] | None = None) -> pa.RecordBatch:
+        """The block as one row of ``BLOCK_SCHEMA``, or cut into rows of the given sizes."""
+        sizes = [len(self.ids)] if sizes is None else sizes
+        ids, values = arrays.packed(self.ids, sizes), arrays.packed(self.values, sizes)
+        return pa.record_batch({"fit": np.full(len(sizes), self.fit, np.int32), "ids": ids, "values": values})
 
 
 def _unchanged(block: Block) -> Block:
@@ -83,10 +87,14 @@ class Blocks:
             for table in arrays.tables(batches):
                 ids, values = arrays.column(table, "row_id"), arrays.matrix(table, columns)
                 for fit, own in arrays.groups(arrays.column(table, "fit")):
-                    yield pa.record_batch(Block(fit, ids[own], values[own]).packed())
+                    yield Block(fit, ids[own].astype(np.int64), values[own]).packed()
 
         return cls(map_batches(with_fit(rows).select("fit", "row_id", *map(quoted, columns)), pack, BLOCK_SCHEMA))
 
+    def of_fits(self, fits: Iterable[int]) -> "Blocks":
+        """Only the blocks of some fits. The others never leave the JVM."""
+        return replace(self, table=self.table.where(f"fit IN ({', '.join(map(str, sorted(set(fits))))})"))
+
     def mapped(self, change: Callable[[Block], Block]) -> "Blocks":
         """The same blocks with a further change applied on reading."""
         earlier = self.view
@@ -98,9 +106,8 @@ class Blocks:
 
         def read(batches):
             for batch in batches:
-                for fit, ids, values in zip(*batch.columns):
-                    ids = np.frombuffer(ids.as_py(), np.int64)
-                    block = view(Block(fit.as_py(), ids, np.frombuffer(values.as_py()).reshape(len(ids), -1)))
+                for at in range(batch.num_rows):
+                    block = view(Block.of(batch.slice(at, 1)))
                     if len(block.ids):
                         yield block
 
@@ -110,7 +117,7 @@ class Blocks:
         """The same blocks with the pending changes made part of the table."""
         if self.view is _unchanged:
             return self
-        table = self.scan(lambda blocks: (pa.record_batch(block.packed()) for block in blocks), BLOCK_SCHEMA)
+        table = self.scan(lambda blocks: (block.packed() for block in blocks), BLOCK_SCHEMA)
         return Blocks(table, self.partitions)
 
     @contextmanager

@@ -24,8 +24,8 @@ KERNEL_REACH = 12
 
 
 def _stacked(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"{position}, {finite(quoted(name))}" for position, name in enumerate(columns))
-    return table.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {cells}) AS (_position, value)")
+    cells = ", ".join(finite(quoted(name)) for name in columns)
+    return table.selectExpr(*map(quoted, keep), f"posexplode(array({cells})) AS (_position, value)")
 
 
 def long_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from foldwise.operators.neighbors.kernel import TIE_WIDTH, distance
 
 # The cell of queries whose fit has no training rows.
 EMPTY_CELL = 0
+SAMPLED_ROWS_PER_CELL = 64
 # Rows with gaps get cells of their own, so that they do not blur the boxes of this share of complete rows.
 COMPLETE_SHARE = 0.75
 
@@ -122,6 +123,19 @@ class CellMap:
         n_shards = np.where(is_cell, np.maximum(1, -(-n_rows // shard_rows)), 0)
         return cls(tree, n_rows, present, low, high, np.cumsum(n_shards) - n_shards, n_shards)
 
+    @classmethod
+    def over(cls, points: np.ndarray, cell_rows: int) -> tuple["CellMap", np.ndarray]:
+        """A map of the rows that one task holds, as fit 0, and the shard of each row."""
+        stride = max(1, cell_rows // SAMPLED_ROWS_PER_CELL)
+        tree = CellTree.grow({0: points[::stride]}, points.shape[1], cell_rows // stride)
+        cell_of, cells = tree.locate(0, points), []
+        for cell, own in arrays.groups(cell_of):
+            lines = np.ascontiguousarray(points[own].T)
+            present = (~np.isnan(lines)).sum(axis=1)
+            cells.append((cell, len(own), present, np.fmin.reduce(lines, axis=1), np.fmax.reduce(lines, axis=1)))
+        cell_map = cls.of(tree, cells, len(points))
+        return cell_map, cell_map.first_shard[cell_of]
+
     def _supply(self, needs: int | None) -> np.ndarray:
         return self.n_rows if needs is None else self.present[:, needs]
 

@@ -1,12 +1,11 @@
-"""The nearest rows within one task's share of the training rows.
+"""Distances between a task's queries and its training rows.
 
 A low-precision pass shortlists the rows that can be among the nearest, with room for its own rounding error.
-The shortlist is then measured in double precision, so the result is exact.
+Only the shortlist needs to be measured in double precision for the result to be exact.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +21,8 @@ TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 PAIRS_PER_STEP = 1 << 19
 TERMS_PER_PRODUCT = 1_000_000
 SHORTLIST_PAIRS = 1 << 15
+# Lattice steps across a bounding box. With the allowance for rounding, a distance still fits 16 bits.
+LATTICE = 24_000
 
 
 def neighbor_type(n_values: int) -> np.dtype:
@@ -29,18 +30,27 @@ def neighbor_type(n_values: int) -> np.dtype:
     return np.dtype([("id", np.int64), ("distance", np.float64), ("values", np.float64, (n_values,))])
 
 
-def no_neighbors(n_queries: int, k: int, kind: np.dtype) -> np.ndarray:
-    found = np.zeros((n_queries, k), kind)
-    found["distance"] = np.nan
-    return found
+def closest(owners: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each owner's first k candidates by rounded distance and then by id, as (owner, rank from 0, candidate)."""
+    nearness = np.unique(candidates["distance"].round(TIE_DECIMALS), return_inverse=True)[1]
+    keys = owners * len(owners) + nearness
+    order = keys.argsort()
+    # Ties are rare, so only they are put through the much slower sort by two keys.
+    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
+    tied = np.union1d(repeats, repeats + 1)
+    order[tied] = order[tied][np.lexsort((candidates["id"][order[tied]], keys[order[tied]]))]
+    ranks = arrays.positions_within(np.bincount(owners - owners.min(initial=np.iinfo(owners.dtype).max)))
+    best = order[ranks < k]
+    return owners[best], ranks[ranks < k], candidates.take(best)
 
 
-def keep_closest(found: np.ndarray, owners: np.ndarray, candidates: np.ndarray) -> None:
-    """Fill each owner's line of ``found`` with its candidates by rounded distance, then by smaller id."""
-    order = np.lexsort((candidates["id"], candidates["distance"].round(TIE_DECIMALS), owners))
-    ranks = arrays.positions_within(np.unique(owners, return_counts=True)[1])
-    fits = ranks < found.shape[1]
-    found[owners[order[fits]], ranks[fits]] = candidates.take(order[fits])
+def as_lines(finds: Iterable[tuple[np.ndarray, ...]], n_owners: int, k: int, kind: np.dtype) -> np.ndarray:
+    """Lay results of `closest` out as one line of k neighbours per owner."""
+    found = np.zeros((n_owners, k), kind)
+    found["distance"] = np.nan
+    for owners, ranks, records in finds:
+        found.put(owners * k + ranks, records)
+    return found
 
 
 def distance(differences: np.ndarray, metric: str) -> np.ndarray:
@@ -56,9 +66,14 @@ def distance(differences: np.ndarray, metric: str) -> np.ndarray:
 
 
 class _Screen(NamedTuple):
-    """Rough figures that rise with distance, and how far past a query's figure an equally near row's can lie."""
+    """Rough ``figures`` that rise with distance, for a slice of the queries.
+
+    ``limits`` are the figures of the queries' radii. ``widen`` gives the largest figure that a row can get which
+    is no farther than a row with the given figure.
+    """
 
     figures: Callable[[slice], np.ndarray]
+    limits: np.ndarray
     widen: Callable[[np.ndarray, slice], np.ndarray]
 
 
@@ -75,7 +90,7 @@ def _product(left: np.ndarray, right: np.ndarray) -> Callable[[slice], np.ndarra
     return multiply
 
 
-def _squares_screen(queries: np.ndarray, points: np.ndarray, allow_gaps: bool) -> _Screen:
+def _squares_screen(queries: np.ndarray, points: np.ndarray, radius: np.ndarray, allow_gaps: bool) -> _Screen:
     """Squared distances as one single-precision matrix product."""
     middle = np.median(np.nan_to_num(points[:: 1 + len(points) // 64]), axis=0)
     q, p = np.nan_to_num(queries - middle), np.nan_to_num(points - middle)
@@ -94,14 +109,17 @@ def _squares_screen(queries: np.ndarray, points: np.ndarray, allow_gaps: bool) -
         figures = _product(np.c_[q_norm, np.ones(len(q)), -2 * q], np.c_[np.ones(len(p)), p_norm, p])
     error = 10 * (3 * points.shape[1] + 4) * float(np.finfo(np.float32).eps)
     slack = (error * q_norm + 10 * (TIE_WIDTH / scale) ** 2 / error + 1e-30).astype(np.float32)
-    return _Screen(figures, lambda figure, part: np.abs(figure) * (1 + error) + slack[part])
+    limits = np.minimum(radius / scale, 1e15) ** 2 / (points.shape[1] if allow_gaps else 1)
+    return _Screen(figures, limits.astype(np.float32), lambda figure, part: np.abs(figure) * (1 + error) + slack[part])
 
 
-def _manhattan_screen(queries: np.ndarray, points: np.ndarray) -> _Screen:
+def _manhattan_screen(queries: np.ndarray, points: np.ndarray, radius: np.ndarray) -> _Screen:
     """Distances on a 16-bit lattice. Moving a query onto the points' bounding box shortens all of them alike."""
     low, high = points.min(axis=0), points.max(axis=0)
-    unit = max((high - low).sum() / 24_000, TIE_WIDTH)
-    q = np.rint((queries.clip(low, high) - low) / unit).astype(np.int16)
+    unit = max((high - low).sum() / LATTICE, TIE_WIDTH)
+    moved = queries.clip(low, high)
+    limits = np.ceil((radius * (1 + 1e-12) - np.abs(queries - moved).sum(axis=1)) / unit).clip(-LATTICE, LATTICE)
+    q = np.rint((moved - low) / unit).astype(np.int16)
     p = np.ascontiguousarray(np.rint((points - low) / unit).T, np.int16)
 
     def figures(part: slice) -> np.ndarray:
@@ -113,32 +131,34 @@ def _manhattan_screen(queries: np.ndarray, points: np.ndarray) -> _Screen:
                 result[few] += np.abs(steps, out=steps)
         return result
 
-    return _Screen(figures, lambda figure, part: figure + np.int16(2 * len(p) + 1))
+    return _Screen(figures, limits.astype(np.int16), lambda figure, part: figure + np.int16(2 * len(p) + 1))
 
 
-def _shortlists(queries: np.ndarray, points: np.ndarray, k: int, metric: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """(query, point) positions that include each query's k nearest points and all that tie with them.
+def shortlists(
+    queries: np.ndarray, points: np.ndarray, k: int, metric: str, radius: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, point) positions that include each query's k nearest points within its radius, and all ties.
 
     Points are dealt into groups. The k-th smallest group minimum bounds the k-th smallest figure from above,
     and only groups whose minimum is within that bound need a closer look.
     """
+    if not (len(queries) and len(points)):
+        return
     group_size = max(1, math.isqrt(len(points) // (2 * k)))
     n_groups = -(-len(points) // group_size)
     width = group_size * n_groups
     # The last groups are filled up by repeating one of their own members, which leaves their minimum alone.
     padded = np.concatenate([points, points[len(points) - n_groups : width - n_groups]])
     if metric == MANHATTAN:
-        screen = _manhattan_screen(queries, padded)
+        screen = _manhattan_screen(queries, padded, radius)
     else:
-        screen = _squares_screen(queries, padded, metric == GAP_EUCLIDEAN)
+        screen = _squares_screen(queries, padded, radius, metric == GAP_EUCLIDEAN)
     held = []
     for part in arrays.chunks(len(queries), PAIRS_PER_STEP // width):
         figures = screen.figures(part)
         minima = np.fmin.reduce(figures.reshape(-1, group_size, n_groups), axis=1)
         last = min(k, n_groups) - 1
-        bound = screen.widen(np.partition(minima, last, axis=1)[:, last], part)
-        if metric == GAP_EUCLIDEAN:
-            bound[np.isnan(bound)] = np.inf
+        bound = screen.widen(np.fmin(np.partition(minima, last, axis=1)[:, last], screen.limits[part]), part)
         query, group = np.divmod(np.flatnonzero(minima <= bound[:, None]), n_groups)
         members = (np.arange(0, width, n_groups)[:, None] + (query * width + group)).ravel()
         held.append(members[figures.take(members) <= np.tile(bound[query], group_size)] + part.start * width)
@@ -146,37 +166,3 @@ def _shortlists(queries: np.ndarray, points: np.ndarray, k: int, metric: str) ->
             query, point = np.divmod(np.sort(np.concatenate(held)), width)
             yield query[point < len(points)], point[point < len(points)]
             held = []
-
-
-@dataclass(frozen=True)
-class Corpus:
-    """Training rows held by a task: their coordinates, and each as a neighbour record."""
-
-    points: np.ndarray
-    records: np.ndarray
-
-    @classmethod
-    def of(cls, ids: np.ndarray, points: np.ndarray, values: np.ndarray, k: int) -> "Corpus":
-        """Of rows at the same point, only the k with the smallest ids can ever be neighbours."""
-        order = np.lexsort((*values.T, ids, *points.T))
-        bits = points[order].view(np.int64)
-        place = np.cumsum((bits != np.roll(bits, 1, axis=0)).any(axis=1))
-        useful = order[arrays.positions_within(np.bincount(place)) < k]
-        records = np.zeros(len(useful), neighbor_type(values.shape[1]))
-        records["id"], records["values"] = ids[useful], values[useful]
-        return cls(points[useful], records)
-
-    def having(self, feature: int) -> "Corpus":
-        """The rows in which a feature is present."""
-        present = ~np.isnan(self.points[:, feature])
-        return Corpus(self.points[present], self.records[present])
-
-    def nearest(self, queries: np.ndarray, k: int, metric: str) -> np.ndarray:
-        """A line of k neighbours for each query, nearest first."""
-        found = no_neighbors(len(queries), k, self.records.dtype)
-        if len(queries) and len(self.points):
-            for query, point in _shortlists(queries, self.points, k, metric):
-                candidates = self.records.take(point)
-                candidates["distance"] = distance(queries.take(query, 0) - self.points.take(point, 0), metric)
-                keep_closest(found, query, candidates)
-        return found

@@ -1,20 +1,19 @@
 """A first look at a table: its shape, missing values, class balance and correlations."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from foldwise.functions.values import finite, quoted
+from foldwise.functions.values import finite, quoted, texts
 from foldwise.layout import Layout
 from foldwise.operators.cleaning import numeric_columns
 
 
 def name_at(names: Sequence[str], position: str) -> Column:
-    """The name that a column of 0-based positions stands for."""
-    return F.lit(list(names))[F.col(position)]
+    """The name that the SQL for a 0-based position stands for."""
+    return F.expr(f"get({texts(names)}, {position})")
 
 
 def per_column(table: DataFrame, by: Sequence[str], figures: dict[str, str]) -> DataFrame:
@@ -102,13 +101,14 @@ def class_distribution(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair of columns, over the rows that have both values.
 
-    r is null where either column is constant on those rows. Only one triangle of the matrix is aggregated.
+    r is null where either column is constant on those rows. Only one triangle of the matrix is aggregated, and
+    only its partial sums are shuffled.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
 
     def paired(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        cells = ", ".join(f"{a}, {b}, double({values[a]}), double({values[b]})" for a, b in pairs)
-        return rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (a, b, x, y)")
+        lines = rows.selectExpr(f"array({', '.join(f'double({value})' for value in values)}) AS line")
+        firsts = lines.selectExpr("line", "posexplode(line) AS (a, x)")
+        return firsts.selectExpr("a", "x", "posexplode(line) AS (b, y)").where("a <= b")
 
     present = paired(table, [quoted(name) for name in columns]).where("x IS NOT NULL AND y IS NOT NULL")
     every_pair = paired(table.sparkSession.range(0, 1, 1, 1), ["null"] * len(columns))
@@ -117,12 +117,10 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
         F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
     )
-    mirrored = sums.selectExpr("*", "explode(array_distinct(array(a, b))) AS first").withColumn(
-        "second", F.expr("a + b - first")
-    )
+    mirrored = sums.selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
     return mirrored.select(
         name_at(columns, "first").alias("column_a"),
-        name_at(columns, "second").alias("column_b"),
+        name_at(columns, "a + b - first").alias("column_b"),
         "n",
         F.expr("CASE WHEN NOT varies THEN null WHEN abs(r) > 1 THEN signum(r) ELSE r END AS r"),
     )

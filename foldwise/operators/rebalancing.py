@@ -14,8 +14,9 @@ from foldwise.functions.values import quoted
 from foldwise.limits import BROADCAST_ROWS
 from foldwise.operators.chain import Transform
 from foldwise.operators.fits import class_sizes, per_fit, with_fit
+from foldwise.operators.neighbors.index import Summary
+from foldwise.operators.neighbors.join import build_index, without_self
 from foldwise.operators.neighbors.kernel import EUCLIDEAN
-from foldwise.operators.neighbors.search import NeighborIndex, Summary, without_self
 from foldwise.operators.ordering import RangedOrder
 from foldwise.runtime import materialize, shuffle_width, tasks_for
 
@@ -88,7 +89,7 @@ def synthetic_rows(train: DataFrame, features: Sequence[str], k: int = 5, seed:
 
     schema = ", ".join(["neighbor_id bigint", *(f"{quoted(name)} double" for name in features)])
     summary = Summary(["fit", "synthetic_no", "row_id", "gap", "label"], schema, interpolate)
-    index = NeighborIndex.build(minority, features, k + 1, carry=features)
+    index = build_index(minority, features, k + 1, carry=features)
     return index.search(bases, summary, EUCLIDEAN).withColumnRenamed("row_id", "base_id")
 
 

@@ -4,89 +4,51 @@ Everything follows from each row's position within its class, so a holdout, the
 inner folds together cost one shuffle of the rows.
 """
 
-from collections.abc import Mapping
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.seeded import DEFAULT_SEED, draw_below
+from foldwise.functions.values import quoted
+from foldwise.operators.fits import class_sizes
 from foldwise.operators.ordering import RangedOrder
 
 HOLDOUT_FOLD = 0
 
 
-def _with_places(rows: DataFrame, order: RangedOrder, members: Mapping[str, str]) -> DataFrame:
-    """For each named SQL condition add a place: the row's position ``at`` (from 0) among the rows of its class
-    that meet the condition, and the class sizes ``n0`` and ``n1`` among them."""
-    amounts = {
-        f"{name}{label}": f"int(label = {label} AND {condition})"
-        for name, condition in members.items()
-        for label in (0, 1)
-    }
-    places = {
-        name: _place(f"if(label = 1, {name}1_so_far, {name}0_so_far) - 1", f"{name}0_total", f"{name}1_total")
-        for name in members
-    }
-    summed = order.running_sums(rows, amounts).withColumns({name: F.expr(sql) for name, sql in places.items()})
-    return summed.drop(*(f"{name}_{kind}" for name in amounts for kind in ("so_far", "total")))
+def holdout_sizes(sizes: np.ndarray, test_size: float) -> np.ndarray:
+    """How many rows of each class are held out: the share rounded up, divided in proportion, halves to class 1."""
+    n, n_positive = int(sizes.sum()), int(sizes[1])
+    held_out = math.ceil(n * Fraction(str(test_size)))
+    positives = (2 * held_out * n_positive + n) // max(1, 2 * n)
+    return np.array([held_out - positives, positives])
 
 
-def _place(at: str, n0: str, n1: str) -> str:
-    return f"named_struct('at', {at}, 'n0', {n0}, 'n1', {n1})"
+def fold_sizes(sizes: np.ndarray, k: int) -> np.ndarray:
+    """Each fold's rows of each class, when class 0 and then class 1 are dealt to k folds in turn."""
+    dealt = (sizes.cumsum() + np.arange(k)[::-1, None]) // max(1, k)
+    return np.diff(dealt, axis=1, prepend=0)
 
 
-def _dealt_before(count: str, fold: int, k: int) -> str:
-    """How many of the first ``count`` rows go to folds 1 to ``fold`` when rows are dealt to k folds in turn."""
-    return f"((({count}) div {k}) * {fold} + least(({count}) % {k}, {fold}))"
+def _of_class(pair: np.ndarray) -> str:
+    return f"if(label = 0, {pair[0]}L, {pair[1]}L)"
 
 
-def _run_end(place: str, label: int, fold: int, k: int) -> str:
-    """How many rows of a class lie in folds 1 to ``fold``. Dealing does not restart between the classes."""
-    negatives = _dealt_before(f"{place}.n0", fold, k)
-    return f"({_dealt_before(f'{place}.n0 + {place}.n1', fold, k)} - {negatives})" if label else negatives
+def _fold_by_run(position: str, sizes: np.ndarray, k: int) -> str:
+    """SQL for a row's fold, when each class is cut into k consecutive runs."""
+    run_ends = fold_sizes(sizes, k).cumsum(axis=0)[:-1]
+    return " + ".join(["1", *(f"int({position} >= {_of_class(end)})" for end in run_ends)])
 
 
-def _own_run_end(place: str, fold: int, k: int) -> str:
-    return f"if(label = 1, {_run_end(place, 1, fold, k)}, {_run_end(place, 0, fold, k)})"
-
-
-def _run_fold(place: str, k: int) -> str:
-    """The fold of a row when each class is cut into k consecutive runs."""
-    return " + ".join(["1", *(f"int({place}.at >= {_own_run_end(place, fold, k)})" for fold in range(1, k))])
-
-
-def _place_outside(place: str, fold: int, k: int) -> str:
-    """A row's place among the rows that are left when the runs of ``fold`` are taken out."""
-    sizes = [f"({_run_end(place, label, fold, k)} - {_run_end(place, label, fold - 1, k)})" for label in (0, 1)]
-    skipped = f"if(fold > {fold}, if(label = 1, {sizes[1]}, {sizes[0]}), 0)"
-    return _place(f"{place}.at - {skipped}", f"{place}.n0 - {sizes[0]}", f"{place}.n1 - {sizes[1]}")
-
-
-def _fresh_fold(place: str, k: int, seed: int) -> str:
-    """Deal rows to k folds, starting each full hand of k at a fold drawn anew."""
-    hand = f"{place}.at div {k}"
-    is_full = f"{hand} < if(label = 1, {place}.n1, {place}.n0) div {k}"
-    start = f"if({is_full}, {draw_below(k, seed, place, 'label', hand)}, label * {place}.n0)"
-    return f"int(({place}.at + {start}) % {k}) + 1"
-
-
-def _take_holdout(placed: DataFrame, test_size: float) -> DataFrame:
-    """Shift ``_place`` so that holdout rows have negative positions and the sizes count only the others."""
-    share = Fraction(str(test_size))
-    n = "(_place.n0 + _place.n1)"
-    size = f"(cast({n} AS decimal(19)) * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-    positives = f"(cast(_held AS decimal(19)) * 2 * _place.n1 + {n}) div (2 * {n})"
-    rest = _place(
-        "_place.at - if(label = 1, _held1, _held - _held1)", "_place.n0 - _held + _held1", "_place.n1 - _held1"
-    )
-    return (
-        placed.withColumn("_held", F.expr(size))
-        .withColumn("_held1", F.expr(positives))
-        .withColumn("_place", F.expr(rest))
-        .drop("_held", "_held1")
-    )
+def _fold_by_deal(position: str, sizes: np.ndarray, k: int, seed: int, purpose: str) -> str:
+    """SQL for a row's fold, when each class is dealt out in hands of k and each full hand starts at a drawn fold."""
+    hand = f"({position}) div {k}"
+    drawn = draw_below(k, seed, purpose, "label", hand)
+    return f"int(({position} + if({hand} < {_of_class(sizes // k)}, {drawn}, label * {sizes[0]}L)) % {k}) + 1"
 
 
 @dataclass(frozen=True)
@@ -137,33 +99,36 @@ class FoldDesign:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``fold`` and, if nested, ``inner_folds``: the row's inner fold in each of `test_folds`, or null."""
+        sizes = class_sizes(rows).get(0, np.zeros(2, int))
+        held_out = holdout_sizes(sizes, self.test_size or 0)
         if self.shuffle_outer:
-            order = RangedOrder.shuffled(rows, [], self.seed, "folds")
+            order = RangedOrder.shuffled(rows, ["label"], self.seed, "folds")
         else:
-            order = RangedOrder.by_value(rows, [], "row_id")
-        placed = _with_places(rows, order, {"_place": "true"})
-        if self.test_size:
-            placed = _take_holdout(placed, self.test_size)
-        fold = f"if(_place.at < 0, {HOLDOUT_FOLD}, {_run_fold('_place', self.outer)})"
-        folded = placed.withColumn("fold", F.expr(fold))
-        return (self._with_inner_folds(folded, rows) if self.inner else folded).drop("_place")
-
-    def _with_inner_folds(self, folded: DataFrame, rows: DataFrame) -> DataFrame:
-        trains = {fold: f"fold NOT IN ({HOLDOUT_FOLD}, {fold})" for fold in self.test_folds}
-        shuffled = [fold for fold in trains if self.shuffle_inner and fold != HOLDOUT_FOLD]
-        in_order = {f"_inner{fold}_": trains[fold] for fold in trains if fold not in shuffled}
-        if in_order:
-            folded = _with_places(folded, RangedOrder.by_value(rows, [], "row_id"), in_order)
-        folded = folded.withColumns(
-            {f"_inner{fold}_": F.expr(_place_outside("_place", fold, self.outer)) for fold in shuffled}
+            order = RangedOrder.by_value(rows, ["label"], "row_id")
+        fold = f"if(_position < 0, {HOLDOUT_FOLD}, {_fold_by_run('_position', sizes - held_out, self.outer)})"
+        folded = (
+            order.running_sums(rows, {"rank": "1"})
+            .withColumn("_position", F.expr(f"rank_so_far - 1 - {_of_class(held_out)}"))
+            .withColumn("fold", F.expr(fold))
         )
-        inner_folds = []
-        for fold, is_member in trains.items():
-            place = f"_inner{fold}_"
-            inner = _fresh_fold(place, self.inner, self.seed) if fold in shuffled else _run_fold(place, self.inner)
-            inner_folds.append(f"if({is_member}, {inner}, null)")
-        nested = folded.withColumn("inner_folds", F.expr(f"array({', '.join(inner_folds)})"))
-        return nested.drop(*(f"_inner{fold}_" for fold in trains))
+        if self.inner:
+            folded = self._with_inner_folds(folded, rows, sizes - held_out)
+        return folded.drop("rank_so_far", "rank_total", "_position")
+
+    def _with_inner_folds(self, folded: DataFrame, rows: DataFrame, sizes: np.ndarray) -> DataFrame:
+        tested = dict(enumerate([np.zeros(2, int), *fold_sizes(sizes, self.outer)]))
+        inner_folds, to_count = [], {}
+        for fold in self.test_folds:
+            trains, training_sizes = f"fold NOT IN ({HOLDOUT_FOLD}, {fold})", sizes - tested[fold]
+            if self.shuffle_inner and fold != HOLDOUT_FOLD:
+                position = f"_position - if(fold > {fold}, {_of_class(tested[fold])}, 0)"
+                inner_fold = _fold_by_deal(position, training_sizes, self.inner, self.seed, f"inner folds {fold}")
+            else:
+                to_count[f"trains{fold}"] = f"int({trains})"
+                inner_fold = _fold_by_run(f"trains{fold}_so_far - 1", training_sizes, self.inner)
+            inner_folds.append(f"if({trains}, {inner_fold}, null)")
+        counted = RangedOrder.by_value(rows, ["label"], "row_id").running_sums(folded, to_count) if to_count else folded
+        return counted.selectExpr(*map(quoted, folded.columns), f"array({', '.join(inner_folds)}) AS inner_folds")
 
     def roles(self, assigned: DataFrame) -> DataFrame:
         """A row for each ``outer_fold`` that a row takes part in, with its ``role`` and ``inner_fold`` there."""

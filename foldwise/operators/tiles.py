@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.runtime import broadcast_if_small, ship_package, shuffle_width
-from foldwise.sources.tables import small_table
+from foldwise.functions.values import int_at, quoted
+from foldwise.runtime import by_position, ship_package, shuffle_width
 
 
 def tiled_cogroup(
@@ -17,32 +19,36 @@ def tiled_cogroup(
     shards: Mapping[int, tuple[int, int]],
     salts: tuple[str, str],
     task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    schema: str,
 ) -> DataFrame:
     """Run ``task`` on every left shard of a key together with every right shard of the same key.
 
     ``shards`` gives each key's number of left and right shards; keys that it lacks are skipped. Rows go to a
-    shard by the hash of their side's ``salts`` columns. Either table of a task may be empty.
+    shard by the hash of their side's ``salts`` columns. Pairs without left rows give nothing.
     """
     spark = left.sparkSession
     ship_package(spark)
-    layout, n_tiles = [], 0
-    for value, (n_left, n_right) in shards.items():
-        layout.append((value, n_tiles, n_left, n_right))
-        n_tiles += n_left * n_right
-    partitions = max(1, min(n_tiles, shuffle_width(spark)))
-
-    def tiled(rows: DataFrame, left_shard: str, right_shard: str, copies: str):
-        tiles = small_table(spark, layout, f"{key} int, _first int, _lefts int, _rights int")
-        return (
-            rows.join(broadcast_if_small(tiles, len(layout)), key)
-            .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _copy")
-            .selectExpr("*", f"int(_first + {left_shard} * _rights + {right_shard}) AS _tile")
-            .drop("_first", "_lefts", "_rights", "_copy")
-            .repartition(partitions, "_tile")
-            .groupBy("_tile")
+    counts = np.zeros((max(shards, default=0) + 1, 2), int)
+    counts[list(shards)] = np.reshape(list(shards.values()), (-1, 2))
+    n_tiles = counts.prod(axis=1)
+    layout = {"_lefts": counts[:, 0], "_rights": counts[:, 1], "_first": n_tiles.cumsum() - n_tiles}
+    partitions = max(1, min(int(n_tiles.sum()), shuffle_width(spark)))
+
+    def tiled(rows: DataFrame, left_shard: str, right_shard: str, copies: str) -> GroupedData:
+        copied = (
+            rows.selectExpr("*", *(f"{int_at(values, key)} AS {name}" for name, values in layout.items()))
+            .selectExpr("*", f"explode(if({copies} > 0, sequence(0, {copies} - 1), null)) AS _copy")
+            .selectExpr(*map(quoted, rows.columns), f"int(_first + {left_shard} * _rights + {right_shard})")
         )
+        tile = by_position(copied).columns[-1]
+        return by_position(copied).repartitionById(partitions, tile).groupBy(tile)
 
     lefts = tiled(left, f"pmod(xxhash64({salts[0]}), _lefts)", "_copy", "_rights")
     rights = tiled(right, "_copy", f"pmod(xxhash64({salts[1]}), _rights)", "_lefts")
-    return lefts.cogroup(rights).applyInArrow(lambda first, second: task(first, second), schema)
+    left_names, right_names = [*left.columns, "_tile"], [*right.columns, "_tile"]
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def run(first: pa.Table, second: pa.Table) -> pa.Table:
+        return task(first.rename_columns(left_names), second.rename_columns(right_names)) if first.num_rows else nothing
+
+    return lefts.cogroup(rights).applyInArrow(run, schema)

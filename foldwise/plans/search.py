@@ -45,7 +45,7 @@ class Folds:
 
     @classmethod
     def _from_assigned(cls, assigned: DataFrame, features: Sequence[str], design: FoldDesign) -> "Folds":
-        stored = materialize_spread(assigned)
+        stored = materialize_spread(assigned, fan_out=len(design.test_folds) * max(1, design.inner))
         return cls(design, stored, Prepared(design.expand(stored), tuple(features)))
 
     def prepare(self, *steps: Step) -> "Folds":

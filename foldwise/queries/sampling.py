@@ -7,7 +7,9 @@ from foldwise.operators import background, rebalancing, splits
 from foldwise.operators.chain import prepare
 from foldwise.operators.cleaning import labeled_rows, with_table_names
 from foldwise.operators.scaling import impute_median
+from foldwise.operators.summaries import stack_named
 from foldwise.queries.inputs import labeled_screenings, labeled_subjects, standardized
+from foldwise.runtime import materialize
 from foldwise.sources.tables import read_table
 
 
@@ -30,6 +32,13 @@ def ordered_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_table_names(splits.stratified_kfold(_labels(spark, data_dir), shuffle=False), SCREENINGS)
 
 
+def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned screenings as the first unshuffled fold sees them: its 'train' part and its 'test' part."""
+    folded = materialize(splits.stratified_kfold(labeled_screenings(spark, data_dir), shuffle=False))
+    parts = stack_named({part: splits.fold_rows(folded, 1, part) for part in ("train", "test")}, "part")
+    return with_table_names(parts.select("part", "row_id", *FEATURES, "label"), SCREENINGS)
+
+
 def nested_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five outer folds, and five fresh inner folds within each outer training set."""
     nested = splits.nested_folds(_labels(spark, data_dir))

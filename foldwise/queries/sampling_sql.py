@@ -1,9 +1,13 @@
 """The results of `foldwise.queries.sampling` that involve no draws, in DuckDB's SQL."""
 
-from foldwise.queries.inputs_sql import ordered_folds
+from foldwise.queries.inputs_sql import COLUMNS, each, ordered_folds
 
 ORDERED_KFOLD = f"SELECT screening_id, outcome, fold FROM {ordered_folds('screenings', 'screening_id')}"
 
+FOLD_ROWS = f"""
+    SELECT if(fold = 1, 'test', 'train') AS part, screening_id, {each("#", COLUMNS)}
+    FROM {ordered_folds("screenings", "screening_id")}"""
+
 BALANCED_WEIGHTS = """
     SELECT screening_id, outcome, count(*) OVER () / (2 * count(*) OVER (PARTITION BY outcome)) AS weight,
            count(*) OVER (PARTITION BY site_id) / (2 * count(*) OVER (PARTITION BY site_id, outcome)) AS site_weight

@@ -1,6 +1,7 @@
 """The session, its shared folder, and the ways in which jobs keep and share intermediate results."""
 
 import atexit
+import gc
 import io
 import pickle
 import re
@@ -11,6 +12,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -48,6 +50,10 @@ def session_builder(app_name: str = "foldwise") -> SparkSession.Builder:
     )
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -58,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             own = tempfile.TemporaryDirectory(prefix="foldwise-", ignore_cleanup_errors=True)
             atexit.register(own.cleanup)
@@ -100,11 +106,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted) if rows.rdd.getNumPartitions() < wanted else rows
 
 
-def materialize_spread(rows: DataFrame) -> DataFrame:
-    """Materialize rows that are cheap to store but costly to process, with a share for every core."""
-    stored = materialize(rows)
-    widened = spread(stored)
-    return stored if widened is stored else materialize(widened)
+def materialize_spread(rows: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Materialize rows that are costly to process, each as much as ``fan_out`` plain rows.
+
+    If they are too few to fill the cluster as they come, they are stored in even shares, one for each task.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)
+    partitions, n_rows = stored.rdd.getNumPartitions(), stored.count()
+    tasks = tasks_for(spark, n_rows * fan_out)
+    is_plentiful = partitions >= tasks and n_rows >= cores(spark) * TASK_ROWS.of(spark)
+    return stored if is_plentiful else materialize(stored.repartition(tasks))
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
@@ -135,10 +146,27 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """Number the columns. PySpark's Arrow functions cannot take names that hold dots, so tasks restore them."""
+    return rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
+
+
+@cache
+def _exempt_modules_from_collection() -> None:
+    """A worker collects garbage after every task. Walking its imported libraries each time outweighs a short task."""
+    gc.freeze()
+
+
 def map_batches(rows: DataFrame, task: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a task that calls into this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    names = rows.columns
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batch.rename_columns(names) for batch in batches)
+        _exempt_modules_from_collection()
+
+    return (rows if all(map(str.isidentifier, names)) else by_position(rows)).mapInArrow(run, schema)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

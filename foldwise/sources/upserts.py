@@ -56,5 +56,5 @@ class UpsertTable:
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
         rows, kind = batch.select(*self.schema.names), "changes"
         if len(versions) >= CHANGES_PER_SNAPSHOT:
-            rows, kind = rows.unionByName(self._stored(versions)), "snapshot"
-        self._current(rows).write.mode("overwrite").parquet(f"{self.path}/{number:012d}-{kind}")
+            rows, kind = self._current(rows.unionByName(self._stored(versions))), "snapshot"
+        rows.write.mode("overwrite").parquet(f"{self.path}/{number:012d}-{kind}")

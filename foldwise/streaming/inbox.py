@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from foldwise.runtime import cores, is_single_machine
+
 # Late rows are never dropped, so state has no expiry and is kept on disk rather than in the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,20 +25,24 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str, files_p
 
 
 def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Backfill a streaming job: copy a stored table into a new inbox and stream it in about that many batches."""
-    table.write.option("maxRecordsPerFile", max(1, -(-table.count() // batches))).parquet(inbox)
+    """Backfill a streaming job: copy a stored table into a new inbox and stream it in that many batches."""
+    table.write.option("maxRecordsPerFile", max(1, table.count() // batches**2)).parquet(inbox)
     n_files = len(table.sparkSession.read.schema(table.schema).parquet(inbox).inputFiles())
-    return read_inbox(table.sparkSession, inbox, table.schema, max(1, n_files // batches))
+    return read_inbox(table.sparkSession, inbox, table.schema, max(1, -(-n_files // batches)))
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived since the last run with this output folder."""
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Streams do not merge small partitions, and every partition opens a state store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
     with _settings_lock:
         # A query copies the session's settings when it starts. Settings that the user has made are respected.
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, STATE_SETTINGS[name])
+                spark.conf.set(name, settings[name])
             query = writer.option("checkpointLocation", f"{output}/progress").trigger(availableNow=True).start()
         finally:
             for name in unset:

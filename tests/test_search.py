@@ -15,6 +15,7 @@ from foldwise.operators.splits import FoldDesign
 from foldwise.plans import grids
 from foldwise.plans.comparison import MAIN_FAMILIES
 from foldwise.plans.search import Folds, candidate_table, nested_cv
+from foldwise.queries import tuning
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, two_classes
 
@@ -97,6 +98,17 @@ def test_every_row_is_scored_even_if_a_fit_lacks_a_class(spark, candidate):
     assert predictions.row_id.tolist() == list(range(14)) and predictions.score.between(0, 1).all()
 
 
+def test_searches_on_the_screenings_agree_with_each_other(spark, small_dir):
+    n_labelled = len(brute_force.cleaned_table(small_dir, "screenings", labeled=True)[0])
+    nested, grid = frame(tuning.nested_cv(spark, small_dir)), frame(tuning.grid_search(spark, small_dir))
+    tested = nested[nested.split == "test"].sort_values("fold", ignore_index=True)
+    assert nested.groupby("fold").n.sum().tolist() == [n_labelled] * 5
+    np.testing.assert_allclose(grid.roc_auc_mean, [tested.roc_auc.mean()] * 3, atol=0.01)
+    best, final = tested.loc[tested.f1.idxmax()], tuning.best_fold_model(spark, small_dir).first()
+    assert (final.c, final.penalty) == (best.c, best.penalty)
+    assert final.tp + final.fp + final.fn + final.tn == -(-n_labelled // 5)
+
+
 def test_impossible_searches_are_refused(spark):
     folds = Folds.of(make_rows(spark, *two_classes(20)), ["f0"], DESIGN)
     with pytest.raises(ValueError, match="one family"):
