@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in LOG_JOBS.items():
         command = add(name, job, partial(_run_log_job, job), "the logged out-of-fold scores")
         command.add_argument("--runs", required=True, help="the table of runs with their model names")
-    command = add("compare_metric_summaries", evaluation.compare_metric_summaries, _compare_summaries, "saved summaries")
+    command = add("compare_metric_summaries", evaluation.compare_metric_summaries, _compare_summaries, "the summaries")
     command.add_argument("--also", nargs="+", default=[], help="further tables of summaries")
     add_stream("upsert_metric_summaries", monitors.upsert_metric_summaries, schemas.METRIC_SUMMARIES)
     add_stream("stream_clean_export", appends.clean_export_stream, schemas.EXPORT_LINES, layout=EXPORTS)

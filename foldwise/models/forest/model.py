@@ -62,7 +62,9 @@ class ForestModel(Model):
             view = view.unionByName(level)
         return view
 
-    def mean_over_trees(self, rows: DataFrame, keep: Sequence[str], names: Sequence[str], tree_sum: TreeSum) -> DataFrame:
+    def mean_over_trees(
+        self, rows: DataFrame, keep: Sequence[str], names: Sequence[str], tree_sum: TreeSum
+    ) -> DataFrame:
         """The ``keep`` columns with the named figures of ``tree_sum``, averaged over the trees of each row's fit.
 
         A forest is broadcast if its counted nodes allow. Otherwise shares of the forest meet shares of the rows.
@@ -89,7 +91,9 @@ class ForestModel(Model):
         return _apply_tiled(with_fit(rows), nodes, n_nodes, keep, added, figures)
 
 
-def _apply_broadcast(rows: DataFrame, nodes: DataFrame, keep: Sequence[str], added: str, figures: Callable) -> DataFrame:
+def _apply_broadcast(
+    rows: DataFrame, nodes: DataFrame, keep: Sequence[str], added: str, figures: Callable
+) -> DataFrame:
     collected = nodes.toArrow()
     forests = {fit: Trees.of_parts(collected.take(own)) for fit, own in arrays.groups(arrays.column(collected, "fit"))}
     shared = broadcast_value(rows.sparkSession, forests)

@@ -104,6 +104,7 @@ class SortedRows:
     def grow(self, roots: np.ndarray, growth: Growth) -> np.ndarray:
         """The finished subtrees below ``roots``, which all receive these rows. One step grows a level of all."""
         counts = np.array([growth.bootstrap(tree, self.ids) for tree in roots["tree"]])
+        # A tree that drew none of very few rows takes them all.
         counts[~counts.any(axis=1)] = 1
         owner, row = np.nonzero(counts)
         weight, sizes = counts[owner, row] * self.weight[row], np.bincount(owner)
@@ -113,7 +114,8 @@ class SortedRows:
             starts, target = np.cumsum(sizes) - sizes, self.target.take(row)
             level["rows"] = sizes
             level["weight"], level["total"] = np.add.reduceat(weight, starts), np.add.reduceat(weight * target, starts)
-            is_open = growth.may_split(level) & (np.minimum.reduceat(target, starts) < np.maximum.reduceat(target, starts))
+            is_mixed = np.minimum.reduceat(target, starts) < np.maximum.reduceat(target, starts)
+            is_open = is_mixed & growth.may_split(level)
             if not is_open.any():
                 break
             if not is_open.all():
@@ -148,6 +150,7 @@ class SortedRows:
             lefts = []
             for name, amount in amounts.items():
                 steps = amount.take(order)
+                # Taking off the previous node's sum makes the running sum start afresh in every node.
                 steps[starts[1:]] -= nodes[name][:-1]
                 lefts.append(steps.cumsum())
             allowed = leaves_fit.copy()

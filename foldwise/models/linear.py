@@ -88,7 +88,8 @@ class LinearGrid(FittedGrid):
         return map_batches(needed, margins, f"{SCORED_KEY_SCHEMA}, decisions map<int, double>")
 
     def choose(self, winners: Mapping[int, int]) -> LinearModel:
-        return LinearModel(self.features, {fit: self.weights[fit][no] for fit, no in winners.items() if fit in self.weights})
+        chosen = {fit: self.weights[fit][no] for fit, no in winners.items() if fit in self.weights}
+        return LinearModel(self.features, chosen)
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per ``fit``, ``candidate_no`` and ``term``, with its ``weight`` and the model's ``objective``."""

@@ -76,7 +76,7 @@ def pr_areas(scored: DataFrame, order: RangedOrder, baseline_by: Sequence[str] =
         F.expr("try_divide(sum(positives * precision), sum(positives)) AS average_precision"),
         F.expr("try_divide(sum(positives * (precision + precision_before) / 2), sum(positives)) AS pr_auc"),
     )
-    pooled = Window.partitionBy(*baseline_by or [F.isnull("n")])
+    pooled = Window.partitionBy(*baseline_by)
     return areas.withColumn("no_skill_rate", F.try_divide(F.sum("n_positive").over(pooled), F.sum("n").over(pooled)))
 
 

@@ -41,7 +41,7 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 def with_best_fold(per_fold: DataFrame, by: Sequence[str] = (), metric: str = "f1") -> DataFrame:
     """Flag ``is_best_fold``: each group's fold with the highest metric, the lowest fold on ties."""
-    folds = Window.partitionBy(*by or [F.isnull("fold")]).orderBy(F.desc(metric), "fold")
+    folds = Window.partitionBy(*by).orderBy(F.desc(metric), "fold")
     return per_fold.withColumn("is_best_fold", F.row_number().over(folds) == 1)
 
 
@@ -104,7 +104,7 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = (), order: RangedOrder
     order = order or score_order(scored)
 
     def with_wins(counts: DataFrame, within: Sequence[str], along: str, own_wins: str) -> DataFrame:
-        higher = Window.partitionBy(*within or [F.isnull(along)]).orderBy(along)
+        higher = Window.partitionBy(*within).orderBy(along)
         above = F.sum(F.expr("tp + fn")).over(higher.rowsBetween(Window.unboundedPreceding, -1))
         return counts.withColumn("above", above).groupBy(*within).agg(
             *(F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in CELLS),
@@ -138,7 +138,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), error: float = 0.0
         F.expr("max(label * size) AS n_positive"),
         F.expr("max((1 - label) * size) AS n_negative"),
     )
-    at_least = Window.partitionBy(*by or [F.isnull("score")]).orderBy(F.desc("score"))
+    at_least = Window.partitionBy(*by).orderBy(F.desc("score"))
     return per_score.withColumn("reached", F.sum("positives").over(at_least)).groupBy(*by).agg(
         F.expr("max(n_positive) AS n_positive"),
         F.expr("max(n_negative) AS n_negative"),

@@ -82,7 +82,7 @@ class RangedOrder:
         return self._own_rows(summed).drop(*(f"_{name}" for name in amounts))
 
     def _carried_sums(self, steps: DataFrame, names: list[str]) -> DataFrame:
-        group = Window.partitionBy(*self.by or [F.isnull("_range")])
+        group = Window.partitionBy(*self.by)
         earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         per_range = steps.groupBy(*self.by, "_range").agg(*(F.expr(f"sum(_{name}) AS _{name}") for name in names))
         return per_range.select(
@@ -104,7 +104,7 @@ class RangedOrder:
         if self.range_no is None:
             is_first = F.lead("_key").over(backwards).isNull()
         else:
-            ranges = Window.partitionBy(*self.by or [F.isnull("_range")]).orderBy("_range")
+            ranges = Window.partitionBy(*self.by).orderBy("_range")
             heads = steps.groupBy(*self.by, "_range").agg(
                 F.expr("min(_key) AS _head"), *(F.expr(f"min_by({name}, _key) AS {name}") for name in columns)
             )

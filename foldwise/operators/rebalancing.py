@@ -37,7 +37,7 @@ def balanced_weights(rows: DataFrame, groupings: dict[str, Sequence[str]]) -> Da
     weights = counts = materialize(rows.groupBy(*keys).agg(F.expr("count(*) AS _n")))
     for name, by in groupings.items():
         per_class = counts.groupBy(*by, "label").agg(F.expr("sum(_n) AS _size"))
-        weight = F.sum("_size").over(Window.partitionBy(*by or [F.isnull("label")])) / (2 * F.col("_size"))
+        weight = F.sum("_size").over(Window.partitionBy(*by)) / (2 * F.col("_size"))
         key = F.struct(*by, "label")
         per_class = per_class.select(key.alias("_class"), weight.alias(name))
         weights = weights.withColumn("_class", key).join(per_class if by else F.broadcast(per_class), "_class")

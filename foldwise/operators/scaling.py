@@ -42,7 +42,8 @@ class Rescaling(Transform):
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """What was learned, as one row per ``fit`` and ``feature``."""
-        learned = {name: getattr(self, name) for name in ("fill", "center", "spread") if getattr(self, name) is not None}
+        parts = {"fill": self.fill, "center": self.center, "spread": self.spread}
+        learned = {name: vectors for name, vectors in parts.items() if vectors is not None}
         rows = [
             (fit, feature, *(vectors[fit][position] for vectors in learned.values()))
             for fit in next(iter(learned.values()))

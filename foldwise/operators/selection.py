@@ -30,7 +30,7 @@ def candidate_means(
 
 def leaderboard(means: DataFrame, by: Sequence[str], metric: str = "f1", n: int = 5) -> DataFrame:
     """Each search's best ``n`` candidates with their ``place``. Failed ones come last; ties go to the first."""
-    searches = Window.partitionBy(*by or [F.isnull("candidate_no")])
+    searches = Window.partitionBy(*by)
     best_first = searches.orderBy(F.expr(tied(f"{metric}_mean")).desc_nulls_last(), "candidate_no")
     return means.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= n)
 

@@ -7,7 +7,9 @@ from foldwise.models.linear import LinearSvm, Logistic
 # The main comparison of the four families.
 FINE_LOGISTIC = Logistic.grid(c=[step / 100 for step in range(1, 16)], penalty=["l2", "l1"])
 WIDE_SVM = LinearSvm.grid(c=[0.01, 0.1, 1.0, 10.0, 100.0])
-MANY_NEIGHBORS = NeighborVote.grid(metric=["manhattan", "euclidean"], k=range(15, 40, 2), weights=["distance", "uniform"])
+MANY_NEIGHBORS = NeighborVote.grid(
+    metric=["manhattan", "euclidean"], k=range(15, 40, 2), weights=["distance", "uniform"]
+)
 SHALLOW_FORESTS = RandomForest.grid(max_depth=[3, 5, 8], min_leaf=[2, 5, 10], min_split=[5, 10, 20], trees=[50, 100])
 
 # The lighter comparison, which shares the main one's support vector machines and forests.

@@ -1,11 +1,14 @@
 """Jobs that inspect raw data and write the cleaned tables that the studies read."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.functions.values import quoted
 from foldwise.layout import Layout
+from foldwise.operators.chain import Step
 from foldwise.operators.cleaning import check_layout, clean_table, finite_values, labeled_rows, with_table_names
 from foldwise.operators.distribution import SUMMARY_COLUMNS, Distributions
 from foldwise.operators.normality import qq_points, shapiro_wilk
@@ -18,12 +21,15 @@ from foldwise.operators.profile import (
     per_column,
     preview,
 )
+from foldwise.operators.scaling import impute_median_and_standardize
 from foldwise.operators.splits import stratified_split
 from foldwise.operators.summaries import stack_named
 from foldwise.plans.comparison import IMPUTERS, compare_imputers
+from foldwise.plans.search import Folds
 from foldwise.runtime import concurrently, materialize, spread
 from foldwise.sources.exports import accepted_rows, judge_files, refused_lines
 from foldwise.sources.reports import Output, write_report, write_table
+from foldwise.sources.tables import small_table
 
 
 def clean_export(lines: DataFrame, layout: Layout, output: str) -> DataFrame:
@@ -47,7 +53,9 @@ def _shape_tables(distributions: Distributions) -> dict[str, Output]:
     }
 
 
-def profile_and_clean(table: DataFrame, layout: Layout, output: str, imputers=IMPUTERS) -> DataFrame:
+def profile_and_clean(
+    table: DataFrame, layout: Layout, output: str, imputers: Mapping[str, Step] = IMPUTERS
+) -> DataFrame:
     """Write the cleaned table with its full profile, and return one row of statistics per column.
 
     The profile covers shape, first rows, correlations, distributions, normality, a comparison of imputers and
@@ -98,9 +106,8 @@ def write_holdout_files(table: DataFrame, layout: Layout, output: str, test_size
     stages = stage_distributions(table, layout)
     split = with_table_names(materialize(stratified_split(labeled_rows(table, layout), test_size)), layout)
     columns = [quoted(name) for name in (layout.id_column, *layout.measured)]
-    correlations = {
-        name: correlation_matrix(stage, layout.measured) for name, stage in raw_and_cleaned(spread(table), layout).items()
-    }
+    both = raw_and_cleaned(spread(table), layout)
+    correlations = {name: correlation_matrix(stage, layout.measured) for name, stage in both.items()}
     tables = {
         "train.csv": split.where("split = 'train'").select(*columns),
         "test.csv": split.where("split = 'test'").select(*columns),
@@ -115,3 +122,19 @@ def write_holdout_files(table: DataFrame, layout: Layout, output: str, test_size
     counts = stack_named({name: class_counts(part) for name, part in labels.items()}, "split")
     totals = counts.rollup("split").sum().toDF(*counts.columns).fillna("all", ["split"])
     return write_table(with_table_names(class_shares(totals, ["split"]), layout), output, "class_balance")
+
+
+def preprocessing_by_fold(folds: Folds) -> DataFrame:
+    """Per fold and feature: the median, mean and deviation learned from its training rows, and the mean of its
+    test rows once they are filled and scaled by those. Statistics over no rows are null."""
+    spark, design, features = folds.assigned.sparkSession, folds.design, folds.prepared.features
+    prepared = folds.prepare(impute_median_and_standardize).prepared
+    sizes = "count_if(is_train) AS n_train, count_if(NOT is_train) AS n_test"
+    figures = {name: f"{sizes}, avg(if(is_train, null, {quoted(name)})) AS test_mean" for name in features}
+    applied = per_column(prepared.rows, ["fit"], figures).withColumnRenamed("column_name", "feature")
+    cells = [(design.refit_no(fold), name) for fold in design.test_folds for name in features]
+    table = small_table(spark, cells, "fit int, feature string")
+    for per_cell in (applied, prepared.steps[-1].statistics(spark)):
+        table = table.join(F.broadcast(per_cell), ["fit", "feature"], "left")
+    columns = ["fold", "feature", "n_train", "n_test", "fill", "center", "spread", "test_mean"]
+    return design.with_fold(table).fillna(0, ["n_train", "n_test", "fill"]).select(*columns)

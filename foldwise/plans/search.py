@@ -41,7 +41,8 @@ class Folds:
         """A design whose holdout is a table of its own, and whose search uses unshuffled folds of ``train``."""
         design = FoldDesign(outer=0, inner=inner, test_size=0)
         held_out = test.withColumn("fold", F.lit(HOLDOUT_FOLD))
-        return cls._from_assigned(design.assign(train).unionByName(held_out, allowMissingColumns=True), features, design)
+        assigned = design.assign(train).unionByName(held_out, allowMissingColumns=True)
+        return cls._from_assigned(assigned, features, design)
 
     @classmethod
     def _from_assigned(cls, assigned: DataFrame, features: Sequence[str], design: FoldDesign) -> "Folds":
@@ -72,9 +73,9 @@ class Folds:
 def candidate_table(spark: SparkSession, grid: Sequence[Candidate]) -> DataFrame:
     """The grid as a table: ``candidate_no``, ``params`` as JSON, and a column for each parameter that is set."""
     rows = [{"candidate_no": no, "params": candidate.params, **asdict(candidate)} for no, candidate in enumerate(grid)]
-    table = pa.Table.from_pylist(rows)
-    types = [(field.name, pa.int32() if field.type == pa.int64() else field.type) for field in table.schema]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema([pair for pair in types if pair[1] != pa.null()])))
+    inferred = [field for field in pa.Table.from_pylist(rows).schema if field.type != pa.null()]
+    schema = pa.schema(field.with_type(pa.int32()) if field.type == pa.int64() else field for field in inferred)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def with_params(table: DataFrame, grid: Sequence[Candidate]) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.explain.agnostic import kernel_shap
+from foldwise.explain.agnostic import FEWEST_PROBES, kernel_shap
 from foldwise.explain.dispatch import explain
 from foldwise.explain.importance import coef_importance, impurity_importance, shap_importance, shap_summary, with_ranks
 from foldwise.explain.permutation import permutation_importance
@@ -84,9 +84,8 @@ def _write(search: NestedSearch, layout: Layout, output: str, model: str, tables
     def named(table: Output) -> DataFrame:
         return with_table_names(table() if callable(table) else table, layout)
 
-    everything = tables | _fold_tables(search, model)
-    written = write_report(search.metrics.sparkSession, output, {name: partial(named, t) for name, t in everything.items()})
-    return written[next(iter(tables))]
+    everything = {name: partial(named, table) for name, table in (tables | _fold_tables(search, model)).items()}
+    return write_report(search.metrics.sparkSession, output, everything)[next(iter(tables))]
 
 
 def _linear_tables(search: NestedSearch) -> dict[str, Output]:
@@ -163,7 +162,9 @@ def forest_holdout_study(
     """
     search = nested_cv(_folds(table, layout, design, impute_median), grid, "recall")
     split, fold = f"if({_IS_HOLDOUT}, 'test', 'train') AS split", f"nullif(fold, {HOLDOUT_FOLD}) AS fold"
-    tables = {"predictions": _predictions(search, split, fold, "params", "score", "prediction"), **_holdout_tables(search)}
+    tables = {
+        "predictions": _predictions(search, split, fold, "params", "score", "prediction"), **_holdout_tables(search)
+    }
     return _write(search, layout, output, "RandomForest_CV", tables)
 
 
@@ -208,7 +209,11 @@ def refit_on_holdout(table: DataFrame, layout: Layout, candidate: Candidate, *st
 
 
 def knn_smote_study(
-    table: DataFrame, layout: Layout, output: str, grid: Grid = grids.FEW_NEIGHBORS, design: FoldDesign = NESTED_IN_ORDER
+    table: DataFrame,
+    layout: Layout,
+    output: str,
+    grid: Grid = grids.FEW_NEIGHBORS,
+    design: FoldDesign = NESTED_IN_ORDER,
 ) -> DataFrame:
     """Nearest neighbours with oversampling, tuned on F1. Returns the out-of-fold predictions, best fold marked.
 
@@ -249,11 +254,12 @@ def knn_shap_study(
 
     def shapley_values() -> DataFrame:
         stand_ins = BACKGROUNDS[background](folds.outer_train, layout.features)
-        explained = design.with_fold(kernel_shap(search.refit(), folds.outer_test, stand_ins, probes=0))
+        explained = design.with_fold(kernel_shap(search.refit(), folds.outer_test, stand_ins, FEWEST_PROBES))
         columns = ["row_id", "feature", "fold", "value", "phi", "base_value", "score", "feature_rank"]
         return shap_summary(materialize(explained)).select(*columns)
 
-    return _write(search, layout, output, "KNN", {"shapley_values": shapley_values, "predictions": _vote_predictions(search)})
+    tables = {"shapley_values": shapley_values, "predictions": _vote_predictions(search)}
+    return _write(search, layout, output, "KNN", tables)
 
 
 def knn_auc_study(
@@ -269,15 +275,20 @@ def knn_auc_study(
     """
     rows = raw_labeled_rows(table, layout)
     search = nested_cv(Folds.of(rows, layout.features, design).prepare(standardize), grid, "roc_auc")
-    tables = {
-        "predictions": _vote_predictions(search),
-        "components": lambda: prepare(rows, layout.features, standardize, principal_components).rows.drop(*layout.features),
-    }
+
+    def components() -> DataFrame:
+        return prepare(rows, layout.features, standardize, principal_components).rows.drop(*layout.features)
+
+    tables = {"predictions": _vote_predictions(search), "components": components}
     return _write(search, layout, output, "KNN", tables)
 
 
 def knn_permutation_study(
-    table: DataFrame, layout: Layout, output: str, grid: Grid = grids.FEW_NEIGHBORS, design: FoldDesign = NESTED_IN_ORDER
+    table: DataFrame,
+    layout: Layout,
+    output: str,
+    grid: Grid = grids.FEW_NEIGHBORS,
+    design: FoldDesign = NESTED_IN_ORDER,
 ) -> DataFrame:
     """Nearest neighbours on unscaled raw values, tuned on F1. Returns the features by permutation importance.
 

@@ -70,7 +70,8 @@ ROC_CURVE = f"""
 INTERPOLATE_ROC = f"""
     SELECT run_id, fold, i::INT AS point_no, i / 99 AS fpr,
            max(if(fp = fp_before, tp,
-                  tp_before + (tp - tp_before) * (i * negatives / 99 - fp_before) / (fp - fp_before)) / positives) AS tpr
+                  tp_before + (tp - tp_before) * (i * negatives / 99 - fp_before) / (fp - fp_before))
+               / positives) AS tpr
     FROM {_CURVE}, range(100) grid(i)
     WHERE positives > 0 AND i * negatives BETWEEN 99 * fp_before AND 99 * fp GROUP BY run_id, fold, i"""
 

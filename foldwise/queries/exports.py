@@ -11,7 +11,8 @@ from foldwise.sources.tables import read_table
 
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of all well-headed exports, as read back from the cleaned CSV table."""
-    return preparation.clean_export(read_table(spark, data_dir, "export_lines"), EXPORTS, scratch_path(spark, "exports"))
+    lines = read_table(spark, data_dir, "export_lines")
+    return preparation.clean_export(lines, EXPORTS, scratch_path(spark, "exports"))
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic minority rows that balance the cohort, each with the two rows it lies between."""
     filled = prepare(labeled_subjects(spark, data_dir), FEATURES, impute_median).rows
     synthetic = rebalancing.synthetic_rows(filled, FEATURES)
-    return with_table_names(synthetic.select("synthetic_no", "base_id", "neighbor_id", "gap", *FEATURES, "label"), COHORT)
+    columns = ["synthetic_no", "base_id", "neighbor_id", "gap", *FEATURES, "label"]
+    return with_table_names(synthetic.select(*columns), COHORT)
 
 
 def smote_balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:

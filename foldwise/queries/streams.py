@@ -15,7 +15,8 @@ def _backfill(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines, cleaned as they arrive and each appended exactly once."""
-    return appends.clean_export_stream(_backfill(spark, data_dir, "export_lines"), EXPORTS, scratch_path(spark, "lines"))
+    lines = _backfill(spark, data_dir, "export_lines")
+    return appends.clean_export_stream(lines, EXPORTS, scratch_path(spark, "lines"))
 
 
 def stream_score_screenings(spark: SparkSession, data_dir: str) -> DataFrame:

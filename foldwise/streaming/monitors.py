@@ -26,9 +26,12 @@ def _for_each_batch(stream: DataFrame, output: str, handle: Callable[[DataFrame,
 
 def _upsert_changes(totals: DataFrame, key: tuple[str, ...], output: str) -> DataFrame:
     """After each batch, store the running totals that changed. A batch that is redone stores the same again."""
-    schema = totals.withColumn("batch_no", F.lit(0).cast("bigint")).schema
-    table = UpsertTable(totals.sparkSession, f"{output}/table", schema, key, ("batch_no",))
-    _for_each_batch(totals, output, lambda changed, no: table.merge(changed.withColumn("batch_no", F.lit(no).cast("bigint"))))
+
+    def numbered(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+
+    table = UpsertTable(totals.sparkSession, f"{output}/table", numbered(totals, 0).schema, key, ("batch_no",))
+    _for_each_batch(totals, output, lambda changed, batch_no: table.merge(numbered(changed, batch_no)))
     return table.read().drop("batch_no")
 
 

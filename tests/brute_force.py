@@ -114,7 +114,8 @@ def forest_worth(nodes: pd.DataFrame, features: list[str]) -> Callable[[np.ndarr
         left, right = lookup[node.tree_no, node.left_no], lookup[node.tree_no, node.right_no]
         at = features.index(node.feature)
         if at in known:
-            return walk(left if (node.missing_left if np.isnan(row[at]) else row[at] <= node.threshold) else right, row, known)
+            goes_left = node.missing_left if np.isnan(row[at]) else row[at] <= node.threshold
+            return walk(left if goes_left else right, row, known)
         return sum((child.weight_0 + child.weight_1) * walk(child, row, known) for child in (left, right)) / weight
 
     roots = [node for node in lookup.values() if node.node_no == 0]
@@ -141,7 +142,8 @@ def iterative_ridge(observed: np.ndarray) -> np.ndarray:
         for at in np.argsort(gaps.sum(axis=0), kind="stable"):
             if not gaps[:, at].all():
                 others = np.delete(values, at, axis=1)
-                values[gaps[:, at], at] = _bayesian_ridge(others[~gaps[:, at]], values[~gaps[:, at], at])(others[gaps[:, at]])
+                predict = _bayesian_ridge(others[~gaps[:, at]], values[~gaps[:, at], at])
+                values[gaps[:, at], at] = predict(others[gaps[:, at]])
         if np.abs(values - before).sum(axis=1).max() < 1e-3 * np.nanmax(np.abs(observed)):
             break
     return values

@@ -54,8 +54,8 @@ def _export_lines() -> list[tuple]:
         GOOD_LINE + ".0", GOOD_LINE[:-1], GOOD_LINE[:-1] + "2", GOOD_LINE * 5_000, " " * 50_000 + GOOD_LINE,
     ]
     headers = [
-        HEADER, "\N{BYTE ORDER MARK}" + HEADER.title().replace(",", " , ") + "\r", HEADER.replace("k", "\N{KELVIN SIGN}"),
-        HEADER + ",notes", HEADER.replace(",", ";"), "a,a,OUTCOME", ",", "", None, GOOD_LINE,
+        HEADER, "\N{BYTE ORDER MARK}" + HEADER.title().replace(",", " , ") + "\r", HEADER + ",notes",
+        HEADER.replace("k", "\N{KELVIN SIGN}"), HEADER.replace(",", ";"), "a,a,OUTCOME", ",", "", None, GOOD_LINE,
     ]
     files = [dict(enumerate([header, *lines], start=1)) for header in headers]
     files += [{2: GOOD_LINE}, {1: HEADER}, {4: None}, {1: HEADER, 7: GOOD_LINE, 25_000: GOOD_LINE, 10**12: GOOD_LINE}]
@@ -88,7 +88,9 @@ def _search_trials(random: np.random.Generator) -> list[tuple]:
         if search == 1:
             figures[-1] = None
         if random.random() < (0.15 if search == 2 else 0.95):
-            rows.append((search, outer, candidate, inner, "KNN", _pick(random, f'{{"k": {candidate}}}', "é", "Z"), *figures))
+            rows.append(
+                (search, outer, candidate, inner, "KNN", _pick(random, f'{{"k": {candidate}}}', "é", "Z"), *figures)
+            )
     return rows + rows[::7]
 
 
@@ -99,13 +101,15 @@ def _forest_nodes(random: np.random.Generator) -> list[tuple]:
     def grow(tree: int, numbers: list[int], depth: int) -> tuple[int, np.ndarray]:
         node = numbers.pop()
         if depth == 0 or (node and random.random() < 0.2):
-            weights = np.array([_pick(random, random.uniform(1, 9), 0.0), random.uniform(1, 9)])[:: random.choice([1, -1])]
+            weights = random.permutation([_pick(random, random.uniform(1, 9), 0.0), random.uniform(1, 9)])
             rows.append((tree, node, -1, -1, "", 0.0, False, 1, *weights))
             return node, weights
         (left, left_weights), (right, right_weights) = grow(tree, numbers, depth - 1), grow(tree, numbers, depth - 1)
         feature = FEATURES[random.choice([0, 1, 1, 1, 3, 4, 5, 5, 7])]
         threshold = usual[feature] * _pick(random, random.uniform(0.7, 1.4), 1.0)
-        rows.append((tree, node, left, right, feature, threshold, random.random() < 0.5, 2, *left_weights + right_weights))
+        rows.append(
+            (tree, node, left, right, feature, threshold, random.random() < 0.5, 2, *left_weights + right_weights)
+        )
         return node, left_weights + right_weights
 
     for tree, depth in [(3, 4), (7, 0), (8, 7), (20, 2)]:
@@ -150,7 +154,8 @@ def write_odd_tables(folder: Path) -> None:
     )
     write(
         "metric_summaries",
-        {"summary_id": LONG, "study_id": LONG, "model": TEXT, "written_at": TIME} | dict.fromkeys(SUMMARY_FIGURES, DOUBLE),
+        {"summary_id": LONG, "study_id": LONG, "model": TEXT, "written_at": TIME}
+        | dict.fromkeys(SUMMARY_FIGURES, DOUBLE),
         [
             (no, no % 3, _pick(random, "SVC", None, *names, rate=0.6), _pick(random, moment(), START.replace(2025)))
             + tuple(_pick(random, random.random(), None, NAN, INF) for _ in SUMMARY_FIGURES)

@@ -26,7 +26,8 @@ def test_unusable_input_is_reported_without_a_trace(odd_dir, tmp_path, capsys):
     assert main(["clean_export", "--input", str(tmp_path / "absent"), *output]) == 2
     assert main(["forest_holdout_study", "--input", f"{odd_dir}/cohort.parquet", "--label", "result", *output]) == 2
     messages = capsys.readouterr().err
-    assert "input not found" in messages and "label column 'result' not found; available columns: subject_id" in messages
+    assert "input not found" in messages
+    assert "label column 'result' not found; available columns: subject_id" in messages
 
 
 def test_a_stream_job_reads_its_inbox_with_the_declared_schema(spark, odd_dir, tmp_path, capsys):

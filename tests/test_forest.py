@@ -52,10 +52,12 @@ def test_every_split_is_the_best_on_its_bootstrap_sample(spark, max_depth):
             return 1
         left = values[:, names.index(node.feature)] <= node.threshold
         assert depth < max_depth and node.n_samples >= 8 and gain(left) == pytest.approx(best, abs=1e-5)
-        return 1 + check(tree, node.left_no, weights * left, depth + 1) + check(tree, node.right_no, weights * ~left, depth + 1)
+        sides = {node.left_no: left, node.right_no: ~left}
+        return 1 + sum(check(tree, child, weights * side, depth + 1) for child, side in sides.items())
 
     samples = [growth.bootstrap(tree, np.arange(400)) for tree in range(3)]
-    assert sum(check(tree, 0, counts * brute_force.balanced(labels), 0) for tree, counts in enumerate(samples)) == len(nodes)
+    checked = [check(tree, 0, counts * brute_force.balanced(labels), 0) for tree, counts in enumerate(samples)]
+    assert sum(checked) == len(nodes)
     assert 0.55 < np.mean(np.array(samples) > 0) < 0.7 and not np.array_equal(*samples[:2])
 
 

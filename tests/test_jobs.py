@@ -30,7 +30,9 @@ HOLDOUT_TABLES = {
 @pytest.fixture
 def run(spark, medium_dir, tmp_path):
     """Run a job on the sample cohort, with the test's folder as its output."""
-    return lambda job, **settings: frame(job(read_table(spark, medium_dir, "cohort"), COHORT, str(tmp_path), **settings))
+    return lambda job, **settings: frame(
+        job(read_table(spark, medium_dir, "cohort"), COHORT, str(tmp_path), **settings)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,9 @@ def _explained_outputs(attributions: pd.DataFrame) -> np.ndarray:
 def test_compare_models(run, cohort, tmp_path):
     summary = run(comparison.compare_models).set_index(["model", "split", "metric"])
     assert len(summary) == 4 * 2 * 5
-    assert written_tables(tmp_path) == CURVE_TABLES | {"summary", "winners", "out_of_fold_scores", "shapley_values", "comparison"}
+    assert written_tables(tmp_path) == CURVE_TABLES | {
+        "summary", "winners", "out_of_fold_scores", "shapley_values", "comparison"
+    }
     attributions = pd.read_parquet(tmp_path / "shapley_values")
     for model, scores in pd.read_parquet(tmp_path / "out_of_fold_scores").sort_values("subject_id").groupby("model"):
         assert scores.outcome.tolist() == cohort[1].tolist()
@@ -96,8 +100,12 @@ def test_logistic_study_scores_come_from_the_exact_winner(run, cohort, tmp_path)
         train = (result.fold != fold).to_numpy()
         scaled = brute_force.median_scaler(values[train])(values)
         weights = brute_force.logistic(scaled[train], labels[train], c, penalty)[0]
-        np.testing.assert_allclose(tested.score, 1 / (1 + np.exp(-scaled[~train] @ weights[:-1] - weights[-1])), atol=1e-6)
-    assert written_tables(tmp_path) == STUDY_TABLES | {"roc_on_grid", "mean_roc", "weights", "shapley_values", "shapley_importance"}
+        np.testing.assert_allclose(
+            tested.score, 1 / (1 + np.exp(-scaled[~train] @ weights[:-1] - weights[-1])), atol=1e-6
+        )
+    assert written_tables(tmp_path) == STUDY_TABLES | {
+        "roc_on_grid", "mean_roc", "weights", "shapley_values", "shapley_importance"
+    }
     recalls = result[result.outcome == 1].groupby("fold").prediction.mean()
     assert _csv(tmp_path / "summary.csv").recall_mean.item() == pytest.approx(recalls.mean())
 
@@ -119,7 +127,9 @@ def test_forest_holdout_study(run, cohort, tmp_path):
     assert brute_force.roc_auc(result.outcome, result.score) > 0.74
     assert written_tables(tmp_path) == STUDY_TABLES | HOLDOUT_TABLES
     summary = _csv(tmp_path / "holdout/summary.csv").iloc[0]
-    assert (summary.roc_auc_mean, summary.roc_auc_std) == pytest.approx((brute_force.roc_auc(held_out.outcome, held_out.score), 0))
+    assert (summary.roc_auc_mean, summary.roc_auc_std) == pytest.approx(
+        (brute_force.roc_auc(held_out.outcome, held_out.score), 0)
+    )
     assert pd.read_parquet(tmp_path / "final_forest/importance").importance.sum() == pytest.approx(1)
     assert pd.read_parquet(tmp_path / "final_forest/first_tree").depth.max() == 3
 
@@ -133,8 +143,9 @@ def test_forest_shap_study_explains_every_out_of_fold_score(run, cohort, tmp_pat
 
 def test_knn_smote_study_marks_its_best_fold(run, cohort, tmp_path):
     result = run(studies.knn_smote_study)
-    f1 = {no: 2 * (fold.outcome * fold.prediction).sum() / (fold.outcome + fold.prediction).sum() for no, fold in result.groupby("fold")}
-    assert len(result) == len(cohort[1]) and result.is_best_fold.equals(result.fold == max(f1, key=f1.get))
+    sums = result[["outcome", "prediction"]].assign(hits=result.outcome * result.prediction).groupby(result.fold).sum()
+    f1 = 2 * sums.hits / (sums.outcome + sums.prediction)
+    assert len(result) == len(cohort[1]) and result.is_best_fold.equals(result.fold == f1.idxmax())
     assert len(pd.read_parquet(tmp_path / "final_model/shapley_values")) == -(-len(result) // 5) * len(FEATURES)
 
 
@@ -198,7 +209,9 @@ def test_refused_export_lines_are_quarantined_whole(spark, odd_dir, tmp_path):
 
 
 def test_evaluation_report_writes_one_folder_per_kind(spark, odd_dir, tmp_path):
-    evaluation.evaluation_report(read_table(spark, odd_dir, "fold_scores"), read_table(spark, odd_dir, "cv_runs"), str(tmp_path))
+    evaluation.evaluation_report(
+        read_table(spark, odd_dir, "fold_scores"), read_table(spark, odd_dir, "cv_runs"), str(tmp_path)
+    )
     assert written_tables(tmp_path) == CURVE_TABLES | {"comparison"}
     curve = pd.read_parquet(tmp_path / "roc/curves").query("run_id == 1 and fold == 2").sort_values("point_no")
     area = pd.read_parquet(tmp_path / "roc/areas").query("run_id == 1 and fold == 2").roc_auc.item()
@@ -209,6 +222,8 @@ def test_exporting_one_run_again_leaves_the_other_summaries(spark, odd_dir, tmp_
     log, runs = read_table(spark, odd_dir, "fold_scores"), read_table(spark, odd_dir, "cv_runs")
     assert evaluation.export_metric_summaries(log.where("false"), runs, str(tmp_path)).count() == 0
     first = frame(evaluation.export_metric_summaries(log, runs, str(tmp_path)), "run_id")
-    again = frame(evaluation.export_metric_summaries(log.where("run_id = 1 AND fold = 1"), runs, str(tmp_path)), "run_id")
+    again = frame(
+        evaluation.export_metric_summaries(log.where("run_id = 1 AND fold = 1"), runs, str(tmp_path)), "run_id"
+    )
     assert again.f1_std[0] == 0 < first.f1_std[0] and again[1:].equals(first[1:])
     assert len(list(tmp_path.rglob("part-*.csv"))) == len(first)

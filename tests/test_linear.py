@@ -25,7 +25,9 @@ def test_logistic_grid_reaches_every_minimum(spark):
     fitted = Logistic.fit_grid(rows, names_for(values), grid)
     for fit_no, candidates in ((0, grid), (4, grid[:-1])):
         for no, candidate in enumerate(candidates):
-            weights, objective = brute_force.logistic(values[fit == fit_no], labels[fit == fit_no], candidate.c, candidate.penalty)
+            weights, objective = brute_force.logistic(
+                values[fit == fit_no], labels[fit == fit_no], candidate.c, candidate.penalty
+            )
             np.testing.assert_allclose(fitted.weights[fit_no][no], weights, atol=1e-6)
             assert fitted.objectives[fit_no][no] == pytest.approx(objective, rel=1e-9)
     assert not fitted.weights[0][0, :-1].any()
@@ -66,7 +68,9 @@ def test_linear_queries_on_odd_screenings(spark, odd_dir):
     np.testing.assert_allclose(single.weight, brute_force.logistic(*problem, 0.1, "l2")[0], atol=1e-7)
     assert single.loc["skin_thickness", ["fill", "center", "spread"]].tolist() == [0, 0, 1]
     for (c, penalty), model in frame(models.logistic_path(spark, odd_dir)).groupby(["c", "penalty"]):
-        np.testing.assert_allclose(model.set_index("term").weight[terms], brute_force.logistic(*problem, c, penalty)[0], atol=1e-5)
+        np.testing.assert_allclose(
+            model.set_index("term").weight[terms], brute_force.logistic(*problem, c, penalty)[0], atol=1e-5
+        )
     assert models.linear_svm(spark, odd_dir).first().objective <= 1.001 * brute_force.hinge_lower_bound(*problem, 1)
 
 

@@ -63,7 +63,9 @@ def test_sketched_area_keeps_its_bound_however_scores_are_spread(spark):
     values = np.concatenate([np.c_[np.full(len(scores), no), scores] for no, (_, scores) in enumerate(cases)])
     scored = make_rows(spark, values, np.concatenate([case[0] for case in cases])).withColumnRenamed("f1", "score")
     result = frame(metrics.approx_roc_auc(scored, ["f0"]), "f0")
-    np.testing.assert_allclose(result.roc_auc, [*(brute_force.roc_auc(*case) for case in cases[:-1]), np.nan], atol=0.002)
+    np.testing.assert_allclose(
+        result.roc_auc, [*(brute_force.roc_auc(*case) for case in cases[:-1]), np.nan], atol=0.002
+    )
     assert result.n_positive.tolist() == [case[0].sum() for case in cases]
 
 

@@ -2,6 +2,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Imputer
 
 from foldwise.layout import FEATURES
 from foldwise.operators import iterative_imputation
@@ -11,6 +12,7 @@ from foldwise.operators.imputation import impute_knn
 from foldwise.operators.iterative_imputation import impute_iterative_forest, impute_iterative_ridge
 from foldwise.operators.rebalancing import smote, synthetic_rows
 from foldwise.operators.scaling import impute_median, impute_median_and_standardize, standardize
+from foldwise.operators.spark_ml import spark_ml_step
 from foldwise.queries import neighbors, preprocessing
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, two_classes
@@ -50,7 +52,8 @@ def test_ridge_imputation_matches_plain_sweeps_in_every_fit(spark, monkeypatch,
     first, second = _related_with_gaps(120)[1], _related_with_gaps(60, seed=1)[1][:, ::-1].copy()
     second[:, 0] = np.nan
     filled = _prepared(spark, np.r_[first, second], impute_iterative_ridge, fit=np.int32([0] * 120 + [3] * 60))
-    np.testing.assert_allclose(filled, np.r_[brute_force.iterative_ridge(first), brute_force.iterative_ridge(second)], atol=1e-5)
+    expected = np.r_[brute_force.iterative_ridge(first), brute_force.iterative_ridge(second)]
+    np.testing.assert_allclose(filled, expected, atol=1e-5)
 
 
 def test_ridge_imputation_of_odd_screenings(spark, odd_dir):
@@ -70,6 +73,12 @@ def test_forest_imputation_recovers_hidden_values_of_new_rows(spark):
     assert ((filled >= np.nanmin(observed, axis=0)) & (filled <= np.nanmax(observed, axis=0)))[gaps].all()
 
 
+def test_a_spark_ml_stage_is_fitted_separately_for_each_fit(spark):
+    values, fit = np.array([[1], [3], [np.nan], [10], [np.nan]]), np.int32([0, 0, 0, 1, 1])
+    step = spark_ml_step(Imputer(inputCols=["f0"], outputCols=["f0"], strategy="mean"))
+    assert _prepared(spark, values, step, fit=fit).ravel().tolist() == [1, 3, 2, 10, 10]
+
+
 def test_principal_components_match_the_eigenvectors(spark, odd_dir):
     table, values = brute_force.cleaned_table(odd_dir, "screenings")
     scaled = brute_force.median_scaler(values)(values)
@@ -114,14 +123,16 @@ def test_equal_referrals_get_equal_scores_from_the_whole_chain(spark, odd_dir):
 
 def test_background_sample_is_repeatable_and_takes_all_of_a_small_fit(spark):
     fit = np.int32([0] * 1_000 + [1] * 7)
-    first, second = (frame(background_sample(make_rows(spark, np.zeros((1_007, 1)), None, n, fit=fit)), "fit", "draw_no") for n in (1, 5))
+    tables = [make_rows(spark, np.zeros((len(fit), 1)), partitions=n, fit=fit) for n in (1, 5)]
+    first, second = (frame(background_sample(rows), "fit", "draw_no") for rows in tables)
     assert first.equals(second) and first.row_id.is_unique
     assert first.draw_no.tolist() == [*range(1, 101), *range(1, 8)] and 30 <= (first.row_id < 500).sum() <= 70
 
 
 def test_cluster_centres_are_weighted_and_take_observed_values(spark):
     random = np.random.default_rng(0)
-    blobs = np.repeat([[0, 0], [0, 30], [30, 0], [90, 90]], [200, 100, 60, 2], axis=0) + random.normal(size=(362, 2)).round(1)
+    blobs = np.repeat([[0, 0], [0, 30], [30, 0], [90, 90]], [200, 100, 60, 2], axis=0)
+    blobs = blobs + random.normal(size=blobs.shape).round(1)
     values = np.r_[blobs, [[1, 1]] * 5, [[2, 2]]]
     rows = make_rows(spark, values, fit=np.int32([0] * 362 + [1] * 6))
     centres = frame(background_kmeans(rows, ["f0", "f1"], k=4), "fit", "n_rows")

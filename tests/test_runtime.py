@@ -47,7 +47,9 @@ def test_an_oversized_broadcast_is_refused(spark, monkeypatch):
     ],
 )
 def test_partitioned_plans_have_no_single_task_step_or_cross_join(spark, odd_dir, capsys, query):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", _plan(query(spark, odd_dir), capsys))
+    assert not re.search(
+        "SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", _plan(query(spark, odd_dir), capsys)
+    )
 
 
 def test_a_split_reads_two_columns_and_pushes_its_filter_down(spark, odd_dir, capsys):

@@ -44,15 +44,15 @@ def test_nested_search_equals_a_plain_double_loop(spark):
 
     def scores(vote: NeighborVote, train: np.ndarray, test: np.ndarray) -> list[float]:
         scaled = brute_force.median_scaler(values[train])(values)
-        return [brute_force.vote(row, scaled[train], labels[train], vote.k, vote.metric, vote.weights) for row in scaled[test]]
+        return [
+            brute_force.vote(row, scaled[train], labels[train], vote.k, vote.metric, vote.weights) for row in scaled[test]
+        ]
 
     winners = frame(search.winner_table()).set_index("fold")
     for fold in DESIGN.test_folds:
         train, inner = (assigned.fold != fold).to_numpy(), np.stack(assigned.inner_folds)[:, fold - 1]
-        means = [
-            np.mean([brute_force.roc_auc(labels[inner == no], scores(vote, train & (inner != no), inner == no)) for no in (1, 2)])
-            for vote in grid
-        ]
+        splits = [(train & (inner != no), inner == no) for no in (1, 2)]
+        means = [np.mean([brute_force.roc_auc(labels[b], scores(vote, a, b)) for a, b in splits]) for vote in grid]
         best = int(np.round(means, 9).argmax())
         assert search.winners[fold] == best and winners.roc_auc_mean[fold] == pytest.approx(means[best])
         np.testing.assert_allclose(result.score[~train], scores(grid[best], train, ~train), atol=2e-9)
@@ -77,7 +77,8 @@ def test_a_fit_learns_nothing_from_its_test_rows(spark, steps):
     def prepared_rows(of: Folds) -> pd.DataFrame:
         return frame(DESIGN.with_fold_numbers(of.prepare(*steps).prepared.rows), "fold", "inner_fold", "row_id")
 
-    before, after = prepared_rows(folds), prepared_rows(Folds.of(make_rows(spark, changed, labels), names_for(values), DESIGN))
+    before = prepared_rows(folds)
+    after = prepared_rows(Folds.of(make_rows(spark, changed, labels), names_for(values), DESIGN))
     unaffected = (before.fold == 1) & (before.is_train | (before.inner_fold > 0))
     pd.testing.assert_frame_equal(before[unaffected], after[unaffected], rtol=1e-9)
     assert not np.allclose(before.f0[before.fold == 2], after.f0[after.fold == 2])

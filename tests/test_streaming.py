@@ -57,7 +57,9 @@ def test_a_scoring_model_needs_both_classes(spark, odd_dir, tmp_path):
     ("name", "job", "sql"),
     [
         ("fold_scores", monitors.fold_metrics_stream, streams_sql.STREAM_FOLD_METRICS),
-        ("screenings", lambda rows, output: monitors.daily_profile_stream(rows, SCREENINGS, output), streams_sql.STREAM_DAILY_PROFILE),
+        (
+            "screenings", lambda rows, output: monitors.daily_profile_stream(rows, SCREENINGS, output), streams_sql.STREAM_DAILY_PROFILE
+        ),
         ("metric_summaries", monitors.upsert_metric_summaries, streams_sql.UPSERT_METRIC_SUMMARIES),
     ],
     ids=["fold metrics", "daily profile", "summaries"],
@@ -75,7 +77,9 @@ def test_a_crash_between_merge_and_commit_counts_nothing_twice(spark, odd_dir, t
             job(stream, output)
         return job(stream, output)
 
-    assert_same(_in_two_runs(read_table(spark, odd_dir, name), tmp_path, crashing_once).toArrow(), run_sql(sql, odd_dir))
+    assert_same(
+        _in_two_runs(read_table(spark, odd_dir, name), tmp_path, crashing_once).toArrow(), run_sql(sql, odd_dir)
+    )
 
 
 def test_upserts_survive_snapshots_and_a_stopped_merge(spark, tmp_path, monkeypatch):
