@@ -137,7 +137,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(session_builder().getOrCreate(), options).show(40, truncate=60)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"foldwise: {error}", file=sys.stderr)
         return 2
     return 0

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# How the names of Spark's data files, markers, unfinished output and checksums begin.
+SPARK_FILE_PREFIXES = ("part-", "_", ".part-", "._")
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -25,3 +28,11 @@ def completed_folders(spark: SparkSession, path: str) -> list[str]:
     files, folder = _locate(spark, path)
     children = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
     return [child.getName() for child in children if files.exists(child.suffix("/_SUCCESS"))]
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds nothing but a table that Spark wrote, so a rerun destroys nothing else."""
+    files, folder = _locate(spark, path)
+    for status in files.listStatus(folder) if files.exists(folder) else ():
+        if not (name := status.getPath().getName()).startswith(SPARK_FILE_PREFIXES):
+            raise FileExistsError(f"{path} is not an earlier output and is left alone: it holds {name}")

@@ -1,6 +1,5 @@
 """Decision trees as flat arrays, for walking many rows through many trees at once."""
 
-import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,16 @@ ENDS_PER_STEP = 1 << 22
 WALKS_PER_STEP = 1 << 14
 LEVELS_PER_CHECK = 4
 FEWEST_ROWS_TO_SWEEP = 4_096
-MOST_NODES_TO_SWEEP = 128
+MOST_NODES_TO_SWEEP = 255
+_ABSENT_PLACE = np.uint8(MOST_NODES_TO_SWEEP)
+
+
+def node_records(table: pa.Table) -> np.ndarray:
+    """The nodes of a table of `NODE_SCHEMA`."""
+    nodes = np.empty(table.num_rows, NODE)
+    for name in NODE.names:
+        nodes[name] = arrays.column(table, name)
+    return nodes
 
 
 def comparable(values: np.ndarray) -> np.ndarray:
@@ -55,7 +63,8 @@ class Trees:
         self.nodes, keys = nodes.take(order), keys[order]
         self.roots = np.flatnonzero(self.nodes["node"] == 0)
         _, self.firsts, sizes = np.unique(self.nodes["tree"], return_index=True, return_counts=True)
-        self.largest = sizes.max(initial=0)
+        is_small = sizes.max(initial=0) <= MOST_NODES_TO_SWEEP
+        self.place = arrays.positions_within(sizes).astype(np.uint8) if is_small else None
         # One more position, after the records, stands for every absent branch.
         absent = len(keys)
         self.is_split = np.append(self.nodes["feature"] >= 0, False)
@@ -72,20 +81,11 @@ class Trees:
     @classmethod
     def of_parts(cls, table: pa.Table) -> "Trees":
         """Link a table of ``part`` and `NODE_SCHEMA`, with every part of a tree as a tree of its own."""
-        nodes = np.empty(table.num_rows, NODE)
-        for name in NODE.names:
-            nodes[name] = arrays.column(table, name)
+        nodes = node_records(table)
         parts = (nodes["tree"].astype(np.int64) << 32) + arrays.column(table, "part")
         nodes["tree"] = np.unique(parts, return_inverse=True)[1]
         return cls(nodes)
 
-    def for_walking(self) -> "Trees":
-        """A lighter copy that can only be walked, for shipping many forests to the executors."""
-        light = copy.copy(self)
-        light.nodes = light.weight = None
-        light.children, light.column = self.children.astype(np.int32), self.column.astype(np.int16)
-        return light
-
     def levels(self) -> Iterator[np.ndarray]:
         """The positions of the split nodes, one depth after the other."""
         level = self.roots
@@ -96,12 +96,12 @@ class Trees:
     def descend(self, lines: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For successive slices of the `comparable` rows, the position at which they end, one line per tree."""
         for part in arrays.chunks(lines.shape[1], min(ROWS_PER_STEP, ENDS_PER_STEP // max(1, len(self.roots)))):
-            is_worth_sweeping = part.stop - part.start >= FEWEST_ROWS_TO_SWEEP and self.largest <= MOST_NODES_TO_SWEEP
-            yield part, (self._sweep if is_worth_sweeping else self._walk)(np.ascontiguousarray(lines[:, part]))
+            is_worth_sweeping = part.stop - part.start >= FEWEST_ROWS_TO_SWEEP and self.place is not None
+            yield part, (self._sweep if is_worth_sweeping else self._walk)(lines[:, part])
 
     def _walk(self, lines: np.ndarray) -> np.ndarray:
         """Move every row one level down every tree at a time."""
-        n_rows, children = lines.shape[1], self.children.ravel()
+        n_rows, lines, children = lines.shape[1], lines.ravel(), self.children.ravel()
         line_start = self.column.astype(np.int64) * n_rows
         ends = self.roots.repeat(n_rows)
         for some in arrays.chunks(len(ends), WALKS_PER_STEP):
@@ -118,19 +118,17 @@ class Trees:
     def _sweep(self, lines: np.ndarray) -> np.ndarray:
         """Apply every split to every row, from the leaves up. In small trees that is faster than looking up."""
         splits = np.concatenate([np.zeros(0, int), *self.levels()])[::-1]
-        # One byte per row names its end: the positions of a small tree differ in their last seven bits.
-        absent = len(self.value) - 1
-        codes = {}
-
-        def code_of(node: int):
-            return codes.pop(node) if node in codes else np.uint8(128 if node == absent else node % 128)
-
-        for split, (left, right) in zip(splits.tolist(), self.children[splits].tolist()):
-            left, right = code_of(left), code_of(right)
-            codes[split] = left ^ ((lines[self.column[split]] > self.threshold[split]).view(np.uint8) * (left ^ right))
-        ends = np.empty((len(self.roots), lines.shape[1]), np.int32)
+        # Below each node, one byte per row says where the row would end: that leaf's place in its tree.
+        ends_below = dict(enumerate(self.place))
+        for split, children in zip(splits.tolist(), self.children[splits].tolist()):
+            left, right = (ends_below.pop(child, _ABSENT_PLACE) for child in children)
+            goes_right = (lines[self.column[split]] > self.threshold[split]).view(np.uint8)
+            ends_below[split] = left ^ (goes_right * (left ^ right))
+        ends = np.empty((len(self.roots), lines.shape[1]), np.int64)
         for line, root, first in zip(ends, self.roots.tolist(), self.firsts):
-            line[:] = np.append(first + (np.arange(128) - first) % 128, absent).astype(np.int32).take(code_of(root))
+            line[:] = ends_below[root]
+            line += first
+            line[ends_below[root] == _ABSENT_PLACE] = len(self.value) - 1
         return ends
 
     def total(self, values: np.ndarray) -> np.ndarray:

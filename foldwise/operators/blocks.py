@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from foldwise.functions import arrays
 from foldwise.functions.values import quoted
 from foldwise.operators.fits import with_fit
-from foldwise.runtime import cores, map_batches
+from foldwise.runtime import cores, map_batches, materialize
 
 BLOCK_SCHEMA = "fit int, ids binary, values binary"
+BLOCK_ROWS = 1 << 16
 SUM_SCHEMA = "key bigint, task int, total binary"
 # Partial sums beyond this many bytes are added up by a shuffle before they are collected.
 MAX_COLLECTED_BYTES = 32 << 20
@@ -87,7 +88,8 @@ class Blocks:
             for table in arrays.tables(batches):
                 ids, values = arrays.column(table, "row_id"), arrays.matrix(table, columns)
                 for fit, own in arrays.groups(arrays.column(table, "fit")):
-                    yield Block(fit, ids[own].astype(np.int64), values[own]).packed()
+                    sizes = [part.stop - part.start for part in arrays.chunks(len(own), BLOCK_ROWS)]
+                    yield Block(fit, ids[own].astype(np.int64), values[own]).packed(sizes)
 
         return cls(map_batches(with_fit(rows).select("fit", "row_id", *map(quoted, columns)), pack, BLOCK_SCHEMA))
 
@@ -120,6 +122,11 @@ class Blocks:
         table = self.scan(lambda blocks: (block.packed() for block in blocks), BLOCK_SCHEMA)
         return Blocks(table, self.partitions)
 
+    def materialized(self) -> "Blocks":
+        """The same blocks, stored in the shared folder, with no lineage behind them."""
+        table = materialize(self.applied().table)
+        return Blocks(table, self.partitions or table.rdd.getNumPartitions())
+
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """Keep the blocks on the executors for a series of passes. Lost ones are recomputed."""

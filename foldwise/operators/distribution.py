@@ -17,6 +17,7 @@ from foldwise.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ("n", "mean", "std", "min_value", *QUARTILES, "max_value")
+BOX_COLUMNS = ("n", *QUARTILES, "fence_low", "fence_high", "whisker_low", "whisker_high")
 # Tukey's rule: outliers lie more than this many interquartile ranges beyond a quartile.
 FENCE_REACH = 1.5
 # A Gaussian kernel is below 1e-31 of its peak beyond this many bandwidths.

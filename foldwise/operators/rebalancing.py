@@ -104,13 +104,14 @@ class Oversampling(Transform):
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """The rows and the synthetic ones, which are flagged ``is_synthetic`` and have a negative ``row_id``."""
+        added = self.synthetic.selectExpr("*", "-synthetic_no AS row_id", "true AS is_synthetic")
+        added = added.withColumn("is_train", F.lit(True)) if "is_train" in rows.columns else added
+        return with_fit(rows).withColumn("is_synthetic", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
     def transform_training(self, rows: DataFrame) -> DataFrame:
-        """The balanced table. Added rows are flagged ``is_synthetic`` and count their ``row_id`` down from -1."""
-        added = self.synthetic.selectExpr("*", "-synthetic_no AS row_id", "true AS is_train")
-        shared = [quoted(name) for name in rows.columns if name in added.columns]
-        return rows.withColumn("is_synthetic", F.lit(False)).unionByName(
-            added.selectExpr(*shared, "true AS is_synthetic"), allowMissingColumns=True
-        )
+        return self.balanced(rows).select(*map(quoted, rows.columns), "is_synthetic")
 
 
 def smote(train: DataFrame, features: Sequence[str], k: int = 5, seed: int = DEFAULT_SEED) -> Oversampling:

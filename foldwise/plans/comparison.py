@@ -16,7 +16,8 @@ from foldwise.operators.chain import Step
 from foldwise.operators.cleaning import labeled_rows, with_table_names
 from foldwise.operators.curves import pr_areas, pr_curve
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative_imputation import impute_iterative_forest, impute_iterative_ridge
+from foldwise.operators.iterative.forest import impute_iterative_forest
+from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.metrics import CELLS, METRICS, fold_summary, score_order
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, standardize

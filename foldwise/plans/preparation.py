@@ -10,7 +10,7 @@ from foldwise.functions.values import quoted
 from foldwise.layout import Layout
 from foldwise.operators.chain import Step
 from foldwise.operators.cleaning import check_layout, clean_table, finite_values, labeled_rows, with_table_names
-from foldwise.operators.distribution import SUMMARY_COLUMNS, Distributions
+from foldwise.operators.distribution import BOX_COLUMNS, SUMMARY_COLUMNS, Distributions
 from foldwise.operators.normality import qq_points, shapiro_wilk
 from foldwise.operators.profile import (
     class_counts,
@@ -47,7 +47,7 @@ def _shape_tables(distributions: Distributions) -> dict[str, Output]:
     return {
         "histogram_bins": distributions.histogram(),
         "density_curves": distributions.density(),
-        "box_stats": distributions.box_stats(),
+        "box_stats": distributions.box_stats().select("column_name", *BOX_COLUMNS),
         "qq_points": partial(qq_points, distributions.values),
         "shapiro_wilk": shapiro_wilk(distributions.values),
     }

@@ -10,6 +10,7 @@ from foldwise.plans import evaluation
 from foldwise.runtime import scratch_path
 from foldwise.sources import logs
 from foldwise.sources.logs import FOLD_KEY, SEARCH_KEY
+from foldwise.sources.reports import write_table
 from foldwise.sources.tables import read_table
 
 
@@ -79,8 +80,9 @@ def interpolate_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's mean ROC curve over its folds, with its deviation."""
-    return curves.mean_roc(interpolate_roc(spark, data_dir), ["run_id"])
+    """Each run's mean ROC curve over its folds, with its deviation. The fold curves are written as well."""
+    fold_curves = write_table(interpolate_roc(spark, data_dir), scratch_path(spark, "roc"), "fold_curves")
+    return curves.mean_roc(fold_curves, ["run_id"])
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,7 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences and whiskers of every cleaned column."""
     boxes = Distributions.of(sentinel_to_null(spark, data_dir), COLUMNS).box_stats()
-    return boxes.select(
-        "column_name", "n", "q1", "median", "q3", "fence_low", "fence_high", "whisker_low", "whisker_high"
-    )
+    return boxes.select("column_name", *distribution.BOX_COLUMNS)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from foldwise.operators.cleaning import labeled_rows, with_table_names
 from foldwise.operators.scaling import impute_median
 from foldwise.operators.summaries import stack_named
 from foldwise.queries.inputs import labeled_screenings, labeled_subjects, standardized
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, scratch_path
+from foldwise.sources.reports import write_table
 from foldwise.sources.tables import read_table
 
 
@@ -52,18 +53,16 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_table_names(weighted.select("row_id", "label", "weight", "site_weight"), SCREENINGS)
 
 
-def smote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synthetic minority rows that balance the cohort, each with the two rows it lies between."""
+def smote_balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balanced cohort: all its filled training rows and the flagged synthetic ones."""
     filled = prepare(labeled_subjects(spark, data_dir), FEATURES, impute_median).rows
-    synthetic = rebalancing.synthetic_rows(filled, FEATURES)
-    columns = ["synthetic_no", "base_id", "neighbor_id", "gap", *FEATURES, "label"]
-    return with_table_names(synthetic.select(*columns), COHORT)
+    return with_table_names(rebalancing.smote(filled, FEATURES).balanced(filled).drop("fit"), COHORT)
 
 
-def smote_balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balanced cohort: all its filled training rows and the flagged synthetic ones."""
-    balanced = prepare(labeled_subjects(spark, data_dir), FEATURES, impute_median, rebalancing.smote).rows
-    return with_table_names(balanced, COHORT)
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the balanced cohort, and return its synthetic rows, each with the two rows it lies between."""
+    balanced = write_table(smote_balanced_table(spark, data_dir), scratch_path(spark, "smote"), "balanced")
+    return balanced.where("is_synthetic").select("synthetic_no", "base_id", "neighbor_id", "gap", *COHORT.measured)
 
 
 def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:

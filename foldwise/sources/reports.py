@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.files import check_replaceable
 from foldwise.runtime import concurrently
 from foldwise.sources.tables import read_csv, write_csv
 
@@ -15,8 +16,9 @@ def write_table(table: Output, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>`` and return it as stored: CSV if the name ends in ``.csv``, else Parquet."""
     table = table() if callable(table) else table
     path = f"{folder}/{name}"
+    check_replaceable(table.sparkSession, path)
     if name.endswith(".csv"):
-        write_csv(table, path)
+        write_csv(table, path, mode="overwrite")
         return read_csv(table.sparkSession, path, table.schema)
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

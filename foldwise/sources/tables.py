@@ -56,19 +56,19 @@ def read_csv(
     return table.withColumns({name: F.expr(f"nanvl({quoted(name)}, null)") for name in doubles})
 
 
-def write_csv(table: DataFrame, path: str, replace_by: Sequence[str] = ()) -> None:
-    """Write CSV files with a header and empty fields for missing values, replacing the earlier ones.
+def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV files with a header and empty fields for missing values."""
+    table.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
-    With ``replace_by``, each value of those columns gets a folder, and only the folders written are replaced.
-    """
-    writer = table.write.mode("overwrite").options(**CSV_OPTIONS)
-    if replace_by:
-        writer = writer.partitionBy(*replace_by).option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+
+def write_csv_by(table: DataFrame, path: str, key: str) -> None:
+    """Write a CSV folder for each value of ``key``, in place of that value's earlier one. Other values' stay."""
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(key).options(**CSV_OPTIONS).csv(path)
 
 
 def with_row_numbers(table: DataFrame, name: str) -> DataFrame:
-    """Add an id that rises in file order, for tables that have no key. It is stored so that it never changes."""
+    """Add an id that rises within each file, for tables that have no key. It is stored so that it never changes."""
     return materialize(table.withColumn(name, F.monotonically_increasing_id()))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.files import completed_folders
+from foldwise.sources.reports import write_table
 from foldwise.sources.tables import small_table
 
 CHANGES_PER_SNAPSHOT = 16
@@ -57,4 +58,4 @@ class UpsertTable:
         rows, kind = batch.select(*self.schema.names), "changes"
         if len(versions) >= CHANGES_PER_SNAPSHOT:
             rows, kind = self._current(rows.unionByName(self._stored(versions))), "snapshot"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{number:012d}-{kind}")
+        write_table(rows, self.path, f"{number:012d}-{kind}")

@@ -12,6 +12,7 @@ from foldwise.operators.cleaning import feature_rows, labeled_rows, with_table_n
 from foldwise.operators.scaling import impute_median_and_standardize
 from foldwise.plans.grids import DEFAULT_LOGISTIC
 from foldwise.sources.exports import LINE_KEY, judge_lines, with_typed_fields
+from foldwise.sources.reports import write_table
 from foldwise.streaming.inbox import drain
 
 
@@ -50,7 +51,7 @@ def save_scoring_model(table: DataFrame, layout: Layout, output: str, candidate:
     fitted = candidate.fit_grid(scaling.transform(train), layout.features, [candidate])
     if not fitted.objectives:
         raise ValueError("the training rows must hold both classes")
-    linear_terms(spark, scaling, fitted.choose({0: 0})).coalesce(1).write.mode("overwrite").parquet(f"{output}/model")
+    write_table(linear_terms(spark, scaling, fitted.choose({0: 0})), output, "model")
 
 
 def score_stream(rows: DataFrame, layout: Layout, output: str, keep: tuple[str, ...] = ()) -> DataFrame:

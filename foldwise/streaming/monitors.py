@@ -12,6 +12,7 @@ from foldwise.operators.distribution import long_values
 from foldwise.operators.metrics import CELLS, confusion_counts, with_rates
 from foldwise.operators.summaries import SUMMARY_FIGURES
 from foldwise.sources.logs import FOLD_KEY, counted_scores
+from foldwise.sources.reports import write_table
 from foldwise.sources.upserts import UpsertTable
 from foldwise.streaming.inbox import drain
 
@@ -66,7 +67,7 @@ def upsert_metric_summaries(summaries: DataFrame, output: str) -> DataFrame:
     table = UpsertTable(rows.sparkSession, f"{output}/table", rows.schema, SUMMARY_KEY, SUMMARY_PRECEDENCE)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        batch.where("model IS NULL").write.mode("overwrite").parquet(f"{output}/refused/batch_no={batch_no}")
+        write_table(batch.where("model IS NULL"), f"{output}/refused", f"batch_no={batch_no}")
         table.merge(batch.where("model IS NOT NULL"))
 
     _for_each_batch(rows, output, merge)

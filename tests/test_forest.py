@@ -3,7 +3,8 @@ import pytest
 
 from foldwise import limits
 from foldwise.models.forest.classifier import RandomForest
-from foldwise.models.forest.splits import new_leaves
+from foldwise.models.forest.splits import Growth, SortedRows, new_leaves
+from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, two_classes
 
@@ -98,6 +99,17 @@ def test_held_out_rows_are_ranked_nearly_as_well_as_by_the_true_model(spark):
     assert view.depth.tolist() == [0, 1, 1, 2, 2, 2, 2] and view.impurity[0] == pytest.approx(0.5, abs=0.01)
 
 
+def test_sweeping_and_walking_end_in_the_same_places_of_incomplete_trees():
+    values, labels = two_classes(FEWEST_ROWS_TO_SWEEP, 4)
+    rows = SortedRows(np.arange(len(values)), np.c_[values, labels, np.ones(len(values))])
+    nodes = rows.grow(new_leaves(np.arange(6), 0), Growth(trees=6, max_depth=7, max_features=2))
+    nodes["missing_left"] = nodes["node"] % 2
+    trees = Trees(np.r_[nodes[(nodes["tree"] > 1) | (nodes["node"] != 4)], new_leaves(np.array([9]), 0)])
+    values[::5, 0] = np.nan
+    [(_, swept)], [(_, walked)] = trees.descend(comparable(values)), trees.descend(comparable(values[:-1]))
+    np.testing.assert_array_equal(swept[:, :-1], walked)
+
+
 def test_a_single_training_row_gives_a_constant_forest(spark):
     rows = make_rows(spark, [[1.0, 2.0]], [1])
     assert RandomForest(trees=12).fit(rows, ["f0", "f1"]).predict(rows).first().score == 1

@@ -8,7 +8,7 @@ import pytest
 
 from foldwise.layout import COHORT, EXPORTS, FEATURES, SCREENINGS
 from foldwise.models.linear import LinearSvm
-from foldwise.operators.iterative_imputation import impute_iterative_forest
+from foldwise.operators.iterative.forest import impute_iterative_forest
 from foldwise.plans import comparison, evaluation, preparation, studies
 from foldwise.queries import studies_sql
 from foldwise.sources.tables import read_table

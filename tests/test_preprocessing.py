@@ -5,17 +5,19 @@ import pytest
 from pyspark.ml.feature import Imputer
 
 from foldwise.layout import FEATURES
-from foldwise.operators import iterative_imputation
 from foldwise.operators.background import background_kmeans, background_sample
 from foldwise.operators.chain import prepare
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative_imputation import impute_iterative_forest, impute_iterative_ridge
+from foldwise.operators.iterative import ridge
+from foldwise.operators.iterative.forest import impute_iterative_forest
+from foldwise.operators.iterative.imputer import IterativeImputer
+from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.rebalancing import smote, synthetic_rows
 from foldwise.operators.scaling import impute_median, impute_median_and_standardize, standardize
 from foldwise.operators.spark_ml import spark_ml_step
 from foldwise.queries import neighbors, preprocessing
 from tests import brute_force
-from tests.support import frame, make_rows, names_for, two_classes
+from tests.support import assert_same, frame, make_rows, names_for, two_classes
 
 
 def _related_with_gaps(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +48,9 @@ def test_the_single_scan_equals_imputing_and_then_scaling(spark):
     np.testing.assert_allclose(_prepared(spark, values, impute_median_and_standardize), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("pattern_limit", [iterative_imputation.MAX_PATTERN_MOMENTS, 0], ids=["patterns", "rows"])
+@pytest.mark.parametrize("pattern_limit", [ridge.MAX_PATTERN_MOMENTS, 0], ids=["patterns", "rows"])
 def test_ridge_imputation_matches_plain_sweeps_in_every_fit(spark, monkeypatch, pattern_limit):
-    monkeypatch.setattr(iterative_imputation, "MAX_PATTERN_MOMENTS", pattern_limit)
+    monkeypatch.setattr(ridge, "MAX_PATTERN_MOMENTS", pattern_limit)
     first, second = _related_with_gaps(120)[1], _related_with_gaps(60, seed=1)[1][:, ::-1].copy()
     second[:, 0] = np.nan
     filled = _prepared(spark, np.r_[first, second], impute_iterative_ridge, fit=np.int32([0] * 120 + [3] * 60))
@@ -73,6 +75,15 @@ def test_forest_imputation_recovers_hidden_values_of_new_rows(spark):
     assert ((filled >= np.nanmin(observed, axis=0)) & (filled <= np.nanmax(observed, axis=0)))[gaps].all()
 
 
+@pytest.mark.parametrize("fit_imputer", [impute_iterative_ridge, partial(impute_iterative_forest, max_sweeps=1)])
+def test_a_stored_imputer_fills_as_the_fitted_one(spark, tmp_path, fit_imputer):
+    observed, new = _related_with_gaps(80)[1], make_rows(spark, _related_with_gaps(30, seed=1)[1])
+    fitted = fit_imputer(make_rows(spark, observed), names_for(observed))
+    fitted.to_table(spark).write.parquet(str(tmp_path / "imputer"))
+    restored = IterativeImputer.from_table(spark.read.parquet(str(tmp_path / "imputer")))
+    assert_same(restored.transform(new).toArrow(), fitted.transform(new).toArrow(), tolerance=0)
+
+
 def test_a_spark_ml_stage_is_fitted_separately_for_each_fit(spark):
     values, fit = np.array([[1], [3], [np.nan], [10], [np.nan]]), np.int32([0, 0, 0, 1, 1])
     step = spark_ml_step(Imputer(inputCols=["f0"], outputCols=["f0"], strategy="mean"))

@@ -8,6 +8,7 @@ import pytest
 
 from foldwise import runtime
 from foldwise.queries import evaluation, models, neighbors, profiling, sampling
+from foldwise.sources.reports import write_table
 
 
 def _plan(result, capsys) -> str:
@@ -27,6 +28,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_rerun_leaves_a_folder_with_other_files_alone(spark, tmp_path):
+    for _ in range(2):
+        assert write_table(spark.range(3), str(tmp_path), "summary").count() == 3
+    notes = tmp_path / "summary" / "notes.txt"
+    notes.write_text("made up for the test")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(3), str(tmp_path), "summary")
+    assert notes.exists()
+
+
 def test_an_oversized_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1_000)
     with pytest.raises(ValueError, match="too many to broadcast"):

@@ -8,7 +8,8 @@ from foldwise.models.forest.classifier import RandomForest
 from foldwise.models.knn import NeighborVote
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative_imputation import impute_iterative_forest, impute_iterative_ridge
+from foldwise.operators.iterative.forest import impute_iterative_forest
+from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, standardize
 from foldwise.operators.splits import FoldDesign
@@ -44,9 +45,8 @@ def test_nested_search_equals_a_plain_double_loop(spark):
 
     def scores(vote: NeighborVote, train: np.ndarray, test: np.ndarray) -> list[float]:
         scaled = brute_force.median_scaler(values[train])(values)
-        return [
-            brute_force.vote(row, scaled[train], labels[train], vote.k, vote.metric, vote.weights) for row in scaled[test]
-        ]
+        settings = scaled[train], labels[train], vote.k, vote.metric, vote.weights
+        return [brute_force.vote(row, *settings) for row in scaled[test]]
 
     winners = frame(search.winner_table()).set_index("fold")
     for fold in DESIGN.test_folds:

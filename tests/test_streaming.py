@@ -1,5 +1,7 @@
 """Restarts and redone batches. The final tables are compared with SQL in `test_queries_against_sql`."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,9 +59,7 @@ def test_a_scoring_model_needs_both_classes(spark, odd_dir, tmp_path):
     ("name", "job", "sql"),
     [
         ("fold_scores", monitors.fold_metrics_stream, streams_sql.STREAM_FOLD_METRICS),
-        (
-            "screenings", lambda rows, output: monitors.daily_profile_stream(rows, SCREENINGS, output), streams_sql.STREAM_DAILY_PROFILE
-        ),
+        ("screenings", partial(monitors.daily_profile_stream, layout=SCREENINGS), streams_sql.STREAM_DAILY_PROFILE),
         ("metric_summaries", monitors.upsert_metric_summaries, streams_sql.UPSERT_METRIC_SUMMARIES),
     ],
     ids=["fold metrics", "daily profile", "summaries"],
@@ -74,8 +74,8 @@ def test_a_crash_between_merge_and_commit_counts_nothing_twice(spark, odd_dir, t
     def crashing_once(stream, output):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
             patch.setattr(UpsertTable, "merge", merge_and_crash)
-            job(stream, output)
-        return job(stream, output)
+            job(stream, output=output)
+        return job(stream, output=output)
 
     assert_same(
         _in_two_runs(read_table(spark, odd_dir, name), tmp_path, crashing_once).toArrow(), run_sql(sql, odd_dir)
