@@ -1,5 +1,5 @@
 """Random forests.
 
-`grove` grows many forests at once on Spark, with `splits` as the work of a task. `classifier` tunes them,
-`model` applies any table of tree nodes, and `trees` is a task's view of such a table.
+`classifier` tunes them and `model` applies any table of tree nodes. `grove` is the Spark job that grows them, with
+`stands` as its units of work and `histograms` for their large nodes. `splits` and `trees` run inside tasks.
 """

@@ -1,8 +1,7 @@
 """ROC and precision-recall curves of scored rows, as tables.
 
-Each distinct score is a threshold, and rows that score at least as high count as positive. Tied scores are
-merged by an aggregate before anything is sorted. ``order`` comes from `foldwise.operators.metrics.score_order`
-and names the groups, one curve each.
+Each distinct score is a threshold, and rows that score at least as high count as positive. Every group of the
+score counts gets a curve.
 """
 
 from collections.abc import Sequence
@@ -10,15 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.ordering import RangedOrder
+from foldwise.operators.metrics import ScoreCounts
 
 _STEPS = {"tp": "positives", "fp": "negatives"}
 
 
-def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scored.groupBy(*by, "score").agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
-    )
+def _steps(scores: ScoreCounts) -> DataFrame:
+    return scores.counts.selectExpr(*scores.order.by, "score", "tp + fn AS positives", "fp + tn AS negatives")
 
 
 def _with_start(points: DataFrame) -> DataFrame:
@@ -26,19 +23,19 @@ def _with_start(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", "explode(if(point_so_far = 1, array(0L, 1L), array(point_so_far))) AS point_no")
 
 
-def roc_curve(scored: DataFrame, order: RangedOrder, *, drop_intermediate: bool = True) -> DataFrame:
+def roc_curve(scores: ScoreCounts, *, drop_intermediate: bool = True) -> DataFrame:
     """False and true positive rates per threshold, from the origin on. A rate is null if its class is absent.
 
     ``drop_intermediate`` leaves out inner points where the curve goes on by the same step that led there.
     """
-    steps = _steps(scored, order.by)
+    steps = _steps(scores)
     is_kept = "true"
     if drop_intermediate:
-        steps = order.look_ahead(steps, ["positives", "negatives"])
+        steps = scores.order.look_ahead(steps, ["positives", "negatives"])
         is_kept = "is_first OR NOT (positives <=> next_positives AND negatives <=> next_negatives)"
-    points = order.running_sums(steps, {**_STEPS, "point": f"int({is_kept})"}).where(is_kept)
+    points = scores.order.running_sums(steps, {**_STEPS, "point": f"int({is_kept})"}).where(is_kept)
     return _with_start(points).selectExpr(
-        *order.by,
+        *scores.order.by,
         "point_no",
         "if(point_no = 0, null, score) AS threshold",
         "try_divide(if(point_no = 0, 0, fp_so_far), fp_total) AS fpr",
@@ -46,11 +43,11 @@ def roc_curve(scored: DataFrame, order: RangedOrder, *, drop_intermediate: bool
     )
 
 
-def pr_curve(scored: DataFrame, order: RangedOrder) -> DataFrame:
+def pr_curve(scores: ScoreCounts) -> DataFrame:
     """Precision and recall per threshold, from recall 0 and precision 1 on. Groups without positives have none."""
-    points = order.running_sums(_steps(scored, order.by), {**_STEPS, "point": "1"}).where("tp_total > 0")
+    points = scores.order.running_sums(_steps(scores), {**_STEPS, "point": "1"}).where("tp_total > 0")
     return _with_start(points).selectExpr(
-        *order.by,
+        *scores.order.by,
         "point_no",
         "if(point_no = 0, null, score) AS threshold",
         "if(point_no = 0, 1D, tp_so_far / (tp_so_far + fp_so_far)) AS precision",
@@ -58,19 +55,19 @@ def pr_curve(scored: DataFrame, order: RangedOrder) -> DataFrame:
     )
 
 
-def pr_areas(scored: DataFrame, order: RangedOrder, baseline_by: Sequence[str] = ()) -> DataFrame:
+def pr_areas(scores: ScoreCounts, baseline_by: Sequence[str] = ()) -> DataFrame:
     """Two areas under each precision-recall curve, null without positives, and the baseline to beat.
 
     ``average_precision`` is the step sum and ``pr_auc`` the trapezoid area. ``no_skill_rate`` is the share of
     positives among all curves that share the ``baseline_by`` columns.
     """
     earlier = "tp_so_far + fp_so_far - positives - negatives"
-    points = order.running_sums(_steps(scored, order.by), _STEPS).selectExpr(
+    points = scores.order.running_sums(_steps(scores), _STEPS).selectExpr(
         "*",
         "tp_so_far / (tp_so_far + fp_so_far) AS precision",
         f"coalesce(try_divide(tp_so_far - positives, {earlier}), 1D) AS precision_before",
     )
-    areas = points.groupBy(*order.by).agg(
+    areas = points.groupBy(*scores.order.by).agg(
         F.expr("sum(positives + negatives) AS n"),
         F.expr("sum(positives) AS n_positive"),
         F.expr("try_divide(sum(positives * precision), sum(positives)) AS average_precision"),
@@ -80,14 +77,14 @@ def pr_areas(scored: DataFrame, order: RangedOrder, baseline_by: Sequence[str] =
     return areas.withColumn("no_skill_rate", F.try_divide(F.sum("n_positive").over(pooled), F.sum("n").over(pooled)))
 
 
-def interpolate_roc(scored: DataFrame, order: RangedOrder, points: int = 100) -> DataFrame:
+def interpolate_roc(scores: ScoreCounts, points: int = 100) -> DataFrame:
     """The height ``tpr`` of each two-class ROC curve at evenly spaced ``fpr``; on a vertical step, the highest.
 
     Each segment emits the grid points that it spans. They are found in integers, so none is lost to rounding.
     """
     last = points - 1
     segments = (
-        order.running_sums(_steps(scored, order.by), _STEPS)
+        scores.order.running_sums(_steps(scores), _STEPS)
         .where("tp_total > 0 AND fp_total > 0")
         .selectExpr("*", f"(fp_so_far - negatives) * {last} AS start", "nullif(fp_total, 0) AS width")
         .selectExpr(
@@ -100,7 +97,10 @@ def interpolate_roc(scored: DataFrame, order: RangedOrder, points: int = 100) ->
     )
     climbed = f"tp_so_far - positives + positives * ((point_no * fp_total - start) / (negatives * {last}))"
     return segments.selectExpr("*", "explode(sequence(first_point, last_point)) AS point_no").selectExpr(
-        *order.by, "point_no", f"point_no / {last} AS fpr", f"if(point_no = {last}, 1D, ({climbed}) / tp_total) AS tpr"
+        *scores.order.by,
+        "point_no",
+        f"point_no / {last} AS fpr",
+        f"if(point_no = {last}, 1D, ({climbed}) / tp_total) AS tpr",
     )
 
 

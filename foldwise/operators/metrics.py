@@ -4,6 +4,7 @@ Class 1 is the positive class, and a ratio with a zero denominator is 0.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.values import numbers, ratio
 from foldwise.operators.ordering import RangedOrder
+from foldwise.runtime import materialize
 
 # The cells of a confusion matrix, as (actual, predicted).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -89,36 +91,62 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def score_order(scored: DataFrame, by: Sequence[str] = ()) -> RangedOrder:
-    """Highest score first. A cheaper table with about the same scores, such as the raw log, serves as well."""
-    return RangedOrder.by_value(scored, by, "-score")
+def _sum_with_wins(counts: DataFrame, by: Sequence[str], along: str, own_wins: str) -> DataFrame:
+    """Add up each group's counts, and its ``wins``: those within each row, and those of earlier rows over later."""
+    earlier = Window.partitionBy(*by).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.withColumn("above", F.sum(F.expr("tp + fn")).over(earlier))
+        .groupBy(*by)
+        .agg(
+            *(F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in CELLS),
+            F.expr(f"sum({own_wins} + double(fp + tn) * coalesce(above, 0)) AS wins"),
+        )
+    )
 
 
-def binary_metrics(scored: DataFrame, by: Sequence[str] = (), order: RangedOrder | None = None) -> DataFrame:
-    """The confusion counts, their rates and the exact ``roc_auc`` per group.
+@dataclass(frozen=True)
+class ScoreCounts:
+    """Each group's confusion counts at every distinct ``score``, and their order from the highest score down.
 
-    ROC AUC is the share of (positive, negative) pairs in which the positive scores higher, ties counting half,
-    and null without both classes. Pairs are counted inside each score range and then between the ranges, so
-    no group is sorted by one task.
+    Tied scores are merged before anything is sorted, so even a score that most rows share costs one row.
     """
-    order = order or score_order(scored)
-
-    def with_wins(counts: DataFrame, within: Sequence[str], along: str, own_wins: str) -> DataFrame:
-        higher = Window.partitionBy(*within).orderBy(along)
-        above = F.sum(F.expr("tp + fn")).over(higher.rowsBetween(Window.unboundedPreceding, -1))
-        return counts.withColumn("above", above).groupBy(*within).agg(
-            *(F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in CELLS),
-            F.expr(f"sum({own_wins} + double(fp + tn) * coalesce(above, 0)) AS wins"),
-        )
 
-    per_score = order.with_range(confusion_counts(scored, [*by, "score"]))
-    half_of_ties = "0.5D * (tp + fn) * (fp + tn)"
-    if order.range_no is None:
-        totals = with_wins(per_score, by, "_key", half_of_ties)
-    else:
-        totals = with_wins(with_wins(per_score, [*by, "_range"], "_key", half_of_ties), by, "_range", "wins")
-    area = F.expr("try_divide(wins, double(n_positive) * n_negative)")
-    return with_rates(totals).withColumn("roc_auc", area).drop("wins")
+    counts: DataFrame
+    order: RangedOrder
+
+    @classmethod
+    def of(cls, scored: DataFrame, by: Sequence[str] = (), spread_like: DataFrame | None = None) -> "ScoreCounts":
+        """For a single use. ``spread_like`` is a cheaper table with about the same scores, to find the ranges in."""
+        order = RangedOrder.by_value(scored if spread_like is None else spread_like, by, "-score")
+        return cls(confusion_counts(scored, [*by, "score"]), order)
+
+    @classmethod
+    def stored(cls, scored: DataFrame, by: Sequence[str] = ()) -> "ScoreCounts":
+        """For several curves and areas, which then share one pass over the rows."""
+        counts = materialize(confusion_counts(scored, [*by, "score"]))
+        return cls(counts, RangedOrder.by_value(counts, by, "-score"))
+
+    def metrics(self) -> DataFrame:
+        """The confusion counts, their rates and the exact ``roc_auc`` per group.
+
+        ROC AUC is the share of (positive, negative) pairs that the positive wins by a higher score, ties counting
+        half, and null without both classes. Wins are counted inside each score range and then between the
+        ranges, so no group is sorted by one task.
+        """
+        by, per_score = self.order.by, self.order.with_range(self.counts)
+        half_of_ties = "0.5D * (tp + fn) * (fp + tn)"
+        if self.order.range_no is None:
+            totals = _sum_with_wins(per_score, by, "_key", half_of_ties)
+        else:
+            per_range = _sum_with_wins(per_score, [*by, "_range"], "_key", half_of_ties)
+            totals = _sum_with_wins(per_range, by, "_range", "wins")
+        area = F.expr("try_divide(wins, double(n_positive) * n_negative)")
+        return with_rates(totals).withColumn("roc_auc", area).drop("wins")
+
+
+def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`ScoreCounts.metrics` of scored rows, which are read twice."""
+    return ScoreCounts.of(scored, by).metrics()
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), error: float = 0.002) -> DataFrame:

@@ -1,11 +1,11 @@
 """Two ways to give both classes the same say: row weights, and synthetic minority rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
@@ -13,11 +13,12 @@ from foldwise.functions.seeded import DEFAULT_SEED, draw_below, draw_fraction
 from foldwise.functions.values import quoted
 from foldwise.limits import BROADCAST_ROWS
 from foldwise.operators.chain import Transform
-from foldwise.operators.fits import class_sizes, per_fit, with_fit
+from foldwise.operators.fits import class_sizes, per_fit, per_fit_entry, with_fit
 from foldwise.operators.neighbors.index import Summary
 from foldwise.operators.neighbors.join import build_index, without_self
 from foldwise.operators.neighbors.kernel import EUCLIDEAN
 from foldwise.operators.ordering import RangedOrder
+from foldwise.operators.profile import class_counts
 from foldwise.runtime import materialize, shuffle_width, tasks_for
 
 
@@ -26,27 +27,29 @@ def class_weights(sizes: np.ndarray) -> np.ndarray:
     return sizes.sum() / (2 * np.maximum(sizes, 1))
 
 
-def balanced_weights(rows: DataFrame, groupings: dict[str, Sequence[str]]) -> DataFrame:
-    """For each named grouping add the weight n / (2 * class size), counted within the row's group.
+def class_weight_sql(sizes: Mapping[int, np.ndarray]) -> str:
+    """SQL for a row's `class_weights`, given the class sizes of each fit."""
+    weights = {fit: class_weights(of_fit) for fit, of_fit in sizes.items()}
+    return f"if(label = 1, {per_fit_entry(weights, 1)}, {per_fit_entry(weights, 0)})"
 
-    Null is a group of its own. One aggregate serves all groupings. Its result is broadcast if it is small;
-    otherwise the join is salted, so that a large group is shared between tasks.
+
+def balanced_weights(rows: DataFrame, by: Sequence[str] = (), name: str = "weight") -> DataFrame:
+    """Add the weight n / (2 * class size), counted within the row's group. Null is a group of its own.
+
+    The groups' counts are broadcast if they are few. Otherwise the join is salted, so that tasks share a large group.
     """
     spark = rows.sparkSession
-    keys = ["label", *dict.fromkeys(name for by in groupings.values() for name in by)]
-    weights = counts = materialize(rows.groupBy(*keys).agg(F.expr("count(*) AS _n")))
-    for name, by in groupings.items():
-        per_class = counts.groupBy(*by, "label").agg(F.expr("sum(_n) AS _size"))
-        weight = F.sum("_size").over(Window.partitionBy(*by)) / (2 * F.col("_size"))
-        key = F.struct(*by, "label")
-        per_class = per_class.select(key.alias("_class"), weight.alias(name))
-        weights = weights.withColumn("_class", key).join(per_class if by else F.broadcast(per_class), "_class")
-    group = F.struct(*keys).alias("_group")
+    if not by:
+        return rows.withColumn(name, F.expr(class_weight_sql(class_sizes(rows))))
+    grouped = rows.withColumn("_group", F.struct(*by))
+    counts = materialize(class_counts(grouped, ["_group"]))
     if counts.count() <= BROADCAST_ROWS.of(spark):
-        return rows.select("*", group).join(F.broadcast(weights.select(group, *groupings)), "_group").drop("_group")
-    salt = F.expr(f"pmod(xxhash64(row_id), {shuffle_width(spark)}) AS _salt")
-    salted = rows.select(group, salt).distinct().join(weights.select(group, *groupings), "_group")
-    return rows.select("*", group, salt).join(salted, ["_group", "_salt"]).drop("_group", "_salt")
+        counted = grouped.join(F.broadcast(counts), "_group")
+    else:
+        salted = grouped.withColumn("_salt", F.expr(f"pmod(hash(row_id), {shuffle_width(spark)})"))
+        counted = salted.join(salted.select("_group", "_salt").distinct().join(counts, "_group"), ["_group", "_salt"])
+    weight = "(n_negative + n_positive) / (2 * if(label = 1, n_positive, n_negative))"
+    return counted.selectExpr(*map(quoted, rows.columns), f"{weight} AS {quoted(name)}")
 
 
 def synthetic_rows(train: DataFrame, features: Sequence[str], k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -18,7 +18,7 @@ from foldwise.operators.curves import pr_areas, pr_curve
 from foldwise.operators.imputation import impute_knn
 from foldwise.operators.iterative.forest import impute_iterative_forest
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
-from foldwise.operators.metrics import CELLS, METRICS, fold_summary, score_order
+from foldwise.operators.metrics import CELLS, METRICS, ScoreCounts, fold_summary
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, standardize
 from foldwise.operators.splits import FoldDesign
@@ -129,7 +129,7 @@ def compare_models(
         "summary": fold_summary(metrics, ["model", "split"]).drop("n_folds"),
         "out_of_fold_scores": with_table_names(scores, layout),
         "comparison": comparison_table(fold_summary(test_metrics, ["model"])),
-        **curve_tables(scores, test_metrics, score_order(scores), ["model"]),
+        **curve_tables(ScoreCounts.stored(scores, ["model", "fold"]), test_metrics, ["model"]),
     }
     return write_report(table.sparkSession, output, tables)["summary"]
 
@@ -191,12 +191,11 @@ def pr_curve_study(
     Returns the trapezoid area per model and fold, and writes each model's curves as a table of its own.
     """
     searches = tune_families(table, layout, design, impute_median, families)
-    scores = _stacked(searches, lambda search: search.out_of_fold)
-    order = score_order(scores, ["fold"])
-    areas = pr_areas(scores, order.within(["model", "fold"]), ["model"])
+    scores = ScoreCounts.stored(_stacked(searches, lambda search: search.out_of_fold), ["model", "fold"])
+    curves = pr_curve(scores)
     tables = {
-        "areas": areas.selectExpr("model", "fold", "n AS n_test", "n_positive", "pr_auc"),
-        **{f"pr_curves/{name}": pr_curve(search.out_of_fold, order) for name, search in searches.items()},
+        "areas": pr_areas(scores, ["model"]).selectExpr("model", "fold", "n AS n_test", "n_positive", "pr_auc"),
+        **{f"pr_curves/{name}": curves.where(F.col("model") == name).drop("model") for name in searches},
     }
     return write_report(table.sparkSession, output, tables)["areas"]
 

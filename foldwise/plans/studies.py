@@ -23,12 +23,7 @@ from foldwise.operators.background import background_kmeans, background_sample
 from foldwise.operators.chain import Step, prepare
 from foldwise.operators.cleaning import labeled_rows, raw_labeled_rows, with_table_names
 from foldwise.operators.curves import interpolate_roc, mean_roc, roc_curve
-from foldwise.operators.metrics import (
-    classification_report,
-    confusion_across_folds,
-    confusion_matrix,
-    score_order,
-)
+from foldwise.operators.metrics import ScoreCounts, classification_report, confusion_across_folds, confusion_matrix
 from foldwise.operators.projection import principal_components
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, impute_median_and_standardize, standardize
@@ -70,7 +65,7 @@ def _fold_tables(search: NestedSearch, model: str) -> dict[str, Output]:
     scores, metrics = search.out_of_fold.where(f"NOT {_IS_HOLDOUT}"), search.test_metrics
     return {
         "winners": search.winner_table,
-        "roc_curves": lambda: roc_curve(scores, score_order(scores, ["fold"])),
+        "roc_curves": lambda: roc_curve(ScoreCounts.of(scores, ["fold"])),
         "fold_metrics": metrics,
         "confusion_by_fold": confusion_matrix(metrics, ["fold"]),
         "confusion": confusion_across_folds(metrics),
@@ -108,7 +103,7 @@ def logistic_study(
     Also writes the fold ROC curves on a shared grid with their mean, the weights and the Shapley values.
     """
     search = nested_cv(_folds(table, layout, design, impute_median_and_standardize), grid, "recall")
-    on_grid = interpolate_roc(search.out_of_fold, score_order(search.out_of_fold, ["fold"]))
+    on_grid = interpolate_roc(ScoreCounts.of(search.out_of_fold, ["fold"]))
     tables = {
         "predictions": _predictions(search, "fold", "c", "penalty", "score", "prediction"),
         "roc_on_grid": on_grid,
@@ -141,7 +136,7 @@ def _holdout_tables(search: NestedSearch) -> dict[str, Output]:
     return {
         "final_forest/first_tree": lambda: final.tree_view(0, max_depth=3).drop("fit"),
         "final_forest/importance": impurity_importance(final.node_table(), final.features),
-        "holdout/roc_curve": lambda: roc_curve(scores, score_order(scores)),
+        "holdout/roc_curve": lambda: roc_curve(ScoreCounts.of(scores, ["fold"])).drop("fold"),
         "holdout/summary.csv": _summary(metrics, "RandomForest_FinalTest"),
         "holdout/classification_report": classification_report(metrics),
         "holdout/confusion": confusion_matrix(metrics),

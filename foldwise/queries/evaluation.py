@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.values import finite
 from foldwise.operators import curves, metrics, selection
 from foldwise.operators.cleaning import attach_columns, finite_values, sentinel_to_null
-from foldwise.operators.ordering import RangedOrder
 from foldwise.plans import evaluation
 from foldwise.runtime import scratch_path
 from foldwise.sources import logs
@@ -18,21 +17,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.counted_scores(read_table(spark, data_dir, "fold_scores"))
 
 
-def _ordered_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RangedOrder]:
-    """The counted scores and their order per fold. Its ranges come from the raw log, which needs no shuffle."""
-    log = read_table(spark, data_dir, "fold_scores")
-    return logs.counted_scores(log), metrics.score_order(logs.usable_scores(log), FOLD_KEY)
+def _score_counts(spark: SparkSession, data_dir: str) -> metrics.ScoreCounts:
+    return logs.fold_score_counts(read_table(spark, data_dir, "fold_scores"))
 
 
 def _fold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(_scores(spark, data_dir), FOLD_KEY)
 
 
-def _fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, order = _ordered_scores(spark, data_dir)
-    return metrics.binary_metrics(scores, FOLD_KEY, order)
-
-
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's confusion counts and row percentages."""
     return metrics.confusion_matrix(_fold_counts(spark, data_dir), FOLD_KEY)
@@ -56,7 +48,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's exact area under the ROC curve."""
-    return _fold_metrics(spark, data_dir).select(*FOLD_KEY, "n_positive", "n_negative", "roc_auc")
+    return _score_counts(spark, data_dir).metrics().select(*FOLD_KEY, "n_positive", "n_negative", "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +58,18 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean and deviation over its folds of six metrics, specificity included."""
-    return metrics.fold_summary(_fold_metrics(spark, data_dir), ["run_id"], [*metrics.METRICS, "specificity"])
+    per_fold = _score_counts(spark, data_dir).metrics()
+    return metrics.fold_summary(per_fold, ["run_id"], [*metrics.METRICS, "specificity"])
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's exact ROC curve, without redundant points."""
-    return curves.roc_curve(*_ordered_scores(spark, data_dir))
+    return curves.roc_curve(_score_counts(spark, data_dir))
 
 
 def interpolate_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's ROC curve on a shared grid of 100 false positive rates."""
-    return curves.interpolate_roc(*_ordered_scores(spark, data_dir))
+    return curves.interpolate_roc(_score_counts(spark, data_dir))
 
 
 def mean_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +80,21 @@ def mean_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's exact precision-recall curve."""
-    return curves.pr_curve(*_ordered_scores(spark, data_dir))
+    return curves.pr_curve(_score_counts(spark, data_dir))
 
 
 def pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's average precision and trapezoid area, with its run's no-skill baseline."""
-    return curves.pr_areas(*_ordered_scores(spark, data_dir), ["run_id"]).drop("n", "n_positive")
+    return curves.pr_areas(_score_counts(spark, data_dir), ["run_id"]).drop("n", "n_positive")
 
 
 def site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's recall, precision and ROC AUC by site. Unknown screenings count with the null site."""
-    scores, order = _ordered_scores(spark, data_dir)
+    log = read_table(spark, data_dir, "fold_scores")
     sites = read_table(spark, data_dir, "screenings").select("screening_id", "site_id")
-    by_site = metrics.binary_metrics(scores.join(sites, "screening_id", "left"), ["run_id", "site_id"], order)
+    # Once repeats are dropped, a screening has at most one score per run and fold, so this join has no hot key.
+    scores = logs.counted_scores(log).join(sites, "screening_id", "left")
+    by_site = metrics.ScoreCounts.of(scores, ["run_id", "site_id"], spread_like=logs.usable_scores(log)).metrics()
     return by_site.select("run_id", "site_id", "n", "n_positive", "recall", "precision", "roc_auc")
 
 

@@ -49,7 +49,7 @@ def nested_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row weights that give both classes the same total, overall and within each site."""
     rows = labeled_rows(read_table(spark, data_dir, "screenings"), SCREENINGS, ["site_id"])
-    weighted = rebalancing.balanced_weights(rows, {"weight": [], "site_weight": ["site_id"]})
+    weighted = rebalancing.balanced_weights(rebalancing.balanced_weights(rows), ["site_id"], "site_weight")
     return with_table_names(weighted.select("row_id", "label", "weight", "site_weight"), SCREENINGS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwise.layout import Layout
 from foldwise.operators.cleaning import sentinel_to_null
+from foldwise.operators.repeats import drop_repeats
 
 LINE_KEY = ("file_id", "line_no")
 # Spaces, carriage returns and byte-order marks, which are stripped from both ends of a field.
@@ -77,7 +78,7 @@ def _per_stretch(lines: DataFrame, header: Column) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Each line after the header once, without null and blank ones. Works on streams too."""
-    return lines.where(_is_data()).select(*LINE_KEY, "line").dropDuplicates(list(LINE_KEY))
+    return drop_repeats(lines.where(_is_data()).select(*LINE_KEY, "line"), LINE_KEY)
 
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from foldwise.functions.values import finite
-from foldwise.operators.metrics import METRICS
+from foldwise.operators.metrics import METRICS, ScoreCounts
+from foldwise.operators.repeats import drop_repeats
 
 FOLD_KEY = ("run_id", "fold")
 SCORE_KEY = (*FOLD_KEY, "screening_id")
@@ -18,7 +19,7 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 def distinct_scores(log: DataFrame, *columns: str) -> DataFrame:
     """The key and the named columns of each logged score, once."""
-    return log.select(*SCORE_KEY, *columns).dropDuplicates(list(SCORE_KEY))
+    return drop_repeats(log.select(*SCORE_KEY, *columns), SCORE_KEY)
 
 
 def counted_scores(log: DataFrame) -> DataFrame:
@@ -26,6 +27,11 @@ def counted_scores(log: DataFrame) -> DataFrame:
     return distinct_scores(usable_scores(log), "label", "score", "prediction")
 
 
+def fold_score_counts(log: DataFrame) -> ScoreCounts:
+    """The counted scores per run and fold. Their ranges come from the raw log, which needs no shuffle."""
+    return ScoreCounts.of(counted_scores(log), FOLD_KEY, spread_like=usable_scores(log))
+
+
 def counted_margins(log: DataFrame) -> DataFrame:
     """The rows that calibration counts: each finite margin with a label of 0 or 1, once."""
     return distinct_scores(log.where(f"label IN (0, 1) AND {finite('margin')} IS NOT NULL"), "label", "margin")
@@ -33,4 +39,4 @@ def counted_margins(log: DataFrame) -> DataFrame:
 
 def counted_trials(log: DataFrame) -> DataFrame:
     """Each logged grid-search trial once, with its ``test_<metric>`` columns named by the metric."""
-    return log.dropDuplicates(list(TRIAL_KEY)).withColumnsRenamed({f"test_{name}": name for name in METRICS})
+    return drop_repeats(log, TRIAL_KEY).withColumnsRenamed({f"test_{name}": name for name in METRICS})

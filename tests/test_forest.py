@@ -1,10 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from foldwise import limits
 from foldwise.models.forest.classifier import RandomForest
 from foldwise.models.forest.splits import Growth, SortedRows, new_leaves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
+from foldwise.queries import models
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, two_classes
 
@@ -14,6 +17,18 @@ def both_growths(request, configure):
     configure(limits.TASK_ROWS.setting, request.param)
 
 
+@pytest.fixture(scope="module")
+def spark_ml_scores(spark, medium_dir) -> np.ndarray:
+    table, values = brute_force.cleaned_table(medium_dir, "screenings", labeled=True)
+    scale, labels = brute_force.median_scaler(values), table.outcome.to_numpy(int)
+    assemble = VectorAssembler(inputCols=names_for(values), outputCol="features").transform
+    forest = RandomForestClassifier(
+        numTrees=50, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="2", weightCol="weight", seed=1
+    ).fit(assemble(make_rows(spark, scale(values), labels, weight=brute_force.balanced(labels))))
+    referrals = assemble(make_rows(spark, scale(brute_force.cleaned_table(medium_dir, "referrals")[1])))
+    return np.array([row.probability[1] for row in forest.transform(referrals).orderBy("row_id").collect()])
+
+
 def _coarse(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Features with so few distinct values that histograms lose nothing. A third of the rows are the same."""
     values, labels = two_classes(n, 4, seed)
@@ -85,7 +100,7 @@ def test_the_forest_ignores_partitioning_and_waves(spark, configure):
         return frame(model.node_table(), "tree_no", "node_no")
 
     first = nodes(1)
-    configure(limits.BROADCAST_NODES.setting, 20)
+    configure(limits.BROADCAST_NODES.setting, 2)
     assert nodes(5).equals(first)
 
 
@@ -99,6 +114,22 @@ def test_held_out_rows_are_ranked_nearly_as_well_as_by_the_true_model(spark):
     assert view.depth.tolist() == [0, 1, 1, 2, 2, 2, 2] and view.impurity[0] == pytest.approx(0.5, abs=0.01)
 
 
+@pytest.mark.parametrize("task_rows", [limits.TASK_ROWS.default, 1_000], ids=["in tasks", "by histograms"])
+def test_the_screening_forest_agrees_with_that_of_spark_ml(spark, medium_dir, configure, spark_ml_scores, task_rows):
+    configure(limits.TASK_ROWS.setting, task_rows)
+    scores = frame(models.random_forest(spark, medium_dir), "referral_id").score
+    assert np.abs(scores - spark_ml_scores).mean() < 0.025
+
+
+def test_exposed_nodes_form_whole_trees_whose_weights_add_up(spark, odd_dir):
+    nodes = frame(models.tree_nodes(spark, odd_dir)).set_index(["tree_no", "node_no"])
+    splits = nodes[nodes.left_no != -1].reset_index()
+    sums = ["n_samples", "weight_0", "weight_1"]
+    left, right = (nodes.loc[list(zip(splits.tree_no, side)), sums] for side in (splits.left_no, splits.right_no))
+    np.testing.assert_allclose(left.to_numpy() + right.to_numpy(), splits[sums])
+    assert len(nodes) == 2 * len(splits) + 100 and splits.n_samples.min() >= 20 and nodes.n_samples.min() >= 5
+
+
 def test_sweeping_and_walking_end_in_the_same_places_of_incomplete_trees():
     values, labels = two_classes(FEWEST_ROWS_TO_SWEEP, 4)
     rows = SortedRows(np.arange(len(values)), np.c_[values, labels, np.ones(len(values))])

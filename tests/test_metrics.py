@@ -18,7 +18,7 @@ def test_metrics_and_areas_by_hand(spark):
     result = metrics.binary_metrics(scored).first()
     assert [result[cell] for cell in metrics.CELLS] == [2, 1, 1, 2]
     assert [result[name] for name in (*metrics.RATES, "roc_auc")] == pytest.approx([2 / 3] * 5 + [5 / 6])
-    areas = curves.pr_areas(scored, metrics.score_order(scored)).first()
+    areas = curves.pr_areas(metrics.ScoreCounts.of(scored)).first()
     assert (areas.average_precision, areas.pr_auc, areas.no_skill_rate) == pytest.approx((29 / 36, 61 / 72, 0.5))
 
 
@@ -36,14 +36,14 @@ def test_fold_mean_and_pooled_percentages_differ_on_unequal_folds(spark):
 
 def test_only_points_on_an_even_stretch_are_dropped(spark):
     scored = _scored(spark, [(1, 0.9), (1, 0.8), (1, 0.7), (1, 0.6), (0, 0.5), (0, 0.4), (0, 0.3)])
-    order = metrics.score_order(scored)
-    assert frame(curves.roc_curve(scored, order), "point_no").threshold[1:].tolist() == [0.9, 0.6, 0.3]
-    assert curves.roc_curve(scored, order, drop_intermediate=False).count() == 8
+    counts = metrics.ScoreCounts.of(scored)
+    assert frame(curves.roc_curve(counts), "point_no").threshold[1:].tolist() == [0.9, 0.6, 0.3]
+    assert curves.roc_curve(counts, drop_intermediate=False).count() == 8
 
 
 def test_a_grid_point_on_a_vertical_step_takes_its_top(spark):
     scored = _scored(spark, [(1, 0.9), (0, 0.8), (1, 0.7), (1, 0.6), (0, 0.5), (0, 0.4), (1, 0.3)])
-    heights = frame(curves.interpolate_roc(scored, metrics.score_order(scored)), "point_no").tpr
+    heights = frame(curves.interpolate_roc(metrics.ScoreCounts.of(scored)), "point_no").tpr
     assert len(heights) == 100 and heights[[0, 32, 33, 98, 99]].tolist() == [0.25, 0.25, 0.75, 0.75, 1]
 
 
