@@ -1,32 +1,27 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from foldwise import limits
 from foldwise.runtime import CHECKPOINT_SETTING, session_builder
 from tests.odd_tables import write_odd_tables
-
-# With these limits, a few hundred rows take the plans that are meant for very large tables.
-TINY_LIMITS = {
-    limits.BROADCAST_ROWS: 3,
-    limits.RANGE_ROWS: 7,
-    limits.TASK_ROWS: 40,
-    limits.CELL_ROWS: 25,
-    limits.BROADCAST_NEIGHBORS: 0,
-    limits.BROADCAST_NODES: 20,
-}
+from tests.support import TINY_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         session_builder("foldwise-tests")
-        .master("local[3]")
+        .master("local[*]")
+        .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.driver.memory", "6g")
-        # Queries on a few rows end before the optimizing compiler could pay off.
+        # Queries on a few rows end before generated code or the optimizing compiler could pay off.
+        .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
@@ -40,24 +35,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture
 def tiny_limits(configure) -> None:
-    for limit, value in TINY_LIMITS.items():
-        configure(limit.setting, value)
+    for name, value in TINY_LIMITS.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["small-input plan", "partitioned plan"])

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,33 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise import limits
+
+# With these limits, a few hundred rows take the plans that are meant for very large tables.
+TINY_LIMITS = {
+    limits.BROADCAST_ROWS.setting: 3,
+    limits.RANGE_ROWS.setting: 7,
+    limits.TASK_ROWS.setting: 40,
+    limits.CELL_ROWS.setting: 25,
+    limits.BROADCAST_NEIGHBORS.setting: 0,
+    limits.BROADCAST_NODES.setting: 20,
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def names_for(values: np.ndarray) -> list[str]:
     return [f"f{at}" for at in range(values.shape[1])]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -36,6 +38,12 @@ def test_a_stream_job_reads_its_inbox_with_the_declared_schema(spark, odd_dir, t
     assert "RandomForest_CV" in capsys.readouterr().out and pd.read_parquet(tmp_path / "out/refused").model.isna().all()
 
 
+def test_the_readme_example_runs(spark, small_dir, capsys):
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    exec(readme.split("```python")[1].split("```")[0], {"spark": spark, "data_dir": small_dir})
+    assert "base_value" in capsys.readouterr().out
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

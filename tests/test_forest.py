@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 
 from foldwise import limits
 from foldwise.models.forest.classifier import RandomForest
@@ -19,14 +19,15 @@ def both_growths(request, configure):
 
 @pytest.fixture(scope="module")
 def spark_ml_scores(spark, medium_dir) -> np.ndarray:
+    """From a regression on the label. MLlib's classifier merges leaves of the same class, which blurs its scores."""
     table, values = brute_force.cleaned_table(medium_dir, "screenings", labeled=True)
     scale, labels = brute_force.median_scaler(values), table.outcome.to_numpy(int)
     assemble = VectorAssembler(inputCols=names_for(values), outputCol="features").transform
-    forest = RandomForestClassifier(
+    forest = RandomForestRegressor(
         numTrees=50, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="2", weightCol="weight", seed=1
     ).fit(assemble(make_rows(spark, scale(values), labels, weight=brute_force.balanced(labels))))
     referrals = assemble(make_rows(spark, scale(brute_force.cleaned_table(medium_dir, "referrals")[1])))
-    return np.array([row.probability[1] for row in forest.transform(referrals).orderBy("row_id").collect()])
+    return np.array([row.prediction for row in forest.transform(referrals).orderBy("row_id").collect()])
 
 
 def _coarse(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
