@@ -21,7 +21,7 @@ Runner = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def _compare_imputers(table: DataFrame, layout: Layout, output: str) -> DataFrame:
-    """Judge four imputers by the cross-validated ROC AUC of a logistic regression behind each."""
+    """Compare four imputers by the cross-validated ROC AUC of a logistic regression behind each."""
     return write_table(comparison.compare_imputers(table, layout), output, "imputers")
 
 
@@ -62,7 +62,10 @@ def _labelled_table(spark: SparkSession, path: str, options: argparse.Namespace)
     ]
     if id_column is None:
         table, id_column = with_row_numbers(table, "row_no"), "row_no"
-    return table, Layout(id_column, tuple(features), options.label, tuple(options.zero_is_missing))
+    if unknown := [name for name in options.zero_is_missing or () if name not in features]:
+        raise ValueError(f"--zero-is-missing names columns that are no features: {', '.join(unknown)}")
+    zero_is_missing = ZERO_IS_MISSING if options.zero_is_missing is None else tuple(options.zero_is_missing)
+    return table, Layout(id_column, tuple(features), options.label, zero_is_missing)
 
 
 def _run_table_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -95,9 +98,8 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--label", default=SCREENINGS.label, help="the 0/1 column (default: %(default)s)")
     parser.add_argument("--id-column", help="a unique integer key (default: a first column named *_id, or row order)")
     parser.add_argument("--features", nargs="+", help="default: the numeric columns besides the label and *_id")
-    parser.add_argument(
-        "--zero-is-missing", nargs="*", default=ZERO_IS_MISSING, help="features in which 0 means 'not measured'"
-    )
+    zero_help = f"features in which 0 means 'not measured' (default: {' '.join(ZERO_IS_MISSING)})"
+    parser.add_argument("--zero-is-missing", nargs="*", help=zero_help)
 
 
 def _parser() -> argparse.ArgumentParser:

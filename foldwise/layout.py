@@ -17,6 +17,12 @@ FEATURES = (
 # Measurements that cannot be 0 in a living person: a stored 0 means "not measured".
 ZERO_IS_MISSING = ("glucose", "blood_pressure", "skin_thickness", "insulin", "bmi")
 
+# The operators put columns with these names beside the features, so a feature cannot have one of them.
+RESERVED_NAMES = frozenset(
+    "row_id label fit is_train fold outer_fold inner_fold inner_folds role split score prediction margin base_value "
+    "is_synthetic synthetic_no base_id neighbor_id choice gap draw_no cluster_no n_rows share repeat position".split()
+)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -27,6 +33,12 @@ class Layout:
     label: str = "outcome"
     zero_is_missing: tuple[str, ...] = ZERO_IS_MISSING
 
+    def __post_init__(self):
+        if not self.features:
+            raise ValueError("a layout needs at least one feature")
+        if taken := [name for name in self.features if name.lower() in RESERVED_NAMES or name.startswith("_")]:
+            raise ValueError(f"these feature names are reserved; please rename them: {', '.join(taken)}")
+
     @property
     def measured(self) -> tuple[str, ...]:
         """The features followed by the label."""

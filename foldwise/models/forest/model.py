@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
-from foldwise.functions.values import quoted
+from foldwise.functions.values import quoted, texts
 from foldwise.limits import BROADCAST_NODES, TASK_ROWS
 from foldwise.models.base import Model
 from foldwise.models.forest.trees import LEAF, Trees
@@ -62,6 +62,24 @@ class ForestModel(Model):
             view = view.unionByName(level)
         return view
 
+    def _numbered_nodes(self) -> DataFrame:
+        """The nodes as tasks read them: ``fit``, ``part`` and the fields of a node record."""
+        position = f"nullif(array_position({texts(self.features)}, feature), 0) - 1"
+        return with_fit(self.nodes).selectExpr(
+            "fit",
+            "part" if "part" in self.nodes.columns else "0 AS part",
+            "tree_no AS tree",
+            "node_no AS node",
+            "left_no AS left",
+            "right_no AS right",
+            f"if(left_no = -1, {LEAF}, {position}) AS feature",
+            "missing_left",
+            "threshold",
+            "n_samples AS rows",
+            "weight_0 + weight_1 AS weight",
+            "weight_1 AS total",
+        )
+
     def mean_over_trees(
         self, rows: DataFrame, keep: Sequence[str], names: Sequence[str], tree_sum: TreeSum
     ) -> DataFrame:
@@ -69,17 +87,12 @@ class ForestModel(Model):
 
         A forest is broadcast if its counted nodes allow. Otherwise shares of the forest meet shares of the rows.
         """
-        nodes = with_fit(self.nodes).select(
-            "fit",
-            F.col("part") if "part" in self.nodes.columns else F.expr("0 AS part"),
-            F.when(F.expr("left_no = -1"), LEAF)
-            .otherwise(F.array_position(F.lit(list(self.features)), F.col("feature")) - 1)
-            .alias("feature"),
-            *map(F.expr, ("tree_no AS tree", "node_no AS node", "left_no AS left", "right_no AS right", "threshold")),
-            *map(F.expr, ("missing_left", "n_samples AS rows", "weight_0 + weight_1 AS weight", "weight_1 AS total")),
-        )
-        sizes = nodes.groupBy("fit").agg(F.count("*"), F.expr("count_if(node = 0 AND part = 0)")).collect()
-        n_nodes, n_trees = {fit: n for fit, n, _ in sizes}, {fit: n for fit, _, n in sizes}
+        nodes = self._numbered_nodes()
+        counts = ("count(*) AS n_nodes", "count_if(node = 0 AND part = 0) AS n_trees", "count(feature) AS n_known")
+        sizes = nodes.groupBy("fit").agg(*map(F.expr, counts)).collect()
+        if any(size.n_known < size.n_nodes for size in sizes):
+            raise ValueError(f"the forest splits on a feature other than {', '.join(self.features)}")
+        n_nodes, n_trees = {size.fit: size.n_nodes for size in sizes}, {size.fit: size.n_trees for size in sizes}
         features = self.features
 
         def figures(fit: int, trees: Trees, table: pa.Table) -> dict:

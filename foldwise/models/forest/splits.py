@@ -14,6 +14,8 @@ from foldwise.functions.seeded import DEFAULT_SEED, draw_array
 from foldwise.models.forest.trees import LEAF, NODE
 
 MAX_DEPTH = 30
+# Trees up to this depth have few enough nodes to be finished from histograms.
+HISTOGRAM_DEPTH = 8
 # How often a row is in a tree's sample, by a 16-bit draw: the quantiles of a Poisson distribution with mean 1.
 _POISSON_COUNTS = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
@@ -22,7 +24,10 @@ _POISSON_COUNTS = np.searchsorted(
 
 @dataclass(frozen=True)
 class Growth:
-    """The settings of one forest. ``min_leaf`` and ``min_split`` count distinct rows."""
+    """The settings of one forest. ``min_leaf`` and ``min_split`` count distinct rows.
+
+    ``cut_from`` is the depth of a deeper forest whose upper levels this one must equal.
+    """
 
     trees: int
     max_depth: int
@@ -30,6 +35,12 @@ class Growth:
     min_leaf: int = 1
     min_split: int = 2
     seed: int = DEFAULT_SEED
+    cut_from: int = 0
+
+    @property
+    def is_deep(self) -> bool:
+        """Whether small nodes below large ones are left to tasks, rather than also split from histograms."""
+        return max(self.max_depth, self.cut_from) > HISTOGRAM_DEPTH
 
     def bootstrap(self, tree: int, ids: np.ndarray) -> np.ndarray:
         """How often each row is in a tree's sample. Poisson counts need no knowledge of the other rows."""

@@ -41,6 +41,12 @@ class Block(NamedTuple):
         ids, values = arrays.unpacked(batch["ids"], np.int64), arrays.unpacked(batch["values"], np.float64)
         return cls(batch["fit"][0].as_py(), ids, values.reshape(len(ids), -1))
 
+    @classmethod
+    def joined(cls, blocks: Iterable["Block"]) -> "Block":
+        """Several blocks of one fit as one."""
+        fits, ids, values = zip(*blocks)
+        return cls(fits[0], np.concatenate(ids), np.concatenate(values))
+
     def packed(self, sizes: Sequence[int] | None = None) -> pa.RecordBatch:
         """The block as one row of ``BLOCK_SCHEMA``, or cut into rows of the given sizes."""
         sizes = [len(self.ids)] if sizes is None else sizes

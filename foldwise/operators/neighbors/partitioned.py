@@ -97,6 +97,7 @@ class PartitionedIndex(NeighborIndex):
         tasks = tasks_for(queries.sparkSession, near.count())
         further = self._search_elsewhere(near).repartition(tasks, "_query")
         further = further.groupBy("_query").agg(F.collect_list("_found").alias("_more"))
+        # The hint keeps both sides in their even partitions, where a broadcast would let them be merged.
         finds = (
             near.repartition(tasks, "_query")
             .join(further.hint("merge"), "_query", "left")
@@ -160,8 +161,8 @@ class PartitionedIndex(NeighborIndex):
         spark, space = visitors.sparkSession, self.space
         visitors = materialize(visitors)
         counts = dict(visitors.groupBy("_shard").count().collect())
-        per_task = min(TASK_ROWS.of(spark), 1 + sum(counts.values()) // (2 * cores(spark)))
-        tiles = {shard: (-(-n_visitors // per_task), 1) for shard, n_visitors in counts.items()}
+        per_task = min(TASK_ROWS.of(spark), 1 + sum(counts.values()) // cores(spark))
+        tiles = {shard: (max(1, round(n_visitors / per_task)), 1) for shard, n_visitors in counts.items()}
 
         def search_shard(queries: pa.Table, rows: pa.Table) -> pa.Table:
             corpus = space.corpus(rows)

@@ -203,7 +203,7 @@ def pr_curve_study(
 def compare_imputers(
     table: DataFrame, layout: Layout, imputers: Mapping[str, Step] = IMPUTERS, design: FoldDesign = FoldDesign()
 ) -> DataFrame:
-    """Judge imputers by the cross-validated ROC AUC of a plain logistic regression behind each.
+    """Compare imputers by the cross-validated ROC AUC of a plain logistic regression behind each.
 
     Returns each ``imputer`` and ``fold`` with its size and ROC AUC, and the imputer's mean and std over folds.
     """

@@ -41,9 +41,10 @@ NESTED = FoldDesign(outer=5, inner=5)
 NESTED_IN_ORDER = FoldDesign(outer=5, inner=5, shuffle_inner=False)
 NESTED_WITH_HOLDOUT = FoldDesign(outer=5, inner=5, test_size=0.2)
 OVERSAMPLING_CHAIN = (impute_median, smote, standardize)
+# What stands in for a fold's training rows; each stand-in counts as its ``n_rows``.
 BACKGROUNDS = {
     "kmeans": lambda rows, features: background_kmeans(rows, features, k=30),
-    "sample": lambda rows, features: background_sample(rows, n=100),
+    "sample": lambda rows, features: background_sample(rows, n=100).withColumn("n_rows", F.lit(1)),
 }
 
 _IS_HOLDOUT = f"fold = {HOLDOUT_FOLD}"
@@ -249,9 +250,9 @@ def knn_shap_study(
 
     def shapley_values() -> DataFrame:
         stand_ins = BACKGROUNDS[background](folds.outer_train, layout.features)
-        explained = design.with_fold(kernel_shap(search.refit(), folds.outer_test, stand_ins, FEWEST_PROBES))
+        explained = kernel_shap(search.refit(), folds.outer_test, stand_ins, FEWEST_PROBES, weight="n_rows")
         columns = ["row_id", "feature", "fold", "value", "phi", "base_value", "score", "feature_rank"]
-        return shap_summary(materialize(explained)).select(*columns)
+        return shap_summary(materialize(design.with_fold(explained))).select(*columns)
 
     tables = {"shapley_values": shapley_values, "predictions": _vote_predictions(search)}
     return _write(search, layout, output, "KNN", tables)

@@ -73,4 +73,5 @@ def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def background_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized, labelled screenings summarized as 30 weighted cluster centres."""
-    return background.background_kmeans(standardized(labeled_screenings(spark, data_dir)).rows, FEATURES).drop("fit")
+    centres = background.background_kmeans(standardized(labeled_screenings(spark, data_dir)).rows, FEATURES)
+    return centres.withColumnRenamed("share", "weight").drop("fit")

@@ -3,6 +3,7 @@
 A merge writes only its own batch, to a new numbered folder that counts once Spark has marked it complete.
 Reading takes each key's best row. Every few merges write the whole table instead, so that reading never needs
 more than a few folders. Nothing is changed in place: a stop at any point leaves the earlier state readable.
+Folders before the latest snapshot are never read again, and may be expired once no reader uses them.
 """
 
 import re

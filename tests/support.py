@@ -17,6 +17,7 @@ TINY_LIMITS = {
     limits.BROADCAST_ROWS.setting: 3,
     limits.RANGE_ROWS.setting: 7,
     limits.TASK_ROWS.setting: 40,
+    limits.SWEEP_ROWS.setting: 0,
     limits.CELL_ROWS.setting: 25,
     limits.BROADCAST_NEIGHBORS.setting: 0,
     limits.BROADCAST_NODES.setting: 20,

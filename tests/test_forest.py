@@ -5,6 +5,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from foldwise import limits
 from foldwise.models.forest.classifier import RandomForest
+from foldwise.models.forest.model import ForestModel
 from foldwise.models.forest.splits import Growth, SortedRows, new_leaves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
 from foldwise.queries import models
@@ -142,6 +143,12 @@ def test_sweeping_and_walking_end_in_the_same_places_of_incomplete_trees():
     np.testing.assert_array_equal(swept[:, :-1], walked)
 
 
+def test_a_stored_forest_with_other_features_is_refused(spark, odd_dir):
+    forest = ForestModel(("f0",), models.stored_forest(spark, odd_dir).nodes)
+    with pytest.raises(ValueError, match="feature other than f0"):
+        forest.predict(make_rows(spark, [[1.0]]))
+
+
 def test_a_single_training_row_gives_a_constant_forest(spark):
     rows = make_rows(spark, [[1.0, 2.0]], [1])
     assert RandomForest(trees=12).fit(rows, ["f0", "f1"]).predict(rows).first().score == 1

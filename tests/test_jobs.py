@@ -1,19 +1,28 @@
 """The whole jobs: what they return, what they write, and that both agree."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.layout import COHORT, EXPORTS, FEATURES, SCREENINGS
+from foldwise import limits
+from foldwise.layout import COHORT, EXPORTS, FEATURES, SCREENINGS, Layout
+from foldwise.models.forest.classifier import RandomForest
+from foldwise.models.knn import NeighborVote
 from foldwise.models.linear import LinearSvm
-from foldwise.operators.iterative.forest import impute_iterative_forest
+from foldwise.operators.splits import FoldDesign
 from foldwise.plans import comparison, evaluation, preparation, studies
 from foldwise.queries import studies_sql
 from foldwise.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same, frame, run_sql, sizes_differ_by_at_most_one, written_tables
+from tests.support import (
+    assert_same,
+    frame,
+    make_rows,
+    run_sql,
+    sizes_differ_by_at_most_one,
+    two_classes,
+    written_tables,
+)
 
 STUDY_TABLES = {"predictions", "winners", "fold_metrics", "roc_curves", "confusion", "confusion_by_fold", "summary.csv"}
 CURVE_TABLES = {"roc/curves", "roc/areas", "precision_recall/curves", "precision_recall/areas", "confusion"}
@@ -67,6 +76,25 @@ def test_compare_models(run, cohort, tmp_path):
     assert "K-Nearest Neighbors" in set(pd.read_parquet(tmp_path / "comparison").model)
 
 
+@pytest.mark.usefixtures("tiny_limits")
+def test_compare_models_with_partitioned_plans_on_another_table(spark, configure, tmp_path):
+    configure(limits.BROADCAST_NODES.setting, 400)
+    values, labels = two_classes(240)
+    values[::7, 1] = np.nan
+    layout = Layout("subject_id", ("blood sugar", "weight", "h.d.l"), "is ill", ())
+    table = make_rows(spark, values, labels).toDF(layout.id_column, layout.label, *layout.features)
+    families = {
+        "KNN": comparison.Family(NeighborVote.grid(k=[5, 9]), comparison.OVERSAMPLED),
+        "RandomForest": comparison.Family(RandomForest.grid(max_depth=[3, 30], trees=[8])),
+    }
+    summary = frame(comparison.compare_models(table, layout, str(tmp_path), families, FoldDesign(outer=2, inner=2)))
+    assert (summary.query("metric == 'roc_auc'")["mean"] > 0.7).all()
+    attributions = pd.read_parquet(tmp_path / "shapley_values")
+    for model, scores in pd.read_parquet(tmp_path / "out_of_fold_scores").sort_values("subject_id").groupby("model"):
+        explained = _explained_outputs(attributions[attributions.model == model])
+        assert len(explained) == len(values) and explained == pytest.approx(scores.score.to_numpy(), abs=1e-8)
+
+
 def test_compare_models_median_on_odd_rows_and_its_rerun(spark, odd_dir, tmp_path):
     table = read_table(spark, odd_dir, "cohort")
     families = comparison.LIGHT_FAMILIES | {"SVC": comparison.Family(LinearSvm.grid(c=[0.01, 0.1]))}
@@ -81,7 +109,7 @@ def test_compare_models_median_on_odd_rows_and_its_rerun(spark, odd_dir, tmp_pat
 
 def test_explain_fold_models_ranks_the_strongest_feature_first(run, cohort):
     families = {name: family._replace(grid=family.grid[-1:]) for name, family in comparison.MAIN_FAMILIES.items()}
-    result = run(comparison.explain_fold_models, families=families, design=comparison.FoldDesign(outer=2, inner=2))
+    result = run(comparison.explain_fold_models, families=families, design=FoldDesign(outer=2, inner=2))
     assert len(result) == 4 * cohort[0].size and set(result.feature[result.feature_rank == 1]) == {"glucose"}
 
 
@@ -151,7 +179,7 @@ def test_knn_smote_study_marks_its_best_fold(run, cohort, tmp_path):
 
 @pytest.mark.parametrize("background", studies.BACKGROUNDS)
 def test_knn_shap_study_explains_its_own_predictions(spark, small_dir, tmp_path, background):
-    table, design = read_table(spark, small_dir, "cohort"), comparison.FoldDesign(outer=2, inner=2)
+    table, design = read_table(spark, small_dir, "cohort"), FoldDesign(outer=2, inner=2)
     result = frame(studies.knn_shap_study(table, COHORT, str(tmp_path), design=design, background=background))
     scores = pd.read_parquet(tmp_path / "predictions").sort_values("subject_id").score
     np.testing.assert_allclose(_explained_outputs(result), scores, atol=1e-8)
@@ -176,13 +204,12 @@ def test_knn_permutation_study_maps_its_top_features(run, tmp_path):
 
 
 def test_profile_and_clean_keeps_every_odd_row(spark, odd_dir, tmp_path):
-    imputers = comparison.IMPUTERS | {"impute_iterative_forest": partial(impute_iterative_forest, max_sweeps=1)}
-    profile = preparation.profile_and_clean(read_table(spark, odd_dir, "cohort"), COHORT, str(tmp_path), imputers)
+    profile = preparation.profile_and_clean(read_table(spark, odd_dir, "cohort"), COHORT, str(tmp_path))
     assert_same(profile.toArrow(), run_sql(studies_sql.PROFILE_AND_CLEAN, odd_dir))
     written = _csv(tmp_path / "cleaned.csv").sort_values("subject_id")
     np.testing.assert_allclose(written[list(FEATURES)], brute_force.cleaned_table(odd_dir, "cohort")[1])
     compared = pd.read_parquet(tmp_path / "imputers").groupby("imputer")
-    assert compared.size().to_dict() == dict.fromkeys(imputers, 5)
+    assert compared.size().to_dict() == dict.fromkeys(comparison.IMPUTERS, 5)
     np.testing.assert_allclose(compared.roc_auc.mean(), compared.mean_auc.first())
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import Imputer
 
+from foldwise import limits
 from foldwise.layout import FEATURES
 from foldwise.operators.background import background_kmeans, background_sample
 from foldwise.operators.chain import prepare
@@ -75,6 +76,14 @@ def test_forest_imputation_recovers_hidden_values_of_new_rows(spark):
     assert ((filled >= np.nanmin(observed, axis=0)) & (filled <= np.nanmax(observed, axis=0)))[gaps].all()
 
 
+def test_forest_imputation_is_the_same_with_a_job_per_visit(spark, configure):
+    observed, fit = _related_with_gaps(150)[1], np.int32([0] * 100 + [2] * 50)
+    imputer = partial(impute_iterative_forest, trees=3, max_sweeps=2)
+    in_tasks = _prepared(spark, observed, imputer, fit=fit)
+    configure(limits.SWEEP_ROWS.setting, 0)
+    np.testing.assert_allclose(_prepared(spark, observed, imputer, fit=fit), in_tasks)
+
+
 @pytest.mark.parametrize("fit_imputer", [impute_iterative_ridge, partial(impute_iterative_forest, max_sweeps=1)])
 def test_a_stored_imputer_fills_as_the_fitted_one(spark, tmp_path, fit_imputer):
     observed, new = _related_with_gaps(80)[1], make_rows(spark, _related_with_gaps(30, seed=1)[1])
@@ -148,6 +157,6 @@ def test_cluster_centres_are_weighted_and_take_observed_values(spark):
     rows = make_rows(spark, values, fit=np.int32([0] * 362 + [1] * 6))
     centres = frame(background_kmeans(rows, ["f0", "f1"], k=4), "fit", "n_rows")
     assert centres.n_rows.tolist() == [2, 60, 100, 200, 1, 5]
-    np.testing.assert_allclose(centres.groupby("fit").weight.sum(), 1)
+    np.testing.assert_allclose(centres.groupby("fit").share.sum(), 1)
     np.testing.assert_allclose(centres.loc[1:3, ["f0", "f1"]], [[30, 0], [0, 30], [0, 0]], atol=0.4)
     assert centres.f0.isin(values[:, 0]).all() and centres.f0[0] == blobs[-2:, 0].min()

@@ -54,6 +54,8 @@ def test_a_wrong_layout_is_named_in_the_error(spark):
         labeled_rows(table, Layout("id", ("x",)))
     with pytest.raises(ValueError, match="feature column 'note' must be numeric"):
         labeled_rows(table, Layout("id", ("x", "note"), "y"))
+    with pytest.raises(ValueError, match="reserved; please rename them: Score"):
+        Layout("id", ("x", "Score"))
 
 
 def test_column_names_may_hold_any_characters(spark):
