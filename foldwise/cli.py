@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.layout import EXPORTS, SCREENINGS, ZERO_IS_MISSING, Layout
 from foldwise.operators.cleaning import numeric_columns
 from foldwise.plans import comparison, evaluation, preparation, studies
-from foldwise.runtime import session_builder
+from foldwise.runtime import SHUFFLE_SETTING, cores, is_single_machine, session_builder
 from foldwise.sources import schemas
 from foldwise.sources.reports import write_table
 from foldwise.sources.tables import read_csv, read_parquet, with_row_numbers
@@ -134,11 +134,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    spark = session_builder().getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, cores(spark))
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print the start of its main table. Unusable input gives a message and exit code 2."""
     options = _parser().parse_args(arguments)
     try:
-        options.run(session_builder().getOrCreate(), options).show(40, truncate=60)
+        options.run(_session(), options).show(40, truncate=60)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"foldwise: {error}", file=sys.stderr)
         return 2

@@ -27,6 +27,7 @@ from foldwise.limits import BROADCAST_ROWS, TASK_ROWS
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_BROADCAST_BYTES = 512 << 20
 MAX_CONCURRENT_JOBS = 8
 
@@ -93,7 +94,7 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle of a whole table should have."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from foldwise.runtime import cores, is_single_machine
+from foldwise.runtime import SHUFFLE_SETTING, cores, is_single_machine
 
 # Late rows are never dropped, so state has no expiry and is kept on disk rather than in the executors' heap.
 STATE_SETTINGS = {
@@ -36,7 +36,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     settings = dict(STATE_SETTINGS)
     if is_single_machine(spark):
         # Streams do not merge small partitions, and every partition opens a state store of its own.
-        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
+        settings[SHUFFLE_SETTING] = str(cores(spark))
     with _settings_lock:
         # A query copies the session's settings when it starts. Settings that the user has made are respected.
         unset = [name for name in settings if spark.conf.get(name, None) is None]
