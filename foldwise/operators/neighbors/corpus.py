@@ -10,8 +10,8 @@ from foldwise.operators.neighbors.cells import CellMap
 from foldwise.operators.neighbors.kernel import TIE_WIDTH, as_lines, closest, distance, neighbor_type, shortlists
 
 # With this many rows and queries, it pays to cut a task's rows into small cells and skip the far ones.
-FEWEST_ROWS_TO_CUT = 16_000
-FEWEST_QUERIES_TO_CUT = 2_000
+FEWEST_ROWS_TO_CUT = 12_000
+FEWEST_QUERIES_TO_CUT = 500
 LEAF_ROWS = 6_000
 QUERIES_PER_STEP = 1 << 15
 

@@ -18,7 +18,7 @@ EUCLIDEAN, MANHATTAN, GAP_EUCLIDEAN = METRICS = ("euclidean", "manhattan", "nan_
 TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 
 # Sizes that keep one step's working set in the processor's cache.
-PAIRS_PER_STEP = 1 << 19
+PAIRS_PER_STEP = 1 << 18
 TERMS_PER_PRODUCT = 1_000_000
 SHORTLIST_PAIRS = 1 << 15
 # Lattice steps across a bounding box. With the allowance for rounding, a distance still fits 16 bits.
@@ -78,13 +78,15 @@ class _Screen(NamedTuple):
 
 
 def _product(left: np.ndarray, right: np.ndarray) -> Callable[[slice], np.ndarray]:
+    """The dot products of a slice of the left lines with all right lines. BLAS is fastest on small pieces."""
     left, right = left.astype(np.float32), np.ascontiguousarray(right.T, np.float32)
 
     def multiply(part: slice) -> np.ndarray:
         lines = left[part]
         result = np.empty((len(lines), right.shape[1]), np.float32)
-        for few in arrays.chunks(len(lines), max(4, TERMS_PER_PRODUCT // right.size)):
-            np.matmul(lines[few], right, out=result[few])
+        for piece in arrays.chunks(right.shape[1], TERMS_PER_PRODUCT // (6 * len(right))):
+            for few in arrays.chunks(len(lines), TERMS_PER_PRODUCT // right[:, piece].size):
+                np.matmul(lines[few], right[:, piece], out=result[few, piece])
         return result
 
     return multiply
@@ -125,7 +127,7 @@ def _manhattan_screen(queries: np.ndarray, points: np.ndarray, radius: np.ndarra
     def figures(part: slice) -> np.ndarray:
         lines = q[part]
         result = np.zeros((len(lines), p.shape[1]), np.int16)
-        for few in arrays.chunks(len(lines), PAIRS_PER_STEP // 4 // p.shape[1]):
+        for few in arrays.chunks(len(lines), PAIRS_PER_STEP // 2 // p.shape[1]):
             for own, others in zip(lines[few].T, p):
                 steps = own[:, None] - others
                 result[few] += np.abs(steps, out=steps)
@@ -160,9 +162,9 @@ def shortlists(
         last = min(k, n_groups) - 1
         bound = screen.widen(np.fmin(np.partition(minima, last, axis=1)[:, last], screen.limits[part]), part)
         query, group = np.divmod(np.flatnonzero(minima <= bound[:, None]), n_groups)
-        members = (np.arange(0, width, n_groups)[:, None] + (query * width + group)).ravel()
-        held.append(members[figures.take(members) <= np.tile(bound[query], group_size)] + part.start * width)
+        members = (query * width + group)[:, None] + np.arange(0, width, n_groups)
+        held.append(members[figures.take(members) <= bound[query, None]] + part.start * width)
         if sum(map(len, held)) >= SHORTLIST_PAIRS or part.stop == len(queries):
-            query, point = np.divmod(np.sort(np.concatenate(held)), width)
+            query, point = np.divmod(np.concatenate(held), width)
             yield query[point < len(points)], point[point < len(points)]
             held = []
