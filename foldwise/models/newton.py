@@ -23,7 +23,7 @@ MAX_PASSES = 200
 LOGISTIC_TOLERANCE = 1e-8
 HINGE_TOLERANCE = 3e-4
 FIRST_SOFTNESS = 0.4
-SHARPENING = 0.2
+SHARPENING = 0.35
 CELLS_PER_STEP = 1 << 16
 
 _log = logging.getLogger(__name__)
@@ -170,26 +170,36 @@ class _Progress:
         self.weights[accepted], self.objective[accepted] = trial[pays], objective[pays]
         self._plan_steps(accepted, _Sums(*(figure[pays] for figure in sums)))
 
-    def _plan_steps(self, models: np.ndarray, sums: _Sums) -> None:
-        weights, l1, objective = self.weights[models], self.l1[models], self.objective[models]
+    def _newton_step(self, models: np.ndarray, sums: _Sums) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The models' penalized Hessians, their full steps, and the first-order decrease that those promise."""
+        weights, l1, l2 = self.weights[models], self.l1[models], self.l2[models]
         # A trace of damping keeps the system solvable when a feature is constant or repeats another.
-        damping = 1e-12 * (np.trace(sums.hessian, axis1=1, axis2=2) + objective)[:, None]
-        hessian = sums.hessian + (self.l2[models] + damping)[:, None] * np.eye(weights.shape[1])
-        gradient = sums.gradient + self.l2[models] * weights
+        damping = 1e-12 * (np.trace(sums.hessian, axis1=1, axis2=2) + self.objective[models])[:, None]
+        hessian = sums.hessian + (l2 + damping)[:, None] * np.eye(weights.shape[1])
+        gradient = sums.gradient + l2 * weights
         step = -_solve(hessian, gradient)
         is_lasso = l1.any(axis=1)
         step[is_lasso] = _lasso_step(hessian[is_lasso], gradient[is_lasso], weights[is_lasso], l1[is_lasso])
-        gain = (l1 * (np.abs(weights) - np.abs(weights + step)) - gradient * step).sum(axis=1)
+        return hessian, step, (l1 * (np.abs(weights) - np.abs(weights + step)) - gradient * step).sum(axis=1)
+
+    def _longest_step(self, models: np.ndarray) -> np.ndarray:
+        """How far a quadratic model is trusted. A sharp hinge is quadratic only over a few times its softness."""
+        near_hinge = np.maximum(2 * np.abs(self.step[models]).max(axis=1), 3 * self.softness[models])
+        return np.where(self.problems.is_hinge[models], near_hinge, 2 + np.abs(self.weights[models]).max(axis=1))
+
+    def _plan_steps(self, models: np.ndarray, sums: _Sums) -> None:
+        """Finish the models that have arrived, and give the others their next step."""
+        hessian, step, gain = self._newton_step(models, sums)
+        is_hinge, objective = self.problems.is_hinge[models], self.objective[models]
+
+        hinge_objective = sums.hinge_loss + self.penalty(models, self.weights[models])
+        proven = is_hinge & (sums.duality_gap + gain <= HINGE_TOLERANCE * hinge_objective)
+        self.objective[models[proven]] = hinge_objective[proven]
 
         # So close to a smooth minimum, the last step needs no checking. Separable rows only run out of loss.
-        is_hinge = self.problems.is_hinge[models]
         converged = ~is_hinge & ((gain <= LOGISTIC_TOLERANCE * objective) | (objective < 1e-10))
         self.weights[models[converged]] += step[converged]
         self.objective[models[converged]] -= gain[converged] / 2
-
-        hinge_objective = sums.hinge_loss + self.penalty(models, weights)
-        proven = is_hinge & (sums.duality_gap + gain <= HINGE_TOLERANCE * hinge_objective)
-        self.objective[models[proven]] = hinge_objective[proven]
         self.is_solved[models] = converged | proven
 
         # Once the softness is the larger error, sharpen the loss and follow its minimum along the tangent.
@@ -199,8 +209,9 @@ class _Progress:
         self.softness[models[sharpen]] += change
         self.objective[models[sharpen]] = np.inf
 
-        reach = np.minimum(1, (2 + np.abs(weights).max(axis=1)) / np.maximum(np.abs(step).max(axis=1), 1e-300))
-        self.step[models], self.gain[models] = step * reach[:, None], gain * reach
+        longest = self._longest_step(models)
+        share = longest / np.maximum(np.abs(step).max(axis=1), longest)
+        self.step[models], self.gain[models] = step * share[:, None], gain * share
 
 
 def minimize(blocks: Blocks, problems: list[Problem], n_features: int) -> tuple[np.ndarray, np.ndarray]:

@@ -47,6 +47,14 @@ def test_support_vector_machines_reach_the_dual_bound(spark):
             assert reached <= 1.001 * brute_force.hinge_lower_bound(*problem)
 
 
+def test_support_vector_machines_converge_on_many_tiny_fits(spark):
+    values, labels = two_classes(240, 8)
+    fit = np.arange(240, dtype=np.int32) // 20
+    fitted = LinearSvm.fit_grid(make_rows(spark, values, labels, 1, fit=fit), names_for(values), [LinearSvm(100.0)])
+    for fit_no, (objective,) in fitted.objectives.items():
+        assert objective <= 1.001 * brute_force.hinge_lower_bound(values[fit == fit_no], labels[fit == fit_no], 100)
+
+
 def test_one_class_gives_a_constant_model_and_no_terms(spark):
     rows = make_rows(spark, two_classes(9)[0], np.ones(9))
     fitted = Logistic.fit_grid(rows, ["f0"], [Logistic()])
