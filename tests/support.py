@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -39,6 +40,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(request, parameter: str, run: Callable) -> dict[Callable, Future]:
+    """Run ``run`` on the ``parameter`` of every selected test that uses the requesting fixture.
+
+    Jobs on few rows mostly wait for one another's stages, so this is much quicker than one after the other.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {value: pool.submit(run, value) for value in (test.callspec.params[parameter] for test in tests)}
+
+
 def names_for(values: np.ndarray) -> list[str]:
     return [f"f{at}" for at in range(values.shape[1])]
 

@@ -1,5 +1,7 @@
 """The whole jobs: what they return, what they write, and that both agree."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -18,7 +20,9 @@ from tests.support import (
     assert_same,
     frame,
     make_rows,
+    run_side_by_side,
     run_sql,
+    session_settings,
     sizes_differ_by_at_most_one,
     two_classes,
     written_tables,
@@ -36,12 +40,27 @@ HOLDOUT_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def finished(request, spark, medium_dir, tmp_path_factory):
+    """Every selected ``job``, run on the sample cohort with generated code, as in production."""
+    folder = tmp_path_factory.mktemp("jobs")
+
+    def run(job) -> tuple[pd.DataFrame, Path]:
+        output = folder / job.__name__
+        return frame(job(read_table(spark, medium_dir, "cohort"), COHORT, str(output))), output
+
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}):
+        return run_side_by_side(request, "job", run)
+
+
 @pytest.fixture
-def run(spark, medium_dir, tmp_path):
-    """Run a job on the sample cohort, with the test's folder as its output."""
-    return lambda job, **settings: frame(
-        job(read_table(spark, medium_dir, "cohort"), COHORT, str(tmp_path), **settings)
-    )
+def returned(finished, job) -> pd.DataFrame:
+    return finished[job].result()[0]
+
+
+@pytest.fixture
+def output(finished, job) -> Path:
+    return finished[job].result()[1]
 
 
 @pytest.fixture(scope="module")
@@ -59,21 +78,22 @@ def _explained_outputs(attributions: pd.DataFrame) -> np.ndarray:
     return (rows.phi.sum() + rows.base_value.first()).to_numpy()
 
 
-def test_compare_models(run, cohort, tmp_path):
-    summary = run(comparison.compare_models).set_index(["model", "split", "metric"])
+@pytest.mark.parametrize("job", [comparison.compare_models])
+def test_compare_models(returned, cohort, output):
+    summary = returned.set_index(["model", "split", "metric"])
     assert len(summary) == 4 * 2 * 5
-    assert written_tables(tmp_path) == CURVE_TABLES | {
+    assert written_tables(output) == CURVE_TABLES | {
         "summary", "winners", "out_of_fold_scores", "shapley_values", "comparison"
     }
-    attributions = pd.read_parquet(tmp_path / "shapley_values")
-    for model, scores in pd.read_parquet(tmp_path / "out_of_fold_scores").sort_values("subject_id").groupby("model"):
+    attributions = pd.read_parquet(output / "shapley_values")
+    for model, scores in pd.read_parquet(output / "out_of_fold_scores").sort_values("subject_id").groupby("model"):
         assert scores.outcome.tolist() == cohort[1].tolist()
         areas = [brute_force.roc_auc(fold.outcome, fold.score) for _, fold in scores.groupby("fold")]
         assert summary.loc[model, "test", "roc_auc"].tolist() == pytest.approx([np.mean(areas), np.std(areas)])
         assert np.mean(areas) > 0.72
-        output = scores.margin.fillna(scores.score)
-        np.testing.assert_allclose(_explained_outputs(attributions[attributions.model == model]), output, atol=1e-8)
-    assert "K-Nearest Neighbors" in set(pd.read_parquet(tmp_path / "comparison").model)
+        scored = scores.margin.fillna(scores.score)
+        np.testing.assert_allclose(_explained_outputs(attributions[attributions.model == model]), scored, atol=1e-8)
+    assert "K-Nearest Neighbors" in set(pd.read_parquet(output / "comparison").model)
 
 
 @pytest.mark.usefixtures("tiny_limits")
@@ -107,22 +127,22 @@ def test_compare_models_median_on_odd_rows_and_its_rerun(spark, odd_dir, tmp_pat
     assert len(first) == 20 and (totals == table.where("outcome IN (0, 1)").count()).all()
 
 
-def test_explain_fold_models_ranks_the_strongest_feature_first(run, cohort):
-    families = {name: family._replace(grid=family.grid[-1:]) for name, family in comparison.MAIN_FAMILIES.items()}
-    result = run(comparison.explain_fold_models, families=families, design=FoldDesign(outer=2, inner=2))
-    assert len(result) == 4 * cohort[0].size and set(result.feature[result.feature_rank == 1]) == {"glucose"}
+@pytest.mark.parametrize("job", [comparison.explain_fold_models])
+def test_explain_fold_models_ranks_the_strongest_feature_first(returned, cohort):
+    assert len(returned) == 4 * cohort[0].size and set(returned.feature[returned.feature_rank == 1]) == {"glucose"}
 
 
-def test_pr_curve_study_areas_follow_from_its_curves(run, cohort, tmp_path):
-    areas = run(comparison.pr_curve_study)
-    assert len(areas) == 20 and (areas.groupby("model").n_test.sum() == len(cohort[1])).all()
-    for row in areas.itertuples():
-        curve = pd.read_parquet(tmp_path / "pr_curves" / row.model).query(f"fold == {row.fold}").sort_values("point_no")
+@pytest.mark.parametrize("job", [comparison.pr_curve_study])
+def test_pr_curve_study_areas_follow_from_its_curves(returned, cohort, output):
+    assert len(returned) == 20 and (returned.groupby("model").n_test.sum() == len(cohort[1])).all()
+    for row in returned.itertuples():
+        curve = pd.read_parquet(output / "pr_curves" / row.model).query(f"fold == {row.fold}").sort_values("point_no")
         assert row.pr_auc == pytest.approx(np.trapezoid(curve.precision, curve.recall))
 
 
-def test_logistic_study_scores_come_from_the_exact_winner(run, cohort, tmp_path):
-    (values, labels), result = cohort, run(studies.logistic_study).sort_values("subject_id")
+@pytest.mark.parametrize("job", [studies.logistic_study])
+def test_logistic_study_scores_come_from_the_exact_winner(returned, cohort, output):
+    (values, labels), result = cohort, returned.sort_values("subject_id")
     assert sizes_differ_by_at_most_one(result, ["outcome"], "fold")
     for (fold, c, penalty), tested in result.groupby(["fold", "c", "penalty"]):
         train = (result.fold != fold).to_numpy()
@@ -131,50 +151,50 @@ def test_logistic_study_scores_come_from_the_exact_winner(run, cohort, tmp_path)
         np.testing.assert_allclose(
             tested.score, 1 / (1 + np.exp(-scaled[~train] @ weights[:-1] - weights[-1])), atol=1e-6
         )
-    assert written_tables(tmp_path) == STUDY_TABLES | {
+    assert written_tables(output) == STUDY_TABLES | {
         "roc_on_grid", "mean_roc", "weights", "shapley_values", "shapley_importance"
     }
     recalls = result[result.outcome == 1].groupby("fold").prediction.mean()
-    assert _csv(tmp_path / "summary.csv").recall_mean.item() == pytest.approx(recalls.mean())
+    assert _csv(output / "summary.csv").recall_mean.item() == pytest.approx(recalls.mean())
 
 
-def test_svm_study_is_calibrated_by_one_curve_per_fold(run, tmp_path):
-    result = run(studies.svm_study)
-    assert result.prediction.tolist() == (result.margin > 0).tolist()
-    assert result.score.mean() == pytest.approx(result.outcome.mean(), abs=0.02)
-    for _, fold in result.groupby("fold"):
+@pytest.mark.parametrize("job", [studies.svm_study])
+def test_svm_study_is_calibrated_by_one_curve_per_fold(returned, output):
+    assert returned.prediction.tolist() == (returned.margin > 0).tolist()
+    assert returned.score.mean() == pytest.approx(returned.outcome.mean(), abs=0.02)
+    for _, fold in returned.groupby("fold"):
         assert np.corrcoef(fold.margin, np.log(fold.score / (1 - fold.score)))[0, 1] == pytest.approx(1)
-    board = pd.read_parquet(tmp_path / "leaderboard").sort_values("place")
+    board = pd.read_parquet(output / "leaderboard").sort_values("place")
     assert len(board) == 15 and board.f1_mean.round(9).groupby(board.fold).is_monotonic_decreasing.all()
 
 
-def test_forest_holdout_study(run, cohort, tmp_path):
-    result = run(studies.forest_holdout_study)
-    held_out = result[result.split == "test"]
-    assert len(result) == len(cohort[1]) and len(held_out) == result.fold.isna().sum() == -(-len(result) // 5)
-    assert brute_force.roc_auc(result.outcome, result.score) > 0.74
-    assert written_tables(tmp_path) == STUDY_TABLES | HOLDOUT_TABLES
-    summary = _csv(tmp_path / "holdout/summary.csv").iloc[0]
+@pytest.mark.parametrize("job", [studies.forest_holdout_study])
+def test_forest_holdout_study(returned, cohort, output):
+    held_out = returned[returned.split == "test"]
+    assert len(returned) == len(cohort[1]) and len(held_out) == returned.fold.isna().sum() == -(-len(returned) // 5)
+    assert brute_force.roc_auc(returned.outcome, returned.score) > 0.74
+    assert written_tables(output) == STUDY_TABLES | HOLDOUT_TABLES
+    summary = _csv(output / "holdout/summary.csv").iloc[0]
     assert (summary.roc_auc_mean, summary.roc_auc_std) == pytest.approx(
         (brute_force.roc_auc(held_out.outcome, held_out.score), 0)
     )
-    assert pd.read_parquet(tmp_path / "final_forest/importance").importance.sum() == pytest.approx(1)
-    assert pd.read_parquet(tmp_path / "final_forest/first_tree").depth.max() == 3
+    assert pd.read_parquet(output / "final_forest/importance").importance.sum() == pytest.approx(1)
+    assert pd.read_parquet(output / "final_forest/first_tree").depth.max() == 3
 
 
-def test_forest_shap_study_explains_every_out_of_fold_score(run, cohort, tmp_path):
-    result = run(studies.forest_shap_study)
-    scores = pd.read_parquet(tmp_path / "predictions").query("fold > 0").sort_values("subject_id")
-    assert len(result) == cohort[0].size and result.phi.count() == len(scores) * len(FEATURES)
-    np.testing.assert_allclose(_explained_outputs(result.dropna()), scores.score, atol=1e-9)
+@pytest.mark.parametrize("job", [studies.forest_shap_study])
+def test_forest_shap_study_explains_every_out_of_fold_score(returned, cohort, output):
+    scores = pd.read_parquet(output / "predictions").query("fold > 0").sort_values("subject_id")
+    assert len(returned) == cohort[0].size and returned.phi.count() == len(scores) * len(FEATURES)
+    np.testing.assert_allclose(_explained_outputs(returned.dropna()), scores.score, atol=1e-9)
 
 
-def test_knn_smote_study_marks_its_best_fold(run, cohort, tmp_path):
-    result = run(studies.knn_smote_study)
-    sums = result[["outcome", "prediction"]].assign(hits=result.outcome * result.prediction).groupby(result.fold).sum()
+@pytest.mark.parametrize("job", [studies.knn_smote_study])
+def test_knn_smote_study_marks_its_best_fold(returned, cohort, output):
+    sums = returned.assign(hits=returned.outcome * returned.prediction).groupby("fold").sum(numeric_only=True)
     f1 = 2 * sums.hits / (sums.outcome + sums.prediction)
-    assert len(result) == len(cohort[1]) and result.is_best_fold.equals(result.fold == f1.idxmax())
-    assert len(pd.read_parquet(tmp_path / "final_model/shapley_values")) == -(-len(result) // 5) * len(FEATURES)
+    assert len(returned) == len(cohort[1]) and returned.is_best_fold.equals(returned.fold == f1.idxmax())
+    assert len(pd.read_parquet(output / "final_model/shapley_values")) == -(-len(returned) // 5) * len(FEATURES)
 
 
 @pytest.mark.parametrize("background", studies.BACKGROUNDS)
@@ -185,22 +205,24 @@ def test_knn_shap_study_explains_its_own_predictions(spark, small_dir, tmp_path,
     np.testing.assert_allclose(_explained_outputs(result), scores, atol=1e-8)
 
 
-def test_knn_auc_study_votes_on_standardized_raw_values(run, cohort, tmp_path):
-    values, labels, result = np.nan_to_num(cohort[0]), cohort[1], run(studies.knn_auc_study).sort_values("subject_id")
+@pytest.mark.parametrize("job", [studies.knn_auc_study])
+def test_knn_auc_study_votes_on_standardized_raw_values(returned, cohort, output):
+    values, labels, result = np.nan_to_num(cohort[0]), cohort[1], returned.sort_values("subject_id")
     for (fold, k, metric, weights), tested in result.groupby(["fold", "k", "metric", "weights"]):
         train = (result.fold != fold).to_numpy()
         scaled = brute_force.median_scaler(values[train])(values)
         expected = [brute_force.vote(row, scaled[train], labels[train], k, metric, weights) for row in scaled[~train]]
         np.testing.assert_allclose(tested.score, expected, atol=2e-9)
-    assert list(pd.read_parquet(tmp_path / "components")) == ["subject_id", "outcome", "pc1", "pc2", "pc3"]
+    assert list(pd.read_parquet(output / "components")) == ["subject_id", "outcome", "pc1", "pc2", "pc3"]
 
 
-def test_knn_permutation_study_maps_its_top_features(run, tmp_path):
-    result = run(studies.knn_permutation_study).sort_values("importance_rank")
+@pytest.mark.parametrize("job", [studies.knn_permutation_study])
+def test_knn_permutation_study_maps_its_top_features(returned, output):
+    result = returned.sort_values("importance_rank")
     assert result.feature.iloc[0] == "glucose" and result.is_top.tolist() == [True] * 3 + [False] * 5
-    assert len(pd.read_parquet(tmp_path / "probability_grid")) == 30**3
-    assert set(pd.read_parquet(tmp_path / "decision_grid").prediction) == {0, 1}
-    assert "glucose" in pd.read_parquet(tmp_path / "predictions")
+    assert len(pd.read_parquet(output / "probability_grid")) == 30**3
+    assert set(pd.read_parquet(output / "decision_grid").prediction) == {0, 1}
+    assert "glucose" in pd.read_parquet(output / "predictions")
 
 
 def test_profile_and_clean_keeps_every_odd_row(spark, odd_dir, tmp_path):

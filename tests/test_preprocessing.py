@@ -1,6 +1,7 @@
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import Imputer
 
@@ -84,6 +85,14 @@ def test_forest_imputation_is_the_same_with_a_job_per_visit(spark, configure):
     np.testing.assert_allclose(_prepared(spark, observed, imputer, fit=fit), in_tasks)
 
 
+def test_forest_imputation_of_the_cohort_keeps_insulin_tied_to_glucose(spark, medium_dir):
+    observed = pd.DataFrame(brute_force.cleaned_table(medium_dir, "cohort")[1], columns=FEATURES)
+    filled = frame(preprocessing.impute_iterative_forest(spark, medium_dir), "subject_id")[list(FEATURES)]
+    assert filled.notna().all(axis=None) and filled.where(observed.notna()).equals(observed)
+    among_filled = filled.insulin[observed.insulin.isna()].corr(observed.glucose)
+    assert among_filled > 0.5 * observed.insulin.corr(observed.glucose) > 0
+
+
 @pytest.mark.parametrize("fit_imputer", [impute_iterative_ridge, partial(impute_iterative_forest, max_sweeps=1)])
 def test_a_stored_imputer_fills_as_the_fitted_one(spark, tmp_path, fit_imputer):
     observed, new = _related_with_gaps(80)[1], make_rows(spark, _related_with_gaps(30, seed=1)[1])
