@@ -1,5 +1,9 @@
 """The few file operations that Spark's DataFrame API lacks, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # How the names of Spark's data files, markers, unfinished output and checksums begin.
@@ -12,6 +16,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark takes it to have."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def arrow_location(address: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a full address."""
+    return FileSystem.from_uri(address if address.startswith("/") else quote(address, safe=":/@"))
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a new file and return its full address. An existing file is an error."""
     files, location = _locate(spark, path)
@@ -20,14 +35,14 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> str:
         stream.write(content)
     finally:
         stream.close()
-    return files.makeQualified(location).toString()
+    return full_address(spark, path)
 
 
-def completed_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the subfolders of ``path`` that Spark has finished writing."""
+def completed_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the subfolders of ``path`` that Spark has finished writing, last first, each checked on demand."""
     files, folder = _locate(spark, path)
-    children = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
-    return [child.getName() for child in children if files.exists(child.suffix("/_SUCCESS"))]
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return (name for name in sorted(names, reverse=True) if files.exists(folder.suffix(f"/{name}/_SUCCESS")))
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

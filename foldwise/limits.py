@@ -25,8 +25,8 @@ BROADCAST_ROWS = Limit("spark.foldwise.broadcastRows", 50_000)
 RANGE_ROWS = Limit("spark.foldwise.rangeRows", 25_000)
 # Rows that one task holds in memory to find their neighbours, to apply trees or to finish a subtree.
 TASK_ROWS = Limit("spark.foldwise.taskRows", 100_000)
-# Rows of a fit whose whole forest imputation one task may do, instead of a job for every visit.
-SWEEP_ROWS = Limit("spark.foldwise.sweepRows", 5_000)
+# Bytes of rows, before compression, that one wave of deep trees may shuffle. A wave has at least one tree.
+WAVE_BYTES = Limit("spark.foldwise.waveBytes", 32 << 30)
 # Rows that a cell of a partitioned neighbour search aims for.
 CELL_ROWS = Limit("spark.foldwise.cellRows", 100_000)
 # Training rows, over all fits, that a neighbour search may broadcast.

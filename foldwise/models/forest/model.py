@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
 from foldwise.functions.values import quoted, texts
-from foldwise.limits import BROADCAST_NODES, TASK_ROWS
+from foldwise.limits import BROADCAST_NODES
 from foldwise.models.base import Model
+from foldwise.models.forest.large import Walk, apply_routed, apply_streamed, sharded
 from foldwise.models.forest.trees import LEAF, Trees
-from foldwise.operators.fits import other_columns, rows_per_fit, with_fit
-from foldwise.operators.tiles import tiled_cogroup
+from foldwise.operators.fits import other_columns, with_fit
 from foldwise.runtime import broadcast_value, map_batches, materialize
 
 NODE_COLUMNS = (
@@ -39,6 +39,17 @@ class ForestModel(Model):
     features: tuple[str, ...]
     nodes: DataFrame
 
+    @classmethod
+    def of_parts(cls, features: Sequence[str], parts: DataFrame) -> "ForestModel":
+        """Store the node records of freshly grown trees."""
+        named = parts.withColumn("feature", F.coalesce(F.get(F.lit(list(features)), "feature"), F.lit("")))
+        table = named.selectExpr(
+            "fit", "part", "tree AS tree_no", "node AS node_no", "left AS left_no", "right AS right_no", "feature",
+            "threshold", "missing_left > 0 AS missing_left", "rows AS n_samples", "weight - total AS weight_0",
+            "total AS weight_1",
+        )
+        return cls(tuple(features), materialize(table))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """The score is the mean over trees of the leaf's weighted share of class 1, not a count of votes."""
         keep = other_columns(rows, self.features)
@@ -81,11 +92,12 @@ class ForestModel(Model):
         )
 
     def mean_over_trees(
-        self, rows: DataFrame, keep: Sequence[str], names: Sequence[str], tree_sum: TreeSum
+        self, rows: DataFrame, keep: Sequence[str], names: Sequence[str], tree_sum: TreeSum, *, every_leaf: bool = False
     ) -> DataFrame:
         """The ``keep`` columns with the named figures of ``tree_sum``, averaged over the trees of each row's fit.
 
-        A forest is broadcast if its counted nodes allow. Otherwise shares of the forest meet shares of the rows.
+        A forest is broadcast if its counted nodes allow. Otherwise a row only meets the parts that it reaches,
+        unless ``every_leaf`` adds to its figures.
         """
         nodes = self._numbered_nodes()
         counts = ("count(*) AS n_nodes", "count_if(node = 0 AND part = 0) AS n_trees", "count(feature) AS n_known")
@@ -96,17 +108,18 @@ class ForestModel(Model):
         features = self.features
 
         def figures(fit: int, trees: Trees, table: pa.Table) -> dict:
-            return dict(zip(names, tree_sum(trees, arrays.matrix(table, features)).T / n_trees[fit]))
+            values = arrays.matrix(table, features)
+            distinct, copy_of = arrays.distinct_lines(values) if every_leaf else (values, slice(None))
+            return dict(zip(names, tree_sum(trees, distinct)[copy_of].T / n_trees[fit]))
 
-        added = ", ".join(f"{quoted(name)} double" for name in names)
+        wanted = Walk(features, keep, ", ".join(f"{quoted(name)} double" for name in names), figures)
         if sum(n_nodes.values()) <= BROADCAST_NODES.of(rows.sparkSession):
-            return _apply_broadcast(with_fit(rows), nodes, keep, added, figures)
-        return _apply_tiled(with_fit(rows), nodes, n_nodes, keep, added, figures)
+            return _apply_broadcast(with_fit(rows), nodes, wanted)
+        return (apply_streamed if every_leaf else apply_routed)(with_fit(rows), sharded(nodes, n_nodes), wanted)
 
 
-def _apply_broadcast(
-    rows: DataFrame, nodes: DataFrame, keep: Sequence[str], added: str, figures: Callable
-) -> DataFrame:
+def _apply_broadcast(rows: DataFrame, nodes: DataFrame, wanted: Walk) -> DataFrame:
+    _, keep, added, figures = wanted
     collected = nodes.toArrow()
     forests = {fit: Trees.of_parts(collected.take(own)) for fit, own in arrays.groups(arrays.column(collected, "fit"))}
     shared = broadcast_value(rows.sparkSession, forests)
@@ -119,23 +132,3 @@ def _apply_broadcast(
                     yield from arrays.extended(part, keep, figures(fit, shared.value[fit], part)).to_batches()
 
     return map_batches(rows, walk, arrays.extended_schema(rows, keep, added))
-
-
-def _apply_tiled(
-    rows: DataFrame, nodes: DataFrame, n_nodes: dict[int, int], keep: Sequence[str], added: str, figures: Callable
-) -> DataFrame:
-    per_task = TASK_ROWS.of(rows.sparkSession)
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    shards = {
-        fit: (-(-n_rows // per_task), -(-n_nodes[fit] // per_task))
-        for fit, n_rows in rows_per_fit(numbered).items()
-        if fit in n_nodes
-    }
-
-    def walk(table: pa.Table, share: pa.Table) -> pa.Table:
-        fit = table["fit"][0].as_py()
-        return arrays.extended(table, ["_row"], figures(fit, Trees.of_parts(share), table))
-
-    partial = tiled_cogroup(numbered, nodes, "fit", shards, ("_row", "tree, part"), walk, f"_row bigint, {added}")
-    sums = partial.groupBy("_row").agg(*(F.sum(quoted(name)).alias(name) for name in partial.columns[1:]))
-    return numbered.select("_row", *map(quoted, keep)).join(sums, "_row").drop("_row")

@@ -1,5 +1,6 @@
 """How a node is split: from histograms while it is large, and from its sorted rows once a task can hold them.
 
+Both ways choose among the same cuts and break ties alike, so a tree does not depend on where it is grown.
 A split maximizes the drop in the target's weighted variance, which for labels is the drop in Gini impurity.
 Node n has the children 2n + 1 and 2n + 2. Every draw is a hash of the tree's number and a row id or node
 number, so a tree does not depend on partitioning or on which other trees grow beside it.
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from foldwise.functions.seeded import DEFAULT_SEED, draw_array
+from foldwise.models.forest.cuts import Cuts
 from foldwise.models.forest.trees import LEAF, NODE
 
 MAX_DEPTH = 30
@@ -24,10 +26,7 @@ _POISSON_COUNTS = np.searchsorted(
 
 @dataclass(frozen=True)
 class Growth:
-    """The settings of one forest. ``min_leaf`` and ``min_split`` count distinct rows.
-
-    ``cut_from`` is the depth of a deeper forest whose upper levels this one must equal.
-    """
+    """The settings of one forest. ``min_leaf`` and ``min_split`` count distinct rows."""
 
     trees: int
     max_depth: int
@@ -35,17 +34,22 @@ class Growth:
     min_leaf: int = 1
     min_split: int = 2
     seed: int = DEFAULT_SEED
-    cut_from: int = 0
 
     @property
     def is_deep(self) -> bool:
         """Whether small nodes below large ones are left to tasks, rather than also split from histograms."""
-        return max(self.max_depth, self.cut_from) > HISTOGRAM_DEPTH
+        return self.max_depth > HISTOGRAM_DEPTH
 
     def bootstrap(self, tree: int, ids: np.ndarray) -> np.ndarray:
         """How often each row is in a tree's sample. Poisson counts need no knowledge of the other rows."""
         return _POISSON_COUNTS.take(draw_array(self.seed, 0, tree, ids).view(np.int64) & 0xFFFF)
 
+    def samples(self, trees: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The `bootstrap` of each tree over all of a fit's rows. A tree that drew none of very few takes them all."""
+        counts = np.array([self.bootstrap(tree, ids) for tree in trees])
+        counts[~counts.any(axis=1)] = 1
+        return counts
+
     def candidates(self, nodes: np.ndarray, n_features: int) -> np.ndarray:
         """The features that each node may split on."""
         draws = draw_array(self.seed, 1, nodes["tree"][:, None], nodes["node"][:, None], np.arange(n_features))
@@ -62,11 +66,6 @@ def single(values: np.ndarray) -> np.ndarray:
     return values.clip(-limit, limit).astype(np.float32).astype(np.float64)
 
 
-def between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """A threshold just past the middle, so that rounding never decides the side of a value exactly there."""
-    return low + (high - low) * 0.501
-
-
 def new_leaves(tree: np.ndarray, node: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(tree), NODE)
     nodes["tree"], nodes["node"] = tree, node
@@ -88,6 +87,11 @@ def _gain(left_weight, left_total, weight, total) -> np.ndarray:
         return np.square(left_total * weight - total * left_weight) / (left_weight * (weight - left_weight))
 
 
+def _middle(last_left: np.ndarray, first_right: np.ndarray) -> np.ndarray:
+    """The bin whose edge lies halfway through the empty bins between the two sides of a split."""
+    return (last_left + first_right - 1) // 2
+
+
 def best_binned_splits(histograms: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
     """From (node, candidate, bin, [rows, weight, total]) histograms: the nodes worth splitting, their best
     candidate and last left bin, and the three sums of their children."""
@@ -99,24 +103,18 @@ def best_binned_splits(histograms: np.ndarray, min_leaf: int) -> tuple[np.ndarra
     at = np.flatnonzero(gains.max(axis=1) > 0)
     candidate, last_bin = np.divmod(gains[at].argmax(axis=1), histograms.shape[2])
     sides = np.stack([left[at, candidate, last_bin], whole[at, candidate, 0] - left[at, candidate, last_bin]], axis=1)
-    return at, candidate, last_bin, sides.reshape(-1, 3)
+    next_bin = (left[at, candidate, :, 0] > sides[:, :1, 0]).argmax(axis=1)
+    return at, candidate, _middle(last_bin, next_bin), sides.reshape(-1, 3)
 
 
-class SortedRows:
-    """The rows that one task holds, with each feature's values replaced by their ranks."""
+class BinnedRows:
+    """The rows that one task holds: a line of ``bins`` per feature, and the target and weight at `single` precision."""
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray):
-        """``values`` holds the features, then the target, then the row weight."""
-        order = np.argsort(ids, kind="stable")
-        *features, self.target, self.weight = single(np.ascontiguousarray(values[order].T))
-        self.ids, self.features = ids[order], np.array(features)
-        self.ranks = np.array([np.unique(feature, return_inverse=True)[1] for feature in features])
+    def __init__(self, cuts: Cuts, bins: np.ndarray, target: np.ndarray, weight: np.ndarray):
+        self.cuts, self.bins, self.target, self.weight = cuts, bins.astype(np.int64), target, weight
 
-    def grow(self, roots: np.ndarray, growth: Growth) -> np.ndarray:
-        """The finished subtrees below ``roots``, which all receive these rows. One step grows a level of all."""
-        counts = np.array([growth.bootstrap(tree, self.ids) for tree in roots["tree"]])
-        # A tree that drew none of very few rows takes them all.
-        counts[~counts.any(axis=1)] = 1
+    def grow(self, roots: np.ndarray, growth: Growth, counts: np.ndarray) -> np.ndarray:
+        """The finished subtrees below ``roots``, each with its line of row ``counts``. A step grows a level of all."""
         owner, row = np.nonzero(counts)
         weight, sizes = counts[owner, row] * self.weight[row], np.bincount(owner)
         levels, level = [], new_leaves(roots["tree"], roots["node"])
@@ -144,8 +142,8 @@ class SortedRows:
         node's number of left entries (0 if no split pays), feature and threshold."""
         sizes = np.ascontiguousarray(nodes["rows"])
         starts, entries = np.cumsum(sizes) - sizes, np.arange(len(row))
-        entry_bits, rank_bits = len(row).bit_length(), len(self.ids).bit_length()
-        frame = (np.arange(len(nodes)) << (rank_bits + entry_bits)).repeat(sizes) | entries
+        entry_bits, bin_bits = len(row).bit_length(), self.cuts.n_bins.bit_length()
+        frame = (np.arange(len(nodes)) << (bin_bits + entry_bits)).repeat(sizes) | entries
         n_before = entries - starts.repeat(sizes)
         leaves_fit = (n_before >= growth.min_leaf - 1) & (n_before < (sizes - growth.min_leaf).repeat(sizes))
         amounts = {"weight": weight, "total": weight * self.target.take(row)}
@@ -153,9 +151,9 @@ class SortedRows:
 
         best_gain, best_order = np.zeros(len(nodes)), entries
         best_end, best_feature = starts.copy(), np.zeros(len(nodes), np.int64)
-        for feature in growth.candidates(nodes, len(self.ranks)).T:
-            # One integer sort orders all entries by node, then by rank, and carries their positions along.
-            keys = frame | (self.ranks.take((feature * len(self.ids)).repeat(sizes) + row) << entry_bits)
+        for feature in growth.candidates(nodes, len(self.bins)).T:
+            # One integer sort orders all entries by node, then by bin, and carries their positions along.
+            keys = frame | (self.bins.take((feature * len(self.target)).repeat(sizes) + row) << entry_bits)
             keys.sort()
             order, places = keys & ((1 << entry_bits) - 1), keys >> entry_bits
             lefts = []
@@ -173,5 +171,6 @@ class SortedRows:
             best_end[better] = peaks[np.searchsorted(peaks, starts[better])]
             best_gain[better], best_feature[better] = top[better], feature[better]
             best_order = np.where(better.repeat(sizes), order, best_order)
-        low, high = (self.features[best_feature, row[best_order[best_end + side]]] for side in (0, 1))
-        return best_order, np.where(best_gain > 0, best_end - starts + 1, 0), best_feature, between(low, high)
+        low, high = (self.bins[best_feature, row[best_order[best_end + side]]] for side in (0, 1))
+        threshold = self.cuts.edges[best_feature, _middle(low, high)]
+        return best_order, np.where(best_gain > 0, best_end - starts + 1, 0), best_feature, threshold

@@ -29,6 +29,17 @@ class Transform(ABC):
 Step = Callable[[DataFrame, Sequence[str]], Transform]
 
 
+class JointStep(ABC):
+    """A step that treats the rows to be scored most cheaply while it learns from the others."""
+
+    @abstractmethod
+    def fit_transform(self, rows: DataFrame, features: Sequence[str]) -> tuple[Transform, DataFrame]:
+        """Learn from the training rows among ``rows``, and return the fitted step and all rows after it."""
+
+    def __call__(self, train: DataFrame, features: Sequence[str]) -> Transform:
+        return self.fit_transform(train, features)[0]
+
+
 @dataclass(frozen=True)
 class Prepared:
     """Rows that have been through a chain of steps, and the fitted steps, to be replayed on new rows."""
@@ -53,9 +64,12 @@ class Prepared:
         """Fit further steps. Each learns from the training rows and is applied to all rows."""
         prepared = self
         for step in steps:
-            fitted = step(prepared.train, self.features)
-            rows = fitted.transform_training(prepared.rows)
-            rows = materialize_spread(rows) if fitted.is_costly else rows
+            if isinstance(step, JointStep):
+                fitted, rows = step.fit_transform(prepared.rows, self.features)
+            else:
+                fitted = step(prepared.train, self.features)
+                rows = fitted.transform_training(prepared.rows)
+            rows = materialize_spread(rows, n_rows=prepared.rows.count()) if fitted.is_costly else rows
             prepared = Prepared(rows, self.features, (*prepared.steps, fitted))
         return prepared
 

@@ -108,16 +108,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted) if rows.rdd.getNumPartitions() < wanted else rows
 
 
-def materialize_spread(rows: DataFrame, fan_out: int = 1) -> DataFrame:
+def materialize_spread(rows: DataFrame, fan_out: int = 1, n_rows: int | None = None) -> DataFrame:
     """Materialize rows that are costly to process, each as much as ``fan_out`` plain rows.
 
     If they are too few to fill the cluster as they come, they are stored in even shares, one for each task.
+    They are counted first, unless ``n_rows`` says how many there are.
     """
-    spark, stored = rows.sparkSession, materialize(rows)
-    partitions, n_rows = stored.rdd.getNumPartitions(), stored.count()
-    tasks = tasks_for(spark, n_rows * fan_out)
-    is_plentiful = partitions >= tasks and n_rows >= cores(spark) * TASK_ROWS.of(spark)
-    return stored if is_plentiful else materialize(stored.repartition(tasks))
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    is_plentiful = n_rows >= shuffle_width(spark) * TASK_ROWS.of(spark)
+    return materialize(rows if is_plentiful else rows.repartition(tasks_for(spark, n_rows * fan_out)))
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:

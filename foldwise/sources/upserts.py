@@ -3,10 +3,11 @@
 A merge writes only its own batch, to a new numbered folder that counts once Spark has marked it complete.
 Reading takes each key's best row. Every few merges write the whole table instead, so that reading never needs
 more than a few folders. Nothing is changed in place: a stop at any point leaves the earlier state readable.
-Folders before the latest snapshot are never read again, and may be expired once no reader uses them.
+Folders before the latest snapshot are never read again. The table deletes nothing, but lists those that may go.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,11 +34,22 @@ class UpsertTable:
     key: tuple[str, ...]
     precedence: tuple[str, ...]
 
-    def _live_versions(self) -> list[str]:
-        """The latest complete snapshot, if any, and the complete changes after it."""
-        names = sorted(name for name in completed_folders(self.spark, self.path) if re.fullmatch(r"\d{12}-\w+", name))
-        latest = max((at for at, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return names[latest:]
+    def _newest_first(self) -> Iterator[str]:
+        return (name for name in completed_folders(self.spark, self.path) if re.fullmatch(r"\d{12}-\w+", name))
+
+    def _live_versions(self, snapshots: int = 1) -> list[str]:
+        """The latest complete snapshots, if any, and the complete changes after them. Older folders are not opened."""
+        versions = []
+        for name in self._newest_first():
+            versions.append(name)
+            if not (snapshots := snapshots - name.endswith("snapshot")):
+                break
+        return versions[::-1]
+
+    def expired(self, keep_snapshots: int = 2) -> list[str]:
+        """The folders that a clean-up may remove, if readers can still be using the last ``keep_snapshots``."""
+        kept = self._live_versions(max(1, keep_snapshots))
+        return [f"{self.path}/{name}" for name in self._newest_first() if kept and name < kept[0]]
 
     def _current(self, rows: DataFrame) -> DataFrame:
         best_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.precedence))

@@ -18,11 +18,12 @@ TINY_LIMITS = {
     limits.BROADCAST_ROWS.setting: 3,
     limits.RANGE_ROWS.setting: 7,
     limits.TASK_ROWS.setting: 40,
-    limits.SWEEP_ROWS.setting: 0,
     limits.CELL_ROWS.setting: 25,
     limits.BROADCAST_NEIGHBORS.setting: 0,
     limits.BROADCAST_NODES.setting: 20,
 }
+# The settings of production, which the test session turns off for speed.
+GENERATED_CODE = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 
 
 @contextmanager
@@ -47,7 +48,8 @@ def run_side_by_side(request, parameter: str, run: Callable) -> dict[Callable, F
     """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {value: pool.submit(run, value) for value in (test.callspec.params[parameter] for test in tests)}
+        values = dict.fromkeys(test.callspec.params[parameter] for test in tests)
+        return {value: pool.submit(run, value) for value in values}
 
 
 def names_for(values: np.ndarray) -> list[str]:

@@ -5,8 +5,10 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from foldwise import limits
 from foldwise.models.forest.classifier import RandomForest
+from foldwise.models.forest.cuts import Cuts, quantile_cuts
 from foldwise.models.forest.model import ForestModel
-from foldwise.models.forest.splits import Growth, SortedRows, new_leaves
+from foldwise.models.forest.splits import BinnedRows, Growth, new_leaves
+from foldwise.models.forest.stands import single_tree_waves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
 from foldwise.queries import models
 from tests import brute_force
@@ -32,7 +34,7 @@ def spark_ml_scores(spark, medium_dir) -> np.ndarray:
 
 
 def _coarse(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Features with so few distinct values that histograms lose nothing. A third of the rows are the same."""
+    """Features with few distinct values, and so many ties. A third of the rows are the same."""
     values, labels = two_classes(n, 4, seed)
     values = (3 * values).round()
     values[::3] = 1
@@ -51,6 +53,7 @@ def test_every_split_is_the_best_on_its_bootstrap_sample(spark, max_depth):
     candidate = RandomForest(max_depth, min_leaf=3, min_split=8, trees=3)
     growth, names = candidate.growth(4), names_for(values)
     nodes = frame(candidate.fit(make_rows(spark, values, labels), names).node_table()).set_index(["tree_no", "node_no"])
+    edges = quantile_cuts(make_rows(spark, values), names, candidate.bins)[0].edges
     assert nodes.index.is_unique
 
     def check(tree: int, number: int, weights: np.ndarray, depth: int) -> int:
@@ -64,7 +67,7 @@ def test_every_split_is_the_best_on_its_bootstrap_sample(spark, max_depth):
             return _impurity(weights, labels) - _impurity(weights * left, labels) - _impurity(weights * ~left, labels)
 
         drawn = growth.candidates(new_leaves(np.array([tree]), number), 4)[0]
-        best = max(gain(values[:, at] <= cut) for at in drawn for cut in np.unique(values[:, at]))
+        best = max(gain(values[:, at] <= cut) for at in drawn for cut in edges[at])
         if node.left_no == -1:
             assert depth == max_depth or node.n_samples < 8 or best < 1e-6
             return 1
@@ -92,18 +95,34 @@ def test_candidates_read_off_a_larger_forest_equal_their_own_forests(spark):
         np.testing.assert_allclose(shared.value[shared.key == no], alone.score, atol=1e-11)
 
 
-def test_the_forest_ignores_partitioning_and_waves(spark, configure):
-    values, labels = two_classes(300)
-    candidate = RandomForest(max_depth=10, trees=3)
-    configure(limits.TASK_ROWS.setting, 120)
+def test_cuts_lie_between_the_exact_quantiles_of_each_fit(spark, both_plans):
+    values = np.c_[np.r_[np.arange(1000.0) ** 2, 1, 2, 2, 5], np.r_[np.arange(1000) % 2, [np.nan] * 4]]
+    cuts = quantile_cuts(make_rows(spark, values, fit=np.int32([0] * 1000 + [3] * 4)), ["f0", "f1"], 8)
+    assert [np.bincount(line).tolist() for line in cuts[0].bins(values[:1000])] == [[125] * 8, [500] * 2]
+    np.testing.assert_allclose(cuts[3].edges, [[1.501, 3.503, *[np.inf] * 6], [np.inf] * 8])
 
-    def nodes(partitions: int):
+
+@pytest.mark.parametrize("max_depth", [5, 30])
+def test_the_forest_ignores_partitioning_task_size_and_waves(spark, configure, max_depth):
+    (values, labels), new = two_classes(500), two_classes(200, seed=1)[0]
+    candidate = RandomForest(max_depth, trees=3, max_features=2)
+
+    def grown(partitions: int):
         model = candidate.fit(make_rows(spark, values, labels, partitions), names_for(values))
-        return frame(model.node_table(), "tree_no", "node_no")
+        return frame(model.node_table(), "tree_no", "node_no"), frame(model.predict(make_rows(spark, new)), "row_id")
+
+    nodes, scored = grown(1)
+    configure(limits.TASK_ROWS.setting, 60)
+    configure(limits.BROADCAST_NODES.setting, 40)
+    other_nodes, other_scored = grown(5)
+    assert other_nodes.equals(nodes)
+    np.testing.assert_allclose(other_scored.score, scored.score, rtol=0, atol=1e-15)
+
 
-    first = nodes(1)
-    configure(limits.BROADCAST_NODES.setting, 2)
-    assert nodes(5).equals(first)
+def test_a_wave_of_deep_trees_has_a_bound_in_bytes(spark, configure):
+    configure(limits.WAVE_BYTES.setting, 100_000_000)
+    waves = single_tree_waves(spark, {0: 1_000_000}, [Growth(10, 30, 2), Growth(50, 3, 2)], row_bytes=24)
+    assert [len(wave) for wave in waves] == [4, 4, 52]
 
 
 @pytest.mark.usefixtures("both_growths")
@@ -134,8 +153,9 @@ def test_exposed_nodes_form_whole_trees_whose_weights_add_up(spark, odd_dir):
 
 def test_sweeping_and_walking_end_in_the_same_places_of_incomplete_trees():
     values, labels = two_classes(FEWEST_ROWS_TO_SWEEP, 4)
-    rows = SortedRows(np.arange(len(values)), np.c_[values, labels, np.ones(len(values))])
-    nodes = rows.grow(new_leaves(np.arange(6), 0), Growth(trees=6, max_depth=7, max_features=2))
+    cuts, growth = Cuts(np.tile([*np.linspace(-2, 2, 63), np.inf], (4, 1))), Growth(6, max_depth=7, max_features=2)
+    rows = BinnedRows(cuts, cuts.bins(values), labels.astype(float), np.ones(len(values)))
+    nodes = rows.grow(new_leaves(np.arange(6), 0), growth, growth.samples(np.arange(6), np.arange(len(values))))
     nodes["missing_left"] = nodes["node"] % 2
     trees = Trees(np.r_[nodes[(nodes["tree"] > 1) | (nodes["node"] != 4)], new_leaves(np.array([9]), 0)])
     values[::5, 0] = np.nan

@@ -99,3 +99,4 @@ def test_upserts_survive_snapshots_and_a_stopped_merge(spark, tmp_path, monkeypa
     assert dict(table.read().collect()) == {"a": 5, "b": 3, "c": 1}
     table.merge(batch(("c", 4)))
     assert dict(table.read().collect()) == {"a": 5, "b": 3, "c": 4}
+    assert table.expired() == [] and table.expired(1) == [f"{tmp_path}/{no:012d}-changes" for no in (1, 0)]
