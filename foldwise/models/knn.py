@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
 from foldwise.functions.values import TIE_DECIMALS, quoted
-from foldwise.models.base import MAY_ESTIMATE, SCORED_KEY, Candidate, FittedGrid, Model
+from foldwise.models.base import SCORED_KEY, Candidate, FittedGrid, Model
 from foldwise.operators.fits import other_columns, with_fit
-from foldwise.operators.neighbors.index import APPROXIMATE, EXACT, NeighborIndex, Summary
+from foldwise.operators.neighbors.index import NeighborIndex, Summary
 from foldwise.operators.neighbors.join import build_index
 from foldwise.operators.neighbors.kernel import EUCLIDEAN, MANHATTAN
 
@@ -70,9 +70,8 @@ class NeighborModel(Model):
 
         cases = "".join(f"WHEN {fit} THEN '{chosen.metric}' " for fit, chosen in votes.items())
         metric = f"CASE fit {cases} ELSE '{EUCLIDEAN}' END" if votes else EUCLIDEAN
-        reach = f"if({MAY_ESTIMATE}, {APPROXIMATE}, {EXACT})" if MAY_ESTIMATE in rows.columns else EXACT
         summary = Summary(other_columns(rows, self.features), "score double", vote)
-        scored = self.index.search(rows, summary, metric, reach=reach)
+        scored = self.index.search(rows, summary, metric)
         return scored.where("NOT isnan(score)").withColumn("prediction", F.expr("int(score > 0.5)"))
 
 

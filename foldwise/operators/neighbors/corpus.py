@@ -39,9 +39,7 @@ class Corpus:
     def _subset(self, chosen: np.ndarray) -> "Corpus":
         return Corpus(self.points[chosen], self.records[chosen])
 
-    def nearest(
-        self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray | None = None, reach: float = 1.0
-    ) -> np.ndarray:
+    def nearest(self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray | None = None) -> np.ndarray:
         """A line of k neighbours for each query, nearest first, of those within its ``radius`` if it has one."""
         radius = np.full(len(queries), np.inf) if radius is None else radius
         if len(self.points) < FEWEST_ROWS_TO_CUT or len(queries) < FEWEST_QUERIES_TO_CUT:
@@ -49,7 +47,7 @@ class Corpus:
         cells, leaf_of = CellMap.over(self.points, LEAF_ROWS)
         leaves = {leaf: self._subset(own) for leaf, own in arrays.groups(leaf_of)}
         steps = arrays.chunks(len(queries), QUERIES_PER_STEP)
-        return np.concatenate([self._search(cells, leaves, queries[at], k, metric, radius[at], reach) for at in steps])
+        return np.concatenate([self._search(cells, leaves, queries[at], k, metric, radius[at]) for at in steps])
 
     def _scan(self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The `closest` of all rows, for one run of queries after the other."""
@@ -60,16 +58,9 @@ class Corpus:
             yield closest(query[within], candidates.take(within), k)
 
     def _search(
-        self,
-        cells: CellMap,
-        leaves: dict[int, "Corpus"],
-        queries: np.ndarray,
-        k: int,
-        metric: str,
-        radius: np.ndarray,
-        reach: float,
+        self, cells: CellMap, leaves: dict[int, "Corpus"], queries: np.ndarray, k: int, metric: str, radius: np.ndarray
     ) -> np.ndarray:
-        """The same two steps as the partitioned search: a leaf near each query, then the others within reach."""
+        """The result of a full scan, from a leaf near each query and then the others within its k-th distance."""
         radius, owners, finds = radius.copy(), [np.zeros(0, int)], [self.records[:0]]
 
         def visit(visitors: np.ndarray, targets: np.ndarray) -> None:
@@ -83,7 +74,7 @@ class Corpus:
 
         home = cells.home_shards(0, queries, k, None)
         visit(np.arange(len(queries)), home)
-        visitors, targets = cells.shards_within(0, queries, reach * radius, metric, None)
+        visitors, targets = cells.shards_within(0, queries, radius, metric, None)
         is_new = targets != home[visitors]
         visit(visitors[is_new], targets[is_new])
         best = closest(np.concatenate(owners), np.concatenate(finds), k)

@@ -43,7 +43,6 @@ class Request(NamedTuple):
     fit: int
     metric: str
     needs: int | None
-    reach: float
     positions: np.ndarray
     points: np.ndarray
 
@@ -66,9 +65,9 @@ class SearchSpace:
 
     def requests(self, queries: pa.Table) -> Iterator[Request]:
         points = arrays.matrix(queries, self.features)
-        questions = queries.select(["fit", "_metric", "_needs", "_reach"]).to_pandas()
-        for (fit, metric, needs, reach), own in questions.groupby(list(questions)).indices.items():
-            yield Request(int(fit), METRICS[metric], None if needs < 0 else int(needs), reach, own, points[own])
+        questions = queries.select(["fit", "_metric", "_needs"]).to_pandas()
+        for (fit, metric, needs), own in questions.groupby(list(questions)).indices.items():
+            yield Request(int(fit), METRICS[metric], None if needs < 0 else int(needs), own, points[own])
 
     def nearest(self, queries: pa.Table, corpus_of: Callable[[int], Corpus | None]) -> np.ndarray:
         """Each query's neighbours in the corpus of its fit, within its ``_radius`` if the table has one."""
@@ -79,7 +78,7 @@ class SearchSpace:
             if corpus := corpus_of(request.fit):
                 usable = corpus if request.needs is None else corpus.having(request.needs)
                 asked, copy_of = arrays.distinct_lines(np.c_[request.points, radius[request.positions]])
-                answers = usable.nearest(asked[:, :-1].copy(), self.k, request.metric, asked[:, -1], request.reach)
+                answers = usable.nearest(asked[:, :-1].copy(), self.k, request.metric, asked[:, -1])
                 found[request.positions] = answers.take(copy_of, axis=0)
         return found
 
@@ -92,13 +91,14 @@ class NeighborIndex(ABC):
         self.fits = frozenset(fits)
 
     def search(
-        self, queries: DataFrame, summary: Summary, metric: str, *, needs: str = "-1", reach: float | str = EXACT
+        self, queries: DataFrame, summary: Summary, metric: str, *, needs: str = "-1", reach: float = EXACT
     ) -> DataFrame:
         """One row per query with the ``summary`` of its neighbours.
 
         ``metric`` is a name from `METRICS`, or SQL that gives one per query. ``needs`` is SQL for the position of
-        a feature that the neighbours must have. ``reach``, a number or SQL, skips the cells that lie beyond that
-        share of a query's k-th distance; below 1 the search is faster and may miss a few neighbours.
+        a feature that the neighbours must have. A query is not sent to the cells of a partitioned index that lie
+        beyond the share ``reach`` of its k-th distance; below 1 the search is faster and may miss a few neighbours.
+        Within a cell it is always exact, so no answer depends on the other queries.
         """
         name = f"'{metric}'" if metric in METRICS else metric
         cases = " ".join(f"WHEN '{known}' THEN {code}" for code, known in enumerate(METRICS))
@@ -106,12 +106,11 @@ class NeighborIndex(ABC):
             "*",
             f"CASE {name} {cases} ELSE raise_error(concat('unknown distance metric: ', {name})) END AS _metric",
             f"{needs} AS _needs",
-            f"double({reach}) AS _reach",
         )
-        return self._search(asked, summary)
+        return self._search(asked, summary, reach)
 
     @abstractmethod
-    def _search(self, queries: DataFrame, summary: Summary) -> DataFrame: ...
+    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame: ...
 
 
 class BroadcastIndex(NeighborIndex):
@@ -123,7 +122,7 @@ class BroadcastIndex(NeighborIndex):
         by_fit = {fit: space.corpus(rows.take(own)) for fit, own in arrays.groups(arrays.column(rows, "fit"))}
         self._corpora = broadcast_value(train.sparkSession, by_fit)
 
-    def _search(self, queries: DataFrame, summary: Summary) -> DataFrame:
+    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame:
         space, corpora = self.space, self._corpora
 
         def answer(batches):

@@ -24,6 +24,7 @@ from foldwise.runtime import broadcast_value, cores, map_batches, materialize, t
 
 # The map of cells is broadcast, so their number is bounded. Beyond it cells grow, and are stored in shards.
 MAX_CELLS = 1 << 15
+ROUTED_PER_STEP = 10_000
 
 
 def fills_one_cell(n_rows: int, cell_rows: int) -> bool:
@@ -64,7 +65,7 @@ class PartitionedIndex(NeighborIndex):
         cells = CellMap.of(tree, measured, shard_rows=2 * CELL_ROWS.of(spark))
         shard = f"{int_at(cells.first_shard, '_cell')} + pmod(hash(row_id), {int_at(cells.n_shards, '_cell')})"
         self._rows = located.withColumn("_shard", F.expr(shard)).drop("_cell")
-        self._cells = broadcast_value(spark, cells)
+        self._cells, self._n_shards = broadcast_value(spark, cells), int(cells.n_shards.sum())
         self._has_one_shard_per_fit = all(cells.n_shards[root] == 1 for root in tree.roots.values())
 
     def _grow_tree(self, train: DataFrame, sizes: Mapping[int, int]) -> CellTree:
@@ -89,18 +90,21 @@ class PartitionedIndex(NeighborIndex):
 
         return map_batches(rows, locate, arrays.extended_schema(rows, rows.columns, "_cell int"))
 
-    def _search(self, queries: DataFrame, summary: Summary) -> DataFrame:
+    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame:
         space, at_home = self.space, self._with_home(queries)
         if self._has_one_shard_per_fit:
             return self._visit(at_home, summary.table, summary.full_schema(queries))
-        near = materialize(self._search_home(at_home))
-        tasks = tasks_for(queries.sparkSession, near.count())
-        further = self._search_elsewhere(near).repartition(tasks, "_query")
+        near = materialize(self._search_home(at_home, reach).withColumn("_query", F.monotonically_increasing_id()))
+        unsettled = near.where("size(_elsewhere) > 0")
+        tasks = tasks_for(queries.sparkSession, unsettled.count())
+        further = self._search_elsewhere(unsettled).repartition(tasks, "_query")
         further = further.groupBy("_query").agg(F.collect_list("_found").alias("_more"))
         # The hint keeps both sides in their even partitions, where a broadcast would let them be merged.
         finds = (
-            near.repartition(tasks, "_query")
+            unsettled.drop("_elsewhere")
+            .repartition(tasks, "_query")
             .join(further.hint("merge"), "_query", "left")
+            .unionByName(near.where("size(_elsewhere) = 0").drop("_elsewhere"), allowMissingColumns=True)
             .withColumn("_found", F.expr("array_append(coalesce(_more, array()), _found)"))
             .drop("_more")
         )
@@ -112,7 +116,7 @@ class PartitionedIndex(NeighborIndex):
         return map_batches(finds, answer, summary.full_schema(queries))
 
     def _with_home(self, queries: DataFrame) -> DataFrame:
-        """The queries with a number ``_query`` and the ``_shard`` that they search first."""
+        """The queries with the ``_shard`` that they search first."""
         space, cells = self.space, self._cells
 
         def send_home(batches):
@@ -122,50 +126,50 @@ class PartitionedIndex(NeighborIndex):
                     shard[asked.positions] = cells.value.home_shards(asked.fit, asked.points, space.k, asked.needs)
                 yield from table.append_column("_shard", [shard]).to_batches()
 
-        routed = map_batches(queries, send_home, arrays.extended_schema(queries, queries.columns, "_shard int"))
-        return routed.withColumn("_query", F.monotonically_increasing_id())
+        return map_batches(queries, send_home, arrays.extended_schema(queries, queries.columns, "_shard int"))
 
-    def _search_home(self, queries: DataFrame) -> DataFrame:
-        """The queries with what they ``_found`` in their home shard, and the ``_radius`` that this proves."""
-
-        def with_radius(_: pa.Table, found: np.ndarray) -> dict:
-            last = found["distance"][:, -1]
-            return {"_found": _packed(found), "_radius": np.where(np.isnan(last), np.inf, last)}
+    def _search_home(self, queries: DataFrame, reach: float) -> DataFrame:
+        """The queries with what they ``_found`` at home, the ``_radius`` that this proves, and the shards
+        ``_elsewhere`` that lie within reach."""
+        space, cells = self.space, self._cells
 
-        report = Summary(queries.columns, "_found binary, _radius double", with_radius)
+        def with_radius(table: pa.Table, found: np.ndarray) -> dict:
+            last, home = found["distance"][:, -1], arrays.column(table, "_shard")
+            radius, trips = np.where(np.isnan(last), np.inf, last), []
+            for fit, metric, needs, positions, points in space.requests(table):
+                for step in arrays.chunks(len(positions), ROUTED_PER_STEP):
+                    own = positions[step]
+                    query, shard = cells.value.shards_within(fit, points[step], reach * radius[own], metric, needs)
+                    trips.append(np.stack([own[query], shard])[:, shard != home[own[query]]])
+            query, shard = np.concatenate(trips, axis=1)
+            ends = arrays.offsets(np.bincount(query, minlength=len(home)))
+            elsewhere = pa.ListArray.from_arrays(ends, shard[query.argsort()].astype(np.int32))
+            return {"_found": _packed(found), "_radius": radius, "_elsewhere": elsewhere}
+
+        report = Summary(queries.columns, "_found binary, _radius double, _elsewhere array<int>", with_radius)
         return self._visit(queries, report.table, report.full_schema(queries))
 
     def _search_elsewhere(self, near: DataFrame) -> DataFrame:
-        """What each ``_query`` has ``_found`` within its radius in every other shard that the radius touches."""
-        space, cells = self.space, self._cells
-        question = ["_query", "fit", "_metric", "_needs", "_reach", "_radius"]
-        queries = near.select(*question, *map(quoted, space.features), "_shard")
-
-        def send_out(batches):
-            for batch in batches:
-                radius, home = arrays.column(batch, "_radius"), arrays.column(batch, "_shard")
-                for fit, metric, needs, reach, positions, points in space.requests(batch):
-                    query, shard = cells.value.shards_within(fit, points, reach * radius[positions], metric, needs)
-                    is_new = shard != home[positions[query]]
-                    visitors = batch.drop_columns("_shard").take(positions[query[is_new]])
-                    yield visitors.append_column("_shard", pa.array(shard[is_new], pa.int32()))
+        """What each ``_query`` has ``_found`` within its radius in every other shard that it has to visit."""
+        question = ["_query", "fit", "_metric", "_needs", "_radius", *map(quoted, self.space.features)]
 
         def report(visitors: pa.Table, found: np.ndarray) -> pa.Table:
             finds = arrays.extended(visitors, ["_query"], {"_found": _packed(found)})
             return finds.filter(~np.isnan(found["distance"][:, 0]))
 
-        return self._visit(map_batches(queries, send_out, queries.schema), report, "_query bigint, _found binary")
+        visitors = near.selectExpr(*question, "explode(_elsewhere) AS _shard")
+        return self._visit(visitors, report, "_query bigint, _found binary")
 
     def _visit(self, visitors: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Search each visitor's ``_shard``. A shard with many visitors is copied to several tasks."""
         spark, space = visitors.sparkSession, self.space
-        visitors = materialize(visitors)
         counts = dict(visitors.groupBy("_shard").count().collect())
         per_task = min(TASK_ROWS.of(spark), 1 + sum(counts.values()) // (2 * cores(spark)))
-        tiles = {shard: (max(1, round(n_visitors / per_task)), 1) for shard, n_visitors in counts.items()}
+        tiles = {shard: (max(1, round(counts.get(shard, 0) / per_task)), 1) for shard in range(self._n_shards)}
+        salt = ", ".join(quoted(name) for name, kind in visitors.dtypes if "map<" not in kind)
 
         def search_shard(queries: pa.Table, rows: pa.Table) -> pa.Table:
             corpus = space.corpus(rows)
             return report(queries, space.nearest(queries, lambda fit: corpus))
 
-        return tiled_cogroup(visitors, self._rows, "_shard", tiles, ("_query", "row_id"), search_shard, schema)
+        return tiled_cogroup(visitors, self._rows, "_shard", tiles, (salt, "row_id"), search_shard, schema)
