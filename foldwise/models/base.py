@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 # The columns that identify a scored row of a cross-validation.
 SCORED_KEY = ("fit", "row_id", "label", "is_train")
 SCORED_KEY_SCHEMA = "fit int, row_id bigint, label int, is_train boolean"
-# An optional boolean column of rows to be predicted: where it is true, a close score will do.
-MAY_ESTIMATE = "may_estimate"
 
 
 class Model(ABC):
