@@ -9,7 +9,6 @@ The hinge loss is approached through a logistic loss that is shifted to the hing
 until the duality gap proves that the hinge objective is met closely enough.
 """
 
-import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,8 +25,6 @@ FIRST_SOFTNESS = 0.4
 SHARPENING = 0.35
 CELLS_PER_STEP = 1 << 16
 
-_log = logging.getLogger(__name__)
-
 
 class Problem(NamedTuple):
     """One model to fit. ``row_weight`` and ``target`` hold one value for label 0 and one for label 1."""
@@ -222,7 +219,5 @@ def minimize(blocks: Blocks, problems: list[Problem], n_features: int) -> tuple[
     for _ in range(MAX_PASSES):
         progress.advance(blocks)
         if progress.is_solved.all():
-            break
-    else:
-        _log.warning("%d models did not converge in %d passes", (~progress.is_solved).sum(), MAX_PASSES)
-    return progress.weights, progress.objective
+            return progress.weights, progress.objective
+    raise RuntimeError(f"{(~progress.is_solved).sum()} models did not converge in {MAX_PASSES} passes")

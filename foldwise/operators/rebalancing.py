@@ -102,15 +102,18 @@ class Oversampling(Transform):
 
     synthetic: DataFrame
 
-    is_costly = True
-
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows and the synthetic ones, which are flagged ``is_synthetic`` and have a negative ``row_id``."""
-        added = self.synthetic.selectExpr("*", "-synthetic_no AS row_id", "true AS is_synthetic")
+        """The rows and the synthetic ones, which are flagged ``is_synthetic`` and numbered below 0 and all real ids.
+
+        Only the synthetic rows are stored.
+        """
+        floor = rows.agg(F.expr("least(0, min(row_id))")).scalar()
+        added = self.synthetic.withColumn("row_id", floor - F.col("synthetic_no"))
         added = added.withColumn("is_train", F.lit(True)) if "is_train" in rows.columns else added
+        added = materialize(added).withColumn("is_synthetic", F.lit(True))
         return with_fit(rows).withColumn("is_synthetic", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
     def transform_training(self, rows: DataFrame) -> DataFrame:

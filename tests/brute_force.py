@@ -76,8 +76,8 @@ def hinge_objective(values: np.ndarray, labels: np.ndarray, c: float, theta: np.
     return c * balanced(labels) @ slack + theta[:-1] @ theta[:-1] / 2
 
 
-def hinge_lower_bound(values: np.ndarray, labels: np.ndarray, c: float) -> float:
-    """The dual objective after sequential minimal optimization, which no weights can undercut."""
+def hinge_solution(values: np.ndarray, labels: np.ndarray, c: float) -> tuple[np.ndarray, float]:
+    """By sequential minimal optimization: the weights, intercept last, and the dual objective, which none undercut."""
     signs, limit = 2 * labels - 1, c * balanced(labels)
     low, high = np.minimum(0, signs * limit), np.maximum(0, signs * limit)
     dual, weights = np.zeros(len(labels)), np.zeros(values.shape[1])
@@ -90,7 +90,19 @@ def hinge_lower_bound(values: np.ndarray, labels: np.ndarray, c: float) -> float
         step = min(high[up] - dual[up], dual[down] - low[down], (slope[up] - slope[down]) / max(along @ along, 1e-12))
         dual[[up, down]] += step, -step
         weights += step * along
-    return dual @ signs - weights @ weights / 2
+    return np.r_[weights, (slope[up] + slope[down]) / 2], dual @ signs - weights @ weights / 2
+
+
+def hinge_lower_bound(values: np.ndarray, labels: np.ndarray, c: float) -> float:
+    return hinge_solution(values, labels, c)[1]
+
+
+def impute_knn(train: np.ndarray, values: np.ndarray) -> np.ndarray:
+    filled = values.copy()
+    for row, feature in zip(*np.nonzero(np.isnan(values))):
+        donors = nearest(values[row], train, 5, "nan_euclidean", ~np.isnan(train[:, feature]))
+        filled[row, feature] = np.nanmean(train[donors or slice(None), feature])
+    return filled
 
 
 def shapley(worth: Callable[[frozenset], float], n_features: int) -> np.ndarray:

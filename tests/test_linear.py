@@ -3,6 +3,7 @@ import pytest
 
 from foldwise.layout import FEATURES
 from foldwise.models import stored
+from foldwise.models import newton
 from foldwise.models.calibration import platt_calibrate
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.queries import models, models_sql, sampling
@@ -117,3 +118,9 @@ def test_calibration_minimizes_the_loss_of_every_group(spark):
 def test_stored_models_may_take_several_passes(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(stored, "MODELS_PER_PASS", 2)
     assert_same(models.predict_linear(spark, odd_dir).toArrow(), run_sql(models_sql.PREDICT_LINEAR, odd_dir))
+
+
+def test_an_unfinished_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        Logistic().fit(make_rows(spark, *two_classes(50)), ["f0", "f1"])

@@ -7,12 +7,13 @@ from pyspark.ml.feature import Imputer
 
 from foldwise import limits
 from foldwise.layout import FEATURES
+from foldwise.operators import background
 from foldwise.operators.background import background_kmeans, background_sample
 from foldwise.operators.chain import prepare
 from foldwise.operators.imputation import impute_knn
 from foldwise.operators.iterative import ridge
-from foldwise.operators.iterative.forest import impute_iterative_forest
-from foldwise.operators.iterative.imputer import IterativeImputer
+from foldwise.operators.iterative.forest import ForestImputation
+from foldwise.operators.iterative.forest_imputer import unpack_nodes
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.rebalancing import smote, synthetic_rows
 from foldwise.operators.scaling import impute_median, impute_median_and_standardize, standardize
@@ -69,7 +70,7 @@ def test_ridge_imputation_of_odd_screenings(spark, odd_dir):
 @pytest.mark.usefixtures("both_plans")
 def test_forest_imputation_recovers_hidden_values_of_new_rows(spark):
     (_, observed), (truth, new) = _related_with_gaps(300), _related_with_gaps(200, seed=1)
-    imputer = impute_iterative_forest(make_rows(spark, observed), names_for(new), trees=2, max_depth=3, max_sweeps=2)
+    imputer = ForestImputation(trees=2, max_depth=3, max_sweeps=2)(make_rows(spark, observed), names_for(new))
     filled = frame(imputer.transform(make_rows(spark, new)), "row_id")[names_for(new)].to_numpy()
     gaps = np.isnan(new)
     np.testing.assert_array_equal(filled[~gaps], new[~gaps])
@@ -77,12 +78,19 @@ def test_forest_imputation_recovers_hidden_values_of_new_rows(spark):
     assert ((filled >= np.nanmin(observed, axis=0)) & (filled <= np.nanmax(observed, axis=0)))[gaps].all()
 
 
-def test_forest_imputation_is_the_same_with_a_job_per_visit(spark, configure):
-    observed, fit = _related_with_gaps(150)[1], np.int32([0] * 100 + [2] * 50)
-    imputer = partial(impute_iterative_forest, trees=3, max_sweeps=2)
-    in_tasks = _prepared(spark, observed, imputer, fit=fit)
-    configure(limits.SWEEP_ROWS.setting, 0)
-    np.testing.assert_allclose(_prepared(spark, observed, imputer, fit=fit), in_tasks)
+def test_full_trees_fill_test_rows_alike_while_growing_and_afterwards_under_any_limits(spark, configure):
+    observed, imputation = _related_with_gaps(260)[1], ForestImputation(trees=2, max_sweeps=1)
+    columns = {"fit": np.int32([0] * 200 + [2] * 60), "is_train": np.arange(260) % 5 > 0}
+    rows, names = make_rows(spark, observed, **columns), names_for(observed)
+    imputer, filled = imputation.fit_transform(rows, names)
+    assert max(unpack_nodes(step.nodes)["node"].max() for step in imputer.steps.collect() if step.nodes) > 2**11
+    assert_same(imputation(rows.where("is_train"), names).transform(rows).toArrow(), filled.toArrow(), tolerance=0)
+
+    configure(limits.TASK_ROWS.setting, 90)
+    configure(limits.BROADCAST_NODES.setting, 100)
+    partitioned, refilled = imputation.fit_transform(rows, names)
+    assert_same(refilled.toArrow(), filled.toArrow(), tolerance=0)
+    assert_same(partitioned.transform(rows).toArrow(), filled.toArrow(), tolerance=1e-12)
 
 
 def test_forest_imputation_of_the_cohort_keeps_insulin_tied_to_glucose(spark, medium_dir):
@@ -93,12 +101,12 @@ def test_forest_imputation_of_the_cohort_keeps_insulin_tied_to_glucose(spark, me
     assert among_filled > 0.5 * observed.insulin.corr(observed.glucose) > 0
 
 
-@pytest.mark.parametrize("fit_imputer", [impute_iterative_ridge, partial(impute_iterative_forest, max_sweeps=1)])
+@pytest.mark.parametrize("fit_imputer", [impute_iterative_ridge, ForestImputation(max_sweeps=1)])
 def test_a_stored_imputer_fills_as_the_fitted_one(spark, tmp_path, fit_imputer):
     observed, new = _related_with_gaps(80)[1], make_rows(spark, _related_with_gaps(30, seed=1)[1])
     fitted = fit_imputer(make_rows(spark, observed), names_for(observed))
     fitted.to_table(spark).write.parquet(str(tmp_path / "imputer"))
-    restored = IterativeImputer.from_table(spark.read.parquet(str(tmp_path / "imputer")))
+    restored = type(fitted).from_table(spark.read.parquet(str(tmp_path / "imputer")))
     assert_same(restored.transform(new).toArrow(), fitted.transform(new).toArrow(), tolerance=0)
 
 
@@ -145,6 +153,28 @@ def test_oversampling_balances_training_rows_only_and_ignores_partitioning(spark
     assert chains[0].transform(make_rows(spark, values, labels)).count() == 90
 
 
+def test_synthetic_ids_lie_below_negative_real_ones(spark):
+    values, labels = two_classes(90)
+    rows = make_rows(spark, values, labels, row_id=np.arange(90) - 45)
+    balanced = frame(prepare(rows, names_for(values), smote).rows)
+    assert balanced.row_id.is_unique and balanced.row_id[balanced.is_synthetic].max() == -46
+
+
+def test_the_whole_chain_agrees_with_a_plain_one_that_has_other_draws(spark, medium_dir):
+    cohort, train = brute_force.cleaned_table(medium_dir, "cohort", labeled=True)
+    filled, labels = brute_force.impute_knn(train, train), cohort.outcome.to_numpy(int)
+    minority, made, random = filled[labels == 1], [], np.random.default_rng(0)
+    for base in random.integers(len(minority), size=len(labels) - 2 * len(minority)):
+        near = brute_force.nearest(minority[base], minority, 5, usable=np.arange(len(minority)) != base)
+        made.append(minority[base] + random.random() * (minority[random.choice(near)] - minority[base]))
+    fitted, votes = np.r_[filled, made], np.r_[labels, np.ones(len(made))]
+    scale = brute_force.median_scaler(fitted)
+    referrals = scale(brute_force.impute_knn(train, brute_force.cleaned_table(medium_dir, "referrals")[1]))
+    expected = np.array([brute_force.vote(row, scale(fitted), votes, 15) for row in referrals])
+    differences = frame(neighbors.smote_knn_chain(spark, medium_dir), "referral_id").score - expected
+    assert differences.abs().mean() <= 0.1 and abs(differences.mean()) <= 0.05
+
+
 def test_equal_referrals_get_equal_scores_from_the_whole_chain(spark, odd_dir):
     scores = frame(neighbors.smote_knn_chain(spark, odd_dir), "referral_id")
     assert len(scores) == 30 and scores.score[::3].nunique() == 1 and scores.score.between(0, 1).all()
@@ -158,6 +188,20 @@ def test_background_sample_is_repeatable_and_takes_all_of_a_small_fit(spark):
     assert first.draw_no.tolist() == [*range(1, 101), *range(1, 8)] and 30 <= (first.row_id < 500).sum() <= 70
 
 
+def test_a_large_sample_continues_the_small_one(spark):
+    rows = make_rows(spark, np.zeros((3_000, 1)))
+    small, large = (frame(background_sample(rows, n), "draw_no") for n in (100, 1_500))
+    assert large[:100].equals(small) and large.draw_no.tolist() == list(range(1, 1_501))
+
+
+def test_losing_a_cluster_every_time_is_an_error(spark, monkeypatch):
+    kmeans = background.KMeans
+    monkeypatch.setattr(background, "KMEANS_ATTEMPTS", 1)
+    monkeypatch.setattr(background, "KMeans", lambda k, **settings: kmeans(k=k - 1, **settings))
+    with pytest.raises(RuntimeError, match="only 2 of 3 clusters"):
+        background_kmeans(make_rows(spark, two_classes(20)[0]), ["f0"], k=3)
+
+
 def test_cluster_centres_are_weighted_and_take_observed_values(spark):
     random = np.random.default_rng(0)
     blobs = np.repeat([[0, 0], [0, 30], [30, 0], [90, 90]], [200, 100, 60, 2], axis=0)
