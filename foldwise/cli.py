@@ -1,15 +1,19 @@
 """The command line: one subcommand per job, each with an input path and an output folder."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.layout import EXPORTS, SCREENINGS, ZERO_IS_MISSING, Layout
 from foldwise.operators.cleaning import numeric_columns
+from foldwise.operators.splits import FoldDesign
 from foldwise.plans import comparison, evaluation, preparation, studies
+from foldwise.plans.search import REFIT_METRICS, Metric, Scorer
 from foldwise.runtime import SHUFFLE_SETTING, cores, is_single_machine, session_builder
 from foldwise.sources import schemas
 from foldwise.sources.reports import write_table
@@ -20,9 +24,9 @@ from foldwise.streaming.inbox import read_inbox
 Runner = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
-def _compare_imputers(table: DataFrame, layout: Layout, output: str) -> DataFrame:
+def _compare_imputers(table: DataFrame, layout: Layout, output: str, design: FoldDesign = FoldDesign()) -> DataFrame:
     """Compare four imputers by the cross-validated ROC AUC of a logistic regression behind each."""
-    return write_table(comparison.compare_imputers(table, layout), output, "imputers")
+    return write_table(comparison.compare_imputers(table, layout, design=design), output, "imputers")
 
 
 TABLE_JOBS = {
@@ -69,7 +73,12 @@ def _labelled_table(spark: SparkSession, path: str, options: argparse.Namespace)
 
 
 def _run_table_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return job(*_labelled_table(spark, options.input, options), options.output)
+    given = vars(options)
+    settings = {name: given[name] for name in ("refit", "background", "probes") if name in given}
+    if design := inspect.signature(job).parameters.get("design"):
+        changes = {name: given[name] for name in ("outer", "inner", "seed") if name in given}
+        settings["design"] = replace(design.default, **changes)
+    return job(*_labelled_table(spark, options.input, options), options.output, **settings)
 
 
 def _run_log_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,6 +111,32 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--zero-is-missing", nargs="*", help=zero_help)
 
 
+def _metric(text: str) -> Metric:
+    name, is_own, aggregate = text.partition("=")
+    return Scorer(name.strip(), aggregate) if is_own else name
+
+
+def _add_study_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """An option for each setting that the job has, with the job's own default."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+
+    def add(flag: str, default: object, meaning: str, **details) -> None:
+        parser.add_argument(flag, default=default, help=f"{meaning} (default: %(default)s)", **details)
+
+    if design := defaults.get("design"):
+        add("--seed", design.seed, "the seed of the holdout and the folds", type=int)
+        add("--outer-folds", design.outer, "the folds that models are tested on", type=int, dest="outer")
+        if design.inner:
+            add("--inner-folds", design.inner, "the folds that candidates are chosen on", type=int, dest="inner")
+    if "refit" in defaults:
+        metrics = f"{', '.join(REFIT_METRICS)}, or NAME=SQL with an aggregate over label, prediction and score"
+        add("--refit", defaults["refit"], f"what the winner is best at: {metrics}", type=_metric)
+    if "background" in defaults:
+        add("--background", defaults["background"], "what stands for the training rows", choices=studies.BACKGROUNDS)
+    if "probes" in defaults:
+        add("--probes", defaults["probes"], "scores per row for a neighbour model's Shapley values", type=int)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldwise", description="Profile, model and explain labelled tables.")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
@@ -117,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
         add(name, job, partial(_run_stream, job, schema, **settings), "the folder in which Parquet files arrive")
 
     for name, job in TABLE_JOBS.items():
-        _add_layout_options(add(name, job, partial(_run_table_job, job), "a labelled table, as Parquet or *.csv"))
+        command = add(name, job, partial(_run_table_job, job), "a labelled table, as Parquet or *.csv")
+        _add_layout_options(command)
+        _add_study_options(command, job)
     add("clean_export", preparation.clean_export, _clean_export, "a Parquet table of export lines")
     for name, job in LOG_JOBS.items():
         command = add(name, job, partial(_run_log_job, job), "the logged out-of-fold scores")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.explain.dispatch import explain
+from foldwise.explain.dispatch import NEIGHBOR_PROBES, explain
 from foldwise.explain.importance import shap_importance, shap_summary
 from foldwise.layout import Layout
 from foldwise.models.base import Candidate
@@ -16,7 +16,7 @@ from foldwise.operators.chain import Step
 from foldwise.operators.cleaning import labeled_rows, with_table_names
 from foldwise.operators.curves import pr_areas, pr_curve
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative.forest import impute_iterative_forest
+from foldwise.operators.iterative.forest import ForestImputation
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.metrics import CELLS, METRICS, ScoreCounts, fold_summary
 from foldwise.operators.rebalancing import smote
@@ -25,7 +25,7 @@ from foldwise.operators.splits import FoldDesign
 from foldwise.operators.summaries import stack_named
 from foldwise.plans import grids
 from foldwise.plans.evaluation import comparison_table, curve_tables
-from foldwise.plans.search import Folds, NestedSearch, cross_validate, nested_cv
+from foldwise.plans.search import Folds, Metric, NestedSearch, cross_validate, nested_cv
 from foldwise.runtime import concurrently, materialize
 from foldwise.sources.reports import write_report
 
@@ -63,7 +63,7 @@ IMPUTERS = {
     "impute_median": impute_median,
     "impute_knn": impute_knn,
     "impute_iterative_ridge": impute_iterative_ridge,
-    "impute_iterative_forest": impute_iterative_forest,
+    "impute_iterative_forest": ForestImputation(),
 }
 
 
@@ -73,17 +73,18 @@ def tune_families(
     design: FoldDesign,
     imputer: Step,
     families: Mapping[str, Family],
+    refit: Metric,
     *,
     train_scores: bool = False,
 ) -> dict[str, NestedSearch]:
-    """Tune every family on recall, side by side. They share the folds and any preprocessing they have in common."""
+    """Tune the families side by side. They share the folds and any preprocessing they have in common."""
     spark = table.sparkSession
     imputed = Folds.of(labeled_rows(table, layout), layout.features, design).prepare(imputer)
 
     def tune_all_with(steps: tuple[Step, ...]) -> dict[str, NestedSearch]:
         folds = imputed.prepare(*steps)
         names = [name for name, family in families.items() if family.steps == steps]
-        jobs = [partial(nested_cv, folds, families[name].grid, "recall", train_scores=train_scores) for name in names]
+        jobs = [partial(nested_cv, folds, families[name].grid, refit, train_scores=train_scores) for name in names]
         return dict(zip(names, concurrently(spark, jobs)))
 
     chains = dict.fromkeys(family.steps for family in families.values())
@@ -101,10 +102,10 @@ def _winners(search: NestedSearch) -> DataFrame:
     return search.winner_table().select("fold", "candidate_no", "params", *(f"{name}_mean" for name in METRICS))
 
 
-def _test_fold_attributions(search: NestedSearch) -> DataFrame:
+def _test_fold_attributions(search: NestedSearch, probes: int) -> DataFrame:
     """Each test fold explained by its own model, with the fold itself as the background, and features ranked."""
     test = search.folds.outer_test
-    return shap_summary(materialize(search.folds.design.with_fold(explain(search.refit(), test, test))))
+    return shap_summary(materialize(search.folds.design.with_fold(explain(search.refit(), test, test, probes))))
 
 
 def compare_models(
@@ -113,18 +114,21 @@ def compare_models(
     output: str,
     families: Mapping[str, Family] = MAIN_FAMILIES,
     design: FoldDesign = NESTED,
+    refit: Metric = "recall",
+    probes: int = NEIGHBOR_PROBES,
 ) -> DataFrame:
     """Tune, compare and explain classifier families under nested cross-validation, imputing from neighbours.
 
     Returns the mean and std over outer folds per ``model``, ``split`` and ``metric``. Also writes the winners,
     out-of-fold scores, curves, confusion percentages, Shapley values and the comparison with display names.
     """
-    searches = tune_families(table, layout, design, impute_knn, families, train_scores=True)
+    searches = tune_families(table, layout, design, impute_knn, families, refit, train_scores=True)
     scores = _stacked(searches, lambda search: search.out_of_fold)
     metrics = _stacked(searches, lambda search: search.metrics)
     test_metrics = metrics.where("split = 'test'").drop("split")
+    attributions = partial(_test_fold_attributions, probes=probes)
     tables = {
-        "shapley_values": lambda: with_table_names(_stacked(searches, _test_fold_attributions), layout),
+        "shapley_values": lambda: with_table_names(_stacked(searches, attributions), layout),
         "winners": partial(_stacked, searches, _winners),
         "summary": fold_summary(metrics, ["model", "split"]).drop("n_folds"),
         "out_of_fold_scores": with_table_names(scores, layout),
@@ -140,13 +144,14 @@ def compare_models_median(
     output: str,
     families: Mapping[str, Family] = LIGHT_FAMILIES,
     design: FoldDesign = NESTED,
+    refit: Metric = "recall",
 ) -> DataFrame:
     """The lighter comparison: median imputation and no oversampling or explanations.
 
     Returns each model's and fold's winner with its inner recall, test counts and ROC AUC. Also writes the
     winners' five inner means, and the five metrics on outer train and test rows.
     """
-    searches = tune_families(table, layout, design, impute_median, families, train_scores=True)
+    searches = tune_families(table, layout, design, impute_median, families, refit, train_scores=True)
     metrics = _stacked(searches, lambda search: search.metrics)
     winners = materialize(_stacked(searches, _winners))
     folds = metrics.where("split = 'test'").join(F.broadcast(winners), ["model", "fold"], "left")
@@ -164,13 +169,15 @@ def explain_fold_models(
     output: str,
     families: Mapping[str, Family] = MAIN_FAMILIES,
     design: FoldDesign = NESTED,
+    refit: Metric = "recall",
+    probes: int = NEIGHBOR_PROBES,
 ) -> DataFrame:
     """Tune the families and explain every test fold with the explainer that suits its model.
 
     Returns the stacked Shapley values with each model's ``feature_rank``. Also writes the mean sizes per feature.
     """
-    searches = tune_families(table, layout, design, impute_knn, families)
-    attributions = _stacked(searches, _test_fold_attributions)
+    searches = tune_families(table, layout, design, impute_knn, families, refit)
+    attributions = _stacked(searches, partial(_test_fold_attributions, probes=probes))
     columns = ["model", "row_id", "feature", "fold", "value", "phi", "base_value", "feature_rank"]
     tables = {
         "shapley_values": with_table_names(attributions.select(*columns), layout),
@@ -185,12 +192,13 @@ def pr_curve_study(
     output: str,
     families: Mapping[str, Family] = PRECISION_RECALL_FAMILIES,
     design: FoldDesign = FoldDesign(outer=5, inner=3, shuffle_inner=False),
+    refit: Metric = "recall",
 ) -> DataFrame:
     """Compare tuned families by their precision-recall curves.
 
     Returns the trapezoid area per model and fold, and writes each model's curves as a table of its own.
     """
-    searches = tune_families(table, layout, design, impute_median, families)
+    searches = tune_families(table, layout, design, impute_median, families, refit)
     scores = ScoreCounts.stored(_stacked(searches, lambda search: search.out_of_fold), ["model", "fold"])
     curves = pr_curve(scores)
     tables = {

@@ -4,7 +4,7 @@ Every training set of a design is a ``fit``. Preprocessing is learned once per f
 and each Spark job serves all fits, so the number of jobs does not grow with the folds or the grid.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
@@ -17,12 +17,37 @@ from foldwise.models.calibration import platt_model
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.operators.chain import Prepared, Step
 from foldwise.operators.fits import per_fit
-from foldwise.operators.metrics import METRICS, binary_metrics, confusion_counts, with_best_fold, with_rates
+from foldwise.operators.metrics import METRICS, RATES, binary_metrics, confusion_counts, with_best_fold, with_rates
 from foldwise.operators.selection import candidate_means, leaderboard
 from foldwise.operators.splits import HOLDOUT_FOLD, FoldDesign
 from foldwise.operators.summaries import summary_wide
 from foldwise.runtime import materialize, materialize_spread
 
+CALIBRATION_FOLDS = 5
+REFIT_METRICS = (*RATES, "roc_auc")
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A metric of your own, of which more is better: an SQL aggregate over ``label``, ``prediction`` and ``score``.
+
+    The score is the decision value, which is the margin of a linear model and the probability of any other.
+    """
+
+    name: str
+    aggregate: str
+
+    def __post_init__(self):
+        if not self.name.isidentifier():
+            raise ValueError(f"a scorer needs a plain name, not {self.name!r}")
+
+    def __str__(self) -> str:
+        return self.name
+
+
+# One of `REFIT_METRICS`, or a metric of your own.
+Metric = str | Scorer
+
 
 @dataclass(frozen=True)
 class Folds:
@@ -31,10 +56,11 @@ class Folds:
     design: FoldDesign
     assigned: DataFrame
     prepared: Prepared
+    steps: tuple[Step, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], design: FoldDesign) -> "Folds":
-        return cls._from_assigned(design.assign(rows), features, design)
+        return cls._from_assigned(design.assign(rows), rows.count(), features, design)
 
     @classmethod
     def with_holdout(cls, train: DataFrame, test: DataFrame, features: Sequence[str], inner: int = 5) -> "Folds":
@@ -42,16 +68,24 @@ class Folds:
         design = FoldDesign(outer=0, inner=inner, test_size=0)
         held_out = test.withColumn("fold", F.lit(HOLDOUT_FOLD))
         assigned = design.assign(train).unionByName(held_out, allowMissingColumns=True)
-        return cls._from_assigned(assigned, features, design)
+        return cls._from_assigned(assigned, train.count() + test.count(), features, design)
 
     @classmethod
-    def _from_assigned(cls, assigned: DataFrame, features: Sequence[str], design: FoldDesign) -> "Folds":
-        stored = materialize_spread(assigned, fan_out=len(design.test_folds) * max(1, design.inner))
+    def _from_assigned(cls, assigned: DataFrame, n_rows: int, features: Sequence[str], design: FoldDesign) -> "Folds":
+        stored = materialize_spread(assigned, len(design.test_folds) * max(1, design.inner), n_rows)
         return cls(design, stored, Prepared(design.expand(stored), tuple(features)))
 
     def prepare(self, *steps: Step) -> "Folds":
         """Learn further preprocessing from each fit's training rows, and apply it to all of the fit's rows."""
-        return replace(self, prepared=self.prepared.then(*steps))
+        return replace(self, prepared=self.prepared.then(*steps), steps=(*self.steps, *steps))
+
+    def with_inner(self, inner: int) -> "Folds":
+        """The same outer folds and preprocessing with another number of inner folds."""
+        rows, features = self.assigned.drop("inner_folds"), self.prepared.features
+        if self.design.test_size == 0:
+            train, test = (rows.where(f"fold {sign} {HOLDOUT_FOLD}").drop("fold") for sign in ("!=", "="))
+            return self.with_holdout(train, test, features, inner).prepare(*self.steps)
+        return self.of(rows.drop("fold"), features, replace(self.design, inner=inner)).prepare(*self.steps)
 
     def fit_grid(self, grid: Sequence[Candidate]) -> FittedGrid:
         """Fit every candidate on every fit. The candidates must be of one family."""
@@ -113,26 +147,51 @@ def grid_search(folds: Folds, grid: Sequence[Candidate]) -> DataFrame:
     return candidate_table(means.sparkSession, grid).join(F.broadcast(means), "candidate_no", "left")
 
 
-def _inner_means(scored: DataFrame, design: FoldDesign, metrics: Sequence[str]) -> DataFrame:
+def _inner_means(scored: DataFrame, design: FoldDesign, metrics: Sequence[Metric]) -> DataFrame:
     """Per ``fold`` and ``candidate_no``, the inner means and deviations. Only ROC AUC needs the scores sorted."""
     trial = ["fold", "inner_fold", "candidate_no"]
     inner = design.with_fold_numbers(scored).where("inner_fold > 0")
     trials = binary_metrics(inner, trial) if "roc_auc" in metrics else with_rates(confusion_counts(inner, trial))
-    return candidate_means(trials, ["fold"], metrics)
-
-
-def _refit_predictions(decided: DataFrame, design: FoldDesign, family: Candidate) -> DataFrame:
+    if own := [metric for metric in metrics if isinstance(metric, Scorer)]:
+        figures = inner.groupBy(*trial).agg(*(F.expr(scorer.aggregate).alias(scorer.name) for scorer in own))
+        trials = trials.drop(*map(str, own)).join(figures, trial)
+    return candidate_means(trials, ["fold"], list(map(str, metrics)))
+
+
+def _inner_winners(design: FoldDesign, winners: Mapping[int, int]) -> dict[int, int]:
+    """For each inner fit, the winner of its fold."""
+    return {design.refit_no(fold) + 1 + inner: no for fold, no in winners.items() for inner in range(design.inner)}
+
+
+def _calibration_margins(
+    folds: Folds, grid: Sequence[Candidate], winners: Mapping[int, int], decided: DataFrame
+) -> DataFrame:
+    """Each ``fold``'s winner's out-of-fold ``margin`` of its training rows. A search on as many folds has them."""
+    if folds.design.inner == CALIBRATION_FOLDS:
+        return folds.design.with_fold_numbers(decided).where("inner_fold > 0").withColumnRenamed("score", "margin")
+    folds = folds.with_inner(CALIBRATION_FOLDS)
+    chosen = sorted(set(winners.values()))
+    by_fit = _inner_winners(folds.design, {fold: chosen.index(no) for fold, no in winners.items()})
+    model = folds.fit_grid([grid[no] for no in chosen]).choose(by_fit)
+    left_out = folds.prepared.real.where(F.col("fit").isin(list(by_fit)) & ~F.col("is_train"))
+    return folds.design.with_fold_numbers(model.predict(left_out))
+
+
+def _refit_predictions(
+    folds: Folds, grid: Sequence[Candidate], winners: Mapping[int, int], decided: DataFrame
+) -> DataFrame:
     """Turn the winners' decision values into probabilities, and keep those of the refits.
 
-    A support vector machine is calibrated on the margins of its inner test folds, which lie within the outer
-    training set. It still predicts by the margin's sign.
+    A support vector machine is calibrated on five-fold out-of-fold margins within the outer training set, whatever
+    folds the search uses. It still predicts by the margin's sign.
     """
+    design, family = folds.design, grid[0]
     scored = design.refits(decided)
     if isinstance(family, (Logistic, LinearSvm)):
         log_odds = "margin"
         if isinstance(family, LinearSvm):
-            inner = design.with_fold_numbers(decided).where("inner_fold > 0")
-            margins = inner.selectExpr(f"fold * {design.refit_no(1)} AS fit", "score AS margin", "label")
+            inner = _calibration_margins(folds, grid, winners, decided)
+            margins = inner.selectExpr(f"fold * {design.refit_no(1)} AS fit", "margin", "label")
             log_odds = f"coalesce({platt_model(margins).margin}, margin)"
         scored = scored.withColumnRenamed("score", "margin").withColumn("score", F.expr(sigmoid(log_odds)))
     return design.with_fold(scored).withColumn("split", F.expr("if(is_train, 'train', 'test')")).drop("is_train")
@@ -160,10 +219,10 @@ class NestedSearch:
         chosen = self.winners if folds is None else folds
         return self.fitted.choose({self.folds.design.refit_no(fold): self.winners[fold] for fold in chosen})
 
-    def leaderboard(self, metric: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    def leaderboard(self, metric: Metric, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """Each fold's candidates with their inner means of ``metrics``, placed by ``metric``."""
-        means = _inner_means(self.all_decisions, self.folds.design, metrics)
-        return with_params(leaderboard(means, ["fold"], metric, len(self.grid)), self.grid)
+        means = _inner_means(self.all_decisions, self.folds.design, list(dict.fromkeys([*metrics, metric])))
+        return with_params(leaderboard(means, ["fold"], str(metric), len(self.grid)), self.grid)
 
     def winner_table(self) -> DataFrame:
         """Each fold's winning parameters with their five inner means."""
@@ -186,7 +245,7 @@ class NestedSearch:
 
 
 def nested_cv(
-    folds: Folds, grid: Sequence[Candidate], refit: str = "recall", *, train_scores: bool = False
+    folds: Folds, grid: Sequence[Candidate], refit: Metric = "recall", *, train_scores: bool = False
 ) -> NestedSearch:
     """Tune on the inner folds of every outer training set, and score each test fold with its refitted winner:
     the candidate with the highest inner mean of the ``refit`` metric, the first on ties.
@@ -197,23 +256,23 @@ def nested_cv(
     design = folds.design
     if not design.inner:
         raise ValueError("a nested cross-validation needs inner folds")
-    if refit not in METRICS:
-        raise ValueError(f"refit must be one of {METRICS}, not {refit!r}")
+    if refit not in REFIT_METRICS and not isinstance(refit, Scorer):
+        raise ValueError(f"refit must be a scorer or one of {REFIT_METRICS}, not {refit!r}")
     fitted = folds.fit_grid(grid)
     is_scored = f"NOT is_train OR fit % {design.refit_no(1)} = 0" if train_scores else "NOT is_train"
     decisions = _per_candidate(materialize(fitted.decisions(folds.prepared.real.where(is_scored))), fitted.threshold)
 
-    best = leaderboard(_inner_means(decisions, design, [refit]), ["fold"], refit, n=1)
+    best = leaderboard(_inner_means(decisions, design, [refit]), ["fold"], str(refit), n=1)
     winners = dict.fromkeys(design.test_folds, 0) | dict(best.select("fold", "candidate_no").collect())
-    by_fit = {design.refit_no(fold) + inner: no for fold, no in winners.items() for inner in range(design.inner + 1)}
+    by_fit = _inner_winners(design, winners) | {design.refit_no(fold): no for fold, no in winners.items()}
     decided = materialize(decisions.where(f"candidate_no = {per_fit(by_fit)}"))
 
-    predictions = _refit_predictions(decided, design, grid[0])
+    predictions = _refit_predictions(folds, grid, winners, decided)
     metrics = materialize(binary_metrics(predictions, ["fold", "split", "candidate_no"]))
     return NestedSearch(folds, tuple(grid), fitted, decisions, winners, decided, predictions, metrics)
 
 
-def holdout_evaluate(folds: Folds, grid: Sequence[Candidate], refit: str) -> DataFrame:
+def holdout_evaluate(folds: Folds, grid: Sequence[Candidate], refit: Metric) -> DataFrame:
     """One row: the winner on the training rows with its inner ``<refit>_mean``, and its metrics on the holdout."""
     search = nested_cv(folds, grid, refit)
     is_holdout = f"fold = {HOLDOUT_FOLD}"

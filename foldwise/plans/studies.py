@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.explain.agnostic import FEWEST_PROBES, kernel_shap
-from foldwise.explain.dispatch import explain
+from foldwise.explain.agnostic import kernel_shap
+from foldwise.explain.dispatch import NEIGHBOR_PROBES, explain
 from foldwise.explain.importance import coef_importance, impurity_importance, shap_importance, shap_summary, with_ranks
 from foldwise.explain.permutation import permutation_importance
 from foldwise.explain.tree import tree_shap
@@ -30,7 +30,7 @@ from foldwise.operators.scaling import impute_median, impute_median_and_standard
 from foldwise.operators.splits import HOLDOUT_FOLD, FoldDesign
 from foldwise.operators.summaries import summary_wide
 from foldwise.plans import grids
-from foldwise.plans.search import Folds, NestedSearch, nested_cv, with_params
+from foldwise.plans.search import Folds, Metric, NestedSearch, nested_cv, with_params
 from foldwise.runtime import materialize
 from foldwise.sources.reports import Output, write_report
 from foldwise.sources.tables import small_table
@@ -43,8 +43,9 @@ NESTED_WITH_HOLDOUT = FoldDesign(outer=5, inner=5, test_size=0.2)
 OVERSAMPLING_CHAIN = (impute_median, smote, standardize)
 # What stands in for a fold's training rows; each stand-in counts as its ``n_rows``.
 BACKGROUNDS = {
-    "kmeans": lambda rows, features: background_kmeans(rows, features, k=30),
+    "kmeans": lambda rows, features: background_kmeans(rows, features, k=30).withColumnRenamed("cluster_no", "row_id"),
     "sample": lambda rows, features: background_sample(rows, n=100).withColumn("n_rows", F.lit(1)),
+    "all": lambda rows, features: rows.withColumn("n_rows", F.lit(1)),
 }
 
 _IS_HOLDOUT = f"fold = {HOLDOUT_FOLD}"
@@ -97,13 +98,18 @@ def _linear_tables(search: NestedSearch) -> dict[str, Output]:
 
 
 def logistic_study(
-    table: DataFrame, layout: Layout, output: str, grid: Grid = grids.WIDE_LOGISTIC, design: FoldDesign = NESTED
+    table: DataFrame,
+    layout: Layout,
+    output: str,
+    grid: Grid = grids.WIDE_LOGISTIC,
+    design: FoldDesign = NESTED,
+    refit: Metric = "recall",
 ) -> DataFrame:
     """Class-weighted logistic regression, tuned on recall. Returns the out-of-fold predictions.
 
     Also writes the fold ROC curves on a shared grid with their mean, the weights and the Shapley values.
     """
-    search = nested_cv(_folds(table, layout, design, impute_median_and_standardize), grid, "recall")
+    search = nested_cv(_folds(table, layout, design, impute_median_and_standardize), grid, refit)
     on_grid = interpolate_roc(ScoreCounts.of(search.out_of_fold, ["fold"]))
     tables = {
         "predictions": _predictions(search, "fold", "c", "penalty", "score", "prediction"),
@@ -115,13 +121,18 @@ def logistic_study(
 
 
 def svm_study(
-    table: DataFrame, layout: Layout, output: str, grid: Grid = grids.NARROW_SVM, design: FoldDesign = NESTED
+    table: DataFrame,
+    layout: Layout,
+    output: str,
+    grid: Grid = grids.NARROW_SVM,
+    design: FoldDesign = NESTED,
+    refit: Metric = "recall",
 ) -> DataFrame:
     """A class-weighted linear SVM, tuned on recall. Returns the out-of-fold margins and calibrated scores.
 
     Also writes each fold's candidates ranked by inner F1, the weights and the Shapley values.
     """
-    search = nested_cv(_folds(table, layout, design, impute_median_and_standardize), grid, "recall")
+    search = nested_cv(_folds(table, layout, design, impute_median_and_standardize), grid, refit)
     tables = {
         "predictions": _predictions(search, "fold", "c", "margin", "prediction", "score"),
         "leaderboard": partial(search.leaderboard, "f1", ["f1", "recall", "precision"]),
@@ -150,13 +161,14 @@ def forest_holdout_study(
     output: str,
     grid: Grid = grids.DEEP_FORESTS,
     design: FoldDesign = NESTED_WITH_HOLDOUT,
+    refit: Metric = "recall",
 ) -> DataFrame:
     """A forest, tuned on recall and cross-validated on the training split, then tested once on the holdout.
 
     Returns every row's score: out of fold for split 'train', and by the final forest for split 'test'. Also
     writes the holdout's report, and the final forest's first tree and impurity importance.
     """
-    search = nested_cv(_folds(table, layout, design, impute_median), grid, "recall")
+    search = nested_cv(_folds(table, layout, design, impute_median), grid, refit)
     split, fold = f"if({_IS_HOLDOUT}, 'test', 'train') AS split", f"nullif(fold, {HOLDOUT_FOLD}) AS fold"
     tables = {
         "predictions": _predictions(search, split, fold, "params", "score", "prediction"), **_holdout_tables(search)
@@ -170,13 +182,14 @@ def forest_shap_study(
     output: str,
     grid: Grid = grids.DEEP_FORESTS_OF_ALL_SIZES,
     design: FoldDesign = NESTED_WITH_HOLDOUT,
+    refit: Metric = "roc_auc",
 ) -> DataFrame:
     """Like `forest_holdout_study`, but tuned on ROC AUC, and with every out-of-fold score explained.
 
     Returns the Shapley values per row and feature. Holdout rows are listed without any.
     """
     folds = _folds(table, layout, design, impute_median)
-    search = nested_cv(folds, grid, "roc_auc")
+    search = nested_cv(folds, grid, refit)
 
     def shapley_values() -> DataFrame:
         forests = search.refit(fold for fold in design.test_folds if fold != HOLDOUT_FOLD)
@@ -198,9 +211,11 @@ def _vote_predictions(search: NestedSearch) -> DataFrame:
     return _predictions(search, "fold", "metric", "k", "weights", "score", "prediction")
 
 
-def refit_on_holdout(table: DataFrame, layout: Layout, candidate: Candidate, *steps: Step) -> tuple[Model, Folds]:
+def refit_on_holdout(
+    table: DataFrame, layout: Layout, candidate: Candidate, seed: int, *steps: Step
+) -> tuple[Model, Folds]:
     """Fit the steps and one candidate on a stratified 80% of the rows. The folds hold both prepared parts."""
-    folds = _folds(table, layout, FoldDesign(outer=0, test_size=0.2), *steps)
+    folds = _folds(table, layout, FoldDesign(outer=0, test_size=0.2, seed=seed), *steps)
     return candidate.fit(folds.outer_train, layout.features), folds
 
 
@@ -210,16 +225,18 @@ def knn_smote_study(
     output: str,
     grid: Grid = grids.FEW_NEIGHBORS,
     design: FoldDesign = NESTED_IN_ORDER,
+    refit: Metric = "f1",
+    probes: int = NEIGHBOR_PROBES,
 ) -> DataFrame:
     """Nearest neighbours with oversampling, tuned on F1. Returns the out-of-fold predictions, best fold marked.
 
     The best fold's parameters are then refitted on 80% of the rows, and the other 20% are explained.
     """
-    search = nested_cv(_folds(table, layout, design, *OVERSAMPLING_CHAIN), grid, "f1")
+    search = nested_cv(_folds(table, layout, design, *OVERSAMPLING_CHAIN), grid, refit)
 
     def final_shapley_values() -> DataFrame:
-        model, final = refit_on_holdout(table, layout, search.best_fold_candidate(), *OVERSAMPLING_CHAIN)
-        return explain(model, final.outer_test, final.outer_train).drop("fit")
+        model, final = refit_on_holdout(table, layout, search.best_fold_candidate(), design.seed, *OVERSAMPLING_CHAIN)
+        return explain(model, final.outer_test, final.outer_train, probes).drop("fit")
 
     predictions = _vote_predictions(search)
     best = F.broadcast(search.test_metrics.select("fold", "is_best_fold"))
@@ -237,20 +254,22 @@ def knn_shap_study(
     grid: Grid = grids.FEW_NEIGHBORS,
     design: FoldDesign = NESTED_IN_ORDER,
     background: str = "kmeans",
+    refit: Metric = "f1",
+    probes: int = NEIGHBOR_PROBES,
 ) -> DataFrame:
     """Nearest neighbours with oversampling, tuned on F1, with every test fold explained.
 
-    The ``background`` stands for each fold's training rows: 30 weighted cluster centres ('kmeans') or 100 drawn
-    rows ('sample'). Returns the Shapley values per row and feature, with the features ranked.
+    The ``background`` stands for each fold's training rows: 30 weighted cluster centres ('kmeans'), 100 drawn
+    rows ('sample') or 'all' of them. Returns the Shapley values per row and feature, with the features ranked.
     """
     if background not in BACKGROUNDS:
         raise ValueError(f"background must be one of {tuple(BACKGROUNDS)}, not {background!r}")
     folds = _folds(table, layout, design, *OVERSAMPLING_CHAIN)
-    search = nested_cv(folds, grid, "f1")
+    search = nested_cv(folds, grid, refit)
 
     def shapley_values() -> DataFrame:
         stand_ins = BACKGROUNDS[background](folds.outer_train, layout.features)
-        explained = kernel_shap(search.refit(), folds.outer_test, stand_ins, FEWEST_PROBES, weight="n_rows")
+        explained = kernel_shap(search.refit(), folds.outer_test, stand_ins, probes, weight="n_rows")
         columns = ["row_id", "feature", "fold", "value", "phi", "base_value", "score", "feature_rank"]
         return shap_summary(materialize(design.with_fold(explained))).select(*columns)
 
@@ -264,13 +283,14 @@ def knn_auc_study(
     output: str,
     grid: Grid = grids.ODD_NEIGHBORS,
     design: FoldDesign = FoldDesign(outer=5, inner=3),
+    refit: Metric = "roc_auc",
 ) -> DataFrame:
     """Nearest neighbours on standardized raw values, tuned on ROC AUC. Returns the out-of-fold predictions.
 
     Also writes every row's first three principal components.
     """
     rows = raw_labeled_rows(table, layout)
-    search = nested_cv(Folds.of(rows, layout.features, design).prepare(standardize), grid, "roc_auc")
+    search = nested_cv(Folds.of(rows, layout.features, design).prepare(standardize), grid, refit)
 
     def components() -> DataFrame:
         return prepare(rows, layout.features, standardize, principal_components).rows.drop(*layout.features)
@@ -285,6 +305,7 @@ def knn_permutation_study(
     output: str,
     grid: Grid = grids.FEW_NEIGHBORS,
     design: FoldDesign = NESTED_IN_ORDER,
+    refit: Metric = "f1",
 ) -> DataFrame:
     """Nearest neighbours on unscaled raw values, tuned on F1. Returns the features by permutation importance.
 
@@ -293,7 +314,7 @@ def knn_permutation_study(
     """
     rows = raw_labeled_rows(table, layout)
     folds = Folds.of(rows, layout.features, design)
-    search = nested_cv(folds, grid, "f1")
+    search = nested_cv(folds, grid, refit)
     drops = permutation_importance(search.refit(), folds.outer_test).groupBy("feature")
     ranked = with_ranks(drops.agg(F.avg("importance").alias("importance")), [], {"importance_rank": "importance"})
     importance = materialize(ranked.withColumn("is_top", F.expr("importance_rank <= 3")))

@@ -23,6 +23,30 @@ def test_a_study_runs_on_a_csv_file_with_its_own_names_and_no_key(tmp_path):
     assert predictions.Sick.tolist() == labels.tolist() and brute_force.roc_auc(labels, predictions.score) > 0.8
 
 
+def test_the_metric_changes_the_winner_and_the_seed_the_folds(small_dir, tmp_path):
+    def run(*options: str) -> pd.DataFrame:
+        paths = ["--input", f"{small_dir}/cohort.parquet", "--output", str(tmp_path)]
+        assert main(["knn_auc_study", *paths, "--outer-folds", "3", "--inner-folds", "2", *options]) == 0
+        return pd.read_parquet(tmp_path / "predictions").sort_values("subject_id", ignore_index=True)
+
+    cautious, bold = run("--refit", "specificity"), run("--refit", "spread=stddev(score)", "--seed", "7")
+    assert set(cautious.fold) == {1, 2, 3} and not cautious.fold.equals(bold.fold)
+    assert cautious.k.min() > bold.k.max() == 3
+
+
+def test_a_sampled_background_is_all_training_rows_of_a_small_table(tmp_path):
+    values, labels = two_classes(80, 2)
+    pd.DataFrame({"a": values[:, 0], "b": values[:, 1], "outcome": labels}).to_parquet(tmp_path / "people.parquet")
+
+    def run(background: str) -> pd.Series:
+        paths = ["--input", str(tmp_path / "people.parquet"), "--output", str(tmp_path / "out")]
+        options = ["--outer-folds", "2", "--inner-folds", "2", "--background", background, "--probes", "400"]
+        assert main(["knn_shap_study", *paths, *options]) == 0
+        return pd.read_parquet(tmp_path / "out/shapley_values").sort_values(["row_no", "feature"]).phi
+
+    np.testing.assert_allclose(run("sample"), run("all"), atol=1e-12)
+
+
 def test_unusable_input_is_reported_without_a_trace(odd_dir, tmp_path, capsys):
     output = ["--output", str(tmp_path / "out")]
     assert main(["clean_export", "--input", str(tmp_path / "absent"), *output]) == 2

@@ -17,6 +17,7 @@ from foldwise.queries import studies_sql
 from foldwise.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
+    GENERATED_CODE,
     assert_same,
     frame,
     make_rows,
@@ -49,7 +50,7 @@ def finished(request, spark, medium_dir, tmp_path_factory):
         output = folder / job.__name__
         return frame(job(read_table(spark, medium_dir, "cohort"), COHORT, str(output))), output
 
-    with session_settings(spark, {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}):
+    with session_settings(spark, GENERATED_CODE):
         return run_side_by_side(request, "job", run)
 
 
@@ -96,6 +97,14 @@ def test_compare_models(returned, cohort, output):
     assert "K-Nearest Neighbors" in set(pd.read_parquet(output / "comparison").model)
 
 
+@pytest.mark.parametrize("job", [comparison.compare_models])
+def test_compare_models_explains_votes_against_the_whole_test_fold(output):
+    scores, attributions = (
+        pd.read_parquet(output / name).query("model == 'KNN'") for name in ("out_of_fold_scores", "shapley_values")
+    )
+    np.testing.assert_allclose(attributions.base_value, attributions.fold.map(scores.groupby("fold").score.mean()))
+
+
 @pytest.mark.usefixtures("tiny_limits")
 def test_compare_models_with_partitioned_plans_on_another_table(spark, configure, tmp_path):
     configure(limits.BROADCAST_NODES.setting, 400)
@@ -168,6 +177,16 @@ def test_svm_study_is_calibrated_by_one_curve_per_fold(returned, output):
     assert len(board) == 15 and board.f1_mean.round(9).groupby(board.fold).is_monotonic_decreasing.all()
 
 
+@pytest.mark.parametrize("job", [studies.svm_study])
+def test_svm_study_margins_are_those_of_the_exact_winner(returned, cohort):
+    (values, labels), result = cohort, returned.sort_values("subject_id")
+    for (fold, c), tested in result.groupby(["fold", "c"]):
+        train = (result.fold != fold).to_numpy()
+        scaled = brute_force.median_scaler(values[train])(values)
+        weights = brute_force.hinge_solution(scaled[train], labels[train], c)[0]
+        assert np.abs(tested.margin - scaled[~train] @ weights[:-1] - weights[-1]).mean() < 0.1
+
+
 @pytest.mark.parametrize("job", [studies.forest_holdout_study])
 def test_forest_holdout_study(returned, cohort, output):
     held_out = returned[returned.split == "test"]

@@ -1,5 +1,3 @@
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,14 +6,14 @@ from foldwise.models.forest.classifier import RandomForest
 from foldwise.models.knn import NeighborVote
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative.forest import impute_iterative_forest
+from foldwise.operators.iterative.forest import ForestImputation
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, standardize
 from foldwise.operators.splits import FoldDesign
 from foldwise.plans import grids
 from foldwise.plans.comparison import MAIN_FAMILIES
-from foldwise.plans.search import Folds, candidate_table, nested_cv
+from foldwise.plans.search import Folds, Scorer, candidate_table, nested_cv
 from foldwise.queries import tuning
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, two_classes
@@ -64,7 +62,7 @@ def test_nested_search_equals_a_plain_double_loop(spark):
         (impute_median, smote, standardize),
         (impute_knn, standardize),
         (impute_iterative_ridge,),
-        (partial(impute_iterative_forest, trees=2, max_sweeps=1),),
+        (ForestImputation(trees=2, max_sweeps=1),),
     ],
     ids=["median and smote", "neighbours", "ridge", "forest"],
 )
@@ -110,6 +108,25 @@ def test_searches_on_the_screenings_agree_with_each_other(spark, small_dir):
     assert final.tp + final.fp + final.fn + final.tn == -(-n_labelled // 5)
 
 
+def test_a_metric_of_ones_own_picks_the_winner(spark):
+    values, labels = two_classes(300)
+    folds = Folds.of(make_rows(spark, values, labels), names_for(values), DESIGN)
+    grid, few_alarms = Logistic.grid(balanced=[True, False]), Scorer("few_alarms", "-avg(prediction)")
+    own_recall = Scorer("own_recall", "sum(label * prediction) / sum(label)")
+    for refit, winner in {"recall": 0, "specificity": 1, few_alarms: 1}.items():
+        assert set((search := nested_cv(folds, grid, refit)).winners.values()) == {winner}
+    board = frame(search.leaderboard(own_recall))
+    np.testing.assert_allclose(board.own_recall_mean, board.recall_mean)
+
+
+def test_margins_are_calibrated_on_five_folds_whatever_the_search_uses(spark):
+    values, labels = two_classes(200)
+    designs = FoldDesign(outer=2, inner=3), FoldDesign(outer=2, inner=5)
+    folds = (Folds.of(make_rows(spark, values, labels), names_for(values), own).prepare(standardize) for own in designs)
+    three, five = (frame(nested_cv(own, [LinearSvm(0.1)]).out_of_fold, "row_id").score for own in folds)
+    np.testing.assert_allclose(three, five, atol=1e-6)
+
+
 def test_impossible_searches_are_refused(spark):
     folds = Folds.of(make_rows(spark, *two_classes(20)), ["f0"], DESIGN)
     with pytest.raises(ValueError, match="one family"):
