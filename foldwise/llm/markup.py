@@ -22,6 +22,8 @@ FURNITURE_WORDS = frozenset(
     alert popup modal ad ads advert adverts advertisement sponsor sponsored promo newsletter subscribe signup login
     comment comments reply replies disqus""".split()
 )
+# A class that begins with one of these words describes its element, as in "has-sidebar", and does not name it.
+QUALIFIERS = frozenset("has with no tag category".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
@@ -111,7 +113,7 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
     """An element's name, which is its first class or its id without digits, and whether it is marked as furniture."""
     values = {name: value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = [re.findall("[a-z]+", label) for label in labels]
+    words = [own for label in labels if (own := re.findall("[a-z]+", label)) and own[0] not in QUALIFIERS]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return " ".join(words[0]) if words else "", is_hidden or any(FURNITURE_WORDS.intersection(own) for own in words)
 
@@ -132,7 +134,7 @@ class Outline:
                 self.headlines[no] = int(nodes[parent].tag == "h1")
                 is_skipped = node.role in constants
             else:
-                # A form or a box named "with-sidebar" that wraps the whole article is no furniture.
+                # A form or a marked box that wraps the whole article is no furniture.
                 wraps_article = self.headlines[no] and 2 * self.prose[no] > all_prose
                 is_link_list = node.tag not in PARAGRAPHS and not self.headlines[no] and links[no] > 2 * self.prose[no]
                 is_skipped = is_link_list or (node.is_furniture and not wraps_article)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.values import quoted
 from foldwise.llm.hashing import expand
 from foldwise.llm.patterns import Pack, plan_packs
 from foldwise.llm.texts import chunks
@@ -58,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     to their slots by a hash of their columns. A length that is null or not from 1 to ``capacity`` is an error.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.selectExpr("struct(*) AS row", "bigint(length)", "xxhash64(*) AS row_id"))
+    hashable = ", ".join(quoted(name) for name, kind in pieces.dtypes if "map<" not in kind)
+    stored = materialize(pieces.selectExpr("struct(*) AS row", "bigint(length)", f"xxhash64({hashable}) AS row_id"))
     valid = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     histogram = dict(stored.groupBy(valid).count().collect())
     if None in histogram:

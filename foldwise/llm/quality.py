@@ -95,12 +95,12 @@ def _judged(docs: DataFrame, carried: Column, host: str, rules: Rules) -> DataFr
     counts = from_text(docs.sparkSession, partial(_count, window=rules.repeat_window), fields)
     measured = materialize(
         docs.select(carried, F.expr(f"string({quoted(host)}) AS host"), counts.alias("counts"))
-        .select("*", "counts.*")
+        .select("*", "counts.*", F.monotonically_increasing_id().alias("row_no"))
         .drop("counts")
         .withColumns({"base_failed": F.expr(rules.fails_base), "rule_failed": F.expr(rules.fails_any)})
     )
     hosts = host_verdicts(measured, rules.max_host_rate)
-    judged = lookup_join(measured, hosts, ["host"], "left", salt=measured.columns[0], uses="n_docs")
+    judged = lookup_join(measured, hosts, ["host"], "left", salt="row_no", uses="n_docs")
     return judged.fillna({"host_rejected": False}).withColumn("kept", F.expr("NOT (base_failed OR host_rejected)"))
 
 

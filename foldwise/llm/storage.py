@@ -3,13 +3,11 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from foldwise.files import create_file
+from foldwise.files import arrow_location, create_file
 
 _CLAIM = "_STARTED"
 
@@ -19,14 +17,10 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
     return create_file(spark, f"{folder}/{_CLAIM}", b"").removesuffix(f"/{_CLAIM}")
 
 
-def _locate(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(address if address.startswith("/") else quote(address, safe=":/@"))
-
-
 @contextmanager
 def publish(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only once it is whole, so a lost or repeated task leaves no partial one."""
-    files, path = _locate(address)
+    files, path = arrow_location(address)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -35,5 +29,5 @@ def publish(address: str) -> Iterator[pa.NativeFile]:
 
 def open_file(address: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    files, path = _locate(address)
+    files, path = arrow_location(address)
     return files.open_input_file(path)

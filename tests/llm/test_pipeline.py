@@ -2,11 +2,12 @@ import corpus_pipeline
 from foldwise.sources.tables import read_table, small_table
 from tests.llm.corpus import documents, edited, odd_documents, prose
 
-COLUMNS = ", lang string, source string, n_chars long"
+COLUMNS = ", lang string, source string, n_chars long, notes map<string, int>"
 
 
 def write_tables(spark, folder, rows, items):
-    documents(spark, [(*row, None, None, None) for row in rows], COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, [(*row, None, None, None, [("a", 1)]) for row in rows], COLUMNS)
+    docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 

@@ -41,9 +41,10 @@ def make_page(layout: str, no: int) -> tuple[str, str]:
         ('<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<ul><li>a<li>b</ul></div></p>c<p hidden>no<p style='display: none'>no", ["a", "b", "c"]),
         ('<p><a href="x">a link</a></p><p>and some words</p><script>cut off', ["a link", "and some words"]),
+        ('<div class="post has-sidebar tag-search">a</div><div class="left side-menu">no</div>', ["a"]),
         ("<div>" * 5000 + "deep" + '<a b="' * 5000, ["deep"]),
     ],
-    ids=["inline", "hidden code", "implied ends", "links", "hostile"],
+    ids=["inline", "hidden code", "implied ends", "links", "classes", "hostile"],
 )
 def test_sloppy_markup(html, blocks):
     assert Outline(parse(html)).blocks(0) == blocks
