@@ -11,6 +11,7 @@ from foldwise.limits import BROADCAST_ROWS
 from foldwise.runtime import materialize, shuffle_width
 
 SHARES_PER_TASK = 4
+COPIES_PER_STEP = 1 << 20
 BITS_PER_KEY = 256
 MAX_BITMAP_BITS = 1 << 28
 
@@ -54,6 +55,13 @@ def materialize_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, Row]:
     return stored, stored.selectExpr(*totals).first()
 
 
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Replace each row by as many as its ``copies`` says, numbered from 1 as ``copy``. Billions are fine."""
+    firsts = f"explode(sequence(1L, copies, {COPIES_PER_STEP})) AS copy"
+    numbers = f"explode(sequence(copy, least(copies, copy + {COPIES_PER_STEP - 1})))"
+    return rows.selectExpr("*", firsts).withColumn("copy", F.expr(numbers)).drop("copies")
+
+
 @dataclass(frozen=True)
 class Bitmap:
     """A summary of a set of hashes that never exceeds 32 MB. It lets all members pass and few others.

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.joins import lookup_join, materialize_with
+from foldwise.llm.joins import lookup_join, materialize_with, repeat_rows
 from foldwise.llm.warc import write_archives
 from foldwise.runtime import broadcast_if_small, materialize
 
@@ -96,5 +96,4 @@ def _one_per_record(responses: DataFrame, min_bytes: int) -> DataFrame:
 def _copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times. All but the first get a new last group in their record id."""
     renamed = "concat(left(record_id, length(record_id) - 12), left(sha1(concat(record_id, copy)), 12))"
-    numbered = rows.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return numbered.withColumn("record_id", F.expr(f"if(copy = 1, record_id, {renamed})")).drop("copy", "copies")
+    return repeat_rows(rows).withColumn("record_id", F.expr(f"if(copy = 1, record_id, {renamed})")).drop("copy")

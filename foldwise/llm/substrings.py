@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.anchors import SCATTERED, Block, choose_routes
 from foldwise.llm.hashing import bounds_of
+from foldwise.llm.joins import repeat_rows
 from foldwise.llm.spans import merge_spans
 from foldwise.llm.suffix_array import suffix_array
 from foldwise.llm.texts import RANK, nested, records
 from foldwise.runtime import map_batches, ship_package, shuffle_width
 
 BLOCK_BYTES = 4 << 20
+ROW_BYTES = 64
 SORT_BYTES = 1 << 19
 SORT_PIECES = 1 << 16
 COMPARED_STRINGS = 1 << 16
 _PIECES = "route long, text binary, rank long, block long, start long, end long"
-_STRUCK = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_STRUCK = "doc_id long, copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 class Piece(NamedTuple):
@@ -56,8 +58,7 @@ def dedup_substrings(docs: DataFrame, length: int = 50, *, scatter_count: int =
         raise ValueError("strings need at least 8 bytes, and scatter_count must be from 1 to 65534")
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.selectExpr("bigint(doc_id)", f"{RANK} AS rank", "binary(coalesce(string(text), '')) AS text")
-    n_bytes = rows.agg(F.expr("nvl(sum(length(text) + 64), 0)")).first()[0]
+    rows, n_bytes = _counted_rows(docs)
     n_blocks = max(shuffle_width(spark), n_bytes // BLOCK_BYTES)
 
     def blocks():
@@ -78,9 +79,23 @@ def dedup_substrings(docs: DataFrame, length: int = 50, *, scatter_count: int =
         .sortWithinPartitions("route", "text", "rank")
     )
     spans = map_batches(by_route, partial(_find_repeats, length=length), "block long, start long, end long")
-    return blocks().cogroup(spans.groupBy("block")).applyInArrow(
+    struck = blocks().cogroup(spans.groupBy("block")).applyInArrow(
         lambda own, found: _strike(Block(own, length), found), _STRUCK
     )
+    return repeat_rows(struck).drop("copy")
+
+
+def _counted_rows(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as bytes, each standing for some ``copies``, and their size.
+
+    Rows that are equal in id and text would share a block, so they are merged first if they could overfill it.
+    """
+    rows = docs.selectExpr("bigint(doc_id)", f"{RANK} AS rank", "binary(coalesce(string(text), '')) AS text")
+    kinds = rows.groupBy(F.xxhash64("rank", "text"), F.expr(f"length(text) + {ROW_BYTES}L AS size")).count()
+    n_bytes, most_repeated = kinds.selectExpr("nvl(sum(size), 0)", "nvl(max(size * (count - 1)), 0)").first()
+    if most_repeated > BLOCK_BYTES:
+        return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")), n_bytes
+    return rows.withColumn("copies", F.expr("1L")), n_bytes
 
 
 def _cut(block: Block, answers: pa.Table) -> pa.Table:
@@ -163,6 +178,7 @@ def _strike(block: Block, found: pa.Table) -> pa.Table:
     ]
     return pa.table({
         "doc_id": block.rows["doc_id"],
+        "copies": block.rows["copies"],
         "n_bytes": np.diff(block.text_starts) - 1,
         "spans": nested(bounds, records(start=starts - origin, end=ends - origin)),
         "kept": kept,

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.llm import queries
+from foldwise.llm import queries, substrings
 from foldwise.llm.substrings import dedup_substrings
 from foldwise.llm.suffix_array import LyndonGroups, suffix_array
 from tests.llm.corpus import assert_rows, documents, edited, odd_documents, prose, rank, runs, stored_rows
@@ -63,6 +63,12 @@ def test_a_small_alphabet(spark, length):
     assert_rows(dedup_substrings(documents(spark, rows), length), strike_by_hand(rows, length))
 
 
+def test_a_row_that_is_repeated_beyond_a_block(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", 1000)
+    rows = [(5, prose(1, 40))] * 200 + [(None, None)] * 200 + [(no, prose(1, no)) for no in range(60)]
+    assert_rows(dedup_substrings(documents(spark, rows)), strike_by_hand(rows))
+
+
 def test_the_query_shuffles_the_texts_once(spark, small_dir):
     struck = strike_by_hand(stored_rows(small_dir, "documents", "doc_id", "text"))
     expected = [(no, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for no, size, spans, kept in struck]
