@@ -104,9 +104,8 @@ def _cut(block: Block, answers: pa.Table) -> pa.Table:
     ranks, seen = block.ranks_at(starts), {}
     texts = (block.data[start:end] for start, end in zip(starts, ends))
     first = np.fromiter((seen.setdefault(text, no) for no, text in enumerate(texts)), int, len(starts))
-    is_later = ranks > ranks[first]
-    sent = ~is_later & ((routes != SCATTERED) | (first == np.arange(len(first))))
-    known_starts, known_ends = merge_spans(starts[is_later], ends[is_later])
+    sent = ranks == ranks[first]
+    known_starts, known_ends = merge_spans(starts[~sent], ends[~sent])
     texts = [block.data[start:end] for start, end in zip(starts[sent], ends[sent])] + [None] * len(known_starts)
     return pa.table({
         "route": np.append(routes[sent], np.full(len(known_starts), -block.number)),

@@ -53,6 +53,7 @@ def test_copies_passages_and_odd_rows(spark, scatter_count):
     rows += [(20 + no, f"{prose(no + 20, no % 9)} {hot} {prose(no + 200, no % 5)}") for no in range(150)]
     rows += [(200, plain), (201, f"<{plain[5:54]}>"), (202, f"[{plain[99:149]}]"), (203, plain[:25])]
     rows += [(204, plain[25:70]), (205, "ab" * 200), (206, "ba" * 25), (2000, "a" * 70 + "c"), *odd_documents()]
+    rows += [(300 + no, "Over and over. " * (10 + no)) for no in range(12)]
     assert_rows(dedup_substrings(documents(spark, rows), scatter_count=scatter_count), strike_by_hand(rows))
 
 
