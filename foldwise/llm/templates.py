@@ -55,7 +55,8 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     fields = ", ".join(f"{name} array<{kind}>" for name, kind in _SHAPE.items())
     rows = pages.selectExpr(f"{_HOST} AS host", "string(html)").where("host IS NOT NULL AND html IS NOT NULL")
     schema = f"host string, page long, counts array<struct<role: long, is_text: boolean, count: int>>, {fields}"
-    skeletons = materialize(map_rows(rows, _skeleton, schema).dropDuplicates(["host", "page"]))
+    copies = map_rows(rows, _skeleton, schema).groupBy("host", "page")
+    skeletons = materialize(copies.agg(F.min(F.struct(*_SHAPE, "counts")).alias("one")).select("host", "page", "one.*"))
     candidates = _candidate_classes(skeletons, min_share, min_pages)
     weight = "size(flatten(classes.roles)) DIV 8 + 1"
     judged = lookup_join(skeletons, candidates, ["host"], salt="page", uses="n_pages", weight=weight)
