@@ -118,11 +118,14 @@ def _cut(block: Block, answers: pa.Table) -> pa.Table:
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Gather whole routes until they fill a suffix array. Later copies of a piece need no place in it."""
+    """Gather whole routes until they fill a suffix array.
+
+    Later copies of a piece need no place in it, and neither does a route that is then left with a single document.
+    """
     pieces = (Piece(*row) for batch in batches for row in zip(*(batch[name].to_pylist() for name in Piece._fields)))
     gathered, n_gathered, copies = [], 0, []
     for route, own in groupby(pieces, attrgetter("route")):
-        first = None
+        first, distinct = None, []
         for piece in own:
             first = first if first and first.text == piece.text else piece
             if piece.text is None or piece.rank > first.rank:
@@ -131,8 +134,10 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                     yield _span_batch(*np.array(copies).T)
                     copies = []
             elif route != SCATTERED:
-                gathered.append(piece)
-                n_gathered += len(piece.text)
+                distinct.append(piece)
+        if any(piece.rank != distinct[0].rank for piece in distinct):
+            gathered += distinct
+            n_gathered += sum(len(piece.text) for piece in distinct)
         if n_gathered >= SORT_BYTES:
             yield _later_strings(gathered, length)
             gathered, n_gathered = [], 0
