@@ -14,8 +14,9 @@ import pyarrow as pa
 from foldwise.llm.hashing import GOLDEN, bounds_of, eight_bytes, expand, mix, run_starts, sliding_minimum
 
 UNIQUE, SCATTERED, FIRST_ROUTE = 0, 1, 2
-RARE_COUNT = 64
 STRETCH_BYTES = 2048
+# Whole stretches follow a rare anchor, so it must be this many times rarer than one that is scattered.
+RARITY = 64
 SCAN_BYTES = 1 << 15
 # What a block reports about each of its anchors. The bucket that receives it stands for further bits of the hash.
 REPORT = np.dtype([("anchor", "<u4"), ("count", "<u2"), ("stretch", "<u2")])
@@ -109,7 +110,7 @@ def choose_routes(rows: pa.Table, scatter_count: int) -> pa.Table:
     counts = np.add.reduceat(reports["count"][order].astype(np.int64), heads)
     stretches = reports["stretch"].astype(np.int64) << 40 | np.repeat(rows["block"].to_numpy(), sizes)
     first_stretch = np.minimum.reduceat(stretches[order], heads)
-    followed = np.where(counts <= RARE_COUNT, first_stretch, reports["anchor"][order[heads]])
+    followed = np.where(counts * RARITY <= scatter_count, first_stretch, reports["anchor"][order[heads]])
     chosen = np.maximum(mix(followed) >> 32, FIRST_ROUTE)
     chosen[counts > scatter_count] = SCATTERED
     chosen[counts == 1] = UNIQUE

@@ -7,7 +7,7 @@ anchors, to cut the pieces that are not unique, and to strike what the suffix ar
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.anchors import SCATTERED, Block, choose_routes
-from foldwise.llm.hashing import bounds_of
+from foldwise.llm.hashing import bounds_of, expand, run_starts
 from foldwise.llm.joins import repeat_rows
 from foldwise.llm.spans import merge_spans
 from foldwise.llm.suffix_array import suffix_array
@@ -26,40 +26,43 @@ from foldwise.runtime import map_batches, ship_package, shuffle_width
 
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
-SORT_BYTES = 1 << 19
-SORT_PIECES = 1 << 16
+SCATTER_COUNTS = (256, 30_000)
+SORT_BYTES = 1 << 18
+COPIES_PER_BATCH = 1 << 12
 COMPARED_STRINGS = 1 << 16
-_PIECES = "route long, text binary, rank long, block long, start long, end long"
+_PIECES = "route long, text binary, rank long, block long, size long, starts array<int>"
 _STRUCK = "doc_id long, copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 class Piece(NamedTuple):
-    """Bytes of a block. The text is left out if it is known already that an earlier document has all of it."""
+    """Bytes that one document has at these ``starts`` of its block.
+
+    The text is left out if it is known already that an earlier document has all of it.
+    """
 
     route: int
     text: bytes | None
     rank: int
     block: int
-    start: int
-    end: int
+    size: int
+    starts: list[int]
 
 
-def dedup_substrings(docs: DataFrame, length: int = 50, *, scatter_count: int = 30_000) -> DataFrame:
+def dedup_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     """For each row: ``n_bytes`` in UTF-8, the maximal removed ``spans``, and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``length`` bytes that a document with a smaller ``doc_id`` holds too.
     Strings are judged on the input and never cross documents. Rows with the same id, or both with none, remove
     nothing from each other. Cuts may fall inside a character, so ``kept`` is binary.
-
-    ``scatter_count`` bounds a suffix array and leaves the result alone: the strings of an anchor that occurs more
-    often travel one by one.
     """
-    if length < 8 or not 0 < scatter_count < 0xFFFF:
-        raise ValueError("strings need at least 8 bytes, and scatter_count must be from 1 to 65534")
+    if length < 8:
+        raise ValueError("strings need at least 8 bytes")
     spark = docs.sparkSession
     ship_package(spark)
     rows, n_bytes = _counted_rows(docs)
     n_blocks = max(shuffle_width(spark), n_bytes // BLOCK_BYTES)
+    # The pieces of one anchor, each under twice the length, are not to exceed a block. This changes no result.
+    scatter_count = np.clip(n_bytes // n_blocks // (2 * length), *SCATTER_COUNTS)
 
     def blocks():
         return rows.withColumn("block", F.expr(f"pmod(xxhash64(rank, text), {n_blocks})")).groupBy("block")
@@ -99,21 +102,23 @@ def _counted_rows(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _cut(block: Block, answers: pa.Table) -> pa.Table:
-    """A block's pieces. Equal ones travel only for the earliest document here that has them."""
+    """A block's pieces. Equal ones travel once, for the earliest document here that has them."""
     routes, starts, ends = block.pieces(answers)
     ranks, seen = block.ranks_at(starts), {}
     texts = (block.data[start:end] for start, end in zip(starts, ends))
     first = np.fromiter((seen.setdefault(text, no) for no, text in enumerate(texts)), int, len(starts))
-    sent = ranks == ranks[first]
-    known_starts, known_ends = merge_spans(starts[~sent], ends[~sent])
-    texts = [block.data[start:end] for start, end in zip(starts[sent], ends[sent])] + [None] * len(known_starts)
+    is_later = ranks > ranks[first]
+    own = np.flatnonzero(~is_later)[np.argsort(first[~is_later], kind="stable")]
+    heads = run_starts(first[own])
+    sent, (known_starts, known_ends) = own[heads], merge_spans(starts[is_later], ends[is_later])
+    bounds = np.append(heads, len(own) + np.arange(len(known_starts) + 1))
     return pa.table({
         "route": np.append(routes[sent], np.full(len(known_starts), -block.number)),
-        "text": pa.array(texts, pa.binary()),
+        "text": pa.array([*seen, *[None] * len(known_starts)], pa.binary()),
         "rank": np.append(ranks[sent], block.ranks_at(known_starts)),
-        "block": np.full(len(texts), block.number),
-        "start": np.append(starts[sent], known_starts),
-        "end": np.append(ends[sent], known_ends),
+        "block": np.full(len(bounds) - 1, block.number),
+        "size": np.append(ends[sent] - starts[sent], known_ends - known_starts),
+        "starts": nested(bounds, np.append(starts[own], known_starts).astype(np.int32)),
     })
 
 
@@ -129,9 +134,9 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         for piece in own:
             first = first if first and first.text == piece.text else piece
             if piece.text is None or piece.rank > first.rank:
-                copies.append((piece.block, piece.start, piece.end))
-                if len(copies) == SORT_PIECES:
-                    yield _span_batch(*np.array(copies).T)
+                copies.append(piece)
+                if len(copies) == COPIES_PER_BATCH:
+                    yield _whole_spans(copies)
                     copies = []
             elif route != SCATTERED:
                 distinct.append(piece)
@@ -144,12 +149,12 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     if gathered:
         yield _later_strings(gathered, length)
     if copies:
-        yield _span_batch(*np.array(copies).T)
+        yield _whole_spans(copies)
 
 
 def _later_strings(pieces: list[Piece], length: int) -> pa.RecordBatch:
     """The spans of the strings that a piece of an earlier document holds too. A suffix array lists those in a row."""
-    _, texts, ranks, blocks, origins, _ = zip(*pieces)
+    _, texts, ranks, *_ = zip(*pieces)
     data, bounds = b"\n".join(texts), bounds_of([len(text) + 1 for text in texts])
     piece_at = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
     suffixes = suffix_array(data)
@@ -164,12 +169,22 @@ def _later_strings(pieces: list[Piece], length: int) -> pa.RecordBatch:
     later = suffixes[own > np.repeat(np.minimum.reduceat(own, heads), np.diff(heads, append=len(own)))]
 
     starts, ends = merge_spans(later, later + length)
-    shift = (np.array(origins) - bounds[:-1])[piece_at[starts]]
-    return _span_batch(np.array(blocks)[piece_at[starts]], starts + shift, ends + shift)
+    piece_no = piece_at[starts]
+    return _block_spans(pieces, piece_no, starts - bounds[piece_no], ends - bounds[piece_no])
+
+
+def _whole_spans(pieces: list[Piece]) -> pa.RecordBatch:
+    sizes = np.array([piece.size for piece in pieces])
+    return _block_spans(pieces, np.arange(len(pieces)), np.zeros_like(sizes), sizes)
 
 
-def _span_batch(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": blocks, "start": starts, "end": ends})
+def _block_spans(pieces: list[Piece], piece_no: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Spans within pieces, as spans of their blocks wherever those pieces lie."""
+    counts, blocks = np.array([(len(piece.starts), piece.block) for piece in pieces]).T
+    origins = np.fromiter(chain.from_iterable(piece.starts for piece in pieces), np.int64)
+    span, copy = expand(counts[piece_no])
+    block, origin = blocks[piece_no[span]], origins[bounds_of(counts)[piece_no[span]] + copy]
+    return pa.record_batch({"block": block, "start": origin + starts[span], "end": origin + ends[span]})
 
 
 def _strike(block: Block, found: pa.Table) -> pa.Table:

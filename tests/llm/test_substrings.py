@@ -47,18 +47,20 @@ def test_groups_are_the_longest_lyndon_prefixes(text):
 
 
 @pytest.mark.parametrize("scatter_count", [3, 30_000])
-def test_copies_passages_and_odd_rows(spark, scatter_count):
+def test_copies_passages_and_odd_rows(spark, monkeypatch, scatter_count):
+    monkeypatch.setattr(substrings, "SCATTER_COUNTS", (scatter_count, scatter_count))
     base, hot, plain = prose(1, 400), prose(2, 25), prose(3, 60).encode("ascii", "ignore").decode()
     rows = [(no, edited(base, 0.02 * (no % 4), no)) for no in range(12)]
     rows += [(20 + no, f"{prose(no + 20, no % 9)} {hot} {prose(no + 200, no % 5)}") for no in range(150)]
     rows += [(200, plain), (201, f"<{plain[5:54]}>"), (202, f"[{plain[99:149]}]"), (203, plain[:25])]
     rows += [(204, plain[25:70]), (205, "ab" * 200), (206, "ba" * 25), (2000, "a" * 70 + "c"), *odd_documents()]
     rows += [(300 + no, "Over and over. " * (10 + no)) for no in range(12)]
-    assert_rows(dedup_substrings(documents(spark, rows), scatter_count=scatter_count), strike_by_hand(rows))
+    assert_rows(dedup_substrings(documents(spark, rows)), strike_by_hand(rows))
 
 
-@pytest.mark.parametrize("length", [8, 13])
-def test_a_small_alphabet(spark, length):
+@pytest.mark.parametrize(("length", "scatter_count"), [(8, 30_000), (13, 30_000), (8, 9), (11, 20)])
+def test_a_small_alphabet(spark, monkeypatch, length, scatter_count):
+    monkeypatch.setattr(substrings, "SCATTER_COUNTS", (scatter_count, scatter_count))
     draw = random.Random(length)
     rows = [(no // 2, "".join(draw.choices("ab\n", [4, 4, 1], k=draw.randint(0, 90)))) for no in range(150)]
     assert_rows(dedup_substrings(documents(spark, rows), length), strike_by_hand(rows, length))
