@@ -34,9 +34,11 @@ def near_duplicate_classes(
     without any, only if they are equal. Two others are linked if they are candidates and their edit distance in
     words is at most 1 - ``similarity`` of the longer. A class is all that links connect.
 
-    Candidates are the texts that agree in a quarter of their signatures, which at a shingle similarity of 0.8 fails
-    less than once in a billion pairs, or in any one signature that is not boilerplate, meaning that at most
-    ``CROWD`` texts have it. Of different texts under the smallest id, the one with the smallest hash is the original.
+    Texts are candidates if they agree in a signature. If more than ``CROWD`` texts have that one, it may be mere
+    boilerplate, and one of the two must be its centre or they must agree in a quarter of all signatures. At a
+    shingle similarity of 0.8 that fails less than once in a billion pairs, whatever else the corpus holds.
+
+    Of different texts under the smallest id, the one with the smallest hash is the original.
     """
     return _classify(docs, similarity, sketch).selectExpr(
         "doc_id",
@@ -89,7 +91,8 @@ def _buckets(nodes: DataFrame, n_agreeing: int) -> DataFrame:
     """Each ``node`` in the bucket of each ``signature`` that it shares, with the bucket's ``centre``.
 
     Texts that agree in ``n_agreeing`` signatures still meet if both leave out their ``n_agreeing - 1`` most common
-    ones. That keeps texts apart whose only tie is a passage found all over the corpus.
+    ones. So a crowded bucket among those ``is_skipped`` in the search of all members, which keeps texts apart whose
+    only tie is a passage found all over the corpus.
     """
     entries = nodes.selectExpr("node", "explode(signatures) AS signature")
     sizes = entries.groupBy("signature").agg(F.expr("count(*) AS size")).where("size > 1")
@@ -98,11 +101,10 @@ def _buckets(nodes: DataFrame, n_agreeing: int) -> DataFrame:
         lookup_join(entries, sizes, ["signature"], salt="node", uses="size")
         .withColumn("commonness", F.row_number().over(own.orderBy(F.desc("size"), "signature")))
         .withColumn("centrality", F.sum("size").over(own))
-        .where(f"commonness >= {n_agreeing} OR size <= {CROWD}")
-        .select("signature", "node", "centrality")
+        .selectExpr("signature", "node", "centrality", f"commonness < {n_agreeing} AND size > {CROWD} AS is_skipped")
     )
     centre = F.expr("max_by(node, struct(centrality, node)) AS centre")
-    centres = members.groupBy("signature").agg(centre, F.expr("count(*) AS size")).where("size > 1")
+    centres = members.groupBy("signature").agg(centre, F.expr("count(*) AS size"))
     return materialize(lookup_join(members.drop("centrality"), centres, ["signature"], salt="node", uses="size"))
 
 
@@ -143,7 +145,7 @@ def _remaining_links(members: DataFrame, roots: DataFrame, words: DataFrame, sim
     Texts from outside that class are dealt into the first blocks and those inside into further ones. A tile is a
     pair of blocks of which at least one holds outsiders.
     """
-    rooted = materialize(_with_root(members.where("size > 2"), roots))
+    rooted = materialize(_with_root(members.where("size > 2 AND (node = centre OR NOT is_skipped)"), roots))
     others = "if(node = centre, NULL, root)"
     homes = (
         rooted.groupBy("signature", "size")

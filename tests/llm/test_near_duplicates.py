@@ -81,6 +81,12 @@ def test_crowded_buckets_lose_no_link(spark, both_plans, monkeypatch):
     assert_rows(near_duplicate_classes(documents(spark, rows)), classes_by_hand(rows))
 
 
+def test_heavily_edited_copies_join_a_crowd_of_close_ones(spark):
+    base = prose("base", 300)
+    rows = [(no, edited(base, 0.1 if no >= 300 else 0.003, no)) for no in range(340)]
+    assert_rows(near_duplicate_classes(documents(spark, rows)), [(no, 0, no > 0) for no, _ in rows])
+
+
 def test_one_row_of_each_class_of_odd_rows_stays(spark):
     rows = odd_documents()
     long = dict(rows)[1001]
