@@ -89,8 +89,8 @@ def _winnow_documents(words: Words, lengths: Sequence[int], gram: int, known: Bi
     found = []
     for length in lengths:
         starts, fingerprints = _fingerprints(words, length, gram)
-        is_suspect = known.may_hold(fingerprints)
-        found.append(_runs(words, length, starts[is_suspect], fingerprints[is_suspect]))
+        suspects = known.passing(fingerprints)
+        found.append(_runs(words, length, starts[suspects], fingerprints[suspects]))
     return _by_text(words, found)
 
 

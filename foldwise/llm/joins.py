@@ -12,8 +12,10 @@ from foldwise.runtime import materialize, shuffle_width
 
 SHARES_PER_TASK = 4
 COPIES_PER_STEP = 1 << 20
-BITS_PER_KEY = 256
-MAX_BITMAP_BITS = 1 << 28
+WORDS_PER_KEY = 4
+MAX_BITMAP_WORDS = 1 << 22
+# A hash picks a word of a bitmap by its lowest bits, and sets the bits there that it spells at these places.
+BIT_SHIFTS = (24, 30, 36, 42)
 
 
 def lookup_join(
@@ -64,7 +66,7 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bitmap:
-    """A summary of a set of hashes that never exceeds 32 MB. It lets all members pass and few others.
+    """A Bloom filter of hashes that never exceeds 32 MB. It lets all members pass and few others.
 
     It only spares rows a shuffle: an exact join must follow, and does more of the work as the bitmap fills up.
     """
@@ -74,13 +76,19 @@ class Bitmap:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "Bitmap":
         """Summarize the 64-bit hashes that the SQL ``key`` gives."""
-        bits = min(MAX_BITMAP_BITS, BITS_PER_KEY << rows.count().bit_length())
-        places = rows.selectExpr(f"({key}) & {bits - 1} AS bit").groupBy(F.expr("bit DIV 64 AS word"))
-        filled = places.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")).toArrow()
-        words = np.zeros(bits // 64, np.int64)
+        n_words = min(MAX_BITMAP_WORDS, WORDS_PER_KEY << rows.count().bit_length())
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in BIT_SHIFTS)
+        places = rows.selectExpr(f"{key} AS hash").groupBy(F.expr(f"hash & {n_words - 1} AS word"))
+        filled = places.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        words = np.zeros(n_words, np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(words)
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes.view(np.int64) & (64 * len(self.words) - 1)
-        return (self.words[bit >> 6] >> (bit & 63) & 1).astype(bool)
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that may be members."""
+        hashes = hashes.view(np.int64)
+        words = self.words[hashes & (len(self.words) - 1)]
+        places = np.flatnonzero(words)
+        for shift in BIT_SHIFTS:
+            places = places[words[places] >> (hashes[places] >> shift & 63) & 1 == 1]
+        return places

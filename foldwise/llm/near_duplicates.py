@@ -111,11 +111,11 @@ def _buckets(nodes: DataFrame, n_agreeing: int) -> DataFrame:
 def _words(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``words`` of these nodes as 32-bit hashes. The other texts are dropped before any shuffle."""
     wanted = materialize(nodes.selectExpr("node", "original.rank", "original.variant"))
-    is_wanted = broadcast_value(rows.sparkSession, Bitmap.of(wanted, "xxhash64(rank, variant)"))
+    sieve = broadcast_value(rows.sparkSession, Bitmap.of(wanted, "xxhash64(rank, variant)"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(is_wanted.value.may_hold(batch["key"].to_numpy()))
+            batch = batch.take(sieve.value.passing(batch["key"].to_numpy()))
             hashed = []
             for words in map(Words, chunks(batch["text"])):
                 hashed += [own.tobytes() for own in np.split(words.hashes.astype(_WORD), words.bounds[1:])[:-1]]
