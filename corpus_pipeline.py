@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from foldwise.llm.decontamination import drop_contaminated
 from foldwise.llm.lines import drop_repeated_lines
 from foldwise.llm.near_duplicates import drop_near_duplicates
+from foldwise.llm.packing import cut_pieces, pack_pieces
 from foldwise.llm.quality import drop_low_quality
-from foldwise.llm.queries import packing_layout
+from foldwise.llm.queries import TOKENIZER
+from foldwise.llm.tokens import tokenizer_path
 from foldwise.runtime import scratch_path, spread
 from foldwise.sources.tables import read_table
 
@@ -38,8 +40,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences of 2,048."""
-    return packing_layout(spread(docs))
+    """Cut the documents into pieces of token ``ids``, each with its checksum and its place in a sequence of 2,048."""
+    pieces = cut_pieces(spread(docs), tokenizer_path(TOKENIZER), end_id=0)
+    return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
