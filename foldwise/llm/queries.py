@@ -36,12 +36,7 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(_documents(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The pieces of these documents with a checksum in place of their ids, and their sequences and offsets."""
-    pieces = cut_pieces(docs, tokenizer_path(TOKENIZER), end_id=0)
+    pieces = cut_pieces(_documents(spark, data_dir), tokenizer_path(TOKENIZER), end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import corpus_pipeline
 from foldwise.sources.tables import read_table, small_table
-from tests.llm.corpus import documents, edited, odd_documents, prose
+from tests.llm.corpus import documents, edited, odd_documents, prose, tokenizer_file
 
 COLUMNS = ", lang string, source string, n_chars long, notes map<string, int>"
 
@@ -28,6 +30,13 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").count() == docs.count()
 
 
+def test_the_readme_example_runs(spark, small_dir, tmp_path):
+    section = (Path(__file__).parents[2] / "README.md").read_text().split("## Prepare a text corpus")[1]
+    names = {"spark": spark, "data_dir": small_dir, "output": tmp_path, "tokenizer_file": tokenizer_file()}
+    exec(section.split("```python")[1].split("```")[0], names)
+    assert not names["pieces"].where("length(ids) != 4 * length").count() and names["store"].get(0)[-1] == 1
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
