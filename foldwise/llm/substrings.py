@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ SORT_BYTES = 1 << 18
 COPIES_PER_BATCH = 1 << 12
 COMPARED_STRINGS = 1 << 16
 _PIECES = "route long, text binary, rank long, block long, size long, starts array<int>"
+_SPANS = "block long, starts array<int>, ends array<int>"
 _STRUCK = "doc_id long, copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -81,7 +83,7 @@ def dedup_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
         .repartition(shuffle_width(spark), "shard")
         .sortWithinPartitions("route", "text", "rank")
     )
-    spans = map_batches(by_route, partial(_find_repeats, length=length), "block long, start long, end long")
+    spans = map_batches(by_route, partial(_find_repeats, length=length), _SPANS)
     struck = blocks().cogroup(spans.groupBy("block")).applyInArrow(
         lambda own, found: _strike(Block(own, length), found), _STRUCK
     )
@@ -179,16 +181,19 @@ def _whole_spans(pieces: list[Piece]) -> pa.RecordBatch:
 
 
 def _block_spans(pieces: list[Piece], piece_no: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Spans within pieces, as spans of their blocks wherever those pieces lie."""
+    """Spans within pieces, as merged spans of their blocks wherever those pieces lie, in one row per block."""
     counts, blocks = np.array([(len(piece.starts), piece.block) for piece in pieces]).T
     origins = np.fromiter(chain.from_iterable(piece.starts for piece in pieces), np.int64)
     span, copy = expand(counts[piece_no])
-    block, origin = blocks[piece_no[span]], origins[bounds_of(counts)[piece_no[span]] + copy]
-    return pa.record_batch({"block": block, "start": origin + starts[span], "end": origin + ends[span]})
+    origin = blocks[piece_no[span]] << 32 | origins[bounds_of(counts)[piece_no[span]] + copy]
+    starts, ends = merge_spans(origin + starts[span], origin + ends[span])
+    heads = run_starts(starts >> 32)
+    lists = (nested(np.append(heads, len(starts)), places.astype(np.int32)) for places in (starts, ends))
+    return pa.record_batch([starts[heads] >> 32, *lists], ["block", "starts", "ends"])
 
 
 def _strike(block: Block, found: pa.Table) -> pa.Table:
-    starts, ends = merge_spans(found["start"].to_numpy(), found["end"].to_numpy())
+    starts, ends = merge_spans(*(pc.list_flatten(found[name]).to_numpy() for name in ("starts", "ends")))
     bounds = np.searchsorted(starts, block.text_starts)
     origin = np.repeat(block.text_starts[:-1], np.diff(bounds))
     kept = [
