@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.layout import EXPORTS, SCREENINGS, ZERO_IS_MISSING, Layout
 from foldwise.operators.cleaning import numeric_columns
+from foldwise.operators.scorers import BUILT_IN_METRICS, CurveScorer, Metric, Scorer
 from foldwise.operators.splits import FoldDesign
-from foldwise.plans import comparison, evaluation, preparation, studies
-from foldwise.plans.search import REFIT_METRICS, Metric, Scorer
+from foldwise.plans import comparison, deployment, evaluation, preparation, scorer_study, studies
 from foldwise.runtime import SHUFFLE_SETTING, cores, is_single_machine, session_builder
 from foldwise.sources import schemas
 from foldwise.sources.reports import write_table
@@ -23,6 +23,12 @@ from foldwise.streaming.inbox import read_inbox
 
 Runner = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+KEY_HELP = "a unique integer key (default: a first column named *_id, or row order)"
+METRIC_HELP = (
+    f"{', '.join(BUILT_IN_METRICS)}, NAME=SQL with an aggregate over the rows' label, prediction and score, or "
+    "curve:NAME=SQL with one over the thresholds' score, positives, negatives, tp, fp, fn and tn"
+)
+
 
 def _compare_imputers(table: DataFrame, layout: Layout, output: str, design: FoldDesign = FoldDesign()) -> DataFrame:
     """Compare four imputers by the cross-validated ROC AUC of a logistic regression behind each."""
@@ -45,6 +51,7 @@ TABLE_JOBS = {
     "knn_shap_study": studies.knn_shap_study,
     "knn_auc_study": studies.knn_auc_study,
     "knn_permutation_study": studies.knn_permutation_study,
+    "tune_with_scorers": scorer_study.tune_with_scorers,
 }
 LOG_JOBS = {
     "evaluation_report": evaluation.evaluation_report,
@@ -56,29 +63,47 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if path.rstrip("/").lower().endswith(".csv") else read_parquet(spark, path)
 
 
+def _keyed_table(spark: SparkSession, path: str, id_column: str | None) -> tuple[DataFrame, str]:
+    """A table and its key: the given column, a first column named ``*_id``, or else added row numbers."""
+    table = _read(spark, path)
+    if id_column or table.columns[0].endswith("_id"):
+        return table, id_column or table.columns[0]
+    return with_row_numbers(table, "row_no"), "row_no"
+
+
 def _labelled_table(spark: SparkSession, path: str, options: argparse.Namespace) -> tuple[DataFrame, Layout]:
     """A table and its layout. Whatever the options leave open is taken from the column names."""
-    table = _read(spark, path)
-    keys = [name for name in table.columns if name.endswith("_id")]
-    id_column = options.id_column or (table.columns[0] if table.columns[0] in keys else None)
+    table, id_column = _keyed_table(spark, path, options.id_column)
     features = options.features or [
-        name for name in numeric_columns(table) if name not in (*keys, id_column, options.label)
+        name for name in numeric_columns(table) if name not in (id_column, options.label) and not name.endswith("_id")
     ]
-    if id_column is None:
-        table, id_column = with_row_numbers(table, "row_no"), "row_no"
     if unknown := [name for name in options.zero_is_missing or () if name not in features]:
         raise ValueError(f"--zero-is-missing names columns that are no features: {', '.join(unknown)}")
     zero_is_missing = ZERO_IS_MISSING if options.zero_is_missing is None else tuple(options.zero_is_missing)
     return table, Layout(id_column, tuple(features), options.label, zero_is_missing)
 
 
-def _run_table_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _study_settings(job: Callable, options: argparse.Namespace) -> dict:
     given = vars(options)
-    settings = {name: given[name] for name in ("refit", "background", "probes") if name in given}
+    settings = {name: given[name] for name in ("refit", "scorers", "background", "probes") if name in given}
     if design := inspect.signature(job).parameters.get("design"):
         changes = {name: given[name] for name in ("outer", "inner", "seed") if name in given}
         settings["design"] = replace(design.default, **changes)
-    return job(*_labelled_table(spark, options.input, options), options.output, **settings)
+    return settings
+
+
+def _run_table_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return job(*_labelled_table(spark, options.input, options), options.output, **_study_settings(job, options))
+
+
+def _deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job, new = deployment.deploy_final_models, _keyed_table(spark, options.score, options.score_id_column)
+    return job(*_labelled_table(spark, options.input, options), *new, options.output, **_study_settings(job, options))
+
+
+def _score_saved(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    new = _keyed_table(spark, options.input, options.id_column)
+    return deployment.score_saved_models(*new, options.models, options.output, options.probes)
 
 
 def _run_log_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,7 +130,7 @@ def _score_screenings(spark: SparkSession, options: argparse.Namespace) -> DataF
 
 def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--label", default=SCREENINGS.label, help="the 0/1 column (default: %(default)s)")
-    parser.add_argument("--id-column", help="a unique integer key (default: a first column named *_id, or row order)")
+    parser.add_argument("--id-column", help=KEY_HELP)
     parser.add_argument("--features", nargs="+", help="default: the numeric columns besides the label and *_id")
     zero_help = f"features in which 0 means 'not measured' (default: {' '.join(ZERO_IS_MISSING)})"
     parser.add_argument("--zero-is-missing", nargs="*", help=zero_help)
@@ -113,7 +138,8 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
 
 def _metric(text: str) -> Metric:
     name, is_own, aggregate = text.partition("=")
-    return Scorer(name.strip(), aggregate) if is_own else name
+    kind = CurveScorer if name.startswith("curve:") else Scorer
+    return kind(name.removeprefix("curve:").strip(), aggregate) if is_own else name
 
 
 def _add_study_options(parser: argparse.ArgumentParser, job: Callable) -> None:
@@ -129,8 +155,13 @@ def _add_study_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if design.inner:
             add("--inner-folds", design.inner, "the folds that candidates are chosen on", type=int, dest="inner")
     if "refit" in defaults:
-        metrics = f"{', '.join(REFIT_METRICS)}, or NAME=SQL with an aggregate over label, prediction and score"
-        add("--refit", defaults["refit"], f"what the winner is best at: {metrics}", type=_metric)
+        add("--refit", defaults["refit"], f"what the winner is best at: {METRIC_HELP}", type=_metric)
+    if scorers := defaults.get("scorers"):
+        meaning = f"the metrics to tune on: {METRIC_HELP} (default: {' '.join(map(str, scorers))})"
+        known = {str(scorer): scorer for scorer in scorers}
+        parser.add_argument(
+            "--scorers", nargs="+", default=scorers, type=lambda text: known.get(text) or _metric(text), help=meaning
+        )
     if "background" in defaults:
         add("--background", defaults["background"], "what stands for the training rows", choices=studies.BACKGROUNDS)
     if "probes" in defaults:
@@ -155,6 +186,15 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, job, partial(_run_table_job, job), "a labelled table, as Parquet or *.csv")
         _add_layout_options(command)
         _add_study_options(command, job)
+    command = add("deploy_final_models", deployment.deploy_final_models, _deploy, "the labelled table to learn from")
+    command.add_argument("--score", required=True, help="the new rows to score and explain")
+    command.add_argument("--score-id-column", help=f"of the new rows: {KEY_HELP}")
+    _add_layout_options(command)
+    _add_study_options(command, deployment.deploy_final_models)
+    command = add("score_saved_models", deployment.score_saved_models, _score_saved, "the rows to score and explain")
+    command.add_argument("--models", required=True, help="the models folder that deploy_final_models wrote")
+    command.add_argument("--id-column", help=KEY_HELP)
+    _add_study_options(command, deployment.score_saved_models)
     add("clean_export", preparation.clean_export, _clean_export, "a Parquet table of export lines")
     for name, job in LOG_JOBS.items():
         command = add(name, job, partial(_run_log_job, job), "the logged out-of-fold scores")

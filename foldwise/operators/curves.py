@@ -23,6 +23,21 @@ def _with_start(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", "explode(if(point_so_far = 1, array(0L, 1L), array(point_so_far))) AS point_no")
 
 
+def threshold_counts(scores: ScoreCounts) -> DataFrame:
+    """Per distinct ``score``: the ``positives`` and ``negatives`` that have it, and ``tp``, ``fp``, ``fn`` and ``tn``
+    if it is the threshold."""
+    return scores.order.running_sums(_steps(scores), _STEPS).selectExpr(
+        *scores.order.by,
+        "score",
+        "positives",
+        "negatives",
+        "tp_so_far AS tp",
+        "fp_so_far AS fp",
+        "tp_total - tp_so_far AS fn",
+        "fp_total - fp_so_far AS tn",
+    )
+
+
 def roc_curve(scores: ScoreCounts, *, drop_intermediate: bool = True) -> DataFrame:
     """False and true positive rates per threshold, from the origin on. A rate is null if its class is absent.
 

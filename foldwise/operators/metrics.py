@@ -176,6 +176,11 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), error: float = 0.0
 
 def fold_summary(per_fold: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per group and ``metric``: the mean and population std over the ``n_folds`` folds where it is defined."""
-    return per_fold.unpivot(list(by), list(metrics), "metric", "value").groupBy(*by, "metric").agg(
+    return value_summary(per_fold.unpivot(list(by), list(metrics), "metric", "value"), by)
+
+
+def value_summary(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`fold_summary` of a table that has one row per fold and ``metric``, with its ``value``."""
+    return values.groupBy(*by, "metric").agg(
         F.expr("count(value) AS n_folds"), F.expr("avg(value) AS mean"), F.expr("stddev_pop(value) AS std")
     )

@@ -21,11 +21,12 @@ from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.metrics import CELLS, METRICS, ScoreCounts, fold_summary
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, standardize
+from foldwise.operators.scorers import Metric
 from foldwise.operators.splits import FoldDesign
 from foldwise.operators.summaries import stack_named
 from foldwise.plans import grids
 from foldwise.plans.evaluation import comparison_table, curve_tables
-from foldwise.plans.search import Folds, Metric, NestedSearch, cross_validate, nested_cv
+from foldwise.plans.search import Folds, NestedSearch, cross_validate, nested_cv
 from foldwise.runtime import concurrently, materialize
 from foldwise.sources.reports import write_report
 

@@ -17,36 +17,14 @@ from foldwise.models.calibration import platt_model
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.operators.chain import Prepared, Step
 from foldwise.operators.fits import per_fit
-from foldwise.operators.metrics import METRICS, RATES, binary_metrics, confusion_counts, with_best_fold, with_rates
+from foldwise.operators.metrics import METRICS, binary_metrics, with_best_fold
+from foldwise.operators.scorers import Metric, check_metrics, metric_values
 from foldwise.operators.selection import candidate_means, leaderboard
 from foldwise.operators.splits import HOLDOUT_FOLD, FoldDesign
 from foldwise.operators.summaries import summary_wide
 from foldwise.runtime import materialize, materialize_spread
 
 CALIBRATION_FOLDS = 5
-REFIT_METRICS = (*RATES, "roc_auc")
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """A metric of your own, of which more is better: an SQL aggregate over ``label``, ``prediction`` and ``score``.
-
-    The score is the decision value, which is the margin of a linear model and the probability of any other.
-    """
-
-    name: str
-    aggregate: str
-
-    def __post_init__(self):
-        if not self.name.isidentifier():
-            raise ValueError(f"a scorer needs a plain name, not {self.name!r}")
-
-    def __str__(self) -> str:
-        return self.name
-
-
-# One of `REFIT_METRICS`, or a metric of your own.
-Metric = str | Scorer
 
 
 @dataclass(frozen=True)
@@ -138,24 +116,25 @@ def cross_validate(folds: Folds, candidate: Candidate, *, train_scores: bool = F
     return design.with_fold(binary_metrics(scored, ["fit", "split"]))
 
 
+def left_out_scores(folds: Folds, grid: Sequence[Candidate]) -> DataFrame:
+    """Per ``fit`` and ``candidate_no``, the decision value ``score`` and ``prediction`` of each row it never saw."""
+    fitted = folds.fit_grid(grid)
+    return _per_candidate(materialize(fitted.decisions(folds.prepared.real.where("NOT is_train"))), fitted.threshold)
+
+
 def grid_search(folds: Folds, grid: Sequence[Candidate]) -> DataFrame:
     """Each candidate with the mean and population std of its five metrics over the test folds."""
-    fitted = folds.fit_grid(grid)
-    decisions = materialize(fitted.decisions(folds.design.refits(folds.prepared.real).where("NOT is_train")))
-    per_fold = binary_metrics(_per_candidate(decisions, fitted.threshold), ["candidate_no", "fit"])
+    per_fold = binary_metrics(folds.design.refits(left_out_scores(folds, grid)), ["candidate_no", "fit"])
     means = summary_wide(per_fold, ["candidate_no"], METRICS)
     return candidate_table(means.sparkSession, grid).join(F.broadcast(means), "candidate_no", "left")
 
 
 def _inner_means(scored: DataFrame, design: FoldDesign, metrics: Sequence[Metric]) -> DataFrame:
-    """Per ``fold`` and ``candidate_no``, the inner means and deviations. Only ROC AUC needs the scores sorted."""
-    trial = ["fold", "inner_fold", "candidate_no"]
-    inner = design.with_fold_numbers(scored).where("inner_fold > 0")
-    trials = binary_metrics(inner, trial) if "roc_auc" in metrics else with_rates(confusion_counts(inner, trial))
-    if own := [metric for metric in metrics if isinstance(metric, Scorer)]:
-        figures = inner.groupBy(*trial).agg(*(F.expr(scorer.aggregate).alias(scorer.name) for scorer in own))
-        trials = trials.drop(*map(str, own)).join(figures, trial)
-    return candidate_means(trials, ["fold"], list(map(str, metrics)))
+    """Per ``fold`` and ``candidate_no``, the inner means and deviations."""
+    trial, names = ["fold", "inner_fold", "candidate_no"], list(map(str, metrics))
+    values = metric_values(design.with_fold_numbers(scored).where("inner_fold > 0"), trial, metrics)
+    trials = values.groupBy(*trial).agg(*(F.expr(f"max(if(metric = '{name}', value, null)) {name}") for name in names))
+    return candidate_means(trials, ["fold"], names)
 
 
 def _inner_winners(design: FoldDesign, winners: Mapping[int, int]) -> dict[int, int]:
@@ -221,7 +200,8 @@ class NestedSearch:
 
     def leaderboard(self, metric: Metric, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """Each fold's candidates with their inner means of ``metrics``, placed by ``metric``."""
-        means = _inner_means(self.all_decisions, self.folds.design, list(dict.fromkeys([*metrics, metric])))
+        by_name = {str(own): own for own in (*metrics, metric)}
+        means = _inner_means(self.all_decisions, self.folds.design, list(by_name.values()))
         return with_params(leaderboard(means, ["fold"], str(metric), len(self.grid)), self.grid)
 
     def winner_table(self) -> DataFrame:
@@ -256,8 +236,7 @@ def nested_cv(
     design = folds.design
     if not design.inner:
         raise ValueError("a nested cross-validation needs inner folds")
-    if refit not in REFIT_METRICS and not isinstance(refit, Scorer):
-        raise ValueError(f"refit must be a scorer or one of {REFIT_METRICS}, not {refit!r}")
+    check_metrics(folds.assigned.sparkSession, [refit])
     fitted = folds.fit_grid(grid)
     is_scored = f"NOT is_train OR fit % {design.refit_no(1)} = 0" if train_scores else "NOT is_train"
     decisions = _per_candidate(materialize(fitted.decisions(folds.prepared.real.where(is_scored))), fitted.threshold)

@@ -27,10 +27,11 @@ from foldwise.operators.metrics import ScoreCounts, classification_report, confu
 from foldwise.operators.projection import principal_components
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, impute_median_and_standardize, standardize
+from foldwise.operators.scorers import Metric
 from foldwise.operators.splits import HOLDOUT_FOLD, FoldDesign
 from foldwise.operators.summaries import summary_wide
 from foldwise.plans import grids
-from foldwise.plans.search import Folds, Metric, NestedSearch, nested_cv, with_params
+from foldwise.plans.search import Folds, NestedSearch, nested_cv, with_params
 from foldwise.runtime import materialize
 from foldwise.sources.reports import Output, write_report
 from foldwise.sources.tables import small_table

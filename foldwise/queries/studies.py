@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.layout import COHORT, SCREENINGS, Layout
-from foldwise.plans import comparison, preparation, studies
+from foldwise.layout import COHORT, REFERRALS, SCREENINGS, Layout
+from foldwise.plans import comparison, deployment, preparation, scorer_study, studies
 from foldwise.runtime import scratch_path
 from foldwise.sources.tables import read_table
 
@@ -45,6 +45,17 @@ def explain_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_cohort(comparison.explain_fold_models, spark, data_dir)
 
 
+def deploy_final_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family's final model of the cohort, saved, read back and used to score and explain the referrals."""
+    cohort, referrals = (read_table(spark, data_dir, name) for name in ("cohort", "referrals"))
+    return deployment.deploy_final_models(cohort, COHORT, referrals, REFERRALS.id_column, scratch_path(spark, "final"))
+
+
+def tune_with_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of nearest neighbours, tuned on each of six metrics."""
+    return _on_cohort(scorer_study.tune_with_scorers, spark, data_dir)
+
+
 def pr_curve_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four tuned families by the area under their precision-recall curves."""
     return _on_cohort(comparison.pr_curve_study, spark, data_dir)

@@ -10,10 +10,11 @@ from foldwise.operators.iterative.forest import ForestImputation
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
 from foldwise.operators.rebalancing import smote
 from foldwise.operators.scaling import impute_median, standardize
+from foldwise.operators.scorers import Scorer
 from foldwise.operators.splits import FoldDesign
 from foldwise.plans import grids
 from foldwise.plans.comparison import MAIN_FAMILIES
-from foldwise.plans.search import Folds, Scorer, candidate_table, nested_cv
+from foldwise.plans.search import Folds, candidate_table, nested_cv
 from foldwise.queries import tuning
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, two_classes
