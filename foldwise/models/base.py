@@ -9,6 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from foldwise.operators.summaries import stack_results
+
 # The columns that identify a scored row of a cross-validation.
 SCORED_KEY = ("fit", "row_id", "label", "is_train")
 SCORED_KEY_SCHEMA = "fit int, row_id bigint, label int, is_train boolean"
@@ -42,6 +44,23 @@ class FittedGrid(ABC):
         """The model that uses, for each fit, the candidate with the given number."""
 
 
+class LazyGrid(FittedGrid):
+    """A grid whose candidates are fitted only when their decisions are asked for, so asking for fewer saves work."""
+
+    @abstractmethod
+    def only(self, fits: Iterable[int], candidate_no: int | None = None) -> Self:
+        """The part of the grid for these fits, and for all candidates or one. Other fits' rows get no decisions."""
+
+    def decisions_of(self, winners: Mapping[int, int], rows: DataFrame) -> DataFrame:
+        """Like `decisions`, but only for the given fits, each with the candidate of the given number."""
+        return stack_results(self.only(fits, no).decisions(rows) for no, fits in fits_by_winner(winners).items())
+
+
+def fits_by_winner(winners: Mapping[int, int]) -> dict[int, list[int]]:
+    """For each candidate that has won any fits, those fits."""
+    return {no: sorted(fit for fit in winners if winners[fit] == no) for no in sorted(set(winners.values()))}
+
+
 class Candidate(ABC):
     """One setting of a family's parameters. Subclasses are frozen dataclasses whose fields are the parameters."""
 

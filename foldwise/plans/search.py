@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import sigmoid
-from foldwise.models.base import SCORED_KEY, Candidate, FittedGrid, Model
+from foldwise.models.base import SCORED_KEY, Candidate, FittedGrid, LazyGrid, Model
 from foldwise.models.calibration import platt_model
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.operators.chain import Prepared, Step
@@ -230,8 +230,8 @@ def nested_cv(
     """Tune on the inner folds of every outer training set, and score each test fold with its refitted winner:
     the candidate with the highest inner mean of the ``refit`` metric, the first on ties.
 
-    All candidates are also fitted on the outer training sets, in the same jobs as the inner fits. That costs up
-    to a quarter more arithmetic than refitting the winners afterwards, and saves a second series of passes.
+    Of forests, only the winners are grown on the outer training sets. The other families fit all candidates there,
+    in the same jobs as the inner fits: up to a quarter more arithmetic, which saves a second series of passes.
     """
     design = folds.design
     if not design.inner:
@@ -239,12 +239,18 @@ def nested_cv(
     check_metrics(folds.assigned.sparkSession, [refit])
     fitted = folds.fit_grid(grid)
     is_scored = f"NOT is_train OR fit % {design.refit_no(1)} = 0" if train_scores else "NOT is_train"
-    decisions = _per_candidate(materialize(fitted.decisions(folds.prepared.real.where(is_scored))), fitted.threshold)
+    rows, is_lazy = folds.prepared.real.where(is_scored), isinstance(fitted, LazyGrid)
+    winners = dict.fromkeys(design.test_folds, 0)
+    tried = fitted.only(_inner_winners(design, winners)) if is_lazy else fitted
+    decisions = _per_candidate(materialize(tried.decisions(rows)), fitted.threshold)
 
     best = leaderboard(_inner_means(decisions, design, [refit]), ["fold"], str(refit), n=1)
-    winners = dict.fromkeys(design.test_folds, 0) | dict(best.select("fold", "candidate_no").collect())
-    by_fit = _inner_winners(design, winners) | {design.refit_no(fold): no for fold, no in winners.items()}
-    decided = materialize(decisions.where(f"candidate_no = {per_fit(by_fit)}"))
+    winners |= dict(best.select("fold", "candidate_no").collect())
+    refits = {design.refit_no(fold): no for fold, no in winners.items()}
+    decided = decisions.where(f"candidate_no = {per_fit(_inner_winners(design, winners) | refits)}")
+    if is_lazy:
+        decided = decided.unionByName(_per_candidate(fitted.decisions_of(refits, rows), fitted.threshold))
+    decided = materialize(decided)
 
     predictions = _refit_predictions(folds, grid, winners, decided)
     metrics = materialize(binary_metrics(predictions, ["fold", "split", "candidate_no"]))

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from foldwise.models.forest.classifier import RandomForest
+from foldwise.models.forest.grove import Grove
 from foldwise.models.knn import NeighborVote
 from foldwise.models.linear import LinearSvm, Logistic
 from foldwise.operators.imputation import impute_knn
@@ -98,6 +99,24 @@ def test_every_row_is_scored_even_if_a_fit_lacks_a_class(spark, candidate):
     assert predictions.row_id.tolist() == list(range(14)) and predictions.score.between(0, 1).all()
 
 
+def test_only_the_winning_forest_is_grown_on_an_outer_training_set(spark, monkeypatch):
+    grown, grow = [], Grove.grow
+
+    def noted(grove: Grove, harvest):
+        grown.extend((fit, growth) for fit in grove.sizes for growth in grove.growths)
+        return grow(grove, harvest)
+
+    monkeypatch.setattr(Grove, "grow", noted)
+    values, labels = two_classes(150)
+    folds = Folds.of(make_rows(spark, values, labels), names_for(values), DESIGN)
+    grid = RandomForest.grid(max_depth=[1, 6], min_leaf=[1, 8], trees=[2, 5])
+    search = nested_cv(folds, grid, "roc_auc")
+    for fold, no in search.winners.items():
+        assert [growth for fit, growth in grown if fit == DESIGN.refit_no(fold)] == [grid[no].growth(3)]
+    refitted = frame(search.refit().predict(folds.outer_test), "row_id")
+    np.testing.assert_allclose(frame(search.out_of_fold, "row_id").score, refitted.score, atol=1e-9)
+
+
 def test_searches_on_the_screenings_agree_with_each_other(spark, small_dir):
     n_labelled = len(brute_force.cleaned_table(small_dir, "screenings", labeled=True)[0])
     nested, grid = frame(tuning.nested_cv(spark, small_dir)), frame(tuning.grid_search(spark, small_dir))
