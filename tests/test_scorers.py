@@ -103,7 +103,7 @@ def test_the_first_candidate_wins_where_a_scorer_is_never_defined(spark, tmp_pat
 
 def test_the_command_takes_folds_and_own_scorers_and_reports_each_under_all(small_dir, tmp_path):
     paths = ["--input", f"{small_dir}/cohort.parquet", "--output", str(tmp_path)]
-    own = ["brier=-avg(pow(score - label, 2))", "curve:youden=max(tp / (tp + fn) - fp / (fp + tn))"]
+    own = ["brier=-avg(pow(score - label, 2))", "curve:youden=max(try_divide(tp, tp + fn) - try_divide(fp, fp + tn))"]
     options = ["--seed", "7", "--outer-folds", "3", "--inner-folds", "2", "--scorers", "average_precision", *own]
     assert main(["tune_with_scorers", *paths, *options]) == 0
     summary = pd.read_parquet(tmp_path / "summary").set_index(["scorer", "metric"])
