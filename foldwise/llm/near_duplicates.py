@@ -20,7 +20,6 @@ from foldwise.llm.texts import RANK, VARIANT, Words, chunks, from_text, map_rows
 from foldwise.runtime import broadcast_value, map_batches, materialize
 
 TILE_WORDS = 400_000
-CROWD = 16
 _WORD = np.dtype("<u4")
 _WORDS_WEIGHT = "length(words) DIV 64 + 1"
 
@@ -34,9 +33,8 @@ def near_duplicate_classes(
     without any, only if they are equal. Two others are linked if they are candidates and their edit distance in
     words is at most 1 - ``similarity`` of the longer. A class is all that links connect.
 
-    Texts are candidates if they agree in a signature. If more than ``CROWD`` texts have that one, it may be mere
-    boilerplate, and one of the two must be its centre or they must agree in a quarter of all signatures. At a
-    shingle similarity of 0.8 that fails less than once in a billion pairs, whatever else the corpus holds.
+    Texts are candidates if they agree in a signature, however many others have it too. So whether two texts are
+    linked does not depend on the rest of the corpus.
 
     Of different texts under the smallest id, the one with the smallest hash is the original.
     """
@@ -69,7 +67,7 @@ def _classify(docs: DataFrame, similarity: float, sketch: OrderMinHash) -> DataF
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _buckets(nodes, -(-sketch.n_signatures // 4))
+    members = _buckets(nodes)
     words = _words(rows, nodes.join(members.select("node").distinct(), "node", "left_semi"))
     roots = connected_components(_links_to_centres(members, words, similarity))
     further = _remaining_links(members, roots, words, similarity)
@@ -87,21 +85,14 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.expr("nvl(root, node)"))
 
 
-def _buckets(nodes: DataFrame, n_agreeing: int) -> DataFrame:
-    """Each ``node`` in the bucket of each ``signature`` that it shares, with the bucket's ``centre``.
-
-    Texts that agree in ``n_agreeing`` signatures still meet if both leave out their ``n_agreeing - 1`` most common
-    ones. So a crowded bucket among those ``is_skipped`` in the search of all members, which keeps texts apart whose
-    only tie is a passage found all over the corpus.
-    """
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` in the bucket of each ``signature`` that it shares, with the bucket's ``centre``."""
     entries = nodes.selectExpr("node", "explode(signatures) AS signature")
     sizes = entries.groupBy("signature").agg(F.expr("count(*) AS size")).where("size > 1")
-    own = Window.partitionBy("node")
     members = materialize(
         lookup_join(entries, sizes, ["signature"], salt="node", uses="size")
-        .withColumn("commonness", F.row_number().over(own.orderBy(F.desc("size"), "signature")))
-        .withColumn("centrality", F.sum("size").over(own))
-        .selectExpr("signature", "node", "centrality", f"commonness < {n_agreeing} AND size > {CROWD} AS is_skipped")
+        .withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
+        .select("signature", "node", "centrality")
     )
     centre = F.expr("max_by(node, struct(centrality, node)) AS centre")
     centres = members.groupBy("signature").agg(centre, F.expr("count(*) AS size"))
@@ -145,7 +136,7 @@ def _remaining_links(members: DataFrame, roots: DataFrame, words: DataFrame, sim
     Texts from outside that class are dealt into the first blocks and those inside into further ones. A tile is a
     pair of blocks of which at least one holds outsiders.
     """
-    rooted = materialize(_with_root(members.where("size > 2 AND (node = centre OR NOT is_skipped)"), roots))
+    rooted = materialize(_with_root(members.where("size > 2"), roots))
     others = "if(node = centre, NULL, root)"
     homes = (
         rooted.groupBy("signature", "size")

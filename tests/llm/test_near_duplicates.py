@@ -87,6 +87,22 @@ def test_heavily_edited_copies_join_a_crowd_of_close_ones(spark):
     assert_rows(near_duplicate_classes(documents(spark, rows)), [(no, 0, no > 0) for no, _ in rows])
 
 
+def test_a_large_group_without_its_original_loses_no_link(spark, both_plans, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_WORDS", 10_000)
+    # Made-up copies, garbled so that they are barely similar and agree in few signatures, which many others have too.
+    texts = [edited(prose("base", 100), 0.14, no) for no in range(200)]
+    words = [np.array([hash(word) for word in text.split()]) for text in texts]
+    signatures = OrderMinHash().sketch([text.encode() for text in texts]).field("signatures").to_pylist()
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if set(signatures[a]) & set(signatures[b])
+        and 5 * distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+    ]
+    expected = [(no, root, no != root) for no, root in roots_by_hand(list(range(len(texts))), links).items()]
+    assert_rows(near_duplicate_classes(documents(spark, list(enumerate(texts)))), expected)
+
+
 def test_one_row_of_each_class_of_odd_rows_stays(spark):
     rows = odd_documents()
     long = dict(rows)[1001]
