@@ -12,6 +12,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -87,6 +88,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def pinned(rows: DataFrame, key: str, n_tasks: int) -> Iterator[DataFrame]:
+    """Keep rows on the executors, dealt by an integer ``key``, for a series of joins on it. Lost ones are recomputed.
+
+    Such a join shuffles only its other side, if that is dealt by ``repartitionById(n_tasks, key)`` too.
+    """
+    placed = rows.repartitionById(n_tasks, key).sortWithinPartitions(key).persist()
+    try:
+        placed.count()
+        yield placed.hint("merge")
+    finally:
+        placed.unpersist()
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
