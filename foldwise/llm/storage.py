@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import SparkSession
 
 from foldwise.files import arrow_location, create_file
@@ -31,3 +32,10 @@ def open_file(address: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
     files, path = arrow_location(address)
     return files.open_input_file(path)
+
+
+def map_file(address: str) -> pa.Buffer:
+    """A file's bytes: mapped into memory on a mounted file system, and read from any other, which cannot map."""
+    files, path = arrow_location(address)
+    with pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path) as file:
+        return file.read_buffer()
