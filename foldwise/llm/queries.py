@@ -1,9 +1,13 @@
 """The corpus operators applied to whole tables. Each takes a session and a folder of ``<table>.parquet`` files."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.clustering import cluster_vectors
 from foldwise.llm.decontamination import find_contamination
+from foldwise.llm.language_model import train_language_model
 from foldwise.llm.lines import dedup_lines
 from foldwise.llm.near_duplicates import near_duplicate_classes
 from foldwise.llm.packing import cut_pieces, pack_pieces
@@ -16,11 +20,12 @@ from foldwise.llm.tokens import tokenizer_path
 from foldwise.llm.toxicity import fit_toxicity
 from foldwise.llm.warc import read_archives
 from foldwise.runtime import scratch_path, spread
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import read_table, small_table
 
 TOKENIZER = "word_bpe_49k.json"
 TOXIC_FROM = 0.3
 _HELD_OUT = "nvl(crc32(binary(string(doc_id))) % 4 = 2, false)"
+_UNSEEN_TENTH = "nvl(crc32(binary(string(doc_id))) % 10 = 0, false)"
 
 
 def template_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +108,31 @@ def order_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, data_dir))
 
 
+def trie_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model, and under word counts alone, learned from nine tenths."""
+    trained = train_language_model(_documents(spark, data_dir), scratch_path(spark, "trigrams"), f"NOT {_UNSEEN_TENTH}")
+    return trained.scores.selectExpr(
+        "doc_id",
+        f"{_UNSEEN_TENTH} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{trained.model.vocabulary.frequencies.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "pow(10, -score / n_tokens) AS perplexity",
+    )
+
+
+def heap_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight after ten rounds, with the inertia and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), k=8, dimensions=64, rounds=10, seed=3)
+    inertia = dict(found.assignments.groupBy("cluster").sum("distance").collect())
+    digests = [sha256(",".join(map(str, point)).encode()).hexdigest() for point in found.centroids]
+    lines = [(cluster, own, sum(inertia.values()), digests[cluster]) for cluster, own in inertia.items()]
+    clusters = small_table(spark, lines, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    joined = found.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.assignments.columns, *clusters.columns[1:])
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
