@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A size that the session may override."""
+    """A size that the session may override. A default that is ``per_core`` grows with the cluster."""
 
     setting: str
     default: int
+    per_core: bool = False
 
     def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.setting, str(self.default)))
+        default = self.default * (spark.sparkContext.defaultParallelism if self.per_core else 1)
+        return int(spark.conf.get(self.setting, str(default)))
 
 
 # Rows of a lookup table that may be broadcast into a join.
@@ -25,8 +27,8 @@ BROADCAST_ROWS = Limit("spark.foldwise.broadcastRows", 50_000)
 RANGE_ROWS = Limit("spark.foldwise.rangeRows", 25_000)
 # Rows that one task holds in memory to find their neighbours, to apply trees or to finish a subtree.
 TASK_ROWS = Limit("spark.foldwise.taskRows", 100_000)
-# Bytes of rows, before compression, that one wave of deep trees may shuffle. A wave has at least one tree.
-WAVE_BYTES = Limit("spark.foldwise.waveBytes", 32 << 30)
+# Bytes of rows, before compression, that all tasks together may sort for one wave of deep trees, or of a single tree.
+WAVE_BYTES = Limit("spark.foldwise.waveBytes", 4 << 30, per_core=True)
 # Rows that a cell of a partitioned neighbour search aims for.
 CELL_ROWS = Limit("spark.foldwise.cellRows", 100_000)
 # Training rows, over all fits, that a neighbour search may broadcast.

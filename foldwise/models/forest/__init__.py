@@ -1,5 +1,6 @@
 """Random forests.
 
-`classifier` tunes them and `model` applies any table of tree nodes. `grove` is the Spark job that grows them, with
-`stands` as its units of work and `histograms` for their large nodes. `splits` and `trees` run inside tasks.
+`classifier` tunes them and `model` applies any table of tree nodes, through `routing` or `large` if it is too large to
+broadcast. `grove` is the Spark job that grows them, with `stands` as its units of work, `histograms` for their large
+nodes, `frontier` for those that have to wait, and `homes` for the small ones. `splits` and `trees` run inside tasks.
 """

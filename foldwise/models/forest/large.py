@@ -1,4 +1,8 @@
-"""Apply forests that are too large to broadcast. Both plans shuffle an amount that grows in step with the data."""
+"""Apply a forest that is too large to broadcast, where every leaf adds to every row's figures.
+
+The forest is stored in shards. A task holds as many rows as it may and reads each of its shards past them once, so the
+shuffle grows with the rows and the nodes but not with their product.
+"""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -6,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +18,9 @@ from foldwise.files import arrow_location, full_address
 from foldwise.functions import arrays
 from foldwise.functions.values import int_at, quoted
 from foldwise.limits import TASK_ROWS
-from foldwise.models.forest.trees import LEAF, Trees, comparable, node_records
-from foldwise.operators.tiles import tiled_cogroup
-from foldwise.runtime import broadcast_value, map_batches, materialize, scratch_path, tasks_for
-
-# A row that meets every leaf is costly, so a task aims for this fraction of its usual rows.
-TASK_SHARE = 20
+from foldwise.models.forest.trees import Trees
+from foldwise.operators.fits import rows_per_fit
+from foldwise.runtime import cores, map_batches, materialize, scratch_path
 
 
 class Walk(NamedTuple):
@@ -32,86 +34,48 @@ class Walk(NamedTuple):
     added: str
     figures: Callable[[int, Trees, pa.Table], dict[str, np.ndarray]]
 
+    def visitors(self, numbered: DataFrame) -> DataFrame:
+        """What the trees need of the `numbered_rows`."""
+        return numbered.select("_row", "fit", *map(quoted, self.features))
+
+    def result(self, numbered: DataFrame, sums: DataFrame) -> DataFrame:
+        return numbered.select("_row", *map(quoted, self.keep)).join(sums, "_row").drop("_row")
+
+
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """The rows with a ``_row`` that stays the same, by which their figures from several tasks find together."""
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def added_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("_row").agg(*(F.sum(quoted(name)).alias(name) for name in figures.columns[1:]))
+
 
-def sharded(nodes: DataFrame, n_nodes: Mapping[int, int]) -> DataFrame:
-    """The nodes with a ``_shard``, which holds whole parts of one fit's trees and fills about one task."""
-    counts = np.array([-(-n_nodes.get(fit, 0) // TASK_ROWS.of(nodes.sparkSession)) for fit in range(max(n_nodes) + 1)])
-    firsts = counts.cumsum() - counts
-    shard = f"{int_at(firsts, 'fit')} + pmod(hash(tree, part), {int_at(counts, 'fit')})"
-    return nodes.withColumn("_shard", F.expr(shard))
-
-
-def apply_routed(rows: DataFrame, nodes: DataFrame, wanted: Walk) -> DataFrame:
-    """For figures of the leaves that a row reaches: send it only to the shards of the parts that hold them."""
-    spark, (features, keep, added, figures) = rows.sparkSession, wanted
-    # The nodes above the parts lead to leaves that stand for a shard. A branch that is not among them ends in part 0.
-    changes = {"feature": F.expr(f"if(node < part, feature, {LEAF})"), "_shard": F.expr("if(node < part, -1, _shard)")}
-    signposts = nodes.where("node <= part").withColumns(changes).drop("part").distinct().toArrow()
-    tops = broadcast_value(
-        spark, {fit: _Top(signposts.take(own)) for fit, own in arrays.groups(arrays.column(signposts, "fit"))}
-    )
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fit, own in arrays.groups(arrays.column(batch, "fit")):
-                if fit in tops.value:
-                    part = batch.take(own)
-                    yield part.append_column("_shards", tops.value[fit].shards(arrays.matrix(part, features)))
-
-    routed = map_batches(rows, send, arrays.extended_schema(rows, rows.columns, "_shards array<int>"))
-    routed = materialize(routed.withColumn("_row", F.monotonically_increasing_id()))
-    visitors = routed.selectExpr("_row", "fit", *map(quoted, features), "explode(_shards) AS _shard")
-    counts = visitors.groupBy("_shard").count().collect()
-    tiles = {shard: (-(-n_rows // TASK_ROWS.of(spark)), 1) for shard, n_rows in counts}
-
-    def walk(table: pa.Table, share: pa.Table) -> pa.Table:
-        return arrays.extended(table, ["_row"], figures(table["fit"][0].as_py(), Trees.of_parts(share), table))
-
-    partial = tiled_cogroup(visitors, nodes, "_shard", tiles, ("_row", "part"), walk, f"_row bigint, {added}")
-    sums = partial.groupBy("_row").agg(*(F.sum(quoted(name)).alias(name) for name in partial.columns[1:]))
-    return routed.select("_row", *map(quoted, keep)).join(sums, "_row").drop("_row")
-
-
-def apply_streamed(rows: DataFrame, nodes: DataFrame, wanted: Walk) -> DataFrame:
-    """For figures to which every leaf adds: rows stay in their tasks, which read the shards one after the other."""
-    spark, (_, keep, added, figures) = rows.sparkSession, wanted
+def apply_streamed(rows: DataFrame, nodes: DataFrame, n_nodes: Mapping[int, int], wanted: Walk) -> DataFrame:
+    """Where the rows make too few tasks to fill the cluster, their tasks divide the shards among them in lanes."""
+    spark, rows = rows.sparkSession, numbered_rows(rows.where(F.col("fit").isin(list(n_nodes))))
+    fits, sizes, task_rows = range(max(n_nodes) + 1), rows_per_fit(rows), TASK_ROWS.of(spark)
+    n_tiles = np.array([-(-sizes.get(fit, 0) // task_rows) for fit in fits])
+    n_lanes = -(-cores(spark) // max(1, int(n_tiles.sum())))
+    n_shards = [n_lanes * max(1, -(-n_nodes.get(fit, 0) // (n_lanes * task_rows))) for fit in fits]
     folder = full_address(spark, scratch_path(spark, "forest"))
-    nodes.repartition("_shard").write.partitionBy("_shard").parquet(folder)
-    shards = {fit: sorted(own) for fit, own in nodes.groupBy("fit").agg(F.collect_set("_shard")).collect()}
+    sharded = nodes.withColumn("_shard", F.expr(f"pmod(tree + bigint(hash(part)), {int_at(n_shards, 'fit')})"))
+    sharded.repartition("fit", "_shard").write.partitionBy("fit", "_shard").parquet(folder)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = arrow_location(folder)
-        for table in arrays.tables(batches):
-            for fit, own in arrays.groups(arrays.column(table, "fit")):
-                part, sums = table.take(own), {}
-                for shard in shards.get(fit, ()):
-                    trees = Trees.of_parts(pq.read_table(f"{path}/_shard={shard}", filesystem=files, use_threads=False))
-                    sums = {name: sums.get(name, 0) + more for name, more in figures(fit, trees, part).items()}
-                if sums:
-                    yield from arrays.extended(part, keep, sums).to_batches()
-
-    # Sorting makes tasks of few fits each, and brings equal rows together so that they are worked out once.
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    order = ["fit", *map(quoted, wanted.features), "_row"]
-    placed = rows.repartitionByRange(tasks_for(spark, rows.count() * TASK_SHARE), *order).sortWithinPartitions(*order)
-    return map_batches(placed, walk, arrays.extended_schema(rows, keep, added))
-
-
-class _Top:
-    """The nodes of a forest that lie above its parts, which tell in which shards a row's leaves are."""
-
-    def __init__(self, signposts: pa.Table):
-        nodes, shard = node_records(signposts), arrays.column(signposts, "_shard")
-        is_first_part = (nodes["node"] == 0) & (shard >= 0)
-        self.first_parts = shard[is_first_part][np.argsort(nodes["tree"][is_first_part])]
-        is_divided = np.isin(nodes["tree"], nodes["tree"][shard < 0])
-        nodes["rows"] = shard
-        self.trees = Trees(nodes[~(is_first_part & is_divided)])
-        self.shard_at = np.append(self.trees.nodes["rows"], -1)
-
-    def shards(self, values: np.ndarray) -> pa.ListArray:
-        """Each row's distinct shards, of which it has at most one per tree."""
-        reached = self.shard_at[np.concatenate([ends for _, ends in self.trees.descend(comparable(values))], axis=1)].T
-        reached = np.sort(np.where(reached < 0, self.first_parts, reached), axis=1)
-        is_new = np.diff(reached, axis=1, prepend=-1) > 0
-        return pa.ListArray.from_arrays(arrays.offsets(is_new.sum(axis=1)), reached[is_new].astype(np.int32))
+        for table in arrays.tables(batches, rows=2**62):
+            fit, lane, sums = table["fit"][0].as_py(), table["_lane"][0].as_py(), {}
+            for trees in _shards(f"{folder}/fit={fit}", slice(lane, None, n_lanes)):
+                sums = {name: sums.get(name, 0) + more for name, more in wanted.figures(fit, trees, table).items()}
+            yield from arrays.extended(table, ["_row"], sums).to_batches() if sums else ()
+
+    tile = f"{int_at(n_tiles.cumsum() - n_tiles, 'fit')} + pmod(hash(_row), {int_at(n_tiles, 'fit')})"
+    copies = wanted.visitors(rows).withColumn("_lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
+    placed = copies.repartitionById(max(1, int(n_tiles.sum())) * n_lanes, F.expr(f"({tile}) * {n_lanes} + _lane"))
+    return wanted.result(rows, added_up(map_batches(placed, walk, f"_row bigint, {wanted.added}")))
+
+
+def _shards(folder: str, lane: slice) -> Iterator[Trees]:
+    files, path = arrow_location(folder)
+    for shard in sorted(entry.path for entry in files.get_file_info(FileSelector(path)))[lane]:
+        yield Trees.of_parts(pq.read_table(shard, filesystem=files, use_threads=False))

@@ -18,7 +18,8 @@ from foldwise.functions import arrays
 from foldwise.functions.values import quoted, texts
 from foldwise.limits import BROADCAST_NODES
 from foldwise.models.base import Model
-from foldwise.models.forest.large import Walk, apply_routed, apply_streamed, sharded
+from foldwise.models.forest.large import Walk, apply_streamed
+from foldwise.models.forest.routing import apply_routed
 from foldwise.models.forest.trees import LEAF, Trees
 from foldwise.operators.fits import other_columns, with_fit
 from foldwise.runtime import broadcast_value, map_batches, materialize
@@ -115,7 +116,9 @@ class ForestModel(Model):
         wanted = Walk(features, keep, ", ".join(f"{quoted(name)} double" for name in names), figures)
         if sum(n_nodes.values()) <= BROADCAST_NODES.of(rows.sparkSession):
             return _apply_broadcast(with_fit(rows), nodes, wanted)
-        return (apply_streamed if every_leaf else apply_routed)(with_fit(rows), sharded(nodes, n_nodes), wanted)
+        if every_leaf:
+            return apply_streamed(with_fit(rows), nodes, n_nodes, wanted)
+        return apply_routed(with_fit(rows), nodes, wanted)
 
 
 def _apply_broadcast(rows: DataFrame, nodes: DataFrame, wanted: Walk) -> DataFrame:

@@ -26,6 +26,8 @@ BLOCK_ROWS = 1 << 16
 SUM_SCHEMA = "key bigint, task int, total binary"
 # Partial sums beyond this many bytes are added up by a shuffle before they are collected.
 MAX_COLLECTED_BYTES = 32 << 20
+# Partial sums of one key that a task adds up. More are first added up in lanes.
+MAX_FAN_IN = 256
 
 
 class Block(NamedTuple):
@@ -54,8 +56,8 @@ class Block(NamedTuple):
         return pa.record_batch({"fit": np.full(len(sizes), self.fit, np.int32), "ids": ids, "values": values})
 
 
-def _unchanged(block: Block) -> Block:
-    return block
+# The keyed arrays that a block adds to some sums.
+Terms = Callable[[Block], Iterable[tuple[int, np.ndarray]]]
 
 
 def _added_up(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
@@ -80,11 +82,11 @@ def _terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A distributed table of blocks. ``view`` is applied to each block by whichever task reads it."""
+    """A distributed table of blocks. Whichever task comes upon a row of it makes that a block by ``read``."""
 
     table: DataFrame
     partitions: int | None = None
-    view: Callable[[Block], Block] = _unchanged
+    read: Callable[[pa.RecordBatch], Block] = Block.of
 
     @classmethod
     def pack(cls, rows: DataFrame, columns: Sequence[str]) -> "Blocks":
@@ -105,25 +107,25 @@ class Blocks:
 
     def mapped(self, change: Callable[[Block], Block]) -> "Blocks":
         """The same blocks with a further change applied on reading."""
-        earlier = self.view
-        return replace(self, view=lambda block: change(earlier(block)))
+        earlier = self.read
+        return replace(self, read=lambda row: change(earlier(row)))
 
     def scan(self, task: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run ``task`` over the non-empty blocks of each partition."""
-        view = self.view
+        read = self.read
 
-        def read(batches):
+        def blocks(batches):
             for batch in batches:
                 for at in range(batch.num_rows):
-                    block = view(Block.of(batch.slice(at, 1)))
+                    block = read(batch.slice(at, 1))
                     if len(block.ids):
                         yield block
 
-        return map_batches(self.table, lambda batches: task(read(batches)), schema)
+        return map_batches(self.table, lambda batches: task(blocks(batches)), schema)
 
     def applied(self) -> "Blocks":
         """The same blocks with the pending changes made part of the table."""
-        if self.view is _unchanged:
+        if self.read == Block.of:
             return self
         table = self.scan(lambda blocks: (block.packed() for block in blocks), BLOCK_SCHEMA)
         return Blocks(table, self.partitions)
@@ -142,16 +144,35 @@ class Blocks:
         finally:
             table.unpersist()
 
-    def total(self, terms: Callable[[Block], Iterable[tuple[int, np.ndarray]]], size: int) -> dict[int, np.ndarray]:
+    def total(self, terms: Terms, size: int) -> dict[int, np.ndarray]:
         """Add up, by key, the arrays that ``terms`` gives for each block. Sums come back flattened.
 
         ``size`` is how many numbers all sums hold together; it must not grow with the rows.
         """
-        sums = self.scan(lambda blocks: _sum_batches(term for block in blocks for term in terms(block)), SUM_SCHEMA)
-        copies = max(1, MAX_COLLECTED_BYTES // max(1, 8 * size))
+        sums, copies = self._partial_sums(terms), max(1, MAX_COLLECTED_BYTES // max(1, 8 * size))
         if self.partitions is None or self.partitions > copies:
-            tasks = cores(self.table.sparkSession)
-            lanes = min(copies, math.isqrt(self.partitions or tasks))
-            sums = sums.repartition(tasks, "key", F.expr(f"task % {lanes}"))
-            sums = map_batches(sums, lambda batches: _sum_batches(_terms(batches)), SUM_SCHEMA)
+            sums = self._in_lanes(sums, copies)
         return _added_up(_terms(sums.toArrow().to_batches()))
+
+    def decided(self, terms: Terms, n_keys: int, decide: Callable[[int, np.ndarray], bytes]) -> dict[int, bytes]:
+        """Like `total` for keys from 0, but a sum stays in its task. Only what ``decide`` makes of it comes back."""
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if totals := _added_up(_terms(batches)):
+                yield pa.record_batch({"key": list(totals), "decision": list(map(decide, totals, totals.values()))})
+
+        sums = self._partial_sums(terms)
+        if self.partitions is None or self.partitions > MAX_FAN_IN:
+            sums = self._in_lanes(sums, MAX_FAN_IN)
+        dealt = sums.repartitionById(min(n_keys, cores(sums.sparkSession)), F.col("key").cast("int"))
+        return dict(map_batches(dealt, finish, "key bigint, decision binary").collect())
+
+    def _partial_sums(self, terms: Terms) -> DataFrame:
+        return self.scan(lambda blocks: _sum_batches(term for block in blocks for term in terms(block)), SUM_SCHEMA)
+
+    def _in_lanes(self, sums: DataFrame, most_lanes: int) -> DataFrame:
+        """Add up partial sums until each key has one per lane."""
+        tasks = cores(sums.sparkSession)
+        lanes = min(most_lanes, math.isqrt(self.partitions or tasks))
+        dealt = sums.repartition(tasks, "key", F.expr(f"task % {lanes}"))
+        return map_batches(dealt, lambda batches: _sum_batches(_terms(batches)), SUM_SCHEMA)

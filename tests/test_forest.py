@@ -4,15 +4,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from foldwise import limits
+from foldwise.models.forest import grove, routing
 from foldwise.models.forest.classifier import RandomForest
 from foldwise.models.forest.cuts import Cuts, quantile_cuts
 from foldwise.models.forest.model import ForestModel
-from foldwise.models.forest.splits import BinnedRows, Growth, new_leaves
+from foldwise.models.forest.splits import MAX_DEPTH, BinnedRows, Growth, new_leaves
 from foldwise.models.forest.stands import single_tree_waves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
 from foldwise.queries import models
+from foldwise.runtime import materialize
 from tests import brute_force
-from tests.support import frame, make_rows, names_for, two_classes
+from tests.support import frame, make_rows, names_for, shuffled_bytes, two_classes
 
 
 @pytest.fixture(params=[limits.TASK_ROWS.default, 60], ids=["in tasks", "by histograms"])
@@ -119,6 +121,42 @@ def test_the_forest_ignores_partitioning_task_size_and_waves(spark, configure, m
     np.testing.assert_allclose(other_scored.score, scored.score, rtol=0, atol=1e-15)
 
 
+def test_a_top_beyond_the_limit_is_grown_and_applied_in_bounded_waves(spark, configure, monkeypatch):
+    (values, labels), new = two_classes(700), make_rows(spark, two_classes(100, seed=1)[0])
+    rows, candidate = make_rows(spark, values, labels), RandomForest(trees=1)
+    whole = candidate.fit(rows, names_for(values))
+    nodes, scores = frame(whole.node_table(), "node_no"), frame(whole.predict(new), "row_id").score
+
+    held, fetched, grow_tops, signposts = [], [], grove.grow_tops, routing._Signposts.__init__
+
+    def grow_and_count(train, wave, cuts):
+        grow_tops(train, wave, cuts)
+        held.append(sum(len(stand.top) for stand in wave))
+
+    monkeypatch.setattr(grove, "grow_tops", grow_and_count)
+    monkeypatch.setattr(routing._Signposts, "__init__", lambda *own: fetched.append(len(own[1])) or signposts(*own))
+    configure(limits.TASK_ROWS.setting, 30)
+    configure(limits.BROADCAST_NODES.setting, 36)
+    model = candidate.fit(rows, names_for(values))
+    assert 2 * (nodes.n_samples > 30).sum() > 36 >= max(held) and len(held) > 1
+    assert frame(model.node_table(), "node_no").equals(nodes)
+    np.testing.assert_array_equal(frame(model.predict(new), "row_id").score, scores)
+    assert len(fetched) > 2 and max(fetched) <= 36 + MAX_DEPTH
+
+
+def test_twice_the_deep_trees_share_nearly_the_same_shuffle(spark, configure):
+    values, labels = two_classes(8_000, 4)
+    rows = make_rows(spark, values, labels, fit=np.zeros(8_000, np.int32))
+    configure(limits.TASK_ROWS.setting, 2_500)
+    grid = RandomForest.fit_grid(materialize(rows), names_for(values), RandomForest.grid(trees=[12, 24], bins=[8]))
+    largest = []
+    for candidate_no in range(2):
+        with shuffled_bytes(spark) as written:
+            grid.choose({0: candidate_no})
+        largest.append(max(written))
+    assert largest[1] < 1.25 * largest[0] and largest[1] < 3 * 12 * len(values)
+
+
 def test_a_wave_of_deep_trees_has_a_bound_in_bytes(spark, configure):
     configure(limits.WAVE_BYTES.setting, 100_000_000)
     waves = single_tree_waves(spark, {0: 1_000_000}, [Growth(10, 30, 2), Growth(50, 3, 2)], row_bytes=24)
