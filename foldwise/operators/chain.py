@@ -3,8 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.fits import training_rows
 from foldwise.runtime import materialize_spread
@@ -25,6 +26,19 @@ class Transform(ABC):
         return self.transform(rows)
 
 
+class StorableTransform(Transform):
+    """A fitted step that a later run can get back from one table, without fitting anything."""
+
+    @abstractmethod
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """All that the step has learned."""
+
+    @classmethod
+    @abstractmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The step that `to_table` describes."""
+
+
 # A step that is yet to be fitted: it takes training rows and their features.
 Step = Callable[[DataFrame, Sequence[str]], Transform]
 
@@ -39,6 +53,15 @@ class JointStep(ABC):
     def __call__(self, train: DataFrame, features: Sequence[str]) -> Transform:
         return self.fit_transform(train, features)[0]
 
+    def without_replay(self) -> "JointStep":
+        """The same step for a caller that will bring no further rows, so that what it learns need not be kept."""
+        return self
+
+
+def without_replay(step: Step) -> Step:
+    """The cheapest form of a step that is only to treat the rows beside which it is fitted."""
+    return step.without_replay() if isinstance(step, JointStep) else step
+
 
 @dataclass(frozen=True)
 class Prepared:

@@ -4,5 +4,6 @@ Gaps start at the feature's mean. A sweep visits the features from fewest to mos
 on the rows that have it, to the other features' current values, and overwrites its gaps with the predictions.
 Sweeps stop once no row changes by a thousandth of the largest present value.
 
-`ridge` runs the loop of `sweeps` and learns an `imputer`. `forest` has a loop of its own and learns a `forest_imputer`.
+`ridge` runs the loop of `sweeps` and learns an `imputer`. `forest` has a loop of its own over `columns`, and learns
+a `forest_imputer`.
 """

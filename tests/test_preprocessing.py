@@ -9,9 +9,9 @@ from foldwise import limits
 from foldwise.layout import FEATURES
 from foldwise.operators import background
 from foldwise.operators.background import background_kmeans, background_sample
-from foldwise.operators.chain import prepare
+from foldwise.operators.chain import prepare, without_replay
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative import ridge
+from foldwise.operators.iterative import columns, forest, ridge
 from foldwise.operators.iterative.forest import ForestImputation
 from foldwise.operators.iterative.forest_imputer import unpack_nodes
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
@@ -19,6 +19,7 @@ from foldwise.operators.rebalancing import smote, synthetic_rows
 from foldwise.operators.scaling import impute_median, impute_median_and_standardize, standardize
 from foldwise.operators.spark_ml import spark_ml_step
 from foldwise.queries import neighbors, preprocessing
+from foldwise.runtime import materialize
 from tests import brute_force
 from tests.support import assert_same, frame, make_rows, names_for, two_classes
 
@@ -80,8 +81,8 @@ def test_forest_imputation_recovers_hidden_values_of_new_rows(spark):
 
 def test_full_trees_fill_test_rows_alike_while_growing_and_afterwards_under_any_limits(spark, configure):
     observed, imputation = _related_with_gaps(260)[1], ForestImputation(trees=2, max_sweeps=1)
-    columns = {"fit": np.int32([0] * 200 + [2] * 60), "is_train": np.arange(260) % 5 > 0}
-    rows, names = make_rows(spark, observed, **columns), names_for(observed)
+    roles = {"fit": np.int32([0] * 200 + [2] * 60), "is_train": np.arange(260) % 5 > 0}
+    rows, names = make_rows(spark, observed, **roles), names_for(observed)
     imputer, filled = imputation.fit_transform(rows, names)
     assert max(unpack_nodes(step.nodes)["node"].max() for step in imputer.steps.collect() if step.nodes) > 2**11
     assert_same(imputation(rows.where("is_train"), names).transform(rows).toArrow(), filled.toArrow(), tolerance=0)
@@ -93,6 +94,31 @@ def test_full_trees_fill_test_rows_alike_while_growing_and_afterwards_under_any_
     assert_same(partitioned.transform(rows).toArrow(), filled.toArrow(), tolerance=1e-12)
 
 
+def test_a_visit_stores_only_its_fills_if_no_trees_are_kept(spark, monkeypatch):
+    observed, imputation = _related_with_gaps(240)[1], ForestImputation(trees=2, max_sweeps=2)
+    rows = make_rows(spark, observed, fit=np.int32([0] * 180 + [2] * 60), is_train=np.arange(240) % 5 > 0)
+    expected, stored = imputation.fit_transform(rows, names_for(observed))[1].toArrow(), []
+    for module in (columns, forest):
+        monkeypatch.setattr(module, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    imputer, filled = without_replay(imputation).fit_transform(rows, names_for(observed))
+    assert_same(filled.toArrow(), expected, tolerance=0)
+    # The observed rows once, then two sweeps over the three features that have gaps.
+    assert len(stored) == 1 + 2 * 3 and not any("nodes" in table.columns for table in stored)
+    assert sum(len(row.fills) for table in stored[1:] for row in table.collect()) == 2 * 8 * np.isnan(observed).sum()
+    with pytest.raises(ValueError, match="kept no trees"):
+        imputer.transform(rows)
+
+
+def test_a_settled_fit_keeps_its_fills_while_another_goes_on(spark):
+    steps = np.repeat([[1.0, 10], [2, 20], [3, 30]], 20, axis=0)
+    observed = np.r_[np.where(np.arange(120).reshape(60, 2) % 10 == 1, np.nan, steps), _related_with_gaps(60)[1][:, :2]]
+    rows = make_rows(spark, observed, fit=np.int32([0] * 60 + [1] * 60))
+    imputer, filled = ForestImputation(trees=2, max_sweeps=4).fit_transform(rows, ["f0", "f1"])
+    np.testing.assert_array_equal(frame(filled, "row_id")[["f0", "f1"]][:60], steps)
+    n_visits = frame(imputer.steps.where("nodes IS NOT NULL")).groupby("fit").step_no.nunique()
+    assert n_visits[0] == 2 * 2 < n_visits[1]
+
+
 def test_forest_imputation_of_the_cohort_keeps_insulin_tied_to_glucose(spark, medium_dir):
     observed = pd.DataFrame(brute_force.cleaned_table(medium_dir, "cohort")[1], columns=FEATURES)
     filled = frame(preprocessing.impute_iterative_forest(spark, medium_dir), "subject_id")[list(FEATURES)]
