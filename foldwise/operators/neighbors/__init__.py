@@ -1,5 +1,5 @@
 """Nearest-neighbour search.
 
-`join` is the operator. `index` and `partitioned` hold its two Spark plans, and `cells` partitions the rows for
-the second. `corpus` is the share of the rows that one task holds, and `kernel` the arithmetic on it.
+`join` is the operator. `index` and `partitioned` hold its two Spark plans, and `placement` lays the rows out in
+`cells`. `corpus` is the share of the rows that one task holds, and `kernel` the arithmetic on it.
 """

@@ -1,7 +1,7 @@
 """The share of the training rows that one task searches."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -43,13 +43,12 @@ class Corpus:
         """A line of k neighbours for each query, nearest first, of those within its ``radius`` if it has one."""
         radius = np.full(len(queries), np.inf) if radius is None else radius
         if len(self.points) < FEWEST_ROWS_TO_CUT or len(queries) < FEWEST_QUERIES_TO_CUT:
-            return as_lines(self._scan(queries, k, metric, radius), len(queries), k, self.records.dtype)
+            return as_lines(self.scan(queries, k, metric, radius), len(queries), k, self.records.dtype)
         cells, leaf_of = CellMap.over(self.points, LEAF_ROWS)
         leaves = {leaf: self._subset(own) for leaf, own in arrays.groups(leaf_of)}
-        steps = arrays.chunks(len(queries), QUERIES_PER_STEP)
-        return np.concatenate([self._search(cells, leaves, queries[at], k, metric, radius[at]) for at in steps])
+        return CutCorpus(cells, leaves).nearest(queries, k, metric, radius)
 
-    def _scan(self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def scan(self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The `closest` of all rows, for one run of queries after the other."""
         for query, point in shortlists(queries, self.points, k, metric, radius):
             candidates = self.records.take(point)
@@ -57,25 +56,43 @@ class Corpus:
             within = np.flatnonzero(candidates["distance"] <= radius[query] + TIE_WIDTH)
             yield closest(query[within], candidates.take(within), k)
 
-    def _search(
-        self, cells: CellMap, leaves: dict[int, "Corpus"], queries: np.ndarray, k: int, metric: str, radius: np.ndarray
-    ) -> np.ndarray:
-        """The result of a full scan, from a leaf near each query and then the others within its k-th distance."""
-        radius, owners, finds = radius.copy(), [np.zeros(0, int)], [self.records[:0]]
+
+@dataclass(frozen=True)
+class CutCorpus:
+    """The rows of one ``fit`` in the ``shards`` of some cells. Only those count that have the feature it ``needs``."""
+
+    cells: CellMap
+    shards: dict[int, Corpus]
+    fit: int = 0
+    reach: float = 1.0
+    needs: int | None = None
+
+    def having(self, feature: int) -> "CutCorpus":
+        return replace(self, needs=feature)
+
+    def nearest(self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray) -> np.ndarray:
+        """Search a shard near each query, and then the others within ``reach`` times its k-th distance there.
+
+        At a reach of 1 that is the result of a full scan.
+        """
+        steps = arrays.chunks(len(queries), QUERIES_PER_STEP)
+        return np.concatenate([self._search(queries[at], k, metric, radius[at].copy()) for at in steps])
+
+    def _search(self, queries: np.ndarray, k: int, metric: str, radius: np.ndarray) -> np.ndarray:
+        owners, finds = [np.zeros(0, int)], [next(iter(self.shards.values())).records[:0]]
 
         def visit(visitors: np.ndarray, targets: np.ndarray) -> None:
-            for leaf, own in arrays.groups(targets):
+            for shard, own in (group for group in arrays.groups(targets) if group[0] in self.shards):
                 guests = visitors[own]
-                hosts = leaves.get(leaf) or self._subset(slice(0))
-                for query, rank, records in hosts._scan(queries[guests], k, metric, radius[guests]):
+                hosts = self.shards[shard] if self.needs is None else self.shards[shard].having(self.needs)
+                for query, rank, records in hosts.scan(queries[guests], k, metric, radius[guests]):
                     radius[guests[query[rank == k - 1]]] = records["distance"][rank == k - 1] + TIE_WIDTH
                     owners.append(guests[query])
                     finds.append(records)
 
-        home = cells.home_shards(0, queries, k, None)
+        home = self.cells.home_shards(self.fit, queries, k, self.needs)
         visit(np.arange(len(queries)), home)
-        visitors, targets = cells.shards_within(0, queries, radius, metric, None)
+        visitors, targets = self.cells.shards_within(self.fit, queries, self.reach * radius, metric, self.needs)
         is_new = targets != home[visitors]
         visit(visitors[is_new], targets[is_new])
-        best = closest(np.concatenate(owners), np.concatenate(finds), k)
-        return as_lines([best], len(queries), k, self.records.dtype)
+        return as_lines([closest(np.concatenate(owners), np.concatenate(finds), k)], len(queries), k, finds[0].dtype)

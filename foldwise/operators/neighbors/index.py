@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions import arrays
 from foldwise.operators.fits import with_fit
-from foldwise.operators.neighbors.corpus import Corpus
+from foldwise.operators.neighbors.cells import CellMap
+from foldwise.operators.neighbors.corpus import Corpus, CutCorpus
 from foldwise.operators.neighbors.kernel import METRICS, as_lines, neighbor_type
 from foldwise.runtime import broadcast_value, map_batches
 
 EXACT = 1.0
 # Searching only the cells within this share of the k-th distance still finds nearly all true neighbours.
 APPROXIMATE = 0.6
+# The rows that a cell of an approximate search aims for. Unlike a limit on memory, this is part of its answer.
+APPROXIMATE_CELL_ROWS = 4_000
 
 
 class Summary(NamedTuple):
@@ -49,11 +52,22 @@ class Request(NamedTuple):
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """What tasks know about a search: the features, the columns that neighbours carry, and their number."""
+    """What a search is: its features, the columns that neighbours carry, their number, and how far it looks.
+
+    With a ``reach`` below 1 it is approximate. The training rows are cut into cells of about ``cell_rows``, and a
+    query searches the cell that it falls in and then only those within ``reach`` times its k-th distance there. Its
+    answer depends on these two figures, but not on the plan, the session's limits or the other queries.
+    """
 
     features: tuple[str, ...]
     carry: tuple[str, ...]
     k: int
+    reach: float = EXACT
+    cell_rows: int = APPROXIMATE_CELL_ROWS
+
+    def __post_init__(self):
+        if min(self.k, self.cell_rows) < 1 or not 0 < self.reach <= EXACT:
+            raise ValueError("k and cell_rows must be at least 1, and the reach above 0 and at most 1")
 
     @property
     def record_type(self) -> np.dtype:
@@ -69,7 +83,7 @@ class SearchSpace:
         for (fit, metric, needs), own in questions.groupby(list(questions)).indices.items():
             yield Request(int(fit), METRICS[metric], None if needs < 0 else int(needs), own, points[own])
 
-    def nearest(self, queries: pa.Table, corpus_of: Callable[[int], Corpus | None]) -> np.ndarray:
+    def nearest(self, queries: pa.Table, corpus_of: Callable[[int], Corpus | CutCorpus | None]) -> np.ndarray:
         """Each query's neighbours in the corpus of its fit, within its ``_radius`` if the table has one."""
         found = as_lines([], queries.num_rows, self.k, self.record_type)
         has_radius = "_radius" in queries.column_names
@@ -90,15 +104,11 @@ class NeighborIndex(ABC):
         self.space = space
         self.fits = frozenset(fits)
 
-    def search(
-        self, queries: DataFrame, summary: Summary, metric: str, *, needs: str = "-1", reach: float = EXACT
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, summary: Summary, metric: str, *, needs: str = "-1") -> DataFrame:
         """One row per query with the ``summary`` of its neighbours.
 
         ``metric`` is a name from `METRICS`, or SQL that gives one per query. ``needs`` is SQL for the position of
-        a feature that the neighbours must have. A query is not sent to the cells of a partitioned index that lie
-        beyond the share ``reach`` of its k-th distance; below 1 the search is faster and may miss a few neighbours.
-        Within a cell it is always exact, so no answer depends on the other queries.
+        a feature that the neighbours must have.
         """
         name = f"'{metric}'" if metric in METRICS else metric
         cases = " ".join(f"WHEN '{known}' THEN {code}" for code, known in enumerate(METRICS))
@@ -107,22 +117,27 @@ class NeighborIndex(ABC):
             f"CASE {name} {cases} ELSE raise_error(concat('unknown distance metric: ', {name})) END AS _metric",
             f"{needs} AS _needs",
         )
-        return self._search(asked, summary, reach)
+        return self._search(asked, summary)
 
     @abstractmethod
-    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame: ...
+    def _search(self, queries: DataFrame, summary: Summary) -> DataFrame: ...
 
 
 class BroadcastIndex(NeighborIndex):
-    """Every task gets the training rows, which the caller has counted, and the queries stay where they are."""
+    """Every task gets the training rows, which the caller has counted, and the queries stay where they are.
+
+    With ``cells``, the rows are those of a placement and are searched by shard.
+    """
 
-    def __init__(self, space: SearchSpace, fits: Sequence[int], train: DataFrame):
+    def __init__(self, space: SearchSpace, fits: Sequence[int], train: DataFrame, cells: CellMap | None = None):
         super().__init__(space, fits)
-        rows = train.toArrow()
-        by_fit = {fit: space.corpus(rows.take(own)) for fit, own in arrays.groups(arrays.column(rows, "fit"))}
+        rows = train.toArrow().combine_chunks()
+        grouped = arrays.groups(arrays.column(rows, "_shard" if cells else "fit"))
+        corpora = {key: space.corpus(rows.take(own)) for key, own in grouped}
+        by_fit = {fit: CutCorpus(cells, corpora, fit, space.reach) for fit in fits} if cells else corpora
         self._corpora = broadcast_value(train.sparkSession, by_fit)
 
-    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame:
+    def _search(self, queries: DataFrame, summary: Summary) -> DataFrame:
         space, corpora = self.space, self._corpora
 
         def answer(batches):

@@ -14,25 +14,47 @@ from foldwise.functions import arrays
 from foldwise.functions.values import quoted
 from foldwise.limits import BROADCAST_NEIGHBORS, CELL_ROWS
 from foldwise.operators.fits import other_columns, rows_per_fit, with_fit
-from foldwise.operators.neighbors.index import EXACT, BroadcastIndex, NeighborIndex, SearchSpace, Summary
+from foldwise.operators.neighbors.index import (
+    APPROXIMATE_CELL_ROWS,
+    EXACT,
+    BroadcastIndex,
+    NeighborIndex,
+    SearchSpace,
+    Summary,
+)
 from foldwise.operators.neighbors.kernel import EUCLIDEAN, GAP_EUCLIDEAN
-from foldwise.operators.neighbors.partitioned import PartitionedIndex, fills_one_cell
+from foldwise.operators.neighbors.partitioned import PartitionedIndex
+from foldwise.operators.neighbors.placement import Placement, fills_one_cell
+
+# Where cells of an approximate search outgrow their aim, they are divided into shards of at most this many rows.
+APPROXIMATE_SHARD_ROWS = 200_000
 
 _NEIGHBORS_SCHEMA = "_neighbors array<struct<neighbor_id: bigint, n_shared: int, distance: double>>"
 
 
-def build_index(train: DataFrame, features: Sequence[str], k: int, carry: Sequence[str] = ()) -> NeighborIndex:
+def build_index(
+    train: DataFrame,
+    features: Sequence[str],
+    k: int,
+    carry: Sequence[str] = (),
+    reach: float = EXACT,
+    cell_rows: int = APPROXIMATE_CELL_ROWS,
+) -> NeighborIndex:
     """Count the training rows and prepare to find k neighbours, each with its values of the ``carry`` columns."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    spark = train.sparkSession
-    space = SearchSpace(tuple(features), tuple(carry), k)
+    spark, space = train.sparkSession, SearchSpace(tuple(features), tuple(carry), k, reach, cell_rows)
     rows = with_fit(train).select("fit", "row_id", *map(quoted, dict.fromkeys([*features, *carry])))
-    sizes = rows_per_fit(rows)
+    sizes, shard_rows = rows_per_fit(rows), APPROXIMATE_SHARD_ROWS
     is_few = sum(sizes.values()) <= BROADCAST_NEIGHBORS.of(spark)
-    if is_few and fills_one_cell(max(sizes.values(), default=0), CELL_ROWS.of(spark)):
+    if reach == EXACT:
+        # Cells cannot change an exact answer, so they are as large as suits the executors.
+        cell_rows, shard_rows = CELL_ROWS.of(spark), 2 * CELL_ROWS.of(spark)
+    largest = max(sizes.values(), default=0)
+    if is_few and fills_one_cell(largest, cell_rows) and largest <= shard_rows:
         return BroadcastIndex(space, list(sizes), rows)
-    return PartitionedIndex(space, sizes, rows)
+    placement = Placement.of(rows, features, k, sizes, cell_rows, shard_rows)
+    if is_few and reach != EXACT:
+        return BroadcastIndex(space, list(sizes), *placement)
+    return PartitionedIndex(space, list(sizes), placement)
 
 
 def without_self(ids: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -50,14 +72,16 @@ def knn_join(
     *,
     exclude_self: bool = False,
     reach: float = EXACT,
+    cell_rows: int = APPROXIMATE_CELL_ROWS,
 ) -> DataFrame:
     """A row per query and neighbour: ``neighbor_rank``, ``neighbor_id``, ``n_shared`` features and ``distance``.
 
-    ``metric`` and ``reach`` are as in `NeighborIndex.search`. Only the metric 'nan_euclidean' allows missing
-    values; rows that share no feature are not neighbours. ``exclude_self`` is for joining rows with themselves.
+    ``metric`` is as in `NeighborIndex.search`, and ``reach`` and ``cell_rows`` as in `SearchSpace`. Only the metric
+    'nan_euclidean' allows missing values; rows that share no feature are not neighbours. ``exclude_self`` is for
+    joining rows with themselves.
     """
     has_gaps = metric == GAP_EUCLIDEAN
-    index = build_index(train, features, k + exclude_self, carry=features if has_gaps else ())
+    index = build_index(train, features, k + exclude_self, features if has_gaps else (), reach, cell_rows)
 
     def as_lists(table: pa.Table, found: np.ndarray) -> dict:
         if exclude_self:
@@ -72,7 +96,7 @@ def knn_join(
 
     keep = other_columns(queries, features)
     return (
-        index.search(queries, Summary(keep, _NEIGHBORS_SCHEMA, as_lists), metric, reach=reach)
+        index.search(queries, Summary(keep, _NEIGHBORS_SCHEMA, as_lists), metric)
         .selectExpr("*", "posexplode(_neighbors) AS (_position, _neighbor)")
         .selectExpr(*map(quoted, keep), "_position + 1 AS neighbor_rank", "_neighbor.*")
     )

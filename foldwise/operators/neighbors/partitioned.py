@@ -4,34 +4,26 @@ The rows are partitioned into cells by position. Each query is shuffled to a cel
 row bounds its search radius, and then only to the other cells within that radius.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
-from foldwise.functions.seeded import DEFAULT_SEED, draw_fraction
-from foldwise.functions.values import int_at, number, quoted
-from foldwise.limits import CELL_ROWS, TASK_ROWS
-from foldwise.operators.neighbors.cells import SAMPLED_ROWS_PER_CELL, CellMap, CellTree
+from foldwise.functions.values import quoted
+from foldwise.limits import TASK_ROWS
 from foldwise.operators.neighbors.index import NeighborIndex, SearchSpace, Summary
-from foldwise.operators.neighbors.kernel import as_lines, closest
+from foldwise.operators.neighbors.kernel import TIE_WIDTH, as_lines, closest
+from foldwise.operators.neighbors.placement import Placement
 from foldwise.operators.tiles import tiled_cogroup
 from foldwise.runtime import broadcast_value, cores, map_batches, materialize, tasks_for
 
-# The map of cells is broadcast, so their number is bounded. Beyond it cells grow, and are stored in shards.
-MAX_CELLS = 1 << 15
 ROUTED_PER_STEP = 10_000
 
 
-def fills_one_cell(n_rows: int, cell_rows: int) -> bool:
-    """Whether a fit is too small to be worth cutting, since most queries would visit both halves."""
-    return n_rows <= 1.5 * cell_rows
-
-
 def _packed(found: np.ndarray) -> pa.Array:
     """Each query's neighbour records as one binary value."""
     exists = ~np.isnan(found["distance"])
@@ -50,51 +42,17 @@ def _merged(finds: pa.ChunkedArray, space: SearchSpace) -> np.ndarray:
 class PartitionedIndex(NeighborIndex):
     """The training rows by ``_shard``, a cell or a bounded piece of one, and the broadcast map of the cells."""
 
-    def __init__(self, space: SearchSpace, sizes: Mapping[int, int], train: DataFrame):
-        super().__init__(space, list(sizes))
-        spark = train.sparkSession
-        features = [quoted(name) for name in space.features]
-        tree = self._grow_tree(train, sizes)
-        # Ties go to smaller ids, so later copies of a point can never be neighbours. Spark applies this limit
-        # before the shuffle as well, which keeps a much-repeated point from flooding one task.
-        copy_no = F.row_number().over(Window.partitionBy("fit", *features).orderBy("row_id"))
-        useful = train.withColumn("_copy", copy_no).where(f"_copy <= {space.k}").drop("_copy")
-        located = materialize(self._with_cell(useful, tree))
-        boxes = [F.array(*map(aggregate, features)) for aggregate in (F.count, F.min, F.max)]
-        measured = located.groupBy("_cell").agg(F.count("*"), *boxes).collect()
-        cells = CellMap.of(tree, measured, shard_rows=2 * CELL_ROWS.of(spark))
-        shard = f"{int_at(cells.first_shard, '_cell')} + pmod(hash(row_id), {int_at(cells.n_shards, '_cell')})"
-        self._rows = located.withColumn("_shard", F.expr(shard)).drop("_cell")
-        self._cells, self._n_shards = broadcast_value(spark, cells), int(cells.n_shards.sum())
-        self._has_one_shard_per_fit = all(cells.n_shards[root] == 1 for root in tree.roots.values())
-
-    def _grow_tree(self, train: DataFrame, sizes: Mapping[int, int]) -> CellTree:
-        """Choose the cuts from a sample of bounded size, as a range partitioner does."""
-        cell_rows = max(CELL_ROWS.of(train.sparkSession), sum(sizes.values()) // MAX_CELLS)
-        sampled_rows = min(SAMPLED_ROWS_PER_CELL, cell_rows)
-        is_drawn = f"{draw_fraction(DEFAULT_SEED, 'cells', 'row_id')} < {number(sampled_rows / cell_rows)}"
-        to_cut = [fit for fit, n_rows in sizes.items() if not fills_one_cell(n_rows, cell_rows)]
-        sample = train.where(F.col("fit").isin(to_cut)).where(is_drawn).toArrow()
-        fits, points = arrays.column(sample, "fit"), arrays.matrix(sample, self.space.features)
-        return CellTree.grow({fit: points[fits == fit] for fit in sorted(sizes)}, points.shape[1], sampled_rows)
-
-    def _with_cell(self, rows: DataFrame, tree: CellTree) -> DataFrame:
-        features, shared_tree = self.space.features, broadcast_value(rows.sparkSession, tree)
-
-        def locate(batches):
-            for table in arrays.tables(batches):
-                points, cell = arrays.matrix(table, features), np.empty(table.num_rows, np.int32)
-                for fit, own in arrays.groups(arrays.column(table, "fit")):
-                    cell[own] = shared_tree.value.locate(fit, points[own])
-                yield from table.append_column("_cell", [cell]).to_batches()
-
-        return map_batches(rows, locate, arrays.extended_schema(rows, rows.columns, "_cell int"))
+    def __init__(self, space: SearchSpace, fits: Sequence[int], placement: Placement):
+        super().__init__(space, fits)
+        self._rows, cells = placement
+        self._cells, self._n_shards = broadcast_value(self._rows.sparkSession, cells), int(cells.n_shards.sum())
+        self._has_one_shard_per_fit = all(cells.n_shards[root] == 1 for root in cells.tree.roots.values())
 
-    def _search(self, queries: DataFrame, summary: Summary, reach: float) -> DataFrame:
+    def _search(self, queries: DataFrame, summary: Summary) -> DataFrame:
         space, at_home = self.space, self._with_home(queries)
         if self._has_one_shard_per_fit:
             return self._visit(at_home, summary.table, summary.full_schema(queries))
-        near = materialize(self._search_home(at_home, reach).withColumn("_query", F.monotonically_increasing_id()))
+        near = materialize(self._search_home(at_home).withColumn("_query", F.monotonically_increasing_id()))
         unsettled = near.where("size(_elsewhere) > 0")
         tasks = tasks_for(queries.sparkSession, unsettled.count())
         further = self._search_elsewhere(unsettled).repartition(tasks, "_query")
@@ -128,18 +86,18 @@ class PartitionedIndex(NeighborIndex):
 
         return map_batches(queries, send_home, arrays.extended_schema(queries, queries.columns, "_shard int"))
 
-    def _search_home(self, queries: DataFrame, reach: float) -> DataFrame:
+    def _search_home(self, queries: DataFrame) -> DataFrame:
         """The queries with what they ``_found`` at home, the ``_radius`` that this proves, and the shards
         ``_elsewhere`` that lie within reach."""
         space, cells = self.space, self._cells
 
         def with_radius(table: pa.Table, found: np.ndarray) -> dict:
             last, home = found["distance"][:, -1], arrays.column(table, "_shard")
-            radius, trips = np.where(np.isnan(last), np.inf, last), []
+            radius, trips = np.where(np.isnan(last), np.inf, last + TIE_WIDTH), []
             for fit, metric, needs, positions, points in space.requests(table):
                 for step in arrays.chunks(len(positions), ROUTED_PER_STEP):
-                    own = positions[step]
-                    query, shard = cells.value.shards_within(fit, points[step], reach * radius[own], metric, needs)
+                    own, within = positions[step], space.reach * radius[positions[step]]
+                    query, shard = cells.value.shards_within(fit, points[step], within, metric, needs)
                     trips.append(np.stack([own[query], shard])[:, shard != home[own[query]]])
             query, shard = np.concatenate(trips, axis=1)
             ends = arrays.offsets(np.bincount(query, minlength=len(home)))
