@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.explain.dispatch import NEIGHBOR_PROBES, explain
+from foldwise.explain.agnostic import DEFAULT_PROBES, DEFAULT_TOLERANCE
+from foldwise.explain.dispatch import explain
 from foldwise.explain.importance import shap_importance, shap_summary
 from foldwise.layout import Layout
 from foldwise.models.base import Candidate
 from foldwise.models.linear import Logistic
-from foldwise.operators.chain import Step
+from foldwise.operators.chain import Step, without_replay
 from foldwise.operators.cleaning import labeled_rows, with_table_names
 from foldwise.operators.curves import pr_areas, pr_curve
 from foldwise.operators.imputation import impute_knn
@@ -66,6 +67,8 @@ IMPUTERS = {
     "impute_iterative_ridge": impute_iterative_ridge,
     "impute_iterative_forest": ForestImputation(),
 }
+# The plain model by which imputers are compared.
+PROBE = Logistic(1.0, "l2", balanced=False)
 
 
 def tune_families(
@@ -103,10 +106,11 @@ def _winners(search: NestedSearch) -> DataFrame:
     return search.winner_table().select("fold", "candidate_no", "params", *(f"{name}_mean" for name in METRICS))
 
 
-def _test_fold_attributions(search: NestedSearch, probes: int) -> DataFrame:
+def _test_fold_attributions(search: NestedSearch, probes: int, tolerance: float) -> DataFrame:
     """Each test fold explained by its own model, with the fold itself as the background, and features ranked."""
     test = search.folds.outer_test
-    return shap_summary(materialize(search.folds.design.with_fold(explain(search.refit(), test, test, probes))))
+    explained = explain(search.refit(), test, test, probes, tolerance)
+    return shap_summary(materialize(search.folds.design.with_fold(explained)))
 
 
 def compare_models(
@@ -116,7 +120,8 @@ def compare_models(
     families: Mapping[str, Family] = MAIN_FAMILIES,
     design: FoldDesign = NESTED,
     refit: Metric = "recall",
-    probes: int = NEIGHBOR_PROBES,
+    probes: int = DEFAULT_PROBES,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Tune, compare and explain classifier families under nested cross-validation, imputing from neighbours.
 
@@ -127,7 +132,7 @@ def compare_models(
     scores = _stacked(searches, lambda search: search.out_of_fold)
     metrics = _stacked(searches, lambda search: search.metrics)
     test_metrics = metrics.where("split = 'test'").drop("split")
-    attributions = partial(_test_fold_attributions, probes=probes)
+    attributions = partial(_test_fold_attributions, probes=probes, tolerance=tolerance)
     tables = {
         "shapley_values": lambda: with_table_names(_stacked(searches, attributions), layout),
         "winners": partial(_stacked, searches, _winners),
@@ -171,15 +176,16 @@ def explain_fold_models(
     families: Mapping[str, Family] = MAIN_FAMILIES,
     design: FoldDesign = NESTED,
     refit: Metric = "recall",
-    probes: int = NEIGHBOR_PROBES,
+    probes: int = DEFAULT_PROBES,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Tune the families and explain every test fold with the explainer that suits its model.
 
     Returns the stacked Shapley values with each model's ``feature_rank``. Also writes the mean sizes per feature.
     """
     searches = tune_families(table, layout, design, impute_knn, families, refit)
-    attributions = _stacked(searches, partial(_test_fold_attributions, probes=probes))
-    columns = ["model", "row_id", "feature", "fold", "value", "phi", "base_value", "feature_rank"]
+    attributions = _stacked(searches, partial(_test_fold_attributions, probes=probes, tolerance=tolerance))
+    columns = ["model", "row_id", "feature", "fold", "value", "phi", "base_value", "feature_rank", "std_error"]
     tables = {
         "shapley_values": with_table_names(attributions.select(*columns), layout),
         "importance": shap_importance(attributions, ["model"]),
@@ -215,11 +221,12 @@ def compare_imputers(
     """Compare imputers by the cross-validated ROC AUC of a plain logistic regression behind each.
 
     Returns each ``imputer`` and ``fold`` with its size and ROC AUC, and the imputer's mean and std over folds.
+    Test rows are filled while an imputer learns, so nothing that it has learned is stored.
     """
     folds = Folds.of(labeled_rows(table, layout), layout.features, design)
 
     def probe(imputer: Step) -> DataFrame:
-        return materialize(cross_validate(folds.prepare(imputer, standardize), Logistic(1.0, "l2", balanced=False)))
+        return materialize(cross_validate(folds.prepare(without_replay(imputer), standardize), PROBE))
 
     results = concurrently(table.sparkSession, [partial(probe, imputer) for imputer in imputers.values()])
     of_imputer = Window.partitionBy("imputer")

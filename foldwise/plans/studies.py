@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.explain.agnostic import kernel_shap
-from foldwise.explain.dispatch import NEIGHBOR_PROBES, explain
+from foldwise.explain.agnostic import DEFAULT_PROBES, DEFAULT_TOLERANCE, kernel_shap
+from foldwise.explain.dispatch import explain
 from foldwise.explain.importance import coef_importance, impurity_importance, shap_importance, shap_summary, with_ranks
 from foldwise.explain.permutation import permutation_importance
 from foldwise.explain.tree import tree_shap
@@ -227,7 +227,8 @@ def knn_smote_study(
     grid: Grid = grids.FEW_NEIGHBORS,
     design: FoldDesign = NESTED_IN_ORDER,
     refit: Metric = "f1",
-    probes: int = NEIGHBOR_PROBES,
+    probes: int = DEFAULT_PROBES,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Nearest neighbours with oversampling, tuned on F1. Returns the out-of-fold predictions, best fold marked.
 
@@ -237,7 +238,7 @@ def knn_smote_study(
 
     def final_shapley_values() -> DataFrame:
         model, final = refit_on_holdout(table, layout, search.best_fold_candidate(), design.seed, *OVERSAMPLING_CHAIN)
-        return explain(model, final.outer_test, final.outer_train, probes).drop("fit")
+        return explain(model, final.outer_test, final.outer_train, probes, tolerance).drop("fit")
 
     predictions = _vote_predictions(search)
     best = F.broadcast(search.test_metrics.select("fold", "is_best_fold"))
@@ -256,7 +257,8 @@ def knn_shap_study(
     design: FoldDesign = NESTED_IN_ORDER,
     background: str = "kmeans",
     refit: Metric = "f1",
-    probes: int = NEIGHBOR_PROBES,
+    probes: int = DEFAULT_PROBES,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Nearest neighbours with oversampling, tuned on F1, with every test fold explained.
 
@@ -270,8 +272,8 @@ def knn_shap_study(
 
     def shapley_values() -> DataFrame:
         stand_ins = BACKGROUNDS[background](folds.outer_train, layout.features)
-        explained = kernel_shap(search.refit(), folds.outer_test, stand_ins, probes, weight="n_rows")
-        columns = ["row_id", "feature", "fold", "value", "phi", "base_value", "score", "feature_rank"]
+        explained = kernel_shap(search.refit(), folds.outer_test, stand_ins, probes, tolerance, weight="n_rows")
+        columns = ["row_id", "feature", "fold", "value", "phi", "base_value", "score", "feature_rank", "std_error"]
         return shap_summary(materialize(design.with_fold(explained))).select(*columns)
 
     tables = {"shapley_values": shapley_values, "predictions": _vote_predictions(search)}
