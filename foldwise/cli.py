@@ -85,7 +85,14 @@ def _labelled_table(spark: SparkSession, path: str, options: argparse.Namespace)
 
 def _study_settings(job: Callable, options: argparse.Namespace) -> dict:
     given = vars(options)
-    settings = {name: given[name] for name in ("refit", "scorers", "background", "probes") if name in given}
+    plain = "refit", "scorers", "background", "probes", "tolerance"
+    settings = {name: given[name] for name in plain if name in given}
+    if given.get("imputer"):
+        settings["imputer"] = comparison.IMPUTERS[options.imputer]
+    if given.get("imputers"):
+        settings["imputers"] = {name: comparison.IMPUTERS[name] for name in options.imputers}
+    if given.get("family"):
+        settings["family"] = comparison.MAIN_FAMILIES[options.family]
     if design := inspect.signature(job).parameters.get("design"):
         changes = {name: given[name] for name in ("outer", "inner", "seed") if name in given}
         settings["design"] = replace(design.default, **changes)
@@ -96,14 +103,19 @@ def _run_table_job(job: Callable, spark: SparkSession, options: argparse.Namespa
     return job(*_labelled_table(spark, options.input, options), options.output, **_study_settings(job, options))
 
 
-def _deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, new = deployment.deploy_final_models, _keyed_table(spark, options.score, options.score_id_column)
+def _deploy(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    new = _keyed_table(spark, options.score, options.score_id_column)
     return job(*_labelled_table(spark, options.input, options), *new, options.output, **_study_settings(job, options))
 
 
 def _score_saved(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     new = _keyed_table(spark, options.input, options.id_column)
-    return deployment.score_saved_models(*new, options.models, options.output, options.probes)
+    return deployment.score_saved_models(*new, options.models, options.output, options.probes, options.tolerance)
+
+
+def _apply_saved(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    new = _keyed_table(spark, options.input, options.id_column)
+    return deployment.apply_saved_chains(*new, options.models, options.output)
 
 
 def _run_log_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -165,7 +177,15 @@ def _add_study_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     if "background" in defaults:
         add("--background", defaults["background"], "what stands for the training rows", choices=studies.BACKGROUNDS)
     if "probes" in defaults:
-        add("--probes", defaults["probes"], "scores per row for a neighbour model's Shapley values", type=int)
+        add("--probes", defaults["probes"], "scores with which a row's sampled Shapley values start", type=int)
+        add("--tolerance", defaults["tolerance"], "their standard error at the end, or 0 for exact ones", type=float)
+    if "imputer" in defaults:
+        parser.add_argument("--imputer", choices=comparison.IMPUTERS, help="what fills the gaps (default: impute_knn)")
+    if "imputers" in defaults:
+        parser.add_argument("--imputers", nargs="+", choices=comparison.IMPUTERS, help="one chain each (default: all)")
+    if "family" in defaults:
+        meaning = "the classifiers to tune (default: a plain logistic regression, untuned)"
+        parser.add_argument("--family", choices=comparison.MAIN_FAMILIES, help=meaning)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -186,15 +206,17 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, job, partial(_run_table_job, job), "a labelled table, as Parquet or *.csv")
         _add_layout_options(command)
         _add_study_options(command, job)
-    command = add("deploy_final_models", deployment.deploy_final_models, _deploy, "the labelled table to learn from")
-    command.add_argument("--score", required=True, help="the new rows to score and explain")
-    command.add_argument("--score-id-column", help=f"of the new rows: {KEY_HELP}")
-    _add_layout_options(command)
-    _add_study_options(command, deployment.deploy_final_models)
-    command = add("score_saved_models", deployment.score_saved_models, _score_saved, "the rows to score and explain")
-    command.add_argument("--models", required=True, help="the models folder that deploy_final_models wrote")
-    command.add_argument("--id-column", help=KEY_HELP)
-    _add_study_options(command, deployment.score_saved_models)
+    for job in (deployment.deploy_final_models, deployment.deploy_fitted_chains):
+        command = add(job.__name__, job, partial(_deploy, job), "the labelled table to learn from")
+        command.add_argument("--score", required=True, help="the new rows to apply the saved copies to")
+        command.add_argument("--score-id-column", help=f"of the new rows: {KEY_HELP}")
+        _add_layout_options(command)
+        _add_study_options(command, job)
+    for job, run in ((deployment.score_saved_models, _score_saved), (deployment.apply_saved_chains, _apply_saved)):
+        command = add(job.__name__, job, run, "the new rows")
+        command.add_argument("--models", required=True, help="the models folder that a deploy job wrote")
+        command.add_argument("--id-column", help=KEY_HELP)
+        _add_study_options(command, job)
     add("clean_export", preparation.clean_export, _clean_export, "a Parquet table of export lines")
     for name, job in LOG_JOBS.items():
         command = add(name, job, partial(_run_log_job, job), "the logged out-of-fold scores")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import quoted
-from foldwise.operators.chain import Transform
+from foldwise.operators.chain import StorableTransform
 from foldwise.operators.distribution import ValueCounts
 from foldwise.operators.fits import feature_moments, per_fit_entry, with_fit
 from foldwise.sources.tables import small_table
@@ -21,7 +21,7 @@ Vectors = dict[int, np.ndarray]
 
 
 @dataclass(frozen=True)
-class Rescaling(Transform):
+class Rescaling(StorableTransform):
     """Missing values take ``fill``; then each value becomes ``(value - center) / spread``. Either may be absent."""
 
     features: tuple[str, ...]
@@ -40,6 +40,21 @@ class Rescaling(Transform):
             columns[name] = F.expr(value)
         return rows.withColumns(columns)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        parts = {"fill": self.fill, "center": self.center, "spread": self.spread}
+        rows = [
+            (name, self.features, {fit: vector.tolist() for fit, vector in vectors.items()})
+            for name, vectors in parts.items()
+            if vectors is not None
+        ]
+        return small_table(spark, rows, "part string, features array<string>, vectors map<int, array<double>>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Rescaling":
+        parts = table.collect()
+        learned = {own.part: {fit: np.array(vector) for fit, vector in own.vectors.items()} for own in parts}
+        return cls(tuple(parts[0].features), **learned)
+
     def statistics(self, spark: SparkSession) -> DataFrame:
         """What was learned, as one row per ``fit`` and ``feature``."""
         parts = {"fill": self.fill, "center": self.center, "spread": self.spread}

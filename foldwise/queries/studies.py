@@ -51,6 +51,13 @@ def deploy_final_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.deploy_final_models(cohort, COHORT, referrals, REFERRALS.id_column, scratch_path(spark, "final"))
 
 
+def deploy_fitted_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved chain of the cohort for each of the four imputers, read back and used to fill and score the referrals."""
+    cohort, referrals = (read_table(spark, data_dir, name) for name in ("cohort", "referrals"))
+    output = scratch_path(spark, "chains")
+    return deployment.deploy_fitted_chains(cohort, COHORT, referrals, REFERRALS.id_column, output)
+
+
 def tune_with_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of nearest neighbours, tuned on each of six metrics."""
     return _on_cohort(scorer_study.tune_with_scorers, spark, data_dir)

@@ -57,9 +57,11 @@ def balanced(labels: np.ndarray) -> np.ndarray:
     return (len(labels) / (2 * np.bincount(labels)))[labels]
 
 
-def logistic(values: np.ndarray, labels: np.ndarray, c: float, penalty: str) -> tuple[np.ndarray, float]:
-    """Class-weighted weights, intercept last, and their objective, by proximal gradient descent."""
-    x, w = np.c_[values, np.ones(len(values))], c * balanced(labels)
+def logistic(
+    values: np.ndarray, labels: np.ndarray, c: float, penalty: str, *, weighted: bool = True
+) -> tuple[np.ndarray, float]:
+    """Class-weighted or plain weights, intercept last, and their objective, by proximal gradient descent."""
+    x, w = np.c_[values, np.ones(len(values))], c * (balanced(labels) if weighted else np.ones(len(labels)))
     l1, l2 = (np.r_[np.full(values.shape[1], float(penalty == kind)), 0] for kind in ("l1", "l2"))
     rate, theta = 1 / (np.linalg.norm((x.T * w) @ x, 2) / 4 + 1), np.zeros(x.shape[1])
     for _ in range(100_000):
