@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
@@ -14,16 +14,32 @@ LISTS = frozenset("ul ol dl".split())
 PARAGRAPHS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd th caption blockquote pre address figure figcaption details summary hgroup".split()
 )
-FURNITURE = frozenset("nav header footer aside form menu dialog noscript template iframe svg button select".split())
-# Words in a class, id or role that mark page furniture.
-FURNITURE_WORDS = frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FURNITURE = frozenset("nav header footer aside form menu dialog noscript template iframe button select".split())
+# Inline elements that are left out if they are hidden or marked as an advert.
+INLINE = frozenset("span a ins small em i b strong".split())
+
+# Words in a class, id or role that mark furniture. Those for adverts and other people's text always do.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo werbung anzeige".split())
+FOREIGN_WORDS = ADVERT_WORDS | frozenset(
+    """comment comments reply replies disqus kommentar kommentare comentario comentarios commentaire commentaires
+    notice cookie cookies consent popup modal newsletter subscribe signup login""".split()
+)
+# Words for parts of the layout do so unless the article would go with them.
+LAYOUT_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo
-    sidebar aside complementary widget related recommended share sharing social search notice cookie cookies consent
-    alert popup modal ad ads advert adverts advertisement sponsor sponsored promo newsletter subscribe signup login
-    comment comments reply replies disqus""".split()
+    sidebar aside complementary widget""".split()
 )
-# A class that begins with one of these words describes its element, as in "has-sidebar", and does not name it.
+# Everyday words only count on their own or with a word for a box: "related-posts", but not "related-work".
+EVERYDAY_WORDS = frozenset("related recommended share sharing social search alert".split())
+BOX_WORDS = frozenset("posts articles stories content links list box bar buttons icons media form area".split())
+# A class of these words alone, as in "entry-content", says that its element holds the article.
+CONTENT_WORDS = frozenset("post article entry story content body text main".split())
+# A class that begins or ends with one of these, as in "has-sidebar" or "comments-open", does not name its element.
 QUALIFIERS = frozenset("has with no tag category".split())
+STATES = frozenset("open closed enabled disabled on off free".split())
+# How surely an element is furniture.
+PLAIN, LIKELY, CERTAIN = range(3)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
@@ -35,8 +51,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_MAY_BE_MARKED = re.compile("class|id|hidden|style", re.IGNORECASE)
+# Numbers that count things, as in "post-17" or "item1234", and not those that belong to a name such as "c2".
+_COUNTER = re.compile(r"(?<![a-z\d])\d+|\d{3,}")
 TEXT = ""
-HEADLINE_WEIGHT = 3
 
 
 @dataclass(slots=True)
@@ -46,7 +64,7 @@ class Node:
     role: int
     parent: int
     tag: str
-    is_furniture: bool = False
+    mark: int = PLAIN
     is_named: bool = True
     n_chars: int = 0
     n_link_chars: int = 0
@@ -70,103 +88,76 @@ def parse(html: str) -> list[Node]:
     for text, n_link_chars, is_end, tag, attributes in _runs(html):
         if text:
             role = hash_role(nodes[path[-1]].role, f" {text}")
-            nodes.append(Node(role, path[-1], TEXT, False, False, len(text), min(n_link_chars, len(text)), text))
+            nodes.append(Node(role, path[-1], TEXT, PLAIN, False, len(text), min(n_link_chars, len(text)), text))
         if is_end:
             while open_tags[tag] and leave() != tag:
                 pass
         elif tag in _BLOCKS:
             while (inner := nodes[path[-1]].tag) == "p" or inner in _ENDS.get(tag, ()):
                 leave()
-            name, is_marked = _read_attributes(attributes)
-            is_furniture = is_marked or tag in FURNITURE
+            name, mark, _ = _read_attributes(attributes)
+            mark = CERTAIN if tag in FURNITURE else mark
             if open_tags["article"] and "header" in (tag, *name.split()):
-                is_furniture = False
+                mark = PLAIN
             # Layout boxes without a name are told apart by their order.
             is_named = bool(name) or tag not in ("div", "table", "tr", "td")
             siblings[path[-1], tag] += not is_named
             role = hash_role(nodes[path[-1]].role, f"{tag} {name if is_named else siblings[path[-1], tag]}")
-            nodes.append(Node(role, path[-1], tag, is_furniture, is_named))
+            nodes.append(Node(role, path[-1], tag, mark, is_named))
             path.append(len(nodes) - 1)
             open_tags[tag] += 1
+            if mark and _closes_itself(attributes):
+                leave()
     return nodes
 
 
+def _closes_itself(attributes: str) -> bool:
+    return attributes[-2:] in ("/", " /", '"/', "'/")
+
+
 def _runs(html: str) -> Iterator[tuple[str, int, bool, str, str]]:
-    """Each block tag or line break, with the text before it and how much of that lies in links."""
-    parts, n_link_chars, in_link, done = [], 0, False, 0
+    """Each block tag or line break, with the text before it and how much of that lies in links.
+
+    Drawings and inline adverts are left out up to their end tag, or up to the end of their block if they have none.
+    """
+    parts, n_link_chars, in_link, done, left_out = [], 0, False, 0, []
     for match in _MARKUP.finditer(html):
-        if match.start() > done:
+        if match.start() > done and not left_out:
             parts.append(unescape(html[done : match.start()]))
             n_link_chars += in_link * len(parts[-1])
         _, slash, tag, attributes = match.groups("")
         tag, done = tag.lower(), match.end()
-        if tag == "a":
-            in_link = not slash and "href" in attributes.lower()
-        elif tag in _BLOCKS or tag in ("br", "hr"):
+        if tag in _BLOCKS or (tag in ("br", "hr") and not left_out):
             yield " ".join("".join(parts).split()), n_link_chars, bool(slash), tag, attributes
-            parts, n_link_chars, in_link = [], 0, in_link and not slash
-    yield " ".join("".join([*parts, unescape(html[done:])]).split()), n_link_chars, False, "br", ""
+            parts, n_link_chars, in_link, left_out = [], 0, in_link and not slash, []
+        elif left_out:
+            if tag == left_out[0]:
+                left_out = left_out[1:] if slash else [*left_out, tag]
+        elif not slash and _is_left_out(tag, attributes):
+            left_out = [] if _closes_itself(attributes) else [tag]
+        elif tag == "a":
+            in_link = not slash and "href" in attributes.lower()
+    rest = "" if left_out else unescape(html[done:])
+    yield " ".join("".join([*parts, rest]).split()), n_link_chars, False, "br", ""
+
+
+def _is_left_out(tag: str, attributes: str) -> bool:
+    return tag == "svg" or bool(tag in INLINE and _MAY_BE_MARKED.search(attributes) and _read_attributes(attributes)[2])
 
 
 @lru_cache(maxsize=4096)
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's name, which is its first class or its id without digits, and whether it is marked as furniture."""
+def _read_attributes(attributes: str) -> tuple[str, int, bool]:
+    """An element's name, which is its first class or its id without counters, its mark, and whether it is not even
+    text where it stands within a paragraph."""
     values = {name: value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = [own for label in labels if (own := re.findall("[a-z]+", label)) and own[0] not in QUALIFIERS]
+    labels = _COUNTER.sub("", values.get("class", "")), re.sub(r"\d", "", values.get("id", "")), values.get("role", "")
+    names = [re.findall(r"[a-z]+|\d+", label) for label in " ".join(labels).split()]
+    names = [words for words in names if words and words[0] not in QUALIFIERS and words[-1] not in STATES]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(words[0]) if words else "", is_hidden or any(FURNITURE_WORDS.intersection(own) for own in words)
-
-
-class Outline:
-    """How a page's prose is spread over its elements, once furniture, link lists and ``constants`` are set aside."""
-
-    def __init__(self, nodes: list[Node], constants: Container[int] = ()):
-        self.nodes = nodes
-        self.prose, self.own_prose, self.headlines = [0] * len(nodes), [0] * len(nodes), [0] * len(nodes)
-        self.children: list[list[int]] = [[] for _ in nodes]
-        links, n_runs = [0] * len(nodes), [0] * len(nodes)
-        all_prose = sum(node.n_chars - node.n_link_chars for node in nodes)
-        for no in range(len(nodes) - 1, 0, -1):
-            node, parent = nodes[no], nodes[no].parent
-            if node.tag == TEXT:
-                self.prose[no], links[no], n_runs[no] = node.n_chars - node.n_link_chars, node.n_link_chars, 1
-                self.headlines[no] = int(nodes[parent].tag == "h1")
-                is_skipped = node.role in constants
-            else:
-                # A form or a marked box that wraps the whole article is no furniture.
-                wraps_article = self.headlines[no] and 2 * self.prose[no] > all_prose
-                is_link_list = node.tag not in PARAGRAPHS and not self.headlines[no] and links[no] > 2 * self.prose[no]
-                is_skipped = is_link_list or (node.is_furniture and not wraps_article)
-            if not is_skipped:
-                self.children[parent].append(no)
-                for totals in (self.prose, self.headlines, links, n_runs):
-                    totals[parent] += totals[no]
-                if node.tag not in CONTAINERS or (n_runs[no] == 1 and not node.is_named):
-                    self.own_prose[parent] += self.prose[no]
-
-    def main_element(self) -> int:
-        """Go down from the root while one child has most of the prose, and stop at an article or at paragraphs."""
-        no = 0
-        while self.nodes[no].tag != "article" and 4 * self.own_prose[no] < self.prose[no]:
-            roles = Counter(self.nodes[child].role for child in self.children[no])
-            child = max(self.children[no], key=self._weight)
-            is_layout = self.nodes[child].tag in CONTAINERS and roles[self.nodes[child].role] == 1
-            if not is_layout or self._weight(child) <= self.prose[no] - self.prose[child]:
-                break
-            no = child
-        return no
-
-    def blocks(self, no: int) -> list[str]:
-        """The runs of text inside an element, in page order."""
-        found, waiting = [], [no]
-        while waiting:
-            no = waiting.pop()
-            waiting += self.children[no]
-            if self.nodes[no].tag == TEXT:
-                found.append(self.nodes[no].text)
-        return found
-
-    def _weight(self, no: int) -> int:
-        is_favoured = self.headlines[no] or self.nodes[no].tag in ("article", "main")
-        return self.prose[no] * (HEADLINE_WEIGHT if is_favoured else 1)
+    words, mark = {word for own in names for word in own}, PLAIN
+    if is_hidden or words & FOREIGN_WORDS:
+        mark = CERTAIN
+    elif not any(CONTENT_WORDS.issuperset(own) for own in names):
+        is_box = any(EVERYDAY_WORDS.intersection(own) and (EVERYDAY_WORDS | BOX_WORDS).issuperset(own) for own in names)
+        mark = LIKELY if is_box or words & LAYOUT_WORDS else PLAIN
+    return " ".join(names[0]) if names else "", mark, is_hidden or bool(words & ADVERT_WORDS)

@@ -3,8 +3,12 @@
 Tokens are tags and runs of text, told apart by their path. Those that occur equally often on every page of a host
 come from one part of its template and form an equivalence class. A class is valid if its tokens keep their order
 and it nests within the others. The gaps between the valid tokens are the slots that pages fill with their data.
+
+What a host's pages put into the slots says what those are for: the element that most fill with their prose is the
+main one, and a class that repeats after the article, a record at a time, is a thread of comments.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -12,18 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.joins import lookup_join
-from foldwise.llm.markup import TEXT, Node, Outline, hash_role, parse
+from foldwise.llm.markup import HEADINGS, TEXT, Node, hash_role, parse
+from foldwise.llm.outline import Outline
 from foldwise.llm.texts import map_rows
 from foldwise.runtime import materialize
 
 # The share of a class's pages on which it must be ordered and nested.
 AGREEMENT = 0.9
+# Pages that differ only in numbers, or in runs of fewer characters such as counters and dates, are near copies.
+SHORTEST_TELLING_RUN = 32
+_NUMBER = re.compile(r"\d+")
 _HOST = "nullif(lower(regexp_extract(url, '^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)')), '')"
 _SHAPE = {
     "role": "long",
     "parent": "int",
     "tag": "string",
-    "is_furniture": "boolean",
+    "mark": "tinyint",
     "is_named": "boolean",
     "n_chars": "int",
     "n_link_chars": "int",
@@ -33,12 +41,15 @@ _SHAPE = {
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``, and whether that came ``from_template``.
 
-    The text is what fills the slots inside the template's main element, a line for each block, without furniture
-    and link lists. A page that lacks that element, or has no host, is judged by its own outline. ``templates`` are
-    those of ``deduce_templates``, by default from the same pages.
+    The text is what fills the slots inside the template's main element, a line for each block, with the template's
+    own headings above them but without its threads, furniture and link lists. A page that lacks that element, has no
+    host, or is one of many captures of a single article, is judged by its own outline. A null page gives an empty
+    text, and a repeated row its result again. ``templates`` are those of ``deduce_templates``, by default from the
+    same pages.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    known = templates.selectExpr("host", "main", "flatten(classes.tokens) AS tokens")
+    threads = "transform(filter(classes, own -> own.thread_in IS NOT NULL), own -> array(own.tokens[0], own.thread_in))"
+    known = templates.selectExpr("host", "main", "flatten(classes.tokens) AS tokens", f"{threads} AS threads")
     rows = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)", f"{_HOST} AS host")
     joined = lookup_join(rows, known, ["host"], "left", salt="page_id, url", weight="size(tokens) DIV 8 + 1")
     schema = "page_id long, url string, text string, from_template boolean"
@@ -46,9 +57,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_pages: int = 4) -> DataFrame:
-    """For each ``host``: its ``n_pages`` with different text, its valid ``classes``, and its ``main`` element.
+    """For each ``host``: its ``n_pages``, near copies counted once, its valid ``classes`` and its ``main`` element.
+
+    A class lists its ``tokens`` in order and the ``slot`` that it is nested in, named by the token before it. If it
+    is a thread on most of its pages, ``thread_in`` is the element around it.
 
-    A class lists its ``tokens`` in order and the ``slot`` that it is nested in, named by the token before it.
     A token must be on ``min_share`` of the host's pages, and a run of text on ``min_pages`` at least, so that a
     sentence which two articles share stays theirs. The main element is the one that most pages put their prose in.
     """
@@ -60,13 +73,14 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     candidates = _candidate_classes(skeletons, min_share, min_pages)
     weight = "size(flatten(classes.roles)) DIV 8 + 1"
     judged = lookup_join(skeletons, candidates, ["host"], salt="page", uses="n_pages", weight=weight)
-    schema = "host string, n_pages long, support long, tokens array<long>, slot long, main long"
+    schema = "host string, n_pages long, support long, tokens array<long>, slot long, main long, thread_in long"
     valid = (
         map_rows(judged.drop("page", "counts"), _votes, schema)
         .groupBy("host", "n_pages", "support", "tokens")
         .agg(
             F.expr("count(*) AS n_valid"),
             F.expr("count(main) AS n_main"),
+            F.expr("if(2 * count(thread_in) > count(*), mode(thread_in, true), null) AS thread_in"),
             F.expr("mode(slot, true) AS slot"),
             F.expr("mode(main, true) AS main"),
         )
@@ -76,7 +90,7 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     return (
         valid.groupBy("host", "n_pages")
         .agg(
-            F.expr("sort_array(collect_list(struct(support, tokens, slot)), false) AS classes"),
+            F.expr("sort_array(collect_list(struct(support, tokens, slot, thread_in)), false) AS classes"),
             F.expr("flatten(collect_list(tokens)) AS tokens"),
             F.expr("max(struct(n_main, main)).main AS main"),
         )
@@ -93,41 +107,53 @@ def _candidate_classes(skeletons: DataFrame, min_share: float, min_pages: int) -
     vectors = (
         skeletons.selectExpr("host", "page", "inline(counts)")
         .groupBy("host", "role", "is_text")
-        .agg(F.expr("bit_xor(xxhash64(page, count)) AS vector"), F.expr("count(*) AS support"))
+        .agg(
+            F.expr("bit_xor(xxhash64(page, count)) AS vector"),
+            F.expr("count(*) AS support"),
+            F.expr("max(count) > 1 AS repeats"),
+        )
         .where(f"support >= {min_pages} OR NOT is_text")
     )
     return (
         lookup_join(materialize(vectors), hosts, ["host"], salt="role")
         .where(f"support >= {min_share} * n_pages")
-        .groupBy("host", "n_pages", "vector", "support")
+        .groupBy("host", "n_pages", "vector", "support", "repeats")
         .agg(F.expr("sort_array(collect_list(role)) AS roles"), F.expr("bool_and(is_text) AS is_text"))
         .where("NOT is_text")
         .groupBy("host", "n_pages")
-        .agg(F.expr("sort_array(collect_list(struct(support, size(roles) AS size, roles)), false) AS classes"))
+        .agg(F.expr("sort_array(collect_list(struct(support, size(roles) AS size, roles, repeats)), false) AS classes"))
     )
 
 
 def _skeleton(host: str, html: str) -> Iterator[dict]:
-    """A page without its text. Copies of a page get the same ``page`` hash, and count once."""
+    """A page without its text. Near copies of a page get the same ``page`` hash, and count once."""
     nodes = parse(html)
     counts = Counter((node.role, node.tag == TEXT) for node in nodes)
+    gist = [
+        run.text if nodes[run.parent].tag in HEADINGS else _NUMBER.sub("", run.text)
+        for run in map(nodes.__getitem__, Outline(nodes).runs(0))
+        if run.n_chars >= SHORTEST_TELLING_RUN or nodes[run.parent].tag in HEADINGS
+    ]
     yield {
         "host": host,
-        "page": hash_role(0, "\n".join(Outline(nodes).blocks(0))),
+        "page": hash_role(0, "\n".join(gist)),
         "counts": [{"role": role, "is_text": is_text, "count": count} for (role, is_text), count in counts.items()],
         **{name: [getattr(node, name) for node in nodes] for name in _SHAPE},
     }
 
 
 def _votes(host: str, n_pages: int, classes: list[dict], **shape: list) -> Iterator[dict]:
-    """For each class that is valid on a page: its order there, its slot, and the page's main element if it has it."""
+    """For each class that is valid on a page: its order and its slot there, whether it is a thread there, and the
+    page's main element if the class has it."""
     nodes = [Node(*fields) for fields in zip(*(shape[name] for name in _SHAPE))]
     class_of = {token: no for no, own in enumerate(classes) for role in own["roles"] for token in (role, ~role)}
     placed = _nest([token for token in _tokens(nodes) if token in class_of], class_of)
-    main = nodes[Outline(nodes, {token for tokens, _ in placed.values() for token in tokens}).main_element()].role
+    outline = Outline(nodes, constants := {token for tokens, _ in placed.values() for token in tokens})
+    threads = outline.threads({tokens[0] for no, (tokens, _) in placed.items() if classes[no]["repeats"]})
+    main = nodes[(Outline(nodes, constants, threads) if threads else outline).main_element()].role
     for no, (tokens, slot) in placed.items():
-        vote = {"tokens": tokens, "slot": slot, "main": main if main in tokens else None}
-        yield {"host": host, "n_pages": n_pages, "support": classes[no]["support"], **vote}
+        vote = {"slot": slot, "main": main if main in tokens else None, "thread_in": threads.get(tokens[0])}
+        yield {"host": host, "n_pages": n_pages, "support": classes[no]["support"], "tokens": tokens, **vote}
 
 
 def _tokens(nodes: list[Node]) -> Iterator[int]:
@@ -168,9 +194,16 @@ def _nest(tokens: list[int], class_of: dict[int, int]) -> dict[int, tuple[list[i
             return {no: (order, slots[no]) for no, order in orders.items()}
 
 
-def _extract(page_id: int, url: str, html: str | None, main: int | None, tokens: list[int] | None) -> Iterator[dict]:
-    nodes = parse(html or "")
-    outline = Outline(nodes, set(tokens or ()))
+def _extract(
+    page_id: int, url: str, html: str | None, main: int | None, tokens: list[int] | None, threads: list | None
+) -> Iterator[dict]:
+    nodes, threads = parse(html or ""), dict(threads or ())
+    outline = Outline(nodes, set(tokens or ()), threads)
     slots = [no for no, node in enumerate(nodes) if node.role == main]
+    if tokens and not outline.titles[0]:
+        # If the title and most of the prose below it seem to be template, the host has only shown this one article.
+        own = Outline(nodes, (), threads)
+        if own.titles[no := own.main_element()] and 2 * outline.prose[no] < own.prose[no]:
+            outline, slots = own, []
     blocks = [block for no in slots or [outline.main_element()] for block in outline.blocks(no)]
     yield {"page_id": page_id, "url": url, "text": "\n".join(blocks), "from_template": bool(slots)}

@@ -1,10 +1,12 @@
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 import pytest
 
 from foldwise.llm import queries
-from foldwise.llm.markup import Outline, parse
+from foldwise.llm.markup import TEXT, parse
+from foldwise.llm.outline import Outline
 from foldwise.llm.templates import deduce_templates, extract_main_text
 from foldwise.sources.tables import small_table
 from tests.llm.corpus import assert_rows, prose, stored_rows, with_clashes
@@ -43,8 +45,12 @@ def make_page(layout: str, no: int) -> tuple[str, str]:
         ('<p><a href="x">a link</a></p><p>and some words</p><script>cut off', ["a link", "and some words"]),
         ('<div class="post has-sidebar tag-search">a</div><div class="left side-menu">no</div>', ["a"]),
         ("<div>" * 5000 + "deep" + '<a b="' * 5000, ["deep"]),
+        ('<h1>a</h1><div class="content sidebar-right"><p>b</div><div class=sidebar>no</div>', ["a", "b"]),
+        ("<h1>a</h1><div class=widget><p>the only prose</div><div class=menu>no</div>", ["a", "the only prose"]),
+        ('<h1>a<svg/></h1><iframe src="x"/><p>b <svg><text>no</text></svg>c<p>d<svg>no<p>e', ["a", "b c", "d", "e"]),
+        ('<p>a <span class="ad">no <span>no</span><br>no</span>b <span class=comment>c</span>', ["a b c"]),
     ],
-    ids=["inline", "hidden code", "implied ends", "links", "classes", "hostile"],
+    ids=["inline", "code", "implied ends", "links", "classes", "hostile", "content", "layout", "drawings", "adverts"],
 )
 def test_sloppy_markup(html, blocks):
     assert Outline(parse(html)).blocks(0) == blocks
@@ -57,6 +63,77 @@ def test_templates_tell_articles_from_unmarked_furniture(spark, both_plans):
     assert_rows(found, [(no, url, text, True) for no, url, _, text in made])
 
 
+def _comments(no: int, record: str) -> str:
+    return "".join(record.format(name=prose(f"{no} by {at}", 2), text=prose(f"{no}:{at}", 45)) for at in range(no % 5))
+
+
+# Made-up pages, each with the blocks of its article. A capital letter stands for a paragraph of the page's own.
+TRICKY = {
+    "state": ('<article class="post comments-open"><h2>{T}</h2><p>{A}<p>{B}</article>', "T A B"),
+    "embed": ('<article><h1>{T}</h1><div class="entry-content social-embed"><p>{A}<p>{B}</div></article>', "T A B"),
+    "paper": ('<main><h1>{T}</h1><p>{A}<section id="related-work"><p>{B}</section><p>{C}</main>', "T A B C"),
+    "recipe": (
+        "<div class=r><h1>{T}</h1><h2>Ingredients</h2><ul><li>{A}<li>{B}</ul><h2>Method</h2><p>{C}<h2>Share</h2></div>",
+        "T Ingredients A B Method C",
+    ),
+    "german": ("<div class=inhalt><h1>{T}</h1><p>{A}<p>{B}<div class=kommentare>{flat}</div></div>", "T A B"),
+    "boxes": (
+        "<div class=s><h1>{T}</h1><p>{A}<div class=t><div class=u><p>{B}</div><div class=u><p>{C}</div></div></div>",
+        "T A B C",
+    ),
+    "thread": ("<div class=c1><h1>{T}</h1><p>{A}<p>{B}<div class=c2><h3>{no} Echos</h3>{nested}</div></div>", "T A B"),
+}
+
+
+def tricky_pages(*kinds: str) -> list[tuple]:
+    made = []
+    for no, kind in enumerate(kind for kind in kinds for _ in range(12)):
+        own = {name: prose(f"{no}{name}", 4 if name == "T" else 30) for name in "TABC"}
+        nested = _comments(no, "<div class=c3><div class=c4>{name}</div><p>{text}</div>")
+        flat = _comments(no, "<p>{text}")
+        html, blocks = TRICKY[kind]
+        text = "\n".join(own.get(block, block) for block in blocks.split())
+        made.append((no, f"http://{kind}.example/{no}", html.format(no=no, nested=nested, flat=flat, **own), text))
+    return made
+
+
+def test_names_and_shared_headings_take_nothing_from_an_article(spark):
+    made = tricky_pages(*TRICKY)
+    found = extract_main_text(pages(spark, [row[:3] for row in made]))
+    assert_rows(found, [(no, url, text, True) for no, url, _, text in made])
+
+
+def test_only_the_template_finds_comments_with_meaningless_names():
+    for no, _, html, text in tricky_pages("thread"):
+        outline = Outline(parse(html))
+        assert no % 5 == 0 or "\n".join(outline.blocks(outline.main_element())) != text
+
+
+def test_many_captures_of_one_article_all_keep_it(spark):
+    blocks, rows = [prose(no, 30 if no else 4) for no in range(4)], []
+    for no in range(15):
+        host, last = ("counted", f"Viewed {no} times") if no < 5 else ("updated", prose(f"update {no}", 12))
+        html = f"<div class=a><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}<p class=b>{last}</div>"
+        rows.append((no, f"http://{host}.example/story", html, "\n".join([*blocks, last])))
+    found = extract_main_text(pages(spark, [row[:3] for row in rows])).drop("from_template")
+    assert_rows(found, [(no, url, text) for no, url, _, text in rows])
+
+
+def test_the_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    made = tricky_pages("thread", "recipe") + [(no, "//cryptic", *make_page("cryptic", no)) for no in range(12)]
+    for template in deduce_templates(pages(spark, [row[:3] for row in made])).collect():
+        parsed = [parse(html) for _, url, html, _ in made if template.host in url]
+        counts, by_vector = [Counter(node.role for node in nodes) for nodes in parsed], defaultdict(set)
+        for node in (node for nodes in parsed for node in nodes):
+            tokens = [node.role] if node.tag == TEXT else [node.role, ~node.role]
+            by_vector[tuple(own[node.role] for own in counts)].update(tokens)
+        # A repeated element with a text of the outermost class inside it crosses that class.
+        outermost = by_vector[(1,) * 12]
+        crossing = {parsed[0][node.parent].role for node in parsed[0][1:] if node.role in outermost} - outermost
+        valid = {frozenset(tokens) for tokens in by_vector.values() if min(tokens) < 0 and not tokens & crossing}
+        assert {frozenset(own.tokens) for own in template.classes} == valid
+
+
 def test_a_class_whose_order_varies_is_invalid_and_others_nest(spark):
     boxes = ["<div class=a>x</div>", "<div class=b>y</div>"]
     extras = ["", "".join(boxes), "".join(reversed(boxes))]
