@@ -19,28 +19,58 @@ from foldwise.runtime import broadcast_value, materialize
 
 # A fingerprint comes with the hashes of the consecutive windows that chose it, the first of which begins at ``start``.
 _WINNOWED = "n_words long, prints array<struct<fingerprint: long, start: long, length: long, windows: array<long>>>"
+_WINDOW = ["fingerprint", "window"]
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6, of_items: Sequence[str] = ("item_ids",)
+) -> DataFrame:
     """For each row: ``n_words``, how many are hit, the maximal ``spans`` of those, and the ``item_ids`` found.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and other than ASCII
     characters, compared without ASCII case. A word is hit if it lies in ``window`` consecutive words of an item, or
     in a whole item that is shorter. Items without words hit nothing, and one with a null id hits but is not listed.
     The k-gram length ``gram`` changes the cost alone.
+
+    ``of_items`` may give other SQL columns over ``item_ids`` to return instead. They are computed once for all
+    documents that hit the same items, so a phrase that many items and documents share costs their sum, not product.
     """
-    found = _matched(docs, F.col("doc_id"), benchmark, window, gram)
-    return found.selectExpr(
-        "doc_id", "n_words", "bigint(size(hit)) AS n_hit", f"{runs_sql('hit')} AS spans", "item_ids"
-    )
+    scanned, item_windows = _winnowed(docs, F.col("doc_id"), benchmark, window, gram)
+    # The items that hold a window are named by a hash of their ids, so that a window is one row however many they are.
+    item_set = F.expr("bit_xor(xxhash64(item_id)) AS item_set")
+    windows = materialize(item_windows.groupBy(*_WINDOW).agg(item_set))
+    hits = materialize(_extend(scanned, windows).withColumn("combination", F.xxhash64("item_sets")))
+
+    examples = windows.groupBy("item_set").agg(F.min(F.struct(*_WINDOW)).alias("one")).select("item_set", "one.*")
+    members = item_windows.join(examples, _WINDOW).groupBy("item_set").agg(F.collect_list("item_id").alias("item_ids"))
+    combinations = hits.dropDuplicates(["combination"]).selectExpr("combination", "explode(item_sets) AS item_set")
+    listed = lookup_join(combinations, members, ["item_set"], salt="combination", weight="size(item_ids) DIV 8 + 1")
+    united = F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids")
+    wanted = F.expr(f"struct({', '.join(of_items)})")
+    described = listed.groupBy("combination").agg(united).select("combination", wanted.alias("items"))
+    weight = "length(string(items)) DIV 64 + 1"
+    hits = lookup_join(hits.drop("item_sets"), described, ["combination"], salt="row_no", weight=weight)
+
+    # Documents without a suspect fingerprint, which are nearly all, take no part in any shuffle.
+    suspects = scanned.where("size(prints) > 0").drop("prints").join(hits, "row_no", "left")
+    every = suspects.unionByName(scanned.where("size(prints) = 0").drop("prints"), allowMissingColumns=True)
+    nothing = {"hit": F.expr("nvl(hit, array())"), "item_ids": F.array().cast(members.schema["item_ids"].dataType)}
+    every = every.withColumns(nothing).withColumn("items", F.coalesce("items", wanted))
+    return every.selectExpr("doc_id", "n_words", "bigint(size(hit)) AS n_hit", f"{runs_sql('hit')} AS spans", "items.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
-    """The rows in which ``find_contamination`` hits no word."""
-    return _matched(docs, F.struct("*").alias("row"), benchmark, window, gram).where("size(hit) = 0").select("row.*")
+    """The rows in which ``find_contamination`` hits no word. Only digests of the texts are stored on the way."""
+    digest = F.expr("unhex(md5(nvl(string(text), ''))) AS digest")
+    scanned, item_windows = _winnowed(docs, digest, benchmark, window, gram)
+    hits = _extend(scanned, item_windows.select(*_WINDOW, F.lit(0).alias("item_set")).distinct())
+    dirty = scanned.where("size(prints) > 0").join(hits, "row_no", "left_semi").groupBy("digest").count()
+    marked = lookup_join(docs.select(F.struct("*").alias("row"), digest), dirty, ["digest"], "left", salt="row.doc_id")
+    return marked.where("count IS NULL").select("row.*")
 
 
-def _matched(docs: DataFrame, carried: Column, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _winnowed(docs: DataFrame, key: Column, benchmark: DataFrame, window: int, gram: int) -> list[DataFrame]:
+    """Each document's key, ``row_no``, ``n_words`` and suspect ``prints``, and each item's distinct windows."""
     if min(window, gram) < 1:
         raise ValueError("windows and k-grams need at least one word")
     spark = docs.sparkSession
@@ -50,28 +80,25 @@ def _matched(docs: DataFrame, carried: Column, benchmark: DataFrame, window: int
     known = broadcast_value(spark, Bitmap.of(item_prints, "fingerprint"))
 
     winnowed = from_text(spark, lambda texts: _winnow_documents(Words(texts), lengths, gram, known.value), _WINNOWED)
-    numbered = docs.select(carried, winnowed.alias("winnowed")).withColumn("row_no", F.monotonically_increasing_id())
-    scanned = materialize(numbered.select("*", "winnowed.*").drop("winnowed"))
-    hits = _extend(scanned.select("row_no", F.inline("prints")), item_prints)
-    # Documents without a suspect fingerprint, which are nearly all, take no part in any shuffle.
-    suspects = scanned.where("size(prints) > 0").drop("prints").join(hits, "row_no", "left")
-    every = suspects.unionByName(scanned.where("size(prints) = 0").drop("prints"), allowMissingColumns=True)
-    return every.withColumns({name: F.expr(f"nvl({name}, array())") for name in ("hit", "item_ids")})
+    numbered = docs.select(key, winnowed.alias("winnowed")).withColumn("row_no", F.monotonically_increasing_id())
+    return [
+        materialize(numbered.select("*", "winnowed.*").drop("winnowed")),
+        item_prints.selectExpr("item_id", "fingerprint", "explode(windows) AS window").distinct(),
+    ]
 
 
-def _extend(prints: DataFrame, item_prints: DataFrame) -> DataFrame:
+def _extend(scanned: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Join the fingerprints, extend each match to the whole windows around it, and unite those per document.
 
-    Windows are matched by a second equi-join, so a phrase that many items and documents share never pairs them all.
+    The benchmark has one row per window, so neither join gives more rows than the documents bring to it.
     """
-    shared = lookup_join(prints, item_prints.select("fingerprint").distinct(), ["fingerprint"], salt="row_no")
+    prints = scanned.select("row_no", F.inline("prints"))
+    shared = lookup_join(prints, item_windows.select("fingerprint").distinct(), ["fingerprint"], salt="row_no")
     windows = shared.selectExpr("row_no", "fingerprint", "start", "length", "posexplode(windows) AS (step, window)")
-    item_windows = item_prints.selectExpr("item_id", "fingerprint", "explode(windows) AS window").distinct()
-    matches = lookup_join(windows, item_windows, ["fingerprint", "window"], salt="row_no")
     words = "sequence(start + step, start + step + length - 1)"
-    return matches.groupBy("row_no").agg(
+    return lookup_join(windows, item_windows, _WINDOW, salt="row_no").groupBy("row_no").agg(
         F.expr(f"sort_array(array_distinct(flatten(collect_set({words})))) AS hit"),
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+        F.expr("sort_array(collect_set(item_set)) AS item_sets"),
     )
 
 

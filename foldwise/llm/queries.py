@@ -47,15 +47,12 @@ def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winnowing_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of the benchmark, and from which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
+    of_items = (
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
-        "n_hit > 0 AS contaminated",
     )
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), of_items=of_items)
+    return found.selectExpr("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "n_hit > 0 AS contaminated")
 
 
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from hashlib import sha256
 
 import pytest
 
-from foldwise.llm import queries
+from foldwise.llm import decontamination, queries
 from foldwise.llm.decontamination import drop_contaminated, find_contamination
+from foldwise.llm.joins import lookup_join
 from foldwise.sources.tables import small_table
 from tests.llm.corpus import assert_rows, documents, odd_documents, prose, runs, stored_rows, with_clashes
 
@@ -55,6 +56,20 @@ def test_repetitive_texts(spark, gram):
     assert_rows(found, search_by_hand(rows, items))
 
 
+def test_a_phrase_in_every_item_and_document_is_not_joined_pair_by_pair(spark, monkeypatch):
+    phrase, sizes = prose("instruction", 15), []
+    items = [(no, f"{phrase} {prose(-no, 12)}") for no in range(1, 201)]
+    rows = [(no, f"{prose(f'own {no}', 20)} {phrase}") for no in range(500)] + [(500, items[7][1])]
+
+    def counted_join(*tables, **options):
+        sizes.append((joined := lookup_join(*tables, **options)).count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup_join", counted_join)
+    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), search_by_hand(rows, items))
+    assert max(sizes) < 7 * len(rows)
+
+
 def test_the_query(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
     items = stored_rows(medium_dir, "benchmark", "item_id", "text")
