@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 A logistic model scores each sentence from its words and their beginnings, and a noisy-or combines those scores.
-It is fitted to document labels alone, yet its sentence scores point at the offending sentences.
+It is fitted to document labels alone, yet its sentence scores point at the offending sentences. Toxicity that no word
+explains is a leak of the document, not of each sentence, so a harmless text does not turn toxic by being long.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.hashing import GOLDEN, bounds_of, hash_spans, run_starts
+from foldwise.llm.hashing import GOLDEN, hash_spans, run_starts
 from foldwise.llm.joins import materialize_with
+from foldwise.llm.noisy_or import BAGS_SCHEMA, Bags, NoisyOr, fit_noisy_or
 from foldwise.llm.texts import Words, chunks, from_text, nested, records
 from foldwise.runtime import broadcast_if_small, broadcast_value, map_batches
 
@@ -23,11 +25,6 @@ COUNTED_BYTES = 4 << 20
 # A cue is in toxic documents at least this many times as often as in others, and this many deviations above chance.
 LEAST_LIFT = 3.0
 LEAST_DEVIATIONS = 3.5
-MAX_CUES = 50_000
-# What a unit of weight costs, and its square, in units of the summed log loss.
-WEIGHT_COST = 0.2
-SQUARE_COST = 0.002
-STEPS = 200
 _SIEVE_BITS = 20
 
 
@@ -78,11 +75,10 @@ class Cues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of being toxic are ``bias`` plus the weights of the cues in it."""
+    """The cues, and the noisy-or that weighs them."""
 
     cues: Cues
-    weights: np.ndarray
-    bias: float
+    noisy_or: NoisyOr
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.3) -> DataFrame:
         """Each row's ``score`` from 0 to 1, and its ``offending`` sentences with their byte spans and scores.
@@ -96,8 +92,8 @@ class ToxicityModel:
 
     def _score(self, texts: list[bytes], threshold: float) -> pa.StructArray:
         sentences = Sentences(texts)
-        sentence_no, cue = self.cues.find(sentences)
-        hazards = np.logaddexp(0, self.bias + np.bincount(sentence_no, self.weights[cue], len(sentences.text_no)))
+        leaks = self.noisy_or.leak / np.diff(sentences.bounds)[sentences.text_no]
+        hazards = leaks + self.noisy_or.hazards(*self.cues.find(sentences), len(leaks))[0]
         chances = -np.expm1(-hazards)
         found, words = np.flatnonzero(chances >= threshold), sentences.words
         origin = words.text_starts[sentences.text_no[found]]
@@ -115,9 +111,10 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` labelled ids are used, drawn by hash. Spark counts the features of their whole texts and
-    picks the cues; only where those occur is gathered for the fit. Copies of a text count once, and conflicting
-    labels count as toxic. With fewer than two classes no cue is learned, and scores follow the base rate.
+    At most ``max_examples`` labelled ids are used, drawn by hash. Spark counts the features of their whole texts, and
+    every one that stands out in toxic texts is a cue. The texts stay on the executors, which add up the gradients.
+    Copies of a text count once, and conflicting labels count as toxic. With fewer than two classes no cue is learned,
+    and scores follow the base rate. A fit that does not converge is an error.
     """
     drawn = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -132,19 +129,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000)
     cues = _choose_cues(examples, n_docs, n_toxic) if 0 < n_toxic < n_docs else Cues(np.zeros(0, np.uint64))
 
     shared = broadcast_value(docs.sparkSession, cues)
-    fields = "n_sentences long, found array<struct<sentence: int, cue: int>>"
-    bag = from_text(docs.sparkSession, lambda texts: _bags(texts, shared.value), fields)
-    bags = examples.withColumn("bag", bag).select("toxic", F.xxhash64("text").alias("order"), "bag.*").toArrow()
-    return ToxicityModel(cues, *_fit_noisy_or(bags.sort_by("order"), len(cues.hashes)))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, sentences in _by_label(batches):
+            sentence_no, cue = shared.value.find(sentences)
+            yield Bags.of(sentences.text_no, sentence_no, cue, label).packed()
+
+    return ToxicityModel(cues, fit_noisy_or(map_batches(examples, mark, BAGS_SCHEMA), len(cues.hashes)))
+
+
+def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Sentences]]:
+    for batch in batches:
+        for label in (0, 1):
+            for texts in chunks(batch["text"].filter(batch["toxic"].to_numpy() == label), COUNTED_BYTES):
+                yield label, Sentences(texts)
 
 
 def _choose_cues(examples: DataFrame, n_docs: int, n_toxic: int) -> Cues:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                for texts in chunks(batch["text"].filter(batch["toxic"].to_numpy() == label), COUNTED_BYTES):
-                    features, counts = _document_counts(Sentences(texts))
-                    yield pa.record_batch({"feature": features.view(np.int64), "n": counts, "k": label * counts})
+        for label, sentences in _by_label(batches):
+            features, counts = _document_counts(sentences)
+            yield pa.record_batch({"feature": features.view(np.int64), "n": counts, "k": label * counts})
 
     share = n_toxic / n_docs
     chosen = (
@@ -153,8 +158,7 @@ def _choose_cues(examples: DataFrame, n_docs: int, n_toxic: int) -> Cues:
         .agg(F.expr("sum(n) AS n"), F.expr("sum(k) AS k"))
         .withColumn("deviations", F.expr(f"(k - n * {share}D) / sqrt(n * {share * (1 - share)}D)"))
         .where(f"deviations >= {LEAST_DEVIATIONS} AND k / {n_toxic} >= {LEAST_LIFT} * (n - k) / {n_docs - n_toxic}")
-        .orderBy(F.desc("deviations"), "feature")
-        .limit(MAX_CUES)
+        .select("feature")
     )
     return Cues(np.sort(chosen.toArrow()["feature"].to_numpy().view(np.uint64)))
 
@@ -165,45 +169,3 @@ def _document_counts(sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
     keys = hashes + sentences.words.text_no[word_no].astype(np.uint64) * GOLDEN
     order = np.argsort(keys)
     return np.unique(hashes[order[run_starts(keys[order])]], return_counts=True)
-
-
-def _bags(texts: list[bytes], cues: Cues) -> pa.StructArray:
-    sentences = Sentences(texts)
-    sentence_no, cue = cues.find(sentences)
-    order = np.argsort(sentence_no)
-    sentence_no, cue = sentence_no[order], cue[order]
-    own_no = sentence_no - sentences.bounds[sentences.text_no[sentence_no]]
-    found = records(sentence=own_no.astype(np.int32), cue=cue.astype(np.int32))
-    bounds = sentence_no.searchsorted(sentences.bounds)
-    return records(n_sentences=np.diff(sentences.bounds), found=nested(bounds, found))
-
-
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """The weights >= 0 and the bias that minimize the documents' log loss, by resilient gradient steps.
-
-    Sentences without a cue all have the bias as their log-odds, so they are only counted.
-    """
-    bags = bags.filter(bags["n_sentences"].to_numpy() > 0)
-    is_toxic, n_sentences = bags["toxic"].to_numpy() == 1, bags["n_sentences"].to_numpy()
-    found, first_sentence = bags["found"].combine_chunks(), bounds_of(n_sentences)
-    own_no, cue = (field.to_numpy().astype(np.intp) for field in found.flatten().flatten())
-    marked, row = np.unique(first_sentence[found.value_parent_indices().to_numpy()] + own_no, return_inverse=True)
-    bag = np.searchsorted(first_sentence, marked, "right") - 1
-    n_plain = n_sentences - np.bincount(bag, minlength=len(n_sentences))
-
-    # The bias is the last parameter. Half a toxic and half a harmless sentence are added, which keeps it finite.
-    parameters = np.append(np.zeros(n_cues), np.log((is_toxic.sum() + 0.5) / (n_sentences.sum() + 1)))
-    steps, last = np.full(n_cues + 1, 0.1), np.zeros(n_cues + 1)
-    for _ in range(STEPS):
-        weights, bias = parameters[:-1], parameters[-1]
-        hazards, plain = np.logaddexp(0, bias + np.bincount(row, weights[cue], len(marked))), np.logaddexp(0, bias)
-        total = np.bincount(bag, hazards, len(n_plain)) + n_plain * plain
-        pull = np.where(is_toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_sentence = pull[bag] * -np.expm1(-hazards)
-        by_cue = np.bincount(cue, by_sentence[row], n_cues) + WEIGHT_COST + 2 * SQUARE_COST * weights
-        signs = np.sign(np.append(by_cue, by_sentence.sum() - (pull @ n_plain + 1) * np.expm1(-plain) - 0.5))
-        steps = np.minimum(steps * np.select([signs * last > 0, signs * last < 0], [1.2, 0.5], 1.0), 1.0)
-        last = np.where(signs * last < 0, 0, signs)
-        parameters -= last * steps
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])

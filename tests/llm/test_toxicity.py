@@ -1,12 +1,17 @@
 import math
 import os
 import random
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldwise.llm import queries
-from foldwise.llm.toxicity import fit_toxicity
+from foldwise.llm.noisy_or import Bags, NoisyOr, minimize
+from foldwise.llm.texts import Words
+from foldwise.llm.toxicity import Cues, Sentences, ToxicityModel, fit_toxicity
 from foldwise.sources.tables import small_table
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows, with_clashes
 
@@ -52,6 +57,53 @@ def test_a_score_is_the_noisy_or_of_all_sentences_of_odd_rows(spark, model):
     assert scores[7] > 0.9 and scores[-3] == scores[-2] == 0
 
 
+def _plain_score(text: str, weights: dict[bytes, float], bias: float, leak: float) -> float:
+    """Sentence by sentence. A word's beginnings are features with a dash at the end."""
+    harmless, sentences = math.exp(-leak), re.split(rb"\n|[.!?] ", text.encode().lower())
+    for words in (re.findall(rb"[0-9a-z\x80-\xff]+", sentence) for sentence in sentences):
+        stems = [word[:size] + b"-" for word in words for size in (4, 6) if len(word) >= size]
+        harmless *= (1 + math.exp(bias)) / (1 + math.exp(bias + sum(weights.get(own, 0) for own in words + stems)))
+    return 1 - harmless
+
+
+def test_scores_loss_and_gradient_equal_a_plain_noisy_or():
+    texts, labelled = [make_document(no)[0] for no in range(40)], [no % 5 == 0 or no == 7 for no in range(40)]
+    names = [b"grobnak", b"zibbit", b"snar-", b"snarfl-", b"bade-", b"kula"]
+    hashes = Words([name.rstrip(b"-") for name in names]).hashes
+    hashes, names = zip(*sorted((~own if name.endswith(b"-") else own, name) for own, name in zip(hashes, names)))
+    cues, point = Cues(np.array(hashes)), np.r_[np.linspace(0.5, 3, 6), -3.0]
+
+    def plain_scores(at: np.ndarray) -> np.ndarray:
+        return np.array([_plain_score(text, dict(zip(names, at)), -4, math.exp(at[-1])) for text in texts])
+
+    def plain_loss(at: np.ndarray) -> float:
+        return -np.log(np.where(labelled, plain_scores(at), 1 - plain_scores(at))).sum()
+
+    noisy_or = NoisyOr(point[:-1], -4, math.exp(point[-1]))
+    scored = ToxicityModel(cues, noisy_or)._score([text.encode() for text in texts], 0.3)
+    np.testing.assert_allclose(scored.field("score"), plain_scores(point))
+    split = [(Sentences([text.encode()]), label) for text, label in zip(texts, labelled)]
+    bags = pa.concat_batches([Bags.of(own.text_no, *cues.find(own), label).packed() for own, label in split])
+    slopes = [(plain_loss(point + step) - plain_loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    np.testing.assert_allclose(noisy_or.loss_terms(Bags.joined(bags)), [plain_loss(point), *slopes], atol=1e-6)
+
+
+def test_the_solver_keeps_its_bounds_and_says_when_it_has_not_converged(monkeypatch):
+    def valley(point: np.ndarray) -> np.ndarray:
+        gaps, steepness = point - [-2, 30, 0.5], np.array([1, 0.01, 50])
+        return np.r_[1 + steepness @ gaps**2, 2 * steepness * gaps]
+
+    np.testing.assert_allclose(minimize(valley, np.ones(3), np.zeros(3)), [0, 30, 0.5], atol=1e-3)
+    monkeypatch.setattr("foldwise.llm.noisy_or.MAX_STEPS", 3)
+    with pytest.raises(RuntimeError, match="not converged"):
+        minimize(valley, np.ones(3), np.zeros(3))
+
+
+def test_a_harmless_text_does_not_turn_toxic_by_being_long(spark, model):
+    short, long = model.score(documents(spark, [(1, "The sky is blue."), (2, "The sky is blue. " * 2_000)])).collect()
+    assert short.score == pytest.approx(long.score) and long.score < 0.1
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0)], [(1, 1)]])
 def test_too_few_labels(spark, known):
     docs = documents(spark, [(1, "One. Two")])
