@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``, further ones included, whatever their names. Every stage reads texts of any length whole,
+and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,30 +18,50 @@ from foldwise.llm.tokens import tokenizer_path
 from foldwise.runtime import scratch_path, spread
 from foldwise.sources.tables import read_table
 
+# The share of its text that a document must have in common with earlier ones to count as their copy.
+SIMILARITY = 0.8
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or come from a rejected source."""
+    """Drop the documents that fail the base rules or come from a rejected source.
+
+    Null and empty texts fail. A null source is never rejected, and repeated rows stay or go together.
+    """
     return drop_low_quality(spread(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of three lines, and the documents of which nothing is left."""
+    """Remove repeated runs of three lines, and the near copies of which that would only leave a stub.
+
+    A null text becomes empty and stays. A null id comes last, different texts under one id are ordered by their hash,
+    and repeated rows do not count against each other.
+    """
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return drop_repeated_lines(docs).withColumn("n_chars", n_chars)
+    return drop_repeated_lines(docs, copy_share=SIMILARITY).withColumn("n_chars", n_chars)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    return drop_near_duplicates(spread(docs))
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    A repeated row stays once. A null id comes last, ties go to the smaller hash of the text, and null and empty texts
+    are one class.
+    """
+    return drop_near_duplicates(spread(docs), SIMILARITY)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Only the text counts: one without words stays, and repeated rows stay or go together.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ``ids``, each with its checksum and its place in a sequence of 2,048."""
+    """Cut the documents into pieces of token ``ids``, each with its checksum and its place in a sequence of 2,048.
+
+    A null or empty text is one piece that holds the end id. Each row is packed, also a repeated one or one without id.
+    """
     pieces = cut_pieces(spread(docs), tokenizer_path(TOKENIZER), end_id=0)
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -31,12 +31,19 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """The rows with the text that ``dedup_lines`` leaves them. A row that loses all of its text goes."""
+def drop_repeated_lines(docs: DataFrame, window: int = 3, copy_share: float = 1.0) -> DataFrame:
+    """The rows with the text that ``dedup_lines`` leaves them.
+
+    A row that loses ``copy_share`` of the characters of its lines or more, by default all, is a copy and goes.
+    """
     struck = _struck(docs, F.struct("*").withField("text", F.lit("")).alias("row"), window)
-    emptied = f"size(covered) > 0 AND size(covered) = size(filter(lines, line -> btrim(line, {_BLANKS}) != ''))"
+    lost, whole = (
+        f"aggregate({lines}, 0L, (n_chars, line) -> n_chars + length(btrim(line, {_BLANKS})))"
+        for lines in ("transform(covered, no -> lines[no])", "lines")
+    )
     rewritten = F.col("row").withField("text", F.col("text"))
-    return struck.where(f"NOT ({emptied})").select(rewritten.alias("row")).select("row.*")
+    kept = struck.where(f"if(size(covered) = 0, true, {lost} < {float(copy_share)} * {whole})")
+    return kept.select(rewritten.alias("row")).select("row.*")
 
 
 def _struck(docs: DataFrame, carried: Column, window: int) -> DataFrame:

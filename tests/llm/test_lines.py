@@ -33,6 +33,12 @@ def test_odd_rows_and_a_hot_window(spark, both_plans):
     assert_rows(dedup_lines(documents(spark, rows)), dedup_by_hand(rows))
 
 
+def test_of_two_texts_under_one_id_that_with_the_smaller_hash_is_first(spark):
+    docs = documents(spark, [(5, "a\nb\nc\nx"), (5, "a\nb\nc\ny")])
+    first, second = (row.text for row in docs.selectExpr("text", "xxhash64(text) AS hash").orderBy("hash").collect())
+    assert_rows(dedup_lines(docs).select("text"), [(first,), (second[-1],)])
+
+
 def test_the_query(spark, small_dir):
     expected = dedup_by_hand(stored_rows(small_dir, "documents", "doc_id", "text"))
     assert_rows(queries.line_dedup(spark, small_dir), [(*row[:-1], len(row[-1])) for row in expected])

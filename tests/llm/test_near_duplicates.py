@@ -111,6 +111,12 @@ def test_one_row_of_each_class_of_odd_rows_stays(spark):
     assert_rows(drop_near_duplicates(documents(spark, rows + gone)), expected)
 
 
+def test_of_two_similar_texts_under_one_id_that_with_the_smaller_hash_stays(spark):
+    docs = documents(spark, [(5, prose(1, 100)), (5, prose(1, 101))])
+    first = docs.selectExpr("min_by(text, xxhash64(text))").first()
+    assert_rows(drop_near_duplicates(docs).select("text"), [first])
+
+
 def test_the_query(spark, small_dir):
     expected = classes_by_hand(stored_rows(small_dir, "documents", "doc_id", "text"))
     assert_rows(queries.order_minhash_dedup(spark, small_dir), expected)

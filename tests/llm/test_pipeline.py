@@ -2,7 +2,7 @@ from pathlib import Path
 
 import corpus_pipeline
 from foldwise.sources.tables import read_table, small_table
-from tests.llm.corpus import documents, edited, odd_documents, prose, tokenizer_file
+from tests.llm.corpus import assert_rows, documents, edited, odd_documents, prose, tokenizer_file
 
 COLUMNS = ", lang string, source string, n_chars long, notes map<string, int>"
 
@@ -30,6 +30,25 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").count() == docs.count()
 
 
+def test_each_stage_treats_odd_rows_as_it_says(spark, tmp_path):
+    odd, clean = odd_documents(), [prose(no, 12) for no in range(20, 32)]
+    stub = 9, "\n".join([*clean[:-1], prose("changed", 12)])
+    rows, lines = [*odd, (8, "\n".join(clean)), stub], odd[3][1]
+    write_tables(spark, tmp_path, rows, [(None, lines)])
+    docs = read_table(spark, str(tmp_path), "documents")
+    expected = {
+        "quality_rules": [row for row in rows if len((row[1] or "").split()) >= 20 and row[0] != 1003],
+        "line_dedup": [(no, text or "") for no, text in rows if (no, text) not in ((None, lines), stub)],
+        "near_dedup": set(rows) - {(-2, ""), (None, None), (None, lines), stub},
+        "decontamination": [row for row in rows if row[1] != lines],
+    }
+    *filters, (_, packing) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        assert_rows(stage(spark, docs, str(tmp_path)).select("doc_id", "text"), expected[name])
+    firsts = packing(spark, docs, str(tmp_path)).where("piece = 0").selectExpr("doc_id", "length = 1")
+    assert_rows(firsts, [(no, not text) for no, text in rows])
+
+
 def test_the_readme_example_runs(spark, small_dir, tmp_path):
     section = (Path(__file__).parents[2] / "README.md").read_text().split("## Prepare a text corpus")[1]
     names = {"spark": spark, "data_dir": small_dir, "output": tmp_path, "tokenizer_file": tokenizer_file()}
@@ -37,6 +56,15 @@ def test_the_readme_example_runs(spark, small_dir, tmp_path):
     assert not names["pieces"].where("length(ids) != 4 * length").count() and names["store"].get(0)[-1] == 1
 
 
+def test_the_readme_example_of_scores_triples_and_clusters_runs(spark, small_dir, tmp_path):
+    section = (Path(__file__).parents[2] / "README.md").read_text().split("## Prepare a text corpus")[1]
+    names = {"spark": spark, "data_dir": small_dir, "output": tmp_path}
+    exec(section.split("```python")[2].split("```")[0], names)
+    scored = names["scores"].join(names["documents"], "doc_id").groupBy("lang").sum("score", "n_tokens").collect()
+    assert max(scored, key=lambda own: own[1] / own[2]).lang == "en"
+    assert names["triples"].count() and len(names["clusters"].centroids) == 20
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
