@@ -5,9 +5,10 @@ histograms, moments) inside each task and only those sums leave the executors.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -112,16 +113,28 @@ class Blocks:
 
     def scan(self, task: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run ``task`` over the non-empty blocks of each partition."""
-        read = self.read
+        return Blocks.scan_together([self], lambda found: task(block for _, block in found), schema)
 
-        def blocks(batches):
-            for batch in batches:
-                for at in range(batch.num_rows):
-                    block = read(batch.slice(at, 1))
-                    if len(block.ids):
-                        yield block
+    @staticmethod
+    def scan_together(
+        sources: Sequence["Blocks"],
+        task: Callable[[Iterator[tuple[int, Block]]], Iterator[pa.RecordBatch]],
+        schema: str,
+        fits: Collection[int] | None = None,
+    ) -> DataFrame:
+        """Like `scan`, with each block behind the number of its source. Sources with the same table share one pass."""
 
-        return map_batches(self.table, lambda batches: task(blocks(batches)), schema)
+        def one_pass(table: DataFrame) -> DataFrame:
+            readers = {no: source.read for no, source in enumerate(sources) if source.table is table}
+
+            def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+                for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+                    yield from ((no, block) for no, read in readers.items() if len((block := read(row)).ids))
+
+            wanted = table if fits is None else Blocks(table).of_fits(fits).table
+            return map_batches(wanted, lambda batches: task(blocks(batches)), schema)
+
+        return reduce(DataFrame.union, map(one_pass, {id(source.table): source.table for source in sources}.values()))
 
     def applied(self) -> "Blocks":
         """The same blocks with the pending changes made part of the table."""

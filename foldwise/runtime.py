@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -88,16 +88,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def pinned(rows: DataFrame, key: str, n_tasks: int) -> Iterator[DataFrame]:
-    """Keep rows on the executors, dealt by an integer ``key``, for a series of joins on it. Lost ones are recomputed.
+class Pinned(NamedTuple):
+    """Rows that stay on the executors, dealt to ``n_tasks`` by an integer ``key``."""
 
-    Such a join shuffles only its other side, if that is dealt by ``repartitionById(n_tasks, key)`` too.
-    """
+    rows: DataFrame
+    key: str
+    n_tasks: int
+
+    def beside(self, other: DataFrame) -> DataFrame:
+        """Other rows dealt in the same way, so that grouping and joining them by the key needs no further shuffle."""
+        return other.repartitionById(self.n_tasks, self.key)
+
+
+@contextmanager
+def pinned(rows: DataFrame, key: str, n_tasks: int) -> Iterator[Pinned]:
+    """Keep rows in place for a series of joins on their key. Lost ones are recomputed."""
+    # Spark would deal a single partition out again for every join.
+    n_tasks = max(2, n_tasks)
     placed = rows.repartitionById(n_tasks, key).sortWithinPartitions(key).persist()
     try:
         placed.count()
-        yield placed.hint("merge")
+        yield Pinned(placed.hint("merge"), key, n_tasks)
     finally:
         placed.unpersist()
 

@@ -8,7 +8,9 @@ import pytest
 
 from foldwise import runtime
 from foldwise.queries import evaluation, models, neighbors, profiling, sampling
+from foldwise.runtime import materialize, pinned
 from foldwise.sources.reports import write_table
+from tests.support import shuffled_bytes
 
 
 def _plan(result, capsys) -> str:
@@ -71,3 +73,12 @@ def test_a_split_reads_two_columns_and_pushes_its_filter_down(spark, odd_dir, ca
 
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, odd_dir, capsys):
     assert "row_number(), 5, Partial" in _plan(evaluation.search_leaderboard(spark, odd_dir), capsys)
+
+
+@pytest.mark.parametrize("n_tasks", [1, 2, 5])
+def test_a_join_with_pinned_rows_shuffles_only_its_other_side(spark, n_tasks):
+    large = materialize(spark.range(5_000).selectExpr("int(id % 7) AS key", "sha2(string(id), 256) AS load"))
+    small = materialize(spark.range(7).selectExpr("int(id) AS key").join(large.select("key").distinct(), "key"))
+    with pinned(large, "key", n_tasks) as placed, shuffled_bytes(spark) as written:
+        assert placed.rows.join(placed.beside(small).groupBy("key").count(), "key").toArrow().num_rows == 5_000
+    assert sum(written) < 2_000
