@@ -1,7 +1,7 @@
 """Operators that turn web pages and raw documents into training data for language models.
 
-A table of documents has an integer ``doc_id`` and a ``text``; a table of pages has ``page_id``, ``url`` and ``html``.
-Unless an operator says otherwise:
+A table of documents has an integer ``doc_id`` and a ``text``; a table of pages has ``page_id``, ``url`` and ``html``;
+a table of vectors has ``vec_id`` and ``embedding``. Unless an operator says otherwise:
 
 - a null text counts as an empty one, and texts of any length are processed whole;
 - every input row gives its own result, also if it is repeated or its id is null;

@@ -140,10 +140,10 @@ def cluster_vectors(
     n_tasks = usable.rdd.getNumPartitions()
     totals, n_measured = np.zeros((len(starts), dimensions + 2), np.int64), []
     with pinned(materialize(_blocks(usable, scale, dimensions, n_tasks)), "block", n_tasks) as blocks:
-        current = blocks
+        current = blocks.rows
         for round_no in range(rounds + 1):
             state = materialize(_map_blocks(current, _reassign, centroids, _STATE_SCHEMA))
-            current = blocks.join(state.drop("changes").repartitionById(n_tasks, "block"), "block")
+            current = blocks.rows.join(blocks.beside(state.drop("changes")), "block")
             totals += _summed_changes(state, totals.shape)
             sums, sizes = totals[:, :-2], totals[:, -2:-1]
             n_measured.append(int(totals[:, -1].sum()) - sum(n_measured))
