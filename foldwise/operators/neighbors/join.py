@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.functions import arrays
 from foldwise.functions.values import quoted
@@ -22,7 +23,7 @@ from foldwise.operators.neighbors.index import (
     SearchSpace,
     Summary,
 )
-from foldwise.operators.neighbors.kernel import EUCLIDEAN, GAP_EUCLIDEAN
+from foldwise.operators.neighbors.kernel import EUCLIDEAN, GAP_EUCLIDEAN, TIE_WIDTH
 from foldwise.operators.neighbors.partitioned import PartitionedIndex
 from foldwise.operators.neighbors.placement import Placement, fills_one_cell
 
@@ -100,3 +101,25 @@ def knn_join(
         .selectExpr("*", "posexplode(_neighbors) AS (_position, _neighbor)")
         .selectExpr(*map(quoted, keep), "_position + 1 AS neighbor_rank", "_neighbor.*")
     )
+
+
+def neighbor_recall(found: DataFrame, exact: DataFrame, key: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Hold an approximate `knn_join` against the exact one. ``key`` names the columns that identify a query.
+
+    Per ``neighbor_rank``: ``n_found`` neighbours, the ``n_hits`` that are no farther than their query's true last one,
+    their share as ``recall``, and the ``mean_excess`` and ``max_excess`` of their distance over the true one.
+    """
+    ranked = F.expr("sort_array(collect_list(struct(neighbor_rank, distance))).distance AS _true")
+    compared = found.join(exact.groupBy(*key).agg(ranked), list(key)).selectExpr(
+        "neighbor_rank",
+        f"distance <= array_max(_true) + {TIE_WIDTH / 2} AS is_hit",
+        "distance - element_at(_true, neighbor_rank) AS excess",
+    )
+    figures = {
+        "n_found": "count(*)",
+        "n_hits": "count_if(is_hit)",
+        "recall": "avg(double(is_hit))",
+        "mean_excess": "avg(excess)",
+        "max_excess": "max(excess)",
+    }
+    return compared.groupBy("neighbor_rank").agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))

@@ -30,7 +30,13 @@ class Placement(NamedTuple):
 
     @classmethod
     def of(
-        cls, train: DataFrame, features: Sequence[str], k: int, sizes: Mapping[int, int], cell_rows: int, shard_rows: int
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        k: int,
+        sizes: Mapping[int, int],
+        cell_rows: int,
+        shard_rows: int,
     ) -> "Placement":
         names, tree = [quoted(name) for name in features], _grow_tree(train, features, sizes, cell_rows)
         # Ties go to smaller ids, so later copies of a point can never be neighbours. Spark applies this limit

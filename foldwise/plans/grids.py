@@ -35,3 +35,4 @@ DEFAULT_LOGISTIC = Logistic(0.1, "l2")
 DEFAULT_SVM = LinearSvm(1.0)
 DEFAULT_NEIGHBORS = NeighborVote("euclidean", 15, "uniform")
 DEFAULT_FOREST = RandomForest(max_depth=8, min_leaf=5, min_split=20, trees=100)
+FULL_DEPTH_FOREST = RandomForest(trees=50)

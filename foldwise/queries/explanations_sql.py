@@ -29,6 +29,47 @@ SHAP_IMPORTANCE = f"""
 TOP_FEATURES = f"""
     SELECT run_id, fold_rank AS feature_rank, feature, fold_mean_abs FROM ({SHAP_IMPORTANCE}) WHERE fold_rank <= 3"""
 
+# By the definition, over the sets of those features on which the way to a leaf splits.
+TREE_SHAP = f"""
+    WITH RECURSIVE cell AS {cells(cleaned("cohort"), "subject_id", FEATURES)},
+    nodes AS (
+        SELECT *, weight_0 + weight_1 AS w, weight_1 / w / count_if(node_no = 0) OVER () AS worth FROM forest_nodes),
+    edges AS (
+        SELECT tree_no, p.node_no AS parent, c.node_no AS child, p.feature, p.threshold, p.missing_left,
+               c.node_no = p.left_no AS is_left, c.w / p.w AS share
+        FROM nodes p JOIN nodes c USING (tree_no) WHERE c.node_no IN (p.left_no, p.right_no)),
+    paths AS (
+        SELECT tree_no, node_no AS leaf, worth, node_no AS child FROM nodes WHERE left_no = -1
+        UNION ALL
+        SELECT tree_no, leaf, worth, parent FROM paths JOIN edges USING (tree_no, child)),
+    factors AS (
+        SELECT subject_id, tree_no, leaf, worth, feature, product(share) AS cover,
+               bool_and(coalesce(value <= threshold, missing_left) = is_left)::INT AS passes
+        FROM paths JOIN edges USING (tree_no, child) JOIN cell ON column_name = feature GROUP BY ALL),
+    games AS (
+        SELECT worth, players, len(players) AS n, list(subject_id) AS subjects, row_number() OVER () AS game
+        FROM (SELECT subject_id, worth, list_sort(list(struct_pack(feature, cover, passes))) AS players
+              FROM factors GROUP BY subject_id, tree_no, leaf, worth)
+        GROUP BY worth, players),
+    terms AS (
+        SELECT game, worth, n, players[no + 1] AS player, (known >> no) & 1 AS is_in, bit_count(known) - is_in AS size,
+               product(if(is_in = 1, player.passes, player.cover)) OVER (PARTITION BY game, known) AS reached
+        FROM games, unnest(range(1 << n)) sets(known), unnest(range(n)) places(no)),
+    shares AS (
+        SELECT game, player.feature AS feature,
+               sum(worth * reached * (2 * is_in - 1) * gamma(size + 1) * gamma(n - size) / gamma(n + 1)) AS phi
+        FROM terms GROUP BY ALL),
+    explained AS (
+        SELECT subject_id, feature, value, coalesce(phi, 0) AS phi,
+               avg(abs(coalesce(phi, 0))) OVER (PARTITION BY feature) AS size
+        FROM (SELECT subject_id, column_name AS feature, value FROM cell)
+        LEFT JOIN (SELECT subject_id, feature, sum(phi) AS phi
+                   FROM shares JOIN (SELECT game, unnest(subjects) AS subject_id FROM games) USING (game) GROUP BY ALL)
+        USING (subject_id, feature))
+    SELECT * EXCLUDE size, (SELECT sum(worth) FROM nodes WHERE node_no = 0) AS base_value,
+           dense_rank() OVER (ORDER BY round(size, 9) DESC, feature)::INT AS feature_rank
+    FROM explained"""
+
 COEF_IMPORTANCE = f"""
     SELECT *, {_rank("mean_abs")} AS abs_rank, {_rank("abs(mean_signed)")} AS signed_rank
     FROM (SELECT run_id, feature, avg(abs(weight)) AS mean_abs, stddev_pop(abs(weight)) AS std_abs,

@@ -11,7 +11,7 @@ from foldwise.models.forest.model import ForestModel
 from foldwise.models.forest.splits import MAX_DEPTH, BinnedRows, Growth, new_leaves
 from foldwise.models.forest.stands import single_tree_waves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
-from foldwise.queries import models
+from foldwise.queries import models, tuning
 from foldwise.runtime import materialize
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, shuffled_bytes, two_classes
@@ -180,6 +180,15 @@ def test_the_screening_forest_agrees_with_that_of_spark_ml(spark, medium_dir, co
     assert np.abs(scores - spark_ml_scores).mean() < 0.025
 
 
+def test_the_full_depth_forest_ranks_its_holdout_better_than_the_best_feature(spark, medium_dir):
+    table, values = brute_force.cleaned_table(medium_dir, "screenings", labeled=True)
+    scored = frame(tuning.deep_forest_holdout(spark, medium_dir), "screening_id")
+    held_out = brute_force.median_scaler(values)(values)[table.screening_id.isin(scored.screening_id)]
+    labels = scored.outcome.to_numpy()
+    assert len(scored) == -(-len(table) // 5)
+    assert brute_force.roc_auc(labels, scored.score) > max(brute_force.roc_auc(labels, line) for line in held_out.T)
+
+
 def test_exposed_nodes_form_whole_trees_whose_weights_add_up(spark, odd_dir):
     nodes = frame(models.tree_nodes(spark, odd_dir)).set_index(["tree_no", "node_no"])
     splits = nodes[nodes.left_no != -1].reset_index()
