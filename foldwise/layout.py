@@ -20,7 +20,8 @@ ZERO_IS_MISSING = ("glucose", "blood_pressure", "skin_thickness", "insulin", "bm
 # The operators put columns with these names beside the features, so a feature cannot have one of them.
 RESERVED_NAMES = frozenset(
     "row_id label fit is_train fold outer_fold inner_fold inner_folds role split score prediction margin base_value "
-    "is_synthetic synthetic_no base_id neighbor_id choice gap draw_no cluster_no n_rows share repeat position".split()
+    "is_synthetic synthetic_no base_id neighbor_id choice gap draw_no cluster_no n_rows share repeat position "
+    "n_probes".split()
 )
 
 

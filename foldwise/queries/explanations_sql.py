@@ -52,9 +52,10 @@ TREE_SHAP = f"""
               FROM factors GROUP BY subject_id, tree_no, leaf, worth)
         GROUP BY worth, players),
     terms AS (
-        SELECT game, worth, n, players[no + 1] AS player, (known >> no) & 1 AS is_in, bit_count(known) - is_in AS size,
+        SELECT game, worth, n, player, (known >> no) & 1 AS is_in, bit_count(known) - is_in AS size,
                product(if(is_in = 1, player.passes, player.cover)) OVER (PARTITION BY game, known) AS reached
-        FROM games, unnest(range(1 << n)) sets(known), unnest(range(n)) places(no)),
+        FROM (SELECT *, unnest(range(1 << n)) AS known
+              FROM (SELECT game, worth, n, unnest(players) AS player, unnest(range(n)) AS no FROM games))),
     shares AS (
         SELECT game, player.feature AS feature,
                sum(worth * reached * (2 * is_in - 1) * gamma(size + 1) * gamma(n - size) / gamma(n + 1)) AS phi
