@@ -7,8 +7,10 @@ from functools import cached_property
 
 import numpy as np
 
+from foldwise.functions import arrays
 from foldwise.llm.hashing import bounds_of, run_starts
 
+NUMBERS_PER_STEP = 1 << 14
 # For each byte, the places of its set bits in order.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
@@ -23,15 +25,15 @@ class PackedInts:
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
-        width, values = int(values.max(initial=0)).bit_length(), values.astype(np.uint64)
-        bit = np.arange(len(values)) * width
-        word, shift = bit >> 6, (bit & 63).view(np.uint64)
-        words, firsts = np.zeros(2 + len(values) * width // 64, np.uint64), run_starts(word)
-        if len(values):
-            lasts = np.r_[firsts[1:], len(values)] - 1
-            words[word[firsts]] = np.bitwise_or.reduceat(values << shift, firsts)
-            words[word[lasts] + 1] |= values[lasts] >> 1 >> (63 - shift[lasts])
-        return np.concatenate([np.uint64([len(values), width]), words])
+        width = int(values.max(initial=0)).bit_length()
+        words = np.zeros(4 + len(values) * width // 64, np.uint64)
+        words[:2] = len(values), width
+        for step in arrays.chunks(len(values), NUMBERS_PER_STEP):
+            bit, some = 128 + np.arange(step.start, step.stop) * width, values[step].astype(np.uint64)
+            word, shift = bit >> 6, (bit & 63).view(np.uint64)
+            np.add.at(words, word, some << shift)
+            np.add.at(words, word + 1, some >> 1 >> (63 - shift))
+        return words
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bit = places * self.width
@@ -92,8 +94,9 @@ class EliasFano:
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._ones(places) - places) << self.low_bits | self._low[places]
 
-    def successors(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each target, the first place from its start on whose number is at least as large, or else its end."""
+    def successors(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each target, the first place from its start on whose number is at least as large, or else its end, and
+        whether the number there equals it."""
         bucket = np.minimum(targets, self.last) >> self.low_bits
         wanted = targets - (bucket << self.low_bits)
         # Neighbouring targets often share a bucket, whose ends are then looked up once.
@@ -101,11 +104,12 @@ class EliasFano:
         distinct, copies = bucket[firsts], np.diff(firsts, append=len(bucket))
         before = np.where(distinct > 0, self._zeros((distinct - 1).clip(0)) - distinct + 1, 0)
         low, high = (bound.repeat(copies).clip(starts, ends) for bound in (before, self._zeros(distinct) - distinct))
-        found, searching = low.copy(), np.arange(len(low))
-        while len(still := np.flatnonzero(low < high)):
-            searching, low, high, wanted = (values.take(still) for values in (searching, low, high, wanted))
-            middle = (low + high) >> 1
-            is_below = self._low[middle] < wanted
-            low, high = np.where(is_below, middle + 1, low), np.where(is_below, high, middle)
-            found[searching] = low
-        return found
+        # A binary search by falling powers of two, in which the largest buckets come first and start alone.
+        n_steps = np.frexp(high - low)[1].astype(np.uint8)
+        order = np.argsort(~n_steps, kind="stable")
+        below, last, sought = low.take(order) - 1, high.take(order) - 1, wanted.take(order)
+        for power, n_searching in reversed(list(enumerate(len(order) - np.bincount(n_steps).cumsum()[:-1]))):
+            probe = np.minimum(below[:n_searching] + (1 << power), last[:n_searching])
+            below[:n_searching] += (probe - below[:n_searching]) * (self._low[probe] < sought[:n_searching])
+        low[order] = below + 1
+        return low, (low < high) & (self._low[low] == wanted)

@@ -39,6 +39,28 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs.nonzero()[0]
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers in order, and each one's number among them. ``values`` is used up.
+
+    Where a value and its place fit one word together, a plain sort does it, in a fraction of an indirect sort's time.
+    """
+    bits = len(values).bit_length()
+    if int(max(-values.min(initial=0), values.max(initial=0))).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    places = np.arange(len(values))
+    values <<= bits
+    values |= places
+    values.sort()
+    np.bitwise_and(values, (1 << bits) - 1, out=places)
+    values >>= bits
+    is_new, numbers = np.ones(len(values), bool), np.empty(len(values), np.int64)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    distinct = values.compress(is_new)
+    is_new[:1] = False
+    numbers.put(places, np.cumsum(is_new, out=values))
+    return distinct, numbers
+
+
 def eight_bytes(data: bytes) -> np.ndarray:
     """A view in which element ``i`` holds the eight bytes from offset ``i``."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -11,7 +11,7 @@ No task opens more than one trie at a time, and the model is never broadcast.
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -188,16 +188,16 @@ def _counts_row(shard: int, level: int, *fields: np.ndarray) -> dict:
 
 
 def _trigram_counts(rows: Iterable[dict]) -> TrigramCounts:
-    parts = [np.zeros((4, 0), np.int64), *(opened(row["bundle"]) for row in rows)]
-    for part in parts:
-        part[0], part[1] = undo_changes(part[0]), undo_changes(part[1])
-    joined, parts[:] = np.concatenate(parts, axis=1), ()
-    return TrigramCounts.of(*joined)
+    bundles = [bundled(*np.zeros((4, 0), np.int64)), *(row["bundle"] for row in rows)]
+    first, middle, last, count = opened(*bundles)
+    for start, end in pairwise(bounds_of([own["size"] for own in bundles])):
+        first[start:end], middle[start:end] = undo_changes(first[start:end]), undo_changes(middle[start:end])
+    return TrigramCounts.of(first, middle, last, count)
 
 
 def _summed_tally(rows: Iterable[dict]) -> Tally:
-    keys, totals, numbers = np.hstack([np.zeros((3, 0), np.int64), *(opened(row["bundle"]) for row in rows)])
-    return Tally.of(*Nodes.of(np.zeros_like(keys), keys), totals, numbers)
+    keys, totals, numbers = opened(bundled(*np.zeros((3, 0), np.int64)), *(row["bundle"] for row in rows))
+    return Tally.of(*Nodes.of(0, keys), totals, numbers)
 
 
 def _square_tallies(spelled: DataFrame, shards: Broadcast[Shards]) -> DataFrame:
@@ -297,7 +297,7 @@ def _trie_costs(spelled: DataFrame, shards: Broadcast[Shards]) -> DataFrame:
             trie = Trie(np.frombuffer(map_file(plan.address(shard)), "<u8"))
             for questions in _up_to(own, SHARD_TOKENS // 2):
                 bits, first, middle, last = opened(*(row["bundle"] for row in questions))
-                costs = trie.costs(first, middle, last, plan.cost(plan.unigram(last)))
+                costs = trie.costs(first, middle, last, lambda ids: plan.cost(plan.unigram(ids)))
                 cuts = np.cumsum([row["bundle"]["size"] for row in questions])[:-1]
                 yield list(map(_answer_row, questions, np.split(bits, cuts), np.split(costs, cuts)))
 

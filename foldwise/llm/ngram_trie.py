@@ -11,14 +11,18 @@ Every node has a cost: minus the decimal logarithm, in whole steps, of its proba
 and otherwise of the weight that it leaves to the shorter context.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+from foldwise.functions import arrays
 from foldwise.llm.elias_fano import EliasFano, PackedInts
-from foldwise.llm.hashing import bounds_of, run_starts
+from foldwise.llm.hashing import bounds_of, numbered, run_starts
 
 ABSENT = -1
+# Searches that run together. More would not fit the processor's cache.
+SEARCHES_PER_STEP = 1 << 14
 
 
 class Nodes(NamedTuple):
@@ -28,10 +32,10 @@ class Nodes(NamedTuple):
     key: np.ndarray
 
     @classmethod
-    def of(cls, parents: np.ndarray, keys: np.ndarray) -> tuple["Nodes", np.ndarray]:
+    def of(cls, parents: np.ndarray | int, keys: np.ndarray) -> tuple["Nodes", np.ndarray]:
         """The distinct pairs, and the node of each given one."""
         bits = int(keys.max(initial=0)).bit_length()
-        pairs, node = np.unique(parents << bits | keys, return_inverse=True)
+        pairs, node = numbered(parents << bits | keys)
         return cls(pairs >> bits, pairs & ((1 << bits) - 1)), node
 
 
@@ -54,26 +58,21 @@ class Level:
         pointers, keys = bounds_of(np.bincount(nodes.parent, minlength=n_parents)), bounds_of(steps)
         return np.concatenate([EliasFano.encode(pointers), EliasFano.encode(keys), PackedInts.encode(costs)])
 
-    def find(self, parents: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each parent's child with the key: its node and its rank among its siblings, or `ABSENT`, and its cost, or 0.
-
-        A parent or key may be `ABSENT` itself.
-        """
-        is_asked = (parents != ABSENT) & (keys != ABSENT)
-        pairs, pair_no = Nodes.of(np.where(is_asked, parents, ABSENT), keys * is_asked)
-        asked = np.flatnonzero(pairs.parent != ABSENT)
-        firsts = run_starts(pairs.parent[asked])
-        parent, copies = pairs.parent[asked[firsts]], np.diff(firsts, append=len(asked))
-        start = self.pointers[parent]
-        start, end, base = (values.repeat(copies) for values in (start, self.pointers[parent + 1], self.keys[start]))
-        # The numbers begin with a 0, so that of node i is at place i + 1.
-        target = base + pairs.key[asked] + 1
-        place = self.keys.successors(target, start + 1, end + 1)
-        hit = np.flatnonzero(place <= end)
-        hit = hit[self.keys[place[hit]] == target[hit]]
-        found = np.repeat([[ABSENT], [ABSENT], [0]], len(pairs.key), axis=1)
-        found[:, asked[hit]] = place[hit] - 1, place[hit] - 1 - start[hit], self.costs[place[hit] - 1]
-        return tuple(line.take(pair_no) for line in found)
+    def find(self, asked: Nodes) -> np.ndarray:
+        """For distinct pairs in order, three lines: the child's node and its rank among its siblings, or `ABSENT`,
+        and its cost, or 0. A parent may be `ABSENT` itself."""
+        found, skipped = np.repeat([[ABSENT], [ABSENT], [0]], len(asked.key), axis=1), asked.parent.searchsorted(0)
+        for step in arrays.chunks(len(asked.key) - skipped, SEARCHES_PER_STEP):
+            parents, keys = (own[skipped:][step] for own in asked)
+            firsts = run_starts(parents)
+            start, end = self.pointers[parents[firsts]], self.pointers[parents[firsts] + 1]
+            start, end, base = np.repeat([start, end, self.keys[start]], np.diff(firsts, append=len(keys)), axis=1)
+            # The numbers begin with a 0, so that of node i is at place i + 1.
+            place, is_equal = self.keys.successors(base + keys + 1, start + 1, end + 1)
+            node = place[is_equal] - 1
+            for line, values in zip(found[:, skipped:], (node, node - start[is_equal], self.costs[node])):
+                line[step][is_equal] = values
+        return found
 
 
 class Trie:
@@ -92,11 +91,28 @@ class Trie:
         n_parents = 1, n_middles, n_middles, n_contexts
         return np.concatenate([Level.encode(nodes, n, costs) for (nodes, costs), n in zip(levels, n_parents)])
 
-    def costs(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """The cost of each last word after its two, given its cost ``alone``. Unseen ones back off."""
-        middle_no, _, middle_cost = self.middles.find(np.zeros_like(middle), middle)
-        _, rank, bigram_cost = self.bigrams.find(middle_no, last)
-        shorter = np.where(rank == ABSENT, middle_cost + alone, bigram_cost)
-        context_no, _, context_cost = self.contexts.find(middle_no, first)
-        trigram_no, _, trigram_cost = self.trigrams.find(context_no, rank)
-        return np.where(trigram_no == ABSENT, context_cost + shorter, trigram_cost)
+    def costs(
+        self, first: np.ndarray, middle: np.ndarray, last: np.ndarray, alone: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """The cost of each last word after its two, given what words cost ``alone``. Unseen ones back off.
+
+        Each distinct question is put to a level once.
+        """
+        middles, middle_no = Nodes.of(0, middle)
+        middle_node, _, middle_cost = self.middles.find(middles)
+        # Renumbering the middle words by their nodes keeps the questions in order, with the absent ones first.
+        order = np.argsort(middle_node)
+        middle_no, middle_node, middle_cost = np.argsort(order).take(middle_no), middle_node[order], middle_cost[order]
+        (bigrams, bigram_no), (contexts, context_no) = Nodes.of(middle_no, last), Nodes.of(middle_no, first)
+        _, rank, shorter = self.bigrams.find(bigrams._replace(parent=middle_node.take(bigrams.parent)))
+        unseen = np.flatnonzero(rank == ABSENT)
+        shorter[unseen] = middle_cost[bigrams.parent[unseen]] + alone(bigrams.key[unseen])
+        context_node, _, context_cost = self.contexts.find(contexts._replace(parent=middle_node.take(contexts.parent)))
+        parent, rank = context_node.take(context_no), rank.take(bigram_no)
+        parent[rank == ABSENT] = ABSENT
+        trigrams, trigram_no = Nodes.of(parent, rank * (parent != ABSENT))
+        node, _, cost = self.trigrams.find(trigrams)
+        costs = np.where(node == ABSENT, ABSENT, cost).take(trigram_no)
+        unseen = np.flatnonzero(costs == ABSENT)
+        costs[unseen] = context_cost[context_no[unseen]] + shorter[bigram_no[unseen]]
+        return costs

@@ -36,7 +36,7 @@ class TrigramCounts(NamedTuple):
 
     @classmethod
     def of(cls, first: np.ndarray, middle: np.ndarray, last: np.ndarray, count: np.ndarray) -> "TrigramCounts":
-        middles, middle_no = Nodes.of(np.zeros_like(middle), middle)
+        middles, middle_no = Nodes.of(0, middle)
         (bigrams, bigram_no), (contexts, context_no) = Nodes.of(middle_no, last), Nodes.of(middle_no, first)
         trigrams = Tally.of(*Nodes.of(context_no, bigram_no), count, None)
         bigrams = Tally.of(bigrams, trigrams.nodes.key, None, None)

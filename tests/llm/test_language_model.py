@@ -108,7 +108,7 @@ def _trie(ids: np.ndarray, n_words: int, steps: int) -> tuple[Trie, int, int]:
 def test_the_probabilities_after_any_two_words_add_up_to_one():
     trie, _, _ = _trie(np.random.default_rng(0).zipf(1.3, 3_000) % 19, 20, steps=10**6)
     first, middle, last = np.indices((20, 20, 20)).reshape(3, -1)
-    costs = trie.costs(first, middle, last, np.full(8_000, round(10**6 * math.log10(20))))
+    costs = trie.costs(first, middle, last, lambda words: round(10**6 * math.log10(20)))
     np.testing.assert_allclose((10 ** (-costs / 10**6)).reshape(400, 20).sum(axis=1), 1, atol=1e-5)
 
 
@@ -127,5 +127,6 @@ def test_sequences_round_trip_and_find_successors(numbers, data):
     assert sequence[places].tolist() == sorted(numbers) and sequence.n_words == len(words)
     start, end = sorted(data.draw(st.integers(0, len(values))) for _ in range(2))
     targets = np.r_[0, values, values + 1, values // 2, 2**62]
-    found = sequence.successors(targets, np.full(len(targets), start), np.full(len(targets), end))
+    found, is_equal = sequence.successors(targets, np.full(len(targets), start), np.full(len(targets), end))
     assert found.tolist() == values.searchsorted(targets).clip(start, end).tolist()
+    assert is_equal.tolist() == np.isin(targets, values[start:end]).tolist()
