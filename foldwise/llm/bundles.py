@@ -1,6 +1,9 @@
 """Many integer records as one row, compressed byte by byte, so that shuffling a word costs about its entropy."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -8,31 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.llm.hashing import bounds_of
 from foldwise.llm.texts import batches_of
 from foldwise.runtime import map_batches
 
 BUNDLE = "struct<size: int, fields: array<array<binary>>>"
+# The settings M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C library's allocator, by their numbers.
+_ALLOCATOR_THRESHOLDS = {-1: 384 << 20, -3: 32 << 20}
 
 
 def bundled(*fields: np.ndarray) -> dict:
     """A `BUNDLE` of equally long arrays of numbers that are not negative. Smaller numbers take less room."""
 
     def planes(values: np.ndarray) -> list[bytes]:
-        shifts = range(0, int(values.max(initial=0)).bit_length(), 8)
-        return [pa.compress((values >> shift).astype(np.uint8), "zstd", asbytes=True) for shift in shifts]
+        n_bytes, data = -(-int(values.max(initial=0)).bit_length() // 8), np.ascontiguousarray(values, "<i8")
+        return [pa.compress(data.view(np.uint8)[at::8].copy(), "zstd", asbytes=True) for at in range(n_bytes)]
 
     return {"size": len(fields[0]), "fields": [planes(values) for values in fields]}
 
 
-def opened(*bundles: dict) -> np.ndarray:
-    """The records of some bundles one after the other, as one line per field."""
-    values, start = np.zeros((len(bundles[0]["fields"]), sum(own["size"] for own in bundles), 8), np.uint8), 0
-    for own in bundles:
-        for line, planes in zip(values[:, start : start + own["size"]], own["fields"]):
+def opened(*bundles: dict) -> list[np.ndarray]:
+    """The records of some bundles one after the other, as an array per field."""
+    bounds = bounds_of([own["size"] for own in bundles])
+    fields = [np.zeros((bounds[-1], 8), np.uint8) for _ in bundles[0]["fields"]]
+    for own, start, end in zip(bundles, bounds, bounds[1:]):
+        for field, planes in zip(fields, own["fields"]):
             for at, plane in enumerate(planes):
-                line[:, at] = np.frombuffer(pa.decompress(plane, own["size"], "zstd"), np.uint8)
-        start += own["size"]
-    return values.view("<i8")[..., 0]
+                field[start:end, at] = np.frombuffer(pa.decompress(plane, own["size"], "zstd"), np.uint8)
+    return [field.view("<i8").ravel() for field in fields]
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -44,12 +50,24 @@ def undo_changes(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.accumulate(bits)
 
 
+@cache
+def reuse_freed_memory() -> None:
+    """Let this worker keep the memory of its block-sized arrays for the next block.
+
+    By default it goes back to the system and is faulted in afresh, which on a virtual machine can outweigh the work.
+    """
+    if mallopt := sys.platform == "linux" and getattr(ctypes.CDLL(None), "mallopt", None):
+        for setting, size in _ALLOCATOR_THRESHOLDS.items():
+            mallopt(setting, size)
+
+
 def map_large_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[list[dict]]], schema: str) -> DataFrame:
     """Run ``task`` over each partition's rows, one at a time. Each list of rows that it gives is sent on at once."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for some in task(batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
             yield from batches_of(some, arrow_schema)
 

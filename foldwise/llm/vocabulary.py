@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions import arrays
-from foldwise.llm.bundles import BUNDLE, bundled, changes, opened, undo_changes
+from foldwise.llm.bundles import BUNDLE, bundled, changes, opened, reuse_freed_memory, undo_changes
 from foldwise.llm.hashing import bounds_of
 from foldwise.llm.texts import NOT_SPACE, Words, chunks
 from foldwise.runtime import map_batches, ship_package
@@ -42,6 +42,7 @@ def word_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for no, pieces in enumerate(_runs_of_documents(batches)):
             labels, sizes, hashes = zip(*pieces)
             labels, sizes = pa.Table.from_batches(labels), np.concatenate(sizes)
