@@ -35,10 +35,10 @@ def test_each_stage_treats_odd_rows_as_it_says(spark, tmp_path):
     stub = 9, "\n".join([*clean[:-1], prose("changed", 12)])
     rows, lines = [*odd, (8, "\n".join(clean)), stub], odd[3][1]
     write_tables(spark, tmp_path, rows, [(None, lines)])
-    docs = read_table(spark, str(tmp_path), "documents")
+    docs, chant = read_table(spark, str(tmp_path), "documents"), (1003, dict(odd)[1003])
     expected = {
-        "quality_rules": [row for row in rows if len((row[1] or "").split()) >= 20 and row[0] != 1003],
-        "line_dedup": [(no, text or "") for no, text in rows if (no, text) not in ((None, lines), stub)],
+        "quality_rules": [row for row in rows if len((row[1] or "").split()) >= 20 and row != chant],
+        "line_dedup": [(no, text or "") for no, text in rows if (no, text) not in ((None, lines), stub, chant)],
         "near_dedup": set(rows) - {(-2, ""), (None, None), (None, lines), stub},
         "decontamination": [row for row in rows if row[1] != lines],
     }
@@ -62,7 +62,7 @@ def test_the_readme_example_of_scores_triples_and_clusters_runs(spark, small_dir
     exec(section.split("```python")[2].split("```")[0], names)
     scored = names["scores"].join(names["documents"], "doc_id").groupBy("lang").sum("score", "n_tokens").collect()
     assert max(scored, key=lambda own: own[1] / own[2]).lang == "en"
-    assert names["triples"].count() and len(names["clusters"].centroids) == 20
+    assert names["triples"].count() and names["clusters"].select("cluster").distinct().count() == 20
 
 
 def test_empty_tables(spark, tmp_path):
