@@ -46,7 +46,7 @@ def test_each_stage_treats_odd_rows_as_it_says(spark, tmp_path):
     for name, stage in filters:
         assert_rows(stage(spark, docs, str(tmp_path)).select("doc_id", "text"), expected[name])
     firsts = packing(spark, docs, str(tmp_path)).where("piece = 0").selectExpr("doc_id", "length = 1")
-    assert_rows(firsts, [(no, not text) for no, text in rows])
+    assert_rows(firsts, [(no, not (text or "").strip()) for no, text in rows])
 
 
 def test_the_readme_example_runs(spark, small_dir, tmp_path):
