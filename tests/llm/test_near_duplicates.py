@@ -63,6 +63,26 @@ def test_signatures_notice_order_and_repetition():
     assert reordered < 0.2 and 0.15 < doubled < 0.35 and extended > 0.98
 
 
+def _candidate_share(sketch: OrderMinHash, n_words: int, replaced) -> float:
+    """Of 200 made-up pairs that differ in the ``replaced`` places, the share that agree in a signature."""
+    texts = []
+    for no in range(200):
+        words, places = prose(no, n_words).split(), replaced(random.Random(no))
+        texts += [words, [f"new{at}" if at in places else word for at, word in enumerate(words)]]
+    signatures = np.array(sketch.sketch([" ".join(words).encode() for words in texts]).field("signatures").to_pylist())
+    return (signatures[::2] == signatures[1::2]).any(axis=1).mean()
+
+
+@pytest.mark.parametrize(("n_words", "stated"), [(10, 0.4), (20, 0.65), (50, 0.8), (200, 0.9)])
+def test_pairs_at_the_threshold_become_candidates_as_often_as_stated(n_words, stated):
+    def scattered(draw: random.Random) -> list[int]:
+        return draw.sample(range(n_words), n_words // 5)
+
+    assert _candidate_share(OrderMinHash(), n_words, scattered) == pytest.approx(stated, abs=0.08)
+    for replaced in (scattered, lambda _: range(0, n_words, 5)):
+        assert _candidate_share(OrderMinHash(k=1, depth=5), n_words, replaced) > 0.97
+
+
 def test_components_of_long_paths_and_a_hub(spark, both_plans):
     nodes = random.Random(0).sample(range(400), 400)
     links = [*zip(nodes[:40], nodes[1:40]), *((nodes[99], node) for node in nodes[99:])]
