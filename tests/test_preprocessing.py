@@ -91,6 +91,7 @@ def test_full_trees_fill_test_rows_alike_while_growing_and_afterwards_under_any_
     configure(limits.BROADCAST_NODES.setting, 100)
     partitioned, refilled = imputation.fit_transform(rows, names)
     assert_same(refilled.toArrow(), filled.toArrow(), tolerance=0)
+    assert_same(without_replay(imputation).fit_transform(rows, names)[1].toArrow(), filled.toArrow(), tolerance=0)
     assert_same(partitioned.transform(rows).toArrow(), filled.toArrow(), tolerance=1e-12)
 
 
