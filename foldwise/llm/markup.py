@@ -133,7 +133,7 @@ def _runs(html: str) -> Iterator[tuple[str, int, bool, str, str]]:
         elif left_out:
             if tag == left_out[0]:
                 left_out = left_out[1:] if slash else [*left_out, tag]
-        elif not slash and _is_left_out(tag, attributes):
+        elif (attributes or tag == "svg") and not slash and _is_left_out(tag, attributes):
             left_out = [] if _closes_itself(attributes) else [tag]
         elif tag == "a":
             in_link = not slash and "href" in attributes.lower()

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from collections.abc import Container, Mapping
 
-from foldwise.llm.markup import CONTAINERS, HEADINGS, LIKELY, PARAGRAPHS, TEXT, Node
+from foldwise.llm.markup import CONTAINERS, HEADINGS, LIKELY, PARAGRAPHS, PLAIN, TEXT, Node
 
 HEADLINE_WEIGHT = 3
 # Elements whose text belongs to what follows it, even if every page of the host has the same.
@@ -32,38 +32,44 @@ class Outline:
     def _measure(self, threads: Mapping[int, int], spared: Container[int]) -> list[int]:
         """Add up from the last node to the first. Returns the likely furniture that was left out."""
         nodes, passed_over, boxes = self.nodes, [], set(threads.values())
-        has_thread = {no for no, node in enumerate(nodes) if node.role in boxes}
-        self.prose, self.own_prose, self.in_headings, self.headlines, self.titles, links, n_runs = (
-            [0] * len(nodes) for _ in range(7)
-        )
+        has_thread = {no for no, node in enumerate(nodes) if node.role in boxes} if boxes else set()
+        prose, own_prose, in_headings, headlines, titles, links, n_runs = ([0] * len(nodes) for _ in range(7))
+        self.prose, self.own_prose, self.in_headings = prose, own_prose, in_headings
+        self.headlines, self.titles = headlines, titles
         self.children: list[list[int]] = [[] for _ in nodes]
-        all_prose = sum(node.n_chars - node.n_link_chars for node in nodes)
+        all_prose = sum([node.n_chars - node.n_link_chars for node in nodes])
         for no in range(len(nodes) - 1, 0, -1):
             node, parent = nodes[no], nodes[no].parent
             if node.tag == TEXT:
-                self.prose[no], links[no], n_runs[no] = node.n_chars - node.n_link_chars, node.n_link_chars, 1
+                prose[no], links[no], n_runs[no] = node.n_chars - node.n_link_chars, node.n_link_chars, 1
                 if (tag := nodes[parent].tag) in HEADINGS:
-                    self.in_headings[no], self.headlines[no], self.titles[no] = self.prose[no], tag == "h1", tag <= "h2"
-                is_skipped = node.role in self.constants
-            else:
-                # A form or a marked box that wraps the whole article is no furniture.
-                wraps_article = self.headlines[no] and 2 * self.prose[no] > all_prose
-                is_furniture = node.mark and not wraps_article and not (node.mark == LIKELY and no in spared)
-                is_link_list = node.tag not in PARAGRAPHS and not self.headlines[no] and links[no] > 2 * self.prose[no]
-                wraps_thread = no in has_thread and self.prose[no] - self.in_headings[no] <= LONGEST_BYLINE
-                if is_thread := node.role in threads or (wraps_thread and not self.headlines[no]):
-                    has_thread.add(parent)
-                if is_furniture and node.mark == LIKELY:
-                    passed_over.append(no)
-                is_skipped = is_furniture or is_link_list or is_thread
-            if not is_skipped:
-                self.children[parent].append(no)
-                for totals in (self.prose, self.in_headings, self.headlines, self.titles, links, n_runs):
+                    in_headings[no], headlines[no], titles[no] = prose[no], tag == "h1", tag <= "h2"
+                if node.role in self.constants:
+                    continue
+            elif node.role in threads or (no in has_thread and self._is_bare(no)):
+                has_thread.add(parent)
+                continue
+            # A form or a marked box that wraps the whole article is no furniture.
+            elif node.mark > (LIKELY if no in spared else PLAIN) and not (headlines[no] and 2 * prose[no] > all_prose):
+                passed_over += [no] * (node.mark == LIKELY)
+                continue
+            elif links[no] > 2 * prose[no] and node.tag not in PARAGRAPHS and not headlines[no]:
+                continue
+            self.children[parent].append(no)
+            prose[parent] += prose[no]
+            links[parent] += links[no]
+            n_runs[parent] += n_runs[no]
+            if in_headings[no] or titles[no]:
+                for totals in (in_headings, headlines, titles):
                     totals[parent] += totals[no]
-                if node.tag not in CONTAINERS or (n_runs[no] == 1 and not node.is_named):
-                    self.own_prose[parent] += self.prose[no]
+            if node.tag not in CONTAINERS or (n_runs[no] == 1 and not node.is_named):
+                own_prose[parent] += prose[no]
         return passed_over
 
+    def _is_bare(self, no: int) -> bool:
+        """Whether an element has no more left in it than what introduces a thread."""
+        return not self.headlines[no] and self.prose[no] - self.in_headings[no] <= LONGEST_BYLINE
+
     def _path(self, no: int) -> set[int]:
         path = {no}
         while no:
@@ -100,16 +106,15 @@ class Outline:
 
     def blocks(self, element: int) -> list[str]:
         """The texts of the `runs`, each behind the constant labels that lead straight to it."""
-        nodes, found = self.nodes, []
-        for no in self.runs(element):
-            labels = []
-            for before in (nodes[own] for own in range(no - 1, element, -1) if nodes[own].tag == TEXT):
-                label = nodes[before.parent]
+        nodes, runs, found, labels = self.nodes, set(self.runs(element)), [], []
+        for no in range(element, max(runs, default=-1) + 1):
+            if no in runs:
+                found += [*labels, nodes[no].text]
+                labels = []
+            elif (run := nodes[no]).tag == TEXT:
+                label = nodes[run.parent]
                 is_label = label.tag in LABELS and not label.mark and not nodes[label.parent].mark
-                if not is_label or before.role not in self.constants:
-                    break
-                labels.append(before.text)
-            found += [*reversed(labels), nodes[no].text]
+                labels = [*labels, run.text] if is_label and run.role in self.constants else []
         return found
 
     def threads(self, repeating: Container[int]) -> dict[int, int]:

@@ -8,7 +8,6 @@ What a host's pages put into the slots says what those are for: the element that
 main one, and a class that repeats after the article, a record at a time, is a thread of comments.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ from foldwise.runtime import materialize
 AGREEMENT = 0.9
 # Pages that differ only in numbers, or in runs of fewer characters such as counters and dates, are near copies.
 SHORTEST_TELLING_RUN = 32
-_NUMBER = re.compile(r"\d+")
+_DIGITS = b"0123456789"
 _HOST = "nullif(lower(regexp_extract(url, '^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)')), '')"
 _SHAPE = {
     "role": "long",
@@ -130,13 +129,13 @@ def _skeleton(host: str, html: str) -> Iterator[dict]:
     nodes = parse(html)
     counts = Counter((node.role, node.tag == TEXT) for node in nodes)
     gist = [
-        run.text if nodes[run.parent].tag in HEADINGS else _NUMBER.sub("", run.text)
+        run.text.encode().translate(None, b"" if nodes[run.parent].tag in HEADINGS else _DIGITS)
         for run in map(nodes.__getitem__, Outline(nodes).runs(0))
         if run.n_chars >= SHORTEST_TELLING_RUN or nodes[run.parent].tag in HEADINGS
     ]
     yield {
         "host": host,
-        "page": hash_role(0, "\n".join(gist)),
+        "page": hash_role(0, b"\n".join(gist).decode()),
         "counts": [{"role": role, "is_text": is_text, "count": count} for (role, is_text), count in counts.items()],
         **{name: [getattr(node, name) for node in nodes] for name in _SHAPE},
     }
