@@ -13,18 +13,20 @@ from pyspark.sql.types import StructType
 
 from foldwise.llm.hashing import bounds_of
 from foldwise.llm.texts import batches_of
-from foldwise.runtime import map_batches
+from foldwise.runtime import map_batches, shuffle_width
 
 BUNDLE = "struct<size: int, fields: array<array<binary>>>"
+TASKS_PER_PARTITION = 16
 # The settings M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C library's allocator, by their numbers.
 _ALLOCATOR_THRESHOLDS = {-1: 384 << 20, -3: 32 << 20}
 
 
 def bundled(*fields: np.ndarray) -> dict:
-    """A `BUNDLE` of equally long arrays of numbers that are not negative. Smaller numbers take less room."""
+    """A `BUNDLE` of equally long arrays of integers. Small ones that are not negative take the least room."""
 
     def planes(values: np.ndarray) -> list[bytes]:
-        n_bytes, data = -(-int(values.max(initial=0)).bit_length() // 8), np.ascontiguousarray(values, "<i8")
+        data = np.ascontiguousarray(values, "<i8").view("<u8")
+        n_bytes = -(-int(data.max(initial=0)).bit_length() // 8)
         return [pa.compress(data.view(np.uint8)[at::8].copy(), "zstd", asbytes=True) for at in range(n_bytes)]
 
     return {"size": len(fields[0]), "fields": [planes(values) for values in fields]}
@@ -50,6 +52,11 @@ def undo_changes(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.accumulate(bits)
 
 
+def dealt(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Give each value of the integer column ``group`` a task of its own, or else each task equally many."""
+    return rows.repartitionById(max(2, min(n_groups, TASKS_PER_PARTITION * shuffle_width(rows.sparkSession))), group)
+
+
 @cache
 def reuse_freed_memory() -> None:
     """Let this worker keep the memory of its block-sized arrays for the next block.

@@ -23,19 +23,18 @@ from pyspark.sql import functions as F
 
 from foldwise.files import create_file, full_address
 from foldwise.functions import arrays
-from foldwise.llm.bundles import BUNDLE, bundled, changes, map_large_rows, opened, undo_changes
+from foldwise.llm.bundles import BUNDLE, bundled, changes, dealt, map_large_rows, opened, undo_changes
 from foldwise.llm.hashing import bounds_of, run_starts
 from foldwise.llm.ngram_trie import Nodes, Trie
 from foldwise.llm.scratch import scratch_table, shuffles_released, temporary_table
 from foldwise.llm.smoothing import Tally, TrigramCounts
 from foldwise.llm.storage import claim_folder, map_file, publish
 from foldwise.llm.vocabulary import Frequencies, Spelled, Vocabulary, word_blocks
-from foldwise.runtime import broadcast_value, cores, shuffle_width
+from foldwise.runtime import broadcast_value, cores
 
 SHARD_TOKENS = 1 << 21
 # A small corpus gets smaller shards, down to this size, so that every core has one.
 SMALLEST_SHARD_TOKENS = 1 << 16
-TASKS_PER_PARTITION = 16
 # A bundle that is this many times larger than its block's average is cut up and scored by several tasks.
 UNEVEN_BUNDLE = 4
 FEWEST_TO_CUT = 1 << 10
@@ -155,9 +154,8 @@ def train_language_model(
 
 
 def _by_shard(bundles: DataFrame, n_groups: int, slot: str = "shard") -> DataFrame:
-    n_tasks = max(1, min(n_groups, TASKS_PER_PARTITION * shuffle_width(bundles.sparkSession)))
-    dealt = bundles.repartitionById(n_tasks, F.expr(f"int(({slot}) % {n_tasks})"))
-    return dealt.sortWithinPartitions(*bundles.columns[:2])
+    slotted = bundles.withColumn("slot", F.expr(f"int(({slot}) % {n_groups})"))
+    return dealt(slotted, "slot", n_groups).drop("slot").sortWithinPartitions(*bundles.columns[:2])
 
 
 def _counted_trigrams(spelled: DataFrame, shards: Broadcast[Shards], *, only_squares: bool) -> DataFrame:

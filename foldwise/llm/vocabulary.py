@@ -1,7 +1,7 @@
 """Number the words of a corpus from the most frequent down, and spell documents in those numbers.
 
-The vocabulary grows with the corpus, so it is a table. Documents are cut into words in blocks, and a block joins
-only its distinct words to that table, so no word is more common in a shuffle than there are blocks.
+The vocabulary grows with the corpus, so it is a table. Documents are cut into words in blocks, and a block sends
+only its distinct words to that table, in a bundle per slice of it. So no word is shuffled more often than once a block.
 """
 
 from collections.abc import Iterator
@@ -10,31 +10,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions import arrays
-from foldwise.llm.bundles import BUNDLE, bundled, changes, opened, reuse_freed_memory, undo_changes
+from foldwise.llm.bundles import BUNDLE, bundled, changes, dealt, map_large_rows, opened, reuse_freed_memory, undo_changes
 from foldwise.llm.hashing import bounds_of
 from foldwise.llm.texts import NOT_SPACE, Words, chunks
-from foldwise.runtime import map_batches, ship_package
+from foldwise.runtime import cores, map_batches
 
 BLOCK_TOKENS = 1 << 21
+SLICE_WORDS = 1 << 20
 # What stands for the token that ends each document, among the 64-bit hashes that stand for words.
 END = 0
 # The bits in which ``monotonically_increasing_id`` counts the rows of a partition.
 _ROW_BITS = 33
 
 _DOCUMENTS = "block bigint, doc_ids array<bigint>, is_training array<boolean>, sizes array<bigint>"
-_WORDS_SCHEMA = f"{_DOCUMENTS}, tokens {BUNDLE}, words array<bigint>, counts array<bigint>"
+_WORDS_SCHEMA = f"{_DOCUMENTS}, tokens {BUNDLE}, words {BUNDLE}"
 _IDS_SCHEMA = f"{_DOCUMENTS}, tokens {BUNDLE}, ids {BUNDLE}"
 
 
 def word_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
-    """Blocks of whole documents, each with its distinct ``words`` and their ``counts`` in the training documents.
+    """Blocks of whole documents, each with its distinct ``words`` and their counts in the training documents.
 
     Words lie between ASCII white space, and A to Z count as lower case. Every document gets one `END`.
     """
@@ -55,8 +57,7 @@ def word_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
                 "is_training": trains,
                 "sizes": sizes,
                 "tokens": bundled(np.argsort(order).take(tokens)),
-                "words": words[order],
-                "counts": np.bincount(tokens[trains.repeat(sizes)], minlength=len(words))[order],
+                "words": bundled(words[order], np.bincount(tokens[trains.repeat(sizes)], minlength=len(words))[order]),
             }
             yield pa.RecordBatch.from_pylist([block], arrow_schema)
 
@@ -140,8 +141,13 @@ class Vocabulary:
     @classmethod
     def write(cls, blocks: DataFrame, folder: str) -> "Vocabulary":
         """Count and store the training words of `word_blocks`."""
-        used = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, n)").where("n > 0")
-        ordered = used.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
+
+        def count(lists: pa.Table) -> pa.Table:
+            words, counts, _ = opened(*lists["bundle"].to_pylist())
+            return pa.table({"word": words, "n": counts}).group_by("word", use_threads=False).aggregate([("n", "sum")])
+
+        counted = _word_lists(blocks, 0)[0].applyInArrow(count, "word bigint, n_sum bigint").toDF("word", "n")
+        ordered = counted.where("n > 0").orderBy(F.desc("n"), "word")
         ordered.withColumn("place", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
         return cls.read(blocks.sparkSession, folder)
 
@@ -158,19 +164,45 @@ class Vocabulary:
 
     def spell(self, blocks: DataFrame) -> DataFrame:
         """Turn `word_blocks` into rows for `Spelled`."""
-        unknown_id, schema = self.frequencies.unknown_id, StructType.fromDDL(_IDS_SCHEMA)
-        arrow_schema = to_arrow_schema(schema)
-
-        def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-            (row,) = block.to_pylist()
-            (tokens,) = opened(row["tokens"])
-            ids = np.full(tokens.max() + 1, unknown_id)
-            ids[arrays.column(known, "place")] = arrays.column(known, "id")
-            ids, place = np.unique(ids, return_inverse=True)
-            spelled = {"tokens": bundled(place.take(tokens)), "ids": bundled(changes(ids))}
-            return pa.Table.from_pylist([row | spelled], arrow_schema)
-
-        ship_package(blocks.sparkSession)
-        asked = blocks.selectExpr("block AS asker", "posexplode(words) AS (place, word)")
-        known = asked.join(self.table, "word").drop("word").groupBy("asker")
-        return blocks.drop("words", "counts").groupBy("block").cogroup(known).applyInArrow(renumber, schema)
+        unknown_id, answer_schema = self.frequencies.unknown_id, f"asker bigint, bundle {BUNDLE}"
+        answer_type, block_type = (to_arrow_schema(StructType.fromDDL(own)) for own in (answer_schema, _IDS_SCHEMA))
+
+        def look_up(lists: pa.Table, known: pa.Table) -> pa.Table:
+            if not (rows := lists.to_pylist()):
+                return answer_type.empty_table()
+            words, _, places = opened(*(row["bundle"] for row in rows))
+            ids = known["id"].take(pc.index_in(words, known["word"].combine_chunks())).fill_null(unknown_id).to_numpy()
+            cuts = np.cumsum([row["bundle"]["size"] for row in rows])[:-1]
+            answers = map(bundled, np.split(places, cuts), np.split(ids, cuts))
+            return pa.table([lists["block"], list(answers)], schema=answer_type)
+
+        def renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
+            (row,), (places, ids) = block.to_pylist(), opened(*answers["bundle"].to_pylist())
+            ids, place = np.unique(ids[places.argsort()], return_inverse=True)
+            spelled = {"tokens": bundled(place.take(*opened(row["tokens"]))), "ids": bundled(changes(ids))}
+            return pa.Table.from_pylist([row | spelled], block_type)
+
+        lists, n_slices = _word_lists(blocks, unknown_id)
+        known = dealt(self.table.withColumn("slice", F.expr(f"int(pmod(word, {n_slices}))")), "slice", n_slices)
+        answers = lists.cogroup(known.groupBy("slice")).applyInArrow(look_up, answer_schema).groupBy("asker")
+        return blocks.drop("words").groupBy("block").cogroup(answers).applyInArrow(renumber, _IDS_SCHEMA)
+
+
+def _word_lists(blocks: DataFrame, n_known: int) -> tuple[GroupedData, int]:
+    """Each block's words, counts and places by ``slice`` of the hashes, and the number of slices.
+
+    A task can hold a slice together with its share of ``n_known`` further words.
+    """
+    n_listed = blocks.selectExpr("nvl(sum(words.size), 0)").first()[0]
+    n_slices = max(cores(blocks.sparkSession), (n_listed + n_known) // SLICE_WORDS)
+
+    def split(rows: Iterator[dict]) -> Iterator[list[dict]]:
+        for row in rows:
+            words, counts = opened(row["words"])
+            yield [
+                {"slice": no, "block": row["block"], "bundle": bundled(words[own], counts[own], own)}
+                for no, own in arrays.groups((words % n_slices).astype(np.min_scalar_type(n_slices)))
+            ]
+
+    lists = map_large_rows(blocks.select("block", "words"), split, f"slice int, block bigint, bundle {BUNDLE}")
+    return dealt(lists, "slice", n_slices).groupBy("slice"), n_slices
