@@ -18,7 +18,7 @@ from foldwise.runtime import map_batches, shuffle_width
 BUNDLE = "struct<size: int, fields: array<array<binary>>>"
 TASKS_PER_PARTITION = 16
 # The settings M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C library's allocator, by their numbers.
-_ALLOCATOR_THRESHOLDS = {-1: 384 << 20, -3: 32 << 20}
+_ALLOCATOR_THRESHOLDS = {-1: 256 << 20, -3: 32 << 20}
 
 
 def bundled(*fields: np.ndarray) -> dict:
@@ -77,5 +77,6 @@ def map_large_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterable[li
         reuse_freed_memory()
         for some in task(batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
             yield from batches_of(some, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows, run, struct)

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -144,9 +143,10 @@ class Vocabulary:
 
         def count(lists: pa.Table) -> pa.Table:
             words, counts, _ = opened(*lists["bundle"].to_pylist())
-            return pa.table({"word": words, "n": counts}).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            words, word_no = np.unique(words, return_inverse=True)
+            return pa.table({"word": words, "n": np.bincount(word_no, counts).astype(np.int64)})
 
-        counted = _word_lists(blocks, 0)[0].applyInArrow(count, "word bigint, n_sum bigint").toDF("word", "n")
+        counted = _word_lists(blocks, 0)[0].applyInArrow(count, "word bigint, n bigint")
         ordered = counted.where("n > 0").orderBy(F.desc("n"), "word")
         ordered.withColumn("place", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
         return cls.read(blocks.sparkSession, folder)
@@ -171,7 +171,10 @@ class Vocabulary:
             if not (rows := lists.to_pylist()):
                 return answer_type.empty_table()
             words, _, places = opened(*(row["bundle"] for row in rows))
-            ids = known["id"].take(pc.index_in(words, known["word"].combine_chunks())).fill_null(unknown_id).to_numpy()
+            distinct, word_no = np.unique(np.r_[words, arrays.column(known, "word")], return_inverse=True)
+            ids = np.full(len(distinct), unknown_id)
+            ids[word_no[len(words) :]] = arrays.column(known, "id")
+            ids = ids[word_no[: len(words)]]
             cuts = np.cumsum([row["bundle"]["size"] for row in rows])[:-1]
             answers = map(bundled, np.split(places, cuts), np.split(ids, cuts))
             return pa.table([lists["block"], list(answers)], schema=answer_type)
