@@ -6,52 +6,83 @@ makes smallest, in the order of the text, so it differs between texts that hold
 
 from dataclasses import dataclass
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from foldwise.llm.hashing import GOLDEN, bounds_of, hash_windows, label_occurrences, mix
+from foldwise.llm.hashing import GOLDEN, bounds_of, expand, hash_windows, label_occurrences, mix
 from foldwise.llm.texts import Words, nested, records
 
 _TAKEN = np.uint64(0xFFFFFFFF << 32)
 
 
-@dataclass(frozen=True)
-class OrderMinHash:
-    """``n_signatures`` signatures of ``depth`` k-mers of ``k`` words.
+class Sampling(NamedTuple):
+    """``n_draws`` hash functions that each pick ``depth`` k-mers of ``k`` words.
 
-    Texts whose k-mers have a Jaccard similarity J, and keep their order, agree in a signature with probability
-    J ** depth.
+    Texts whose k-mers have a Jaccard similarity J, and keep their order, agree in a draw with probability J ** depth.
     """
 
-    k: int = 5
-    depth: int = 2
-    n_signatures: int = 64
+    k: int
+    depth: int
+    n_draws: int
 
-    def sketch(self, texts: list[bytes]) -> pa.StructArray:
-        """Each text's ``digest`` of its words, ``n_words``, and ``signatures``, of which a short text has none."""
-        words = Words(texts)
-        starts = words.window_starts(self.k)
-        kmers = label_occurrences(hash_windows(words.hashes, self.k)[starts], words.text_no[starts])
-        is_long = words.counts >= self.k
-        heads = np.searchsorted(starts, words.bounds[:-1][is_long])
-        signatures = np.tile(mix(np.arange(self.n_signatures)), (len(heads), 1))
+    def draw(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and draw, the signature and its span: the least share of the text that holds all of its picks.
+
+        That stretch may run on from the end of the text to its start. The two ends count as words. A text without a
+        word or without a k-mer has spans of 0.
+        """
+        counts = np.where(words.counts > 0, np.maximum(words.counts + 3 - self.k, 0), 0)
+        text_no, place = expand(counts)
+        windows = hash_windows(np.insert(words.hashes, words.bounds, 0), self.k)
+        kmers = label_occurrences(windows[words.bounds[text_no] + text_no + place], text_no)
+        has_kmers = counts > 0
+        heads, sizes = bounds_of(counts)[:-1][has_kmers], counts[has_kmers, None]
 
         # A value holds a permuted hash above the k-mer's place, so that a minimum tells where it lies.
         hashes, places, values = kmers << 32, np.arange(len(kmers), dtype=np.uint64), np.empty_like(kmers)
-        for no, factor in enumerate(mix(np.arange(self.n_signatures), 1) | 1):
+        picks = np.empty((self.depth, len(heads), self.n_draws), np.int64)
+        for no, factor in enumerate(mix(np.arange(self.n_draws), 1) | 1):
             np.multiply(hashes, factor, out=values)
             values |= places
-            smallest = []
-            for _ in range(self.depth):
-                smallest.append(np.minimum.reduceat(values, heads) & ~_TAKEN)
-                values[smallest[-1]] |= _TAKEN
-            for place in np.sort(smallest, axis=0):
-                signatures[:, no] = signatures[:, no] * GOLDEN + kmers[place]
+            for smallest in picks[:, :, no]:
+                smallest[:] = np.minimum.reduceat(values, heads) & ~_TAKEN
+                values[smallest] |= _TAKEN
+        picks.sort(axis=0)
+
+        listed = mix(np.arange(self.n_draws))
+        for picked in kmers[picks]:
+            listed = listed * GOLDEN + picked
+        signatures, spans = (np.zeros((len(counts), self.n_draws), kind) for kind in (np.uint64, float))
+        widest_gap = np.diff(picks, axis=0, append=picks[:1] + sizes).max(axis=0)
+        signatures[has_kmers], spans[has_kmers] = listed, (sizes - widest_gap + 1) / sizes
+        return signatures.view(np.int64), spans
+
+
+@dataclass(frozen=True)
+class OrderMinHash:
+    """The signatures of some ``samplings``, by one rule for every text.
+
+    Five-word shingles find copies whose edits leave long runs intact. Scattered edits break nearly all of those, so
+    word pairs are sampled too.
+
+    Similar texts agree from end to end, while picks that lie close together show no more than a shared passage. So a
+    draw gives a signature only if it spans more than ``min_span`` of the text. A passage up to that length, or a
+    header with a footer, is then never enough to put two texts into one bucket, however many hold it.
+    """
+
+    samplings: tuple[Sampling, ...] = (Sampling(k=5, depth=3, n_draws=64), Sampling(k=2, depth=3, n_draws=160))
+    min_span: float = 0.5
 
+    def sketch(self, texts: list[bytes]) -> pa.StructArray:
+        """Each text's ``digest`` of its words, ``n_words``, and ``signatures``. A text without words has none."""
+        words = Words(texts)
+        signatures, spans = map(np.hstack, zip(*(sampling.draw(words) for sampling in self.samplings)))
+        is_wide = spans > self.min_span
         contents = (own.tobytes() or b"#" + text for own, text in zip(np.split(words.hashes, words.bounds[1:]), texts))
         return records(
             digest=[blake2b(content, digest_size=16).digest() for content in contents],
             n_words=words.counts,
-            signatures=nested(bounds_of(is_long * self.n_signatures), signatures.ravel().view(np.int64)),
+            signatures=nested(bounds_of(is_wide.sum(axis=1)), signatures[is_wide]),
         )

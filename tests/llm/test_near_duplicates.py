@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import batched, chain, combinations
 
 import numpy as np
 import pytest
@@ -10,8 +11,10 @@ from hypothesis import strategies as st
 from foldwise.llm import near_duplicates, queries
 from foldwise.llm.alignment import banded_distance
 from foldwise.llm.components import connected_components
+from foldwise.llm.hashing import GOLDEN, hash_windows, mix
 from foldwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from foldwise.llm.order_minhash import OrderMinHash
+from foldwise.llm.order_minhash import OrderMinHash, Sampling
+from foldwise.llm.texts import Words
 from foldwise.sources.tables import small_table
 from tests.llm.corpus import CLASHING, assert_rows, documents, edited, odd_documents, prose, stored_rows
 
@@ -55,32 +58,80 @@ def test_banded_distance_is_exact_within_its_band(seed, length, spare):
     assert found == exact if exact <= band else found >= exact
 
 
+def signatures_of(texts: list[str], sketch: OrderMinHash = OrderMinHash()) -> list[set[int]]:
+    return list(map(set, sketch.sketch([text.encode() for text in texts]).field("signatures").to_pylist()))
+
+
+def signatures_by_hand(text: str, k: int, depth: int, n_draws: int) -> set[int]:
+    words = np.array([0, *Words([text.encode()]).hashes, 0], np.uint64)
+    seen, kmers, signatures = Counter(), [], set()
+    for kmer in hash_windows(words, k).tolist() if len(words) > 2 else []:
+        kmers += mix(np.array([(kmer + seen[kmer] * int(GOLDEN)) % 2**64], np.uint64)).tolist()
+        seen[kmer] += 1
+    for signature, factor in zip(mix(np.arange(n_draws)).tolist(), (mix(np.arange(n_draws), 1) | 1).tolist()):
+        picks = sorted(range(len(kmers)), key=lambda place: kmers[place] * factor % 2**32)[:depth]
+        stretches = [max((place - first) % len(kmers) for place in picks) + 1 for first in picks]
+        if 2 * min(stretches, default=0) > len(kmers):
+            for place in sorted(picks + [0] * (depth - len(picks))):
+                signature = (signature * int(GOLDEN) + kmers[place]) % 2**64
+            signatures.add(signature - (signature >> 63 << 64))
+    return signatures
+
+
+def test_signatures_are_the_smallest_labelled_kmers_in_text_order():
+    texts = ["", "?!", *(prose(size, size) for size in (1, 2, 3, 4, 5, 9, 80)), "", "la la di " * 20]
+    samplings = OrderMinHash().samplings
+    assert signatures_of(texts) == [set().union(*(signatures_by_hand(own, *one) for one in samplings)) for own in texts]
+    assert [bool(own) for own in signatures_of(texts)] == [text not in ("", "?!") for text in texts]
+    assert signatures_of([]) == []
+
+
 def test_signatures_notice_order_and_repetition():
     parts = [prose(no, 300) for no in range(8)]
-    texts = [" ".join(own).encode() for own in (parts, parts[::-1], parts * 2, [*parts, "one more"])]
-    signatures = np.array(OrderMinHash(n_signatures=400).sketch(texts).field("signatures").to_pylist())
-    reordered, doubled, extended = (signatures[1:] == signatures[0]).mean(axis=1)
+    texts = [" ".join(own) for own in (parts, parts[::-1], parts * 2, [*parts, "one more"])]
+    first, *others = signatures_of(texts, OrderMinHash((Sampling(k=5, depth=2, n_draws=400),), min_span=0))
+    reordered, doubled, extended = (len(first & own) / 400 for own in others)
     assert reordered < 0.2 and 0.15 < doubled < 0.35 and extended > 0.98
 
 
-def _candidate_share(sketch: OrderMinHash, n_words: int, replaced) -> float:
-    """Of 200 made-up pairs that differ in the ``replaced`` places, the share that agree in a signature."""
+EDITED_PLACES = {
+    "scattered": lambda n_words, draw: draw.sample(range(n_words), n_words // 5),
+    "evenly spaced": lambda n_words, draw: range(draw.randrange(5), n_words, 5),
+    "at the start": lambda n_words, draw: range(n_words // 5),
+    "in the middle": lambda n_words, draw: range(2 * n_words // 5, 3 * n_words // 5),
+}
+
+
+@pytest.mark.parametrize("n_words", [5, 10, 20, 50, 200, 1000])
+@pytest.mark.parametrize("where", EDITED_PLACES)
+@pytest.mark.parametrize("stand_in", ["new{}", ""], ids=["replaced", "dropped"])
+def test_nine_in_ten_pairs_at_the_threshold_become_candidates(n_words, where, stand_in):
     texts = []
     for no in range(200):
-        words, places = prose(no, n_words).split(), replaced(random.Random(no))
-        texts += [words, [f"new{at}" if at in places else word for at, word in enumerate(words)]]
-    signatures = np.array(sketch.sketch([" ".join(words).encode() for words in texts]).field("signatures").to_pylist())
-    return (signatures[::2] == signatures[1::2]).any(axis=1).mean()
+        words, places = prose(no, n_words).split(), set(EDITED_PLACES[where](n_words, random.Random(no)))
+        texts += [words, [stand_in.format(at) if at in places else word for at, word in enumerate(words)]]
+    signatures = signatures_of([" ".join(words) for words in texts])
+    assert np.mean([bool(first & second) for first, second in batched(signatures, 2)]) > 0.9
 
 
-@pytest.mark.parametrize(("n_words", "stated"), [(10, 0.4), (20, 0.65), (50, 0.8), (200, 0.9)])
-def test_pairs_at_the_threshold_become_candidates_as_often_as_stated(n_words, stated):
-    def scattered(draw: random.Random) -> list[int]:
-        return draw.sample(range(n_words), n_words // 5)
+@pytest.mark.parametrize("layout", ["{0} {1} {2} {3}", "{2} {0} {1} {3}", "{0} {2} {3} {1}"])
+def test_boilerplate_that_is_half_of_every_text_fills_no_bucket(layout):
+    header, footer = prose("header", 110), prose("footer", 40)
+    own_parts = (" ".join(f"own{no}x{at}" for at in range(75)) for no in range(4000))
+    texts = [layout.format(header, footer, *own) for own in batched(own_parts, 2)]
+    assert max(Counter(chain.from_iterable(signatures_of(texts))).values()) == 1
 
-    assert _candidate_share(OrderMinHash(), n_words, scattered) == pytest.approx(stated, abs=0.08)
-    for replaced in (scattered, lambda _: range(0, n_words, 5)):
-        assert _candidate_share(OrderMinHash(k=1, depth=5), n_words, replaced) > 0.97
+
+def test_links_at_the_threshold_are_those_of_all_pairs_edit_distance(spark):
+    texts = []
+    for no in range(200):
+        words = prose(no, (5, 10, 20, 50, 200)[no % 5]).split()
+        places = random.Random(no).sample(range(len(words)), len(words) // 5)
+        texts += [words, [f"new{no}x{at}" if at in places else word for at, word in enumerate(words)]]
+    rows = [(no, " ".join(words)) for no, words in enumerate(texts)]
+    expected = {row for row in classes_by_hand(rows) if row[2]}
+    found = set(map(tuple, near_duplicate_classes(documents(spark, rows)).where("is_duplicate").collect()))
+    assert len(expected) == 200 and found <= expected and len(found) >= 190
 
 
 def test_components_of_long_paths_and_a_hub(spark, both_plans):
@@ -111,16 +162,8 @@ def test_a_large_group_without_its_original_loses_no_link(spark, both_plans, mon
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", 10_000)
     # Made-up copies, garbled so that they are barely similar and agree in few signatures, which many others have too.
     texts = [edited(prose("base", 100), 0.14, no) for no in range(200)]
-    words = [np.array([hash(word) for word in text.split()]) for text in texts]
-    signatures = OrderMinHash().sketch([text.encode() for text in texts]).field("signatures").to_pylist()
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(texts)), 2)
-        if set(signatures[a]) & set(signatures[b])
-        and 5 * distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
-    ]
-    expected = [(no, root, no != root) for no, root in roots_by_hand(list(range(len(texts))), links).items()]
-    assert_rows(near_duplicate_classes(documents(spark, list(enumerate(texts)))), expected)
+    rows = list(enumerate(texts))
+    assert_rows(near_duplicate_classes(documents(spark, rows)), classes_by_hand(rows))
 
 
 def test_one_row_of_each_class_of_odd_rows_stays(spark):
