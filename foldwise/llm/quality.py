@@ -58,13 +58,27 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     A document is kept if it passes the base rules and its host is not rejected. Empty texts fail the base rules,
     repeated rows count each time, and documents with a null host are judged on their own.
     """
-    verdicts = ("base_failed", "kept", "rule_failed", "host", "host_rate", "host_rejected")
-    return _judged(docs, F.col("doc_id"), host, rules).select("doc_id", *COUNTS, *verdicts)
+    measured = _measured(docs.select("doc_id", "text", _host(host)), rules).drop("text")
+    measured = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()))
+    hosts = host_verdicts(measured, rules.max_host_rate)
+    return (
+        lookup_join(measured, hosts, ["host"], "left", salt="row_no", uses="n_docs")
+        .fillna({"host_rejected": False})
+        .withColumn("kept", F.expr("NOT (base_failed OR host_rejected)"))
+        .select("doc_id", *COUNTS, "base_failed", "kept", "rule_failed", "host", "host_rate", "host_rejected")
+    )
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps."""
-    return _judged(docs, F.struct("*").alias("row"), host, rules).where("kept").select("row.*")
+    """The rows that ``judge_documents`` keeps.
+
+    One scan judges the hosts and a second one the documents. No text is stored in between, and none is shuffled
+    unless the rejected hosts alone are too many to broadcast.
+    """
+    hosts = host_verdicts(_measured(docs.select("text", _host(host)), rules), rules.max_host_rate)
+    rows, rejected = docs.select(F.struct("*").alias("row"), _host(host)), hosts.where("host_rejected").select("host")
+    hosted = lookup_join(rows, rejected, ["host"], "left_anti", salt="xxhash64(row.doc_id, row.text)")
+    return _measured(hosted.select("row", "row.text"), rules).where("NOT base_failed").select("row.*")
 
 
 def host_verdicts(failures: DataFrame, max_rate: float) -> DataFrame:
@@ -90,18 +104,19 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def _judged(docs: DataFrame, carried: Column, host: str, rules: Rules) -> DataFrame:
+def _host(name: str) -> Column:
+    return F.expr(f"string({quoted(name)}) AS host")
+
+
+def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows with the counts of their ``text``, and whether it fails a base rule or any rule."""
     fields = ", ".join(f"{name} long" for name in (*COUNTS, "n_lines"))
-    counts = from_text(docs.sparkSession, partial(_count, window=rules.repeat_window), fields)
-    measured = materialize(
-        docs.select(carried, F.expr(f"string({quoted(host)}) AS host"), counts.alias("counts"))
-        .select("*", "counts.*", F.monotonically_increasing_id().alias("row_no"))
-        .drop("counts")
+    counts = from_text(rows.sparkSession, partial(_count, window=rules.repeat_window), fields)
+    return (
+        rows.withColumn("counts", counts)
+        .select(*rows.columns, "counts.*")
         .withColumns({"base_failed": F.expr(rules.fails_base), "rule_failed": F.expr(rules.fails_any)})
     )
-    hosts = host_verdicts(measured, rules.max_host_rate)
-    judged = lookup_join(measured, hosts, ["host"], "left", salt="row_no", uses="n_docs")
-    return judged.fillna({"host_rejected": False}).withColumn("kept", F.expr("NOT (base_failed OR host_rejected)"))
 
 
 def _count(texts: list[bytes], window: int) -> pa.StructArray:

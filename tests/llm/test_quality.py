@@ -49,6 +49,16 @@ def test_a_bad_host_loses_its_clean_documents_but_a_small_one_gets_the_benefit_o
     assert_rows(drop_low_quality(docs), docs.where("NOT source <=> 'bad'").collect())
 
 
+def test_dropping_keeps_the_rows_that_judging_keeps_among_many_bad_hosts(spark, both_plans):
+    rows = [(*row, host) for row in odd_documents() for host in ("host1", None)]
+    rows += [(no, prose(no, 30 if no % 3 or no < 300 else 3), f"host{no % 300}") for no in range(2400)]
+    docs = documents(spark, rows, ", source string")
+    judged = judge_documents(docs)
+    assert judged.where("host_rejected").select("host").distinct().count() == 100
+    kept = judged.where("kept").select("doc_id", "host").collect()
+    assert_rows(drop_low_quality(docs).select("doc_id", "source"), kept)
+
+
 def test_the_prior_recovers_the_distribution_of_rates(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 40, 20_000)
