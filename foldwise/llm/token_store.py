@@ -33,6 +33,8 @@ from foldwise.operators.ordering import RangedOrder
 from foldwise.runtime import map_batches, materialize, ship_package, shuffle_width
 
 PART_KEYS = 1_000_000
+# Wanted index entries that are at most this many slots apart are fetched by one read.
+NEARBY_SLOTS = 1024
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 _PLACE = ("shard", "offset", "n_tokens")
 _LOCATED = "doc_id long, copy long, shard long, offset long, n_tokens long"
@@ -100,11 +102,11 @@ class TokenStore:
         part, fingerprints = keys["part"][0].as_py(), _fingerprints(keys["doc_id"], keys["copy"])
         with open_file(_index_file(self.address, part)) as file:
             function, entries_at = self._function(part, file)
-            entries = np.frombuffer(file.read_at(file.size() - entries_at, entries_at), ENTRY)
-        slots = function.slots(fingerprints)
-        found = np.flatnonzero(slots >= 0)
-        found = found[entries["fingerprint"][slots[found]] == fingerprints[found]]
-        places = {name: entries[name][slots[found]].astype(np.int64) for name in _PLACE}
+            slots = function.slots(fingerprints)
+            found = np.flatnonzero(slots >= 0)
+            entries = read_entries(file, entries_at, slots[found])
+        is_stored = entries["fingerprint"] == fingerprints[found]
+        found, places = found[is_stored], {name: entries[name][is_stored].astype(np.int64) for name in _PLACE}
         return pa.table({"doc_id": keys["doc_id"].take(found), "copy": keys["copy"].take(found), **places})
 
     def _ids(self, file: pa.NativeFile, offset: int, n_tokens: int) -> np.ndarray:
@@ -122,6 +124,19 @@ class TokenStore:
         return batches_of(documents(), _FETCHED)
 
 
+def read_entries(file: pa.NativeFile, entries_at: int, slots: np.ndarray) -> np.ndarray:
+    """The index entries at these slots. A few keys cost a few small reads, and all keys one large read."""
+    if not len(slots):
+        return np.zeros(0, ENTRY)
+    wanted, order = np.unique(slots, return_inverse=True)
+    entries = []
+    for run in np.split(wanted, np.flatnonzero(np.diff(wanted) > NEARBY_SLOTS) + 1):
+        first, last = int(run[0]), int(run[-1])
+        data = file.read_at((last + 1 - first) * ENTRY.itemsize, entries_at + first * ENTRY.itemsize)
+        entries.append(np.frombuffer(data, ENTRY)[run - first])
+    return np.concatenate(entries)[order]
+
+
 def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> TokenStore:
     """Encode every row with the file ``tokenizer``, append ``end_id``, and write a store into a new ``folder``.
 

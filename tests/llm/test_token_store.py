@@ -1,13 +1,15 @@
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from foldwise.llm import queries
 from foldwise.llm.perfect_hash import PerfectHash
-from foldwise.llm.token_store import TokenStore, write_token_store
+from foldwise.llm.token_store import ENTRY, TokenStore, read_entries, write_token_store
 from tests.llm.corpus import assert_rows, documents, odd_documents, prose, rank, stored_rows, tokenizer_file
 
 
@@ -24,6 +26,18 @@ def test_the_hash_is_minimal_perfect_and_small(n_keys):
     assert 8 * len(stored) <= 3.5 * n_keys + 1000
 
 
+@pytest.mark.parametrize(
+    ("slots", "entries_per_read"),
+    [([], []), ([70_000], [1]), ([99_999, 5, 7, 5], [3, 1]), (range(100_000), [100_000])],
+)
+def test_only_the_wanted_stretches_of_an_index_are_read(slots, entries_per_read):
+    entries = np.zeros(100_000, ENTRY)
+    entries["offset"] = np.arange(len(entries))
+    file = Mock(wraps=pa.BufferReader(b"head" + entries.tobytes()))
+    assert read_entries(file, 4, np.array(slots, np.int64))["offset"].tolist() == list(slots)
+    assert [call.args[0] // ENTRY.itemsize for call in file.read_at.call_args_list] == entries_per_read
+
+
 def test_odd_rows_come_back_by_key_and_lie_in_id_order(spark, tmp_path):
     rows, folder = odd_documents() + [(3 * no, prose(no, no)) for no in range(200)], tmp_path / "my 100% store"
     store = write_token_store(documents(spark, rows), str(folder), tokenizer_file(), end_id=1)
