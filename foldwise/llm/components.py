@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.joins import lookup_join
+from foldwise.llm.scratch import scratch_table
 from foldwise.runtime import materialize
 
 
@@ -13,7 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are left out. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while not _is_stars(edges := materialize(edges.distinct())):
+    # A checkpoint inherits the size estimate of its plan, and joins multiply estimates. That number would get four times
+    # the digits in each round, until it filled the driver's memory. A table starts again from its true size.
+    while not _is_stars(edges := scratch_table(edges.distinct(), "edges")):
         edges = _small_star(materialize(_large_star(edges)))
     return edges
 

@@ -17,6 +17,7 @@ from foldwise.llm.order_minhash import OrderMinHash, Sampling
 from foldwise.llm.texts import Words
 from foldwise.sources.tables import small_table
 from tests.llm.corpus import CLASHING, assert_rows, documents, edited, odd_documents, prose, stored_rows
+from tests.support import estimated_bytes
 
 
 def distance(first: np.ndarray, second: np.ndarray) -> int:
@@ -141,6 +142,12 @@ def test_components_of_long_paths_and_a_hub(spark, both_plans):
     assert_rows(connected_components(small_table(spark, links, "a long, b long")), expected)
 
 
+def test_the_size_estimate_of_components_does_not_grow_with_their_rounds(spark, tiny_limits):
+    roots = connected_components(small_table(spark, [(node, node + 1) for node in range(12)], "a long, b long"))
+    assert_rows(roots, [(node, 0) for node in range(1, 13)])
+    assert estimated_bytes(roots) < 100_000
+
+
 def test_crowded_buckets_lose_no_link(spark, both_plans, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", 6000)
     passage, base, words = prose("passage", 70), prose("base", 120), prose("limit", 100).split()

@@ -57,6 +57,11 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
     written += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage)]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for a table."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def run_side_by_side(request, parameter: str, run: Callable) -> dict[Callable, Future]:
     """Run ``run`` on the ``parameter`` of every selected test that uses the requesting fixture.
 
