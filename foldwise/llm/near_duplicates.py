@@ -83,7 +83,8 @@ def _classify(docs: DataFrame, similarity: float, sketch: OrderMinHash) -> DataF
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.expr("nvl(root, node)"))
+    # The hint keeps Spark from broadcasting millions of roots because their files compress well.
+    return rows.join(roots.hint("merge"), "node", "left").withColumn("root", F.expr("nvl(root, node)"))
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:

@@ -148,6 +148,14 @@ def test_the_size_estimate_of_components_does_not_grow_with_their_rounds(spark,
     assert estimated_bytes(roots) < 100_000
 
 
+def test_roots_are_not_broadcast_for_the_size_of_their_files(spark, capsys):
+    roots = connected_components(spark.range(1, 500).selectExpr("id AS a", "0L AS b"))
+    rooted = near_duplicates._with_root(spark.range(10**7).toDF("node").where("node < 600"), roots)
+    assert sorted(rooted.collect()) == [(node, 0 if node < 500 else node) for node in range(600)]
+    rooted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_crowded_buckets_lose_no_link(spark, both_plans, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", 6000)
     passage, base, words = prose("passage", 70), prose("base", 120), prose("limit", 100).split()
