@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -12,7 +14,7 @@ from foldwise.models.forest.splits import MAX_DEPTH, BinnedRows, Growth, new_lea
 from foldwise.models.forest.stands import single_tree_waves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
 from foldwise.queries import models, tuning
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, shared_folder
 from tests import brute_force
 from tests.support import frame, make_rows, names_for, shuffled_bytes, two_classes
 
@@ -219,3 +221,23 @@ def test_a_stored_forest_with_other_features_is_refused(spark, odd_dir):
 def test_a_single_training_row_gives_a_constant_forest(spark):
     rows = make_rows(spark, [[1.0, 2.0]], [1])
     assert RandomForest(trees=12).fit(rows, ["f0", "f1"]).predict(rows).first().score == 1
+
+
+def test_the_nodes_of_deep_trees_take_little_disk(spark, configure):
+    configure(limits.TASK_ROWS.setting, 3_000)
+    values, labels = two_classes(8_000)
+
+    def stored_files() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("part-*"))
+
+    before = stored_files()
+    model = RandomForest(trees=10).fit(make_rows(spark, values, labels), names_for(values))
+    assert sum(path.stat().st_size for path in stored_files() - before) < 30 * model.nodes.count()
+
+    rows = materialize(make_rows(spark, values[:100]))
+    expected = frame(model.predict(rows), "row_id").score
+    configure(limits.BROADCAST_NODES.setting, 1_000)
+    configure(limits.TASK_ROWS.setting, limits.TASK_ROWS.default)
+    with shuffled_bytes(spark) as written:
+        np.testing.assert_allclose(frame(model.predict(rows), "row_id").score, expected, atol=1e-12)
+    assert sum(written) < 25 * model.nodes.count()
