@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from foldwise import limits
-from foldwise.models.forest import grove, routing
+from foldwise.models.forest import grove, routing, splits
 from foldwise.models.forest.classifier import RandomForest
 from foldwise.models.forest.cuts import Cuts, quantile_cuts
 from foldwise.models.forest.model import ForestModel
@@ -241,3 +241,14 @@ def test_the_nodes_of_deep_trees_take_little_disk(spark, configure):
     with shuffled_bytes(spark) as written:
         np.testing.assert_allclose(frame(model.predict(rows), "row_id").score, expected, atol=1e-12)
     assert sum(written) < 25 * model.nodes.count()
+
+
+def test_a_task_tries_each_occupied_bin_of_a_node_and_not_each_row(monkeypatch):
+    values, labels = two_classes(20_000, 4)
+    cuts, growth = Cuts(np.tile([*np.linspace(-2, 2, 19), np.inf], (4, 1))), Growth(1, max_depth=3, max_features=2)
+    gain, n_tried = splits._gain, []
+    monkeypatch.setattr(splits, "_gain", lambda *sums: n_tried.append(len(sums[0])) or gain(*sums))
+    rows = BinnedRows(cuts, cuts.bins(values), labels.astype(float), np.ones(len(values)))
+    nodes = rows.grow(new_leaves(np.arange(1), 0), growth, np.ones((1, len(values)), np.uint8))
+    assert len(nodes) == 15 and nodes["rows"][7:].sum() == 20_000 and nodes["total"][7:].sum() == labels.sum()
+    assert sum(n_tried) <= 7 * 2 * cuts.n_bins
