@@ -11,7 +11,7 @@ from foldwise.operators import background
 from foldwise.operators.background import background_kmeans, background_sample
 from foldwise.operators.chain import prepare, without_replay
 from foldwise.operators.imputation import impute_knn
-from foldwise.operators.iterative import columns, forest, ridge
+from foldwise.operators.iterative import columns, forest, forest_imputer, ridge
 from foldwise.operators.iterative.forest import ForestImputation
 from foldwise.operators.iterative.forest_imputer import unpack_nodes
 from foldwise.operators.iterative.ridge import impute_iterative_ridge
@@ -240,3 +240,19 @@ def test_cluster_centres_are_weighted_and_take_observed_values(spark):
     np.testing.assert_allclose(centres.groupby("fit").share.sum(), 1)
     np.testing.assert_allclose(centres.loc[1:3, ["f0", "f1"]], [[30, 0], [0, 30], [0, 0]], atol=0.4)
     assert centres.f0.isin(values[:, 0]).all() and centres.f0[0] == blobs[-2:, 0].min()
+
+
+def test_few_rows_read_large_forests_in_one_pass_and_many_are_routed(spark, configure, monkeypatch):
+    observed = _related_with_gaps(150)[1][:, [0, 1, 3]]
+    rows, names, passes = make_rows(spark, observed), names_for(observed), []
+    configure(limits.TASK_ROWS.setting, 60)
+    imputer, filled = ForestImputation(trees=2, max_sweeps=1).fit_transform(rows, names)
+    configure(limits.BROADCAST_NODES.setting, 50)
+    monkeypatch.setattr(forest_imputer, "materialize", lambda table: passes.append(table) or materialize(table))
+    assert_same(imputer.transform(rows).toArrow(), filled.toArrow(), tolerance=0)
+    assert len(passes) == 1
+
+    configure(limits.TASK_ROWS.setting, 49)
+    assert_same(imputer.transform(rows).toArrow(), filled.toArrow(), tolerance=1e-12)
+    # Nodes and rows are stored for each of the two features that have gaps.
+    assert len(passes) == 1 + 2 * 2
