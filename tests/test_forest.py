@@ -6,13 +6,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from foldwise import limits
-from foldwise.models.forest import grove, routing, splits
+from foldwise.models.forest import grove, histograms, routing, splits
 from foldwise.models.forest.classifier import RandomForest
 from foldwise.models.forest.cuts import Cuts, quantile_cuts
 from foldwise.models.forest.model import ForestModel
 from foldwise.models.forest.splits import MAX_DEPTH, BinnedRows, Growth, new_leaves
 from foldwise.models.forest.stands import single_tree_waves
 from foldwise.models.forest.trees import FEWEST_ROWS_TO_SWEEP, Trees, comparable
+from foldwise.operators.blocks import Block, Blocks
 from foldwise.queries import models, tuning
 from foldwise.runtime import materialize, shared_folder
 from tests import brute_force
@@ -252,3 +253,41 @@ def test_a_task_tries_each_occupied_bin_of_a_node_and_not_each_row(monkeypatch):
     nodes = rows.grow(new_leaves(np.arange(1), 0), growth, np.ones((1, len(values)), np.uint8))
     assert len(nodes) == 15 and nodes["rows"][7:].sum() == 20_000 and nodes["total"][7:].sum() == labels.sum()
     assert sum(n_tried) <= 7 * 2 * cuts.n_bins
+
+
+def test_shallow_forests_of_several_leaf_sizes_share_their_histograms(spark, configure, monkeypatch):
+    values, labels = two_classes(3_000, 4)
+    rows = materialize(make_rows(spark, values, labels, fit=np.zeros(3_000, np.int32)))
+    cuts, blocks = quantile_cuts(rows, names_for(values), 16), Blocks.pack(rows, [*names_for(values), "label"])
+    train = blocks.mapped(lambda block: block._replace(values=np.c_[block.values, np.ones(len(block.ids))]))
+    forests = grove.Grove(train, {0: len(values)}, [Growth(3, 5, 2, min_leaf) for min_leaf in (5, 2, 10)], cuts)
+
+    def all_nodes():
+        nodes = forests.nodes().toPandas()
+        return nodes.sort_values(list(nodes)).reset_index(drop=True)
+
+    in_tasks, counted, next_lots = all_nodes(), [], histograms._next_lots
+
+    def count_lots(*given, **named):
+        lots = next_lots(*given, **named)
+        counted.extend(len(lot.places) for lot in lots)
+        return lots
+
+    monkeypatch.setattr(histograms, "_next_lots", count_lots)
+    configure(limits.TASK_ROWS.setting, 1_000)
+    by_histograms = all_nodes()
+    assert by_histograms.equals(in_tasks)
+    assert len(in_tasks.drop_duplicates()) > len(in_tasks) / 3
+    assert sum(counted) < 0.7 * (in_tasks.feature >= 0).sum()
+
+
+def test_histograms_are_counted_over_joined_blocks(spark):
+    values = two_classes(600, 2)[0]
+    rows = make_rows(spark, values, fit=np.arange(600, dtype=np.int32) % 2).repartition(10)
+    blocks = Blocks(Blocks.pack(rows, names_for(values)).materialized().table.coalesce(1), 1)
+
+    def count(block: Block):
+        yield block.fit, np.array([1, len(block.ids)])
+
+    sums = blocks.decided(count, 2, lambda fit, total: total.tobytes())
+    assert {fit: np.frombuffer(total).tolist() for fit, total in sums.items()} == {0: [1, 300], 1: [1, 300]}
